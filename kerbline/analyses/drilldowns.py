@@ -42,14 +42,9 @@ def lga_month_drilldown(
     """One area's crashes in one year, by month."""
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes")
-    monthly = (
-        warehouse.crashes()
-        .where(in_years((year, year)))
-        .groupBy("node_id", year_month("crash_date").alias("year_month"))
-        .agg(*tally(*tallies))
-    )
-    in_area = warehouse.areas().where(F.col("lga_name") == lga_name)
-    selected = monthly.join(in_area, "node_id", "left_semi")
+    crashes = warehouse.crashes().where(in_years((year, year))).where("node_id IS NOT NULL")
+    month = year_month("crash_date").alias("year_month")
+    selected = warehouse.tally_by_place(crashes, [month], tallies).where(F.col("lga_name") == lga_name)
     return summarise(selected, ["year_month"], add_up(*tallies)).orderBy("year_month")
 
 
@@ -58,7 +53,7 @@ def recent_fatal_crashes(spark: SparkSession, source: Source, top: int = 50) ->
     warehouse = open_warehouse(spark, source)
     order = [F.desc("crash_date"), F.desc("crash_time"), "accident_no"]
     latest = warehouse.crashes().where(IS_FATAL_CRASH).orderBy(*order).limit(top)
-    areas = warehouse.places().select("node_id", "lga_name").join(latest, "node_id", "left_semi")
+    areas = warehouse.areas().join(latest, "node_id", "left_semi")
     columns = ("accident_no", "crash_date", "crash_time", "persons_killed")
     return (
         latest.join(areas, "node_id", "left")

@@ -1,6 +1,8 @@
 WITH resident AS (
     SELECT
-        upper(trim(replace(replace(column_2, ' (Sth.)', ''), 'Greater ', ''), ' ')) AS area,
+        -- Unicode upper-cases a sharp s to two letters, which DuckDB's upper() does not.
+        column_2.replace(' (Sth.)', '').replace('Greater ', '').trim(' ').replace('ß', 'ss').upper()
+            AS area,
         (sum(try_cast(cell AS BIGINT)) FILTER (1998 + heading[8:]::INT IN (FROM complete_year)))::BIGINT
             AS person_years
     FROM (

@@ -6,12 +6,15 @@ own casts are more forgiving: they trim blanks, accept ``+5`` and read ``2017``
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbline.settings import LATITUDE_RANGE, LONGITUDE_RANGE
 
 CRASH_NUMBER = "T[0-9]{11}"
+NUMBER = "[0-9]{1,9}"
 NODE_ID = "-?[0-9]{1,18}"
 DECIMAL = "-?[0-9]+(?:[.][0-9]+)?"
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -47,6 +50,15 @@ def matches(name: str, pattern: str) -> Column:
     return F.expr(_matches(name, pattern))
 
 
+def all_match(patterns: Mapping[str, str]) -> Column:
+    """Whether each column matches its pattern, none of which may accept a space; never null.
+
+    One match on the joined values is cheaper than one per column.
+    """
+    joined = " || ' ' || ".join(patterns)
+    return F.expr(f"({_matches(joined, ' '.join(patterns.values()))}) IS TRUE")
+
+
 def number(name: str) -> Column:
     """One to nine digits, as an int."""
     return _read(name, _digits(name, 1, 9), "INT")

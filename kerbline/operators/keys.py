@@ -19,23 +19,10 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where("_copies = 1").drop("_copies")
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that sorts first by ``order``, which must leave no ties."""
-    return _extreme_rows(rows, keys, order, "min_by")
-
-
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that sorts last by ``order``, which must leave no ties."""
-    return _extreme_rows(rows, keys, order, "max_by")
-
-
-def _extreme_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
-) -> DataFrame:
-    """Picks column by column, so that columns nobody reads are pruned from the scan."""
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.expr(f"{pick}({v}, {position}) AS {v}") for v in values))
+def first_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Per key, the row with the lowest value in the column ``order``, which is dropped."""
+    first = F.expr(f"min_by(struct(* EXCEPT ({key}, {order})), {order}) AS _first")
+    return rows.groupBy(key).agg(first).selectExpr(key, "_first.*")
 
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

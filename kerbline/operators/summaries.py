@@ -65,6 +65,11 @@ def local_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
+def no_rows_like(frame: DataFrame) -> DataFrame:
+    """An empty table with the columns of ``frame``, which may be a stream."""
+    return local_table(frame.sparkSession, [], frame.schema.simpleString())
+
+
 def with_literal_rows(frame: DataFrame, *rows: Mapping[str, object]) -> DataFrame:
     """Append fixed rows; the columns that they leave out are null."""
     return frame.union(local_table(frame.sparkSession, rows, frame.schema.simpleString()))

@@ -12,6 +12,7 @@ and shuffles far more cheaply than the text.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
@@ -26,6 +27,8 @@ from kerbline.settings import FIRST_DATE
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.sources.staged import Staged
 
+CRASH_DIGITS = "try_cast(substring(accident_no, 2, 11) AS BIGINT)"
+
 # Typed crash columns and the raw columns that they are read from.
 INJURY_COUNTS = {
     "persons_killed": "no_persons_killed",
@@ -43,41 +46,52 @@ CODES = {
     "police_attend_code": "police_attend",
 }
 
+# What nearly every analysis reads of a crash, and how to get it from a row known to be sound.
+_HEADLINE = {
+    "crash_date": "try_cast(accident_date AS DATE)",
+    "node_id": "try_cast(node_id AS BIGINT)",
+    "severity_code": "severity_code",
+    "persons_killed": "try_cast(no_persons_killed AS INT)",
+    "persons_seriously_injured": "try_cast(no_persons_inj_2 AS INT)",
+}
 
-@cache
-def _crash_fields() -> Mapping[str, Column]:
+
+@dataclass(frozen=True)
+class _Requirement:
+    """The patterns that some raw columns must match, and a condition on their values."""
+
+    patterns: Mapping[str, str]
+    condition: str = "true"
+
+
+def _requirements(run_date: date) -> dict[str, _Requirement]:
+    """What a sound row must satisfy, by rule id."""
+    count = "bigint(try_cast({} AS INT))".format
+    adds_up = f"{count('no_persons')} = {' + '.join(map(count, INJURY_COUNTS.values()))}"
+    in_range = f"{_HEADLINE['crash_date']} BETWEEN DATE'{FIRST_DATE}' AND DATE'{run_date:%Y-%m-%d}'"
     return {
-        "crash_date": parsing.calendar_date("accident_date"),
-        "clock": parsing.clock_number("accident_time"),
-        "at_midnight": F.expr("accident_time = '00:00:00'"),
-        "node_id": parsing.node_id("node_id"),
-        **{name: parsing.number(raw) for name, raw in (CODES | COUNTS).items()},
-        "speed_zone_code": F.col("speed_zone"),
-        "speed_limit_kmh": parsing.speed_limit("speed_zone"),
-        "road_management_authority": F.col("rma"),
+        "DQ01": _Requirement({"accident_no": parsing.CRASH_NUMBER}),
+        "DQ02": _Requirement({"accident_date": parsing.DATE}, in_range),
+        "DQ03": _Requirement({"accident_time": parsing.TIME}),
+        "DQ07": _Requirement(dict.fromkeys(COUNTS.values(), parsing.NUMBER), adds_up),
+        "DQ30": _Requirement({"node_id": parsing.NODE_ID}),
     }
 
 
-@cache
-def crash_defects(run_date: date) -> Mapping[str, Column]:
-    """By rule id, what makes a raw crash row unsound. No condition is ever null."""
-    fields = _crash_fields()
-    injured = sum(fields[name].cast("bigint") for name in INJURY_COUNTS)
-    passes = {
-        "DQ01": parsing.matches("accident_no", parsing.CRASH_NUMBER),
-        "DQ02": fields["crash_date"].between(
-            F.expr(f"DATE'{FIRST_DATE}'"), F.expr(f"DATE'{run_date:%Y-%m-%d}'")
-        ),
-        "DQ03": fields["clock"].isNotNull(),
-        "DQ07": fields["vehicles_involved"].isNotNull() & (fields["persons_involved"] == injured),
-        "DQ30": fields["node_id"].isNotNull(),
-    }
-    return {rule_id: ~passed.eqNullSafe(True) for rule_id, passed in passes.items()}
+def _satisfies(*requirements: _Requirement) -> Column:
+    patterns = {name: shape for each in requirements for name, shape in each.patterns.items()}
+    conditions = " AND ".join(each.condition for each in requirements)
+    return parsing.all_match(patterns) & F.expr(f"({conditions}) IS TRUE")
 
 
-@cache
 def is_sound(run_date: date) -> Column:
-    return ~F.greatest(*crash_defects(run_date).values())
+    """Whether a raw crash row is sound; never null."""
+    return _satisfies(*_requirements(run_date).values())
+
+
+def crash_defects(run_date: date) -> dict[str, Column]:
+    """By rule id, what makes a raw crash row unsound; never null."""
+    return {rule_id: ~_satisfies(each) for rule_id, each in _requirements(run_date).items()}
 
 
 def failed_rules(run_date: date) -> Column:
@@ -86,30 +100,52 @@ def failed_rules(run_date: date) -> Column:
 
 
 def with_crash_id(rows: DataFrame) -> DataFrame:
-    """Add ``crash_id``, dropping the rows whose crash number is null or malformed."""
-    return (
-        rows.where(parsing.matches("accident_no", parsing.CRASH_NUMBER))
-        .selectExpr("try_cast(substring(accident_no, 2) AS BIGINT) AS crash_id", "*")
-        .where("crash_id IS NOT NULL")
-    )
+    """Add ``crash_id``, dropping the rows whose crash number is null or malformed.
+
+    The coalesce tells Spark that the id cannot be null, so that joins add no filters on it.
+    """
+    numbered = rows.where(parsing.matches("accident_no", parsing.CRASH_NUMBER))
+    return numbered.selectExpr(f"coalesce({CRASH_DIGITS}, 0) AS crash_id", "*")
 
 
 def sound_crashes(rows: DataFrame, run_date: date, *carried: str) -> DataFrame:
     """The sound ones among raw crash rows, typed; repeated crash numbers are not looked for."""
-    return _described(_typed(rows, run_date, *carried))
+    return _without_unsound(_typed(rows, run_date, *carried))
 
 
 def valid_crashes(staged: Staged) -> DataFrame:
     """One typed row per valid crash, from one scan and one shuffle."""
-    return _described(sole_rows(_typed(staged["accident"], staged.run_date), ["crash_id"]))
+    return _without_unsound(sole_rows(_typed(staged["accident"], staged.run_date), ["crash_id"]))
+
+
+@cache
+def _crash_fields() -> Mapping[str, Column]:
+    return {
+        **{name: parsing.number(raw) for name, raw in (CODES | COUNTS).items()},
+        "clock": parsing.clock_number("accident_time"),
+        "at_midnight": F.expr("accident_time = '00:00:00'"),
+        "speed_zone_code": F.col("speed_zone"),
+        "speed_limit_kmh": parsing.speed_limit("speed_zone"),
+        "road_management_authority": F.col("rma"),
+    }
 
 
 def _typed(rows: DataFrame, run_date: date, *carried: str) -> DataFrame:
-    typed = {**_crash_fields(), "is_sound": is_sound(run_date)}
-    return with_crash_id(rows).withColumns(typed).selectExpr("crash_id", *typed, *carried)
+    """Typed rows. An unsound one stays, to count as a copy of its number, but loses its headline."""
+    others = [each for rule_id, each in _requirements(run_date).items() if rule_id != "DQ01"]
+    fields = _crash_fields()
+    judged = with_crash_id(rows).withColumns({**fields, "is_sound": _satisfies(*others)})
+    headline = (f"IF(is_sound, {value}, NULL) AS {name}" for name, value in _HEADLINE.items())
+    rest = (name for name in fields if name not in _HEADLINE)
+    return judged.selectExpr("crash_id", *headline, *rest, *carried)
 
 
-def _described(typed: DataFrame) -> DataFrame:
+def _without_unsound(typed: DataFrame) -> DataFrame:
+    """Testing the whole headline keeps it from being pruned column by column.
+
+    A query that uses the crashes several times then has the same shuffle each time, and Spark runs
+    it only once.
+    """
     derived = {
         "accident_no": F.expr("concat('T', lpad(crash_id, 11, '0'))"),
         "year": F.expr("year(crash_date)"),
@@ -117,7 +153,7 @@ def _described(typed: DataFrame) -> DataFrame:
         "crash_time": clock_text("clock"),
         "node_id": F.expr("IF(node_id > 0, node_id, NULL)"),
     }
-    return typed.where("is_sound").withColumns(derived).drop("is_sound", "clock")
+    return typed.dropna(how="all", subset=list(_HEADLINE)).withColumns(derived).drop("clock")
 
 
 def unambiguous_details(

@@ -33,8 +33,18 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
     def claim(self, name: str) -> bool:
-        """Create an empty file; false if it was already there."""
-        return self._files.createNewFile(self._at(name))
+        """Create a subfolder; of several callers at the same moment, only one is told true.
+
+        Renaming a folder is atomic even where creating a file is not. A loser's folder ends up
+        inside the winner's, so its token is not where it looks for it.
+        """
+        token = f"_claim-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(f"{token}.draft/{token}"))
+        self._files.mkdirs(self._at(name).getParent())
+        self._files.rename(self._at(f"{token}.draft"), self._at(name))
+        if not self.has(name):
+            raise OSError(f"could not create {self.path}/{name}")
+        return self.has(f"{name}/{token}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.keys import last_rows
+from kerbline.operators.keys import first_rows
 from kerbline.operators.summaries import union_all
 from kerbline.sources.runs import Run, RunStore
 
@@ -48,7 +48,7 @@ class KeyedTable:
         base, *changes = parts
         if not changes:
             return base
-        versions = union_all(rows.withColumn("_age", F.lit(i)) for i, rows in enumerate(changes))
-        newest = last_rows(versions, [self.key], ["_age"]).drop("_age")
+        versions = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
+        newest = first_rows(versions, self.key, "_age")
         unchanged = base.join(versions, self.key, "left_anti")
         return unchanged.unionByName(newest).select(*base.columns)

@@ -181,7 +181,7 @@ class RunStore:
     def _claim_id(self) -> int:
         taken = [int(name) for name in self._folder.names_in("runs") if name.isdigit()]
         run_id = max(taken, default=0) + 1
-        while not self._folder.claim(f"runs/{run_id:06d}/_claimed"):
+        while not self._folder.claim(f"runs/{run_id:06d}"):
             run_id += 1
         return run_id
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.recurrence import merge_runs
+from kerbline.operators.summaries import no_rows_like
 from kerbline.quality.screening import sound_crashes
 from kerbline.settings import DEFAULT_RUN_DATE
 from kerbline.sources.files import output_folder
@@ -43,8 +44,8 @@ def stream_location_crash_runs(
         table.upsert(commit, _updated_runs(arrived, table.current()))
 
     feeds.finish(feeds.into_runs(new_crashes, store, "update", absorb))
-    runs = table.current().selectExpr("node_id", "inline(runs)")
-    return runs.where(F.col("crashes") >= min_crashes)
+    stored = table.current() if store.latest() else _updated_runs(no_rows_like(new_crashes), None)
+    return stored.selectExpr("node_id", "inline(runs)").where(F.col("crashes") >= min_crashes)
 
 
 def _updated_runs(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.operators.summaries import no_rows_like
 from kerbline.sources.files import output_folder
 from kerbline.sources.runs import RunStore
 from kerbline.sources.schemas import STAGED_COLUMNS
@@ -37,7 +38,7 @@ def stream_node_dedup(
         _log_repeats(query)
     finally:
         query.stop()
-    return store.history(DISTINCT_TABLE)
+    return store.history(DISTINCT_TABLE) if store.latest() else no_rows_like(new_rows)
 
 
 def _log_repeats(query: StreamingQuery) -> None:

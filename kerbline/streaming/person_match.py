@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
 from kerbline.functions.categories import first_match
-from kerbline.operators.summaries import union_all
+from kerbline.operators.summaries import no_rows_like, union_all
 from kerbline.sources.files import output_folder
 from kerbline.sources.keyed_table import KeyedTable
 from kerbline.sources.runs import RunStore
@@ -57,4 +57,4 @@ def stream_crash_person_match(
         .withColumn("status", status)
     )
     feeds.finish(feeds.into_runs(changed, store, "update", table.upsert))
-    return table.current()
+    return table.current() if store.latest() else no_rows_like(changed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import parsing
 from kerbline.functions.dates import year_month
 from kerbline.functions.tallies import IS_FATAL_CRASH, IS_KSI_CRASH
+from kerbline.operators.summaries import no_rows_like
 from kerbline.quality.screening import failed_rules, is_sound
 from kerbline.settings import DEFAULT_RUN_DATE
 from kerbline.sources.files import output_folder
@@ -41,17 +42,14 @@ def stream_crash_validation(
         }
     ).drop("is_sound")
     to_files = sorted_rows.writeStream.format("parquet").partitionBy("verdict")
-    totals = RunStore(spark, f"{folder}/totals")
+    totals, store = _monthly_totals(judged), RunStore(spark, f"{folder}/totals")
     feeds.finish(
         feeds.start(to_files.option("path", f"{folder}/rows"), f"{folder}/rows_checkpoint"),
         feeds.into_runs(
-            _monthly_totals(judged),
-            totals,
-            "complete",
-            lambda run, rows: run.write("tables", TOTALS_TABLE, rows),
+            totals, store, "complete", lambda run, rows: run.write("tables", TOTALS_TABLE, rows)
         ),
     )
-    return totals.open().read(TOTALS_TABLE)
+    return store.open().read(TOTALS_TABLE) if store.latest() else no_rows_like(totals)
 
 
 def _monthly_totals(judged: DataFrame) -> DataFrame:

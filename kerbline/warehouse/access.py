@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.tallies import tally
 from kerbline.quality import screening
 from kerbline.session import concurrently
-from kerbline.settings import UNKNOWN
 from kerbline.sources.files import Folder
 from kerbline.sources.population import council_populations, read_population_sheet
 from kerbline.sources.runs import Run, RunStore, publishing
@@ -110,12 +109,6 @@ class Warehouse:
             return self.person_details()
         return core.in_their_vehicles(self.person_details(), self.vehicle_details())
 
-    def places(self) -> DataFrame:
-        """One row per location with its area and coordinates as recorded, nulls included."""
-        if self.holds("node"):
-            return self.table("node")
-        return locations.placed_nodes(self.staged, self.valid_crashes)
-
     def locations(self) -> DataFrame:
         """One row per location with all its labels; the Unknown member is not among them."""
         if self.holds("dim_location"):
@@ -123,9 +116,10 @@ class Warehouse:
         return locations.labelled_locations(self.table("node"))
 
     def areas(self) -> DataFrame:
-        """Each location's area and region, for callers that need none of its other labels."""
-        known = self.locations() if self.holds("dim_location") else self.places()
-        return known.selectExpr("node_id", "lga_name", "dtp_region").fillna(UNKNOWN)
+        """Nodes with their area and region as recorded, to left-join when no label is needed."""
+        if self.holds("node"):
+            return self.table("node").selectExpr("node_id", "lga_name", "dtp_region")
+        return locations.recorded_areas(self.staged, self.valid_crashes)
 
     def populations(self) -> DataFrame:
         """Residents per council and year, from the sheet that lies beside the staged tables."""

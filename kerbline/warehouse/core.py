@@ -44,7 +44,7 @@ def crash_table(staged: Staged, crashes: DataFrame) -> DataFrame:
 
     def first_per_crash(table: str, *columns: str) -> DataFrame:
         rows = with_crash_id(staged[table]).selectExpr("crash_id", ROW_NUMBER, *columns)
-        return first_rows(rows, ["crash_id"], [ROW_NUMBER]).drop(ROW_NUMBER)
+        return first_rows(rows, "crash_id", ROW_NUMBER)
 
     agreed = "IF(min(deg_urban_name) = max(deg_urban_name), min(deg_urban_name), NULL)"
     sources = (

@@ -6,14 +6,17 @@ the node. The node file leads; the flat extract fills in what it lacks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
 from kerbline.functions.categories import current_lga, node_type_desc
-from kerbline.operators.keys import first_rows
+from kerbline.operators.keys import join_parents
+from kerbline.operators.summaries import union_all
 from kerbline.quality.flags import NODE_FLAGS, raised_flags
-from kerbline.quality.screening import kept_rows, with_crash_id
+from kerbline.quality.screening import with_crash_id
 from kerbline.settings import UNKNOWN
 from kerbline.sources.schemas import ROW_NUMBER
 from kerbline.sources.staged import Staged
@@ -37,78 +40,89 @@ NODE_COLUMNS = (
     "is_unincorporated",
     "dq_flags",
 )
+_ROAD_COLUMNS = ("road_route_1", "road_name", "road_type", "road_name_int", "road_type_int")
+_AREA = (
+    "coalesce(accident_node.lga_name, crash_lite.lga_name) AS lga_name",
+    "crash_lite.dtp_region",
+)
+
 
+def recorded_areas(staged: Staged, crashes: DataFrame) -> DataFrame:
+    """The area and region of every node that a kept row describes, and nothing else about it."""
+    wanted = {"accident_node": ["lga_name"], "crash_lite": ["lga_name", "dtp_region"]}
+    return _first_per_node(_offers(staged, crashes, wanted)).selectExpr("node_id", *_AREA)
 
-def placed_nodes(staged: Staged, crashes: DataFrame) -> DataFrame:
-    """Each location's area and checked coordinates: all of the node table but its roads.
+
+def node_table(staged: Staged, crashes: DataFrame) -> DataFrame:
+    """The core node table.
 
     A pair of coordinates is never mixed from two files, and a bad pair in the node file does not
     fall back to the extract.
     """
-    node_rows = _first_kept_row(staged, "accident_node", crashes)
-    merged = _extract_rows(staged, crashes).join(node_rows, "node_id", "left")
-    offered = merged.withColumns(
-        {
-            "latitude_text": F.coalesce("latitude", "extract_latitude"),
-            "longitude_text": F.expr("IF(latitude IS NULL, extract_longitude, longitude)"),
-            "offered_by": F.expr("IF(latitude IS NULL, 'lite', 'node')"),
-            "lga_name": F.coalesce("lga_name", "extract_lga_name"),
-        }
-    )
-    checked = offered.withColumn(
-        "has_coordinates", parsing.inside_state("latitude_text", "longitude_text")
+    place = ("lga_name", "latitude", "longitude")
+    wanted = {
+        "accident_node": (*place, "node_type", "amg_x", "amg_y", "postcode_crash"),
+        "crash_lite": (*place, "dtp_region"),
+        "accident_location": _ROAD_COLUMNS,
+    }
+    in_use = crashes.selectExpr("node_id", "true AS is_location")
+    merged = (
+        _first_per_node(union_all([_offers(staged, crashes, wanted), in_use]))
+        .where("is_location")
+        .selectExpr(
+            "node_id",
+            *_AREA,
+            "accident_node.node_type",
+            "accident_node.amg_x",
+            "accident_node.amg_y",
+            "accident_node.postcode_crash AS postcode",
+            "accident_location.road_route_1",
+            "accident_location.road_name",
+            "accident_location.road_type",
+            "accident_location.road_name_int AS intersecting_road_name",
+            "accident_location.road_type_int AS intersecting_road_type",
+            "IF(accident_node.latitude IS NULL, 'lite', 'node') AS offered_by",
+            "IF(offered_by = 'node', accident_node.latitude, crash_lite.latitude) AS latitude_text",
+            "IF(offered_by = 'node', accident_node.longitude, crash_lite.longitude) AS longitude",
+        )
+        .withColumn("has_coordinates", parsing.inside_state("latitude_text", "longitude"))
     )
     cleaned = {
         "latitude": F.expr("IF(has_coordinates, try_cast(latitude_text AS DOUBLE), NULL)"),
-        "longitude": F.expr("IF(has_coordinates, try_cast(longitude_text AS DOUBLE), NULL)"),
+        "longitude": F.expr("IF(has_coordinates, try_cast(longitude AS DOUBLE), NULL)"),
         "amg_x": parsing.decimal("amg_x"),
         "amg_y": parsing.decimal("amg_y"),
+        "road_route_1": parsing.number("road_route_1"),
         "coordinate_source": F.expr("IF(has_coordinates, offered_by, 'none')"),
         "is_unincorporated": F.expr("startswith(lga_name, '(')"),
         "dq_flags": raised_flags(NODE_FLAGS),
     }
-    return checked.withColumns(cleaned).selectExpr(
-        "node_id", "node_type", "lga_name", "dtp_region", "postcode_crash AS postcode", *cleaned
-    )
+    return merged.withColumns(cleaned).selectExpr(*NODE_COLUMNS)
 
 
-def node_table(staged: Staged, crashes: DataFrame) -> DataFrame:
-    """The core node table: each location's place, with its road and the road that crosses it."""
-    roads = (
-        _first_kept_row(staged, "accident_location", crashes)
-        .withColumn("road_route_1", parsing.number("road_route_1"))
-        .withColumnsRenamed(
-            {"road_name_int": "intersecting_road_name", "road_type_int": "intersecting_road_type"}
-        )
-    )
-    return placed_nodes(staged, crashes).join(roads, "node_id", "left").selectExpr(*NODE_COLUMNS)
+def _offers(staged: Staged, crashes: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The kept rows of several files, each under the ``node_id`` that it describes.
 
+    A row's ``wanted`` columns lie in a struct named after its file, behind the fields that rank it.
+    Extract rows name no node, so they take their crash's, and those with a latitude rank first.
+    """
 
-def _first_kept_row(staged: Staged, table: str, crashes: DataFrame) -> DataFrame:
-    rows = kept_rows(staged, table, crashes).withColumn("node_id", parsing.node_id("node_id"))
-    return first_rows(rows.drop("accident_no"), ["node_id"], [ROW_NUMBER]).drop(ROW_NUMBER)
+    def rows_of(table: str) -> DataFrame:
+        is_extract = table == "crash_lite"
+        ranking = ["latitude IS NULL", ROW_NUMBER] if is_extract else [ROW_NUMBER]
+        offer = F.expr(f"struct({', '.join([*ranking, *wanted[table]])}) AS {table}")
+        own_node = [] if is_extract else [parsing.node_id("node_id").alias("own_node")]
+        return with_crash_id(staged[table]).select("crash_id", offer, *own_node)
 
+    parents = crashes.selectExpr("crash_id", "node_id")
+    kept = join_parents(union_all(map(rows_of, wanted)), parents, ["crash_id"])
+    return kept.selectExpr("IF(crash_lite IS NULL, own_node, node_id) AS node_id", *wanted)
 
-def _extract_rows(staged: Staged, crashes: DataFrame) -> DataFrame:
-    """Every location with the first extract row of its crashes, rows with a latitude leading."""
-    order = ["preference", ROW_NUMBER]
-    extract = with_crash_id(staged["crash_lite"]).selectExpr(
-        "crash_id",
-        "IF(latitude IS NULL, 2, 1) AS preference",
-        ROW_NUMBER,
-        "lga_name AS extract_lga_name",
-        "latitude AS extract_latitude",
-        "longitude AS extract_longitude",
-        "dtp_region",
-    )
-    per_crash = (
-        crashes.selectExpr("crash_id", "node_id")
-        .where("node_id IS NOT NULL")
-        .join(first_rows(extract, ["crash_id"], order), "crash_id", "left")
-        .fillna({"preference": 3})
-        .drop("crash_id")
-    )
-    return first_rows(per_crash, ["node_id"], order).drop(*order)
+
+def _first_per_node(offers: DataFrame) -> DataFrame:
+    """Pick every file's row in one aggregation, which also sets them side by side."""
+    firsts = (F.expr(f"min({name}) AS {name}") for name in offers.columns if name != "node_id")
+    return offers.where("node_id IS NOT NULL").groupBy("node_id").agg(*firsts)
 
 
 def with_area_labels(rows: DataFrame) -> DataFrame:

@@ -99,6 +99,7 @@ TABLES: dict[str, Table] = {
 # The star, and the tables that more than one of its parts is built from.
 STAR_TABLES = (
     "code_description",
+    "node",
     *(fact.source for fact in star.FACTS),
     *(dimension.table for dimension in star.DIMENSIONS),
     *(fact.table for fact in star.FACTS),

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from kerbline.crosscheck import crosscheck_sql
+from kerbline.crosscheck import crosscheck_sql, with_definitions
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -45,3 +45,9 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
     return got == wanted
+
+
+def rows_by_definition(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared cross-check definitions."""
+    with connect(folder) as database:
+        return database.execute(with_definitions(statement)).fetchall()
