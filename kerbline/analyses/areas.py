@@ -22,7 +22,9 @@ def lga_crash_ranking(
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes", "fatal_crashes")
     located = warehouse.crashes().where(in_years(years)).where("node_id IS NOT NULL")
-    areas = summarise(warehouse.tally_by_place(located, [], tallies), ["lga_name"], add_up(*tallies))
+    areas = summarise(
+        warehouse.tally_by_place(located, [], tallies), ["lga_name"], add_up(*tallies)
+    )
     ranked = areas.select(
         "lga_name",
         F.expr("dense_rank() OVER (ORDER BY crashes DESC) AS rank"),

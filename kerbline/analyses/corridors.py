@@ -23,7 +23,8 @@ def road_corridor_clusters(
     The result has one row per named, mappable location with a crash in ``years``.
     """
     warehouse = open_warehouse(spark, source)
-    counts = located_crashes(warehouse, years).groupBy("node_id").agg(*tally("crashes", "ksi_crashes"))
+    crashes = located_crashes(warehouse, years)
+    counts = crashes.groupBy("node_id").agg(*tally("crashes", "ksi_crashes"))
     points = (
         warehouse.table("node")
         .where("latitude IS NOT NULL AND road_name IS NOT NULL")

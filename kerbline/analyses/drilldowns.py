@@ -44,7 +44,8 @@ def lga_month_drilldown(
     tallies = ("crashes", "ksi_crashes")
     crashes = warehouse.crashes().where(in_years((year, year))).where("node_id IS NOT NULL")
     month = year_month("crash_date").alias("year_month")
-    selected = warehouse.tally_by_place(crashes, [month], tallies).where(F.col("lga_name") == lga_name)
+    places = warehouse.tally_by_place(crashes, [month], tallies)
+    selected = places.where(F.col("lga_name") == lga_name)
     return summarise(selected, ["year_month"], add_up(*tallies)).orderBy("year_month")
 
 

@@ -47,10 +47,12 @@ def hotspot_recurrence(
     """The median, shortest and longest time between crashes at the worst locations."""
     warehouse = open_warehouse(spark, source)
     order = [F.desc("crashes"), "node_id"]
-    days = located_crashes(warehouse, years).groupBy("node_id", "crash_date").agg(*tally("crashes"))
-    worst = days.groupBy("node_id").agg(*add_up("crashes")).orderBy(*order).limit(top)
+    crashes = located_crashes(warehouse, years)
+    worst = crashes.groupBy("node_id").agg(*tally("crashes")).orderBy(*order).limit(top)
+    at_worst = crashes.join(worst, "node_id", "left_semi")
+    days = summarise(at_worst, ["node_id", "crash_date"], tally("crashes"))
     spacing = (
-        gap_frequencies(days.join(worst, "node_id", "left_semi"), "node_id", "crash_date", "crashes")
+        gap_frequencies(days, "node_id", "crash_date", "crashes")
         .groupBy("node_id")
         .agg(
             F.expr("sum(gaps) AS crashes"),

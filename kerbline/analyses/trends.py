@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.dates import in_years
@@ -55,10 +55,15 @@ def long_term_trend(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count(*) * sum(x * x) - sum(x) * sum(x) AS variation"),
         )
     )
+
+    def mean(period: str, years: tuple[int, int]) -> Column:
+        whole = rounded_ratio(period, f"{period}_years", places=0).cast("bigint")
+        return whole.alias(f"avg_{years[0]}_{years[1]}")
+
     return sums.select(
         "measure",
-        rounded_ratio("early", "early_years", 0).cast("long").alias("avg_{}_{}".format(*EARLY_YEARS)),
-        rounded_ratio("late", "late_years", 0).cast("long").alias("avg_{}_{}".format(*LATE_YEARS)),
+        mean("early", EARLY_YEARS),
+        mean("late", LATE_YEARS),
         percent_change("late * early_years", "early * late_years").alias("change_pct"),
         rounded_ratio("covariation", "variation").alias("trend_per_year"),
     )

@@ -37,7 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("source", help="the folder to read")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead")

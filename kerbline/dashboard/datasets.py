@@ -37,7 +37,13 @@ PER_RESIDENTS = 100_000
 
 def dashboard_overview_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The overview's headline measures for all crashes, and for those with each kind of vehicle."""
-    tallies = ("crashes", "fatal_crashes", "serious_injury_crashes", "ksi_crashes", "persons_killed")
+    tallies = (
+        "crashes",
+        "fatal_crashes",
+        "serious_injury_crashes",
+        "ksi_crashes",
+        "persons_killed",
+    )
     yearly = _by_vehicle_filter(open_warehouse(spark, source), ["year"], tallies)
     areas = (
         yearly.withColumn("last_year", dates.last_complete_year().over(Window.partitionBy()))
@@ -54,7 +60,9 @@ def dashboard_overview_kpis(spark: SparkSession, source: Source) -> DataFrame:
     )
     selections = (
         areas.groupBy("vehicle_category", "last_year", "most_harm")
-        .agg(*add_up(*tallies, "latest", "previous"), joined_values("worst_lga", ", ").alias("worst"))
+        .agg(
+            *add_up(*tallies, "latest", "previous"), joined_values("worst_lga", ", ").alias("worst")
+        )
         .withColumn("days", F.size(dates.calendar_days("last_year")))
     )
     return selections.select(
@@ -99,7 +107,9 @@ def _by_vehicle_filter(
 
     A crash counts once under each category that it has a vehicle of, and once under null.
     """
-    bits = {name: 1 << i for i, name in enumerate([*categories.VEHICLE_CATEGORIES, categories.OTHER])}
+    bits = {
+        name: 1 << i for i, name in enumerate([*categories.VEHICLE_CATEGORIES, categories.OTHER])
+    }
     bit = categories.first_match((f"vehicle_category = '{name}'", b) for name, b in bits.items())
     involved = warehouse.vehicle_details().groupBy("crash_id").agg(F.bit_or(bit).alias("involved"))
     crashes = warehouse.crashes().join(involved, "crash_id", "left")
@@ -111,7 +121,9 @@ def _by_vehicle_filter(
         [*choices, (None, True)],
         keep=["lga_name", *keys, *tallies],
     )
-    return summarise(chosen.where("selects"), ["vehicle_category", "lga_name", *keys], add_up(*tallies))
+    return summarise(
+        chosen.where("selects"), ["vehicle_category", "lga_name", *keys], add_up(*tallies)
+    )
 
 
 def cross_fact_risk_measures(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,20 +133,21 @@ def cross_fact_risk_measures(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     of_people = ("people", "people_killed", "people_ksi")
+    people = warehouse.person_details().groupBy("crash_id").agg(*tally(*of_people))
+    vehicles = warehouse.vehicle_details().groupBy("crash_id").agg(*tally("vehicles_involved"))
     per_crash = (
         warehouse.crashes(WEATHER, SURFACE)
         .where(dates.in_years(COMPLETE_YEARS))
-        .join(warehouse.person_details().groupBy("crash_id").agg(*tally(*of_people)), "crash_id", "left")
-        .join(warehouse.vehicle_details().groupBy("crash_id").count(), "crash_id", "left")
+        .join(people, "crash_id", "left")
+        .join(vehicles, "crash_id", "left")
     )
     situations = summarise(
         per_crash,
         ["weather_desc", "surface_desc", "speed_limit_kmh", "hour"],
         [
             *tally("crashes"),
-            *add_up(*of_people),
-            F.expr("sum(count) AS vehicles_involved"),
-            F.expr(f"sum(IF({IS_KSI_CRASH}, count, 0)) AS vehicles_in_ksi_crash"),
+            *add_up(*of_people, "vehicles_involved"),
+            F.expr(f"sum(IF({IS_KSI_CRASH}, vehicles_involved, 0)) AS vehicles_in_ksi_crash"),
         ],
     )
     factors = [
@@ -206,7 +219,7 @@ def lga_ksi_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def deaths_target_path(spark: SparkSession, source: Source) -> DataFrame:
-    """Yearly road deaths against the path to the strategy goal, and the yearly fall still needed."""
+    """Yearly road deaths against the path to the strategy goal, and the fall still needed."""
     yearly = summarise(open_warehouse(spark, source).crashes(), ["year"], tally("persons_killed"))
     series = yearly.agg(
         F.expr("map_from_entries(collect_list((year, persons_killed))) AS deaths"),
@@ -246,7 +259,7 @@ def crash_map_points(spark: SparkSession, source: Source, top: int = 500) -> Dat
 
 
 def weekday_hour_heatmap(spark: SparkSession, source: Source) -> DataFrame:
-    """Crashes per calendar day, with a row per weekday and a column per hour; empty cells are null."""
+    """Crashes per calendar day in a matrix of weekdays by hours; empty cells are null."""
     cells = tally_with_calendar(
         open_warehouse(spark, source).crashes(),
         {"weekday": dates.weekday_number("crash_date"), "hour": F.col("hour")},
@@ -261,7 +274,10 @@ def weekday_hour_heatmap(spark: SparkSession, source: Source) -> DataFrame:
             *add_up("crashes"),
         )
         .withColumns(
-            {"days": dates.count_weekdays("calendar", "weekday"), "day_name": dates.day_name("weekday")}
+            {
+                "days": dates.count_weekdays("calendar", "weekday"),
+                "day_name": dates.day_name("weekday"),
+            }
         )
         .orderBy("weekday")
         .selectExpr("day_name", *hours, "crashes / days AS all_hours")

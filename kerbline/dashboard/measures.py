@@ -133,7 +133,8 @@ def ad_hoc_measure_query(
     """
     names = list(all_measures() if measures is None else measures)
     selection = Selection(tuple(by), filters)
-    return evaluate(open_with_tables(spark, source, *tables_for(names, selection)), names, selection)
+    warehouse = open_with_tables(spark, source, *tables_for(names, selection))
+    return evaluate(warehouse, names, selection)
 
 
 def evaluate(warehouse: Warehouse, names: Sequence[str], selection: Selection) -> DataFrame:
@@ -148,11 +149,13 @@ def evaluate(warehouse: Warehouse, names: Sequence[str], selection: Selection) -
     result = _merged([rows for rows, keys in keyed if keys == groups], groups)
     if TARGET_YEAR in selection.by:
         years = terms.target_years(warehouse, selection).agg(F.collect_list(TARGET_YEAR)).scalar()
-        result = result.withColumn(TARGET_YEAR, years).withColumn(TARGET_YEAR, F.explode(TARGET_YEAR))
+        result = result.withColumn("_axis", years).withColumn(TARGET_YEAR, F.explode("_axis"))
     for rows, keys in keyed:
         if keys != groups:
             result = _attached(result, rows, keys)
-    return result.select(*selection.by, *(all_measures()[name].formula.alias(name) for name in names))
+    return result.select(
+        *selection.by, *(all_measures()[name].formula.alias(name) for name in names)
+    )
 
 
 def tables_for(names: Sequence[str], selection: Selection) -> list[str]:
@@ -167,7 +170,7 @@ def tables_for(names: Sequence[str], selection: Selection) -> list[str]:
 
 
 def _terms_for(names: Sequence[str], selection: Selection) -> list[Term]:
-    """The measures' terms, after one that reaches every grouping attribute and so lists the groups."""
+    """The measures' terms, after one that every grouping reaches, which lists the groups."""
     if unknown := set(names) - set(all_measures()):
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(all_measures())}")
     personal = selection.grouped_in(star.ROAD_USER, star.INJURY, star.DEMOGRAPHIC)

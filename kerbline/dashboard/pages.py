@@ -141,7 +141,9 @@ def dashboard_model_check(spark: SparkSession, source: Source) -> DataFrame:
         datasets.lga_ksi_rates(spark, warehouse).selectExpr(
             "sum(person_years) AS person_years", "max(state_ksi_per_100k) AS ksi_per_100k"
         ),
-        datasets.deaths_target_path(spark, warehouse).where("is_latest_complete_year").select(progress),
+        datasets.deaths_target_path(spark, warehouse)
+        .where("is_latest_complete_year")
+        .select(progress),
     ]
 
     def as_text(frames: list[DataFrame], side: str) -> DataFrame:

@@ -42,7 +42,9 @@ class Selection:
 
     def __post_init__(self) -> None:
         if unknown := self.attributes - ATTRIBUTES:
-            raise ValueError(f"unknown attributes {sorted(unknown)}; choose from {sorted(ATTRIBUTES)}")
+            raise ValueError(
+                f"unknown attributes {sorted(unknown)}; choose from {sorted(ATTRIBUTES)}"
+            )
 
     @property
     def attributes(self) -> set[str]:
@@ -87,7 +89,7 @@ def selected_members(warehouse: Warehouse, dimension: Dimension, selection: Sele
 def bridged_dimensions(fact: Fact) -> tuple[Fact, list[Dimension]]:
     """The other fact through which further dimensions reach ``fact``, and those dimensions."""
     bridge = star.VEHICLE if fact == star.CRASH else star.CRASH
-    return bridge, [dimension for dimension in bridge.dimensions if dimension not in fact.dimensions]
+    return bridge, [d for d in bridge.dimensions if d not in fact.dimensions]
 
 
 def fact_totals(
@@ -103,7 +105,9 @@ def fact_totals(
     if carried := selection.touched(further):
         related = _with_members(warehouse, warehouse.table(bridge.table), carried, selection)
         crashes = related.select("crash_id", *selection.grouped_in(*carried))
-        rows = join_parents(rows, crashes if bridge == star.CRASH else crashes.distinct(), ["crash_id"])
+        rows = join_parents(
+            rows, crashes if bridge == star.CRASH else crashes.distinct(), ["crash_id"]
+        )
     keys = selection.grouped_in(*own, *carried)
     if not selection.touched([star.LOCATION]):
         return rows.groupBy(*keys).agg(*tally(*tallies))

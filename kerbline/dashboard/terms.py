@@ -42,7 +42,9 @@ def _regrouped(finer: DataFrame, selection: Selection, *aggregates: str) -> Data
 def _per_year(warehouse: Warehouse, selection: Selection, tally: str, name: str) -> DataFrame:
     """A crash tally as a map from year to value."""
     yearly = fact_totals(warehouse, star.CRASH, selection.also_by("year"), [tally])
-    return _regrouped(yearly, selection, f"map_from_entries(collect_list((year, {tally}))) AS {name}")
+    return _regrouped(
+        yearly, selection, f"map_from_entries(collect_list((year, {tally}))) AS {name}"
+    )
 
 
 def _crashes_in_any_year(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -88,13 +90,17 @@ def _worst_area(warehouse: Warehouse, selection: Selection) -> DataFrame:
         .withColumn("place", F.rank().over(worst_first))
         .where("place = 1")
         .groupBy(*keys)
-        .agg(joined_values("lga_name", ", ").alias("worst"), F.expr("max(ksi_crashes) AS worst_ksi"))
+        .agg(
+            joined_values("lga_name", ", ").alias("worst"), F.expr("max(ksi_crashes) AS worst_ksi")
+        )
     )
 
 
 def _residents(warehouse: Warehouse, selection: Selection, name: str = "residents") -> DataFrame:
     """Person-years: the populations of the selected locations' areas in the selected years."""
-    people = warehouse.populations().selectExpr("year", "lga_name AS current_lga_name", "population")
+    people = warehouse.populations().selectExpr(
+        "year", "lga_name AS current_lga_name", "population"
+    )
     for dimension, link in ((star.DATE, "year"), (star.LOCATION, "current_lga_name")):
         members = selected_members(warehouse, dimension, selection)
         linked = members.select(*selection.also_by(link).grouped_in(dimension)).distinct()
@@ -102,7 +108,9 @@ def _residents(warehouse: Warehouse, selection: Selection, name: str = "resident
     return _regrouped(people, selection, f"sum(population) AS {name}")
 
 
-def _rated_crashes(warehouse: Warehouse, selection: Selection, name: str = "rated_ksi") -> DataFrame:
+def _rated_crashes(
+    warehouse: Warehouse, selection: Selection, name: str = "rated_ksi"
+) -> DataFrame:
     """KSI crashes in the areas that have a population, so that both sides of a rate match."""
     by_area = selection.also_by("current_lga_name")
     areas = fact_totals(warehouse, star.CRASH, by_area, ["ksi_crashes"])
@@ -117,7 +125,12 @@ def _statewide(compute: Callable[..., DataFrame], name: str) -> Callable[..., Da
 
 
 CRASHES = _tallies(
-    star.CRASH, "crashes", "fatal_crashes", "serious_injury_crashes", "ksi_crashes", "persons_killed"
+    star.CRASH,
+    "crashes",
+    "fatal_crashes",
+    "serious_injury_crashes",
+    "ksi_crashes",
+    "persons_killed",
 )
 PEOPLE = _tallies(star.PERSON, "people", "people_killed", "people_ksi")
 VEHICLES = _tallies(star.VEHICLE, "vehicles_involved", "vehicles_in_ksi_crash")

@@ -103,7 +103,9 @@ def vehicle_category(type_code: str) -> Column:
 
 def is_dark(light_code: str) -> Column:
     """Three-valued: null where the code does not say."""
-    return first_match([(f"{light_code} IN (1, 2)", False), (f"{light_code} IN (3, 4, 5, 6)", True)])
+    return first_match(
+        [(f"{light_code} IN (1, 2)", False), (f"{light_code} IN (3, 4, 5, 6)", True)]
+    )
 
 
 def is_intersection(geometry_code: str) -> Column:

@@ -55,7 +55,9 @@ def person_injury_risk_model(
     with publishing(spark, output_dir, "injury-risk") as run:
         scores, _ = together(
             spark,
-            lambda: run.write("models", "score", score(model, people.where(in_years(SCORED_YEARS)))),
+            lambda: run.write(
+                "models", "score", score(model, people.where(in_years(SCORED_YEARS)))
+            ),
             lambda: model.save(f"{run.folder}/models/injury_risk"),
         )
         quality = run.write("models", "quality", score_quality(scores), file_format="json")
@@ -73,7 +75,7 @@ def score_with_stored_model(
 
 
 def model_inputs(warehouse: Warehouse) -> DataFrame:
-    """Each kept person's label and inputs. Inputs are text, and a null is a value like any other."""
+    """Each kept person's label and inputs. Inputs are text, and null is one more value."""
     crashes = warehouse.crashes().withColumn("speed_band", speed_band("speed_limit_kmh"))
     return join_parents(warehouse.occupant_details(), crashes, ["crash_id"]).selectExpr(
         "accident_no",
@@ -123,15 +125,18 @@ def score_quality(scores: DataFrame) -> DataFrame:
             F.expr("sum(pow(ksi_probability - int(is_ksi), 2)) AS squared_error"),
         ],
     ).selectExpr("*", "sum(spared) OVER (ORDER BY bin) - spared / 2 AS spared_below")
+    rightly_ordered = ratio("sum(hurt * spared_below)", "double(sum(hurt)) * sum(spared)")
     return bins.agg(
         F.expr("coalesce(sum(hurt + spared), 0) AS people"),
         F.expr("coalesce(sum(hurt), 0) AS people_ksi"),
         F.expr("sum(predicted) AS predicted_ksi"),
-        ratio("sum(hurt * spared_below)", "double(sum(hurt)) * sum(spared)").alias("area_under_roc"),
+        rightly_ordered.alias("area_under_roc"),
         ratio("sum(squared_error)", "sum(hurt + spared)").alias("brier_score"),
     )
 
 
 def _with_features(people: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(INPUTS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(INPUTS), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(people)

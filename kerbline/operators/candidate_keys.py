@@ -14,14 +14,17 @@ CANDIDATES_PER_PASS = 6
 Key = tuple[str, ...]
 
 
-def candidate_keys(rows: DataFrame, wanted: int = 3) -> tuple[int, list[Key]]:
+def candidate_keys(
+    rows: DataFrame, wanted: int = 3, may_repeat: bool = True
+) -> tuple[int, list[Key]]:
     """The number of distinct rows, and the first keys among the columns that have no nulls.
 
     Pairs are tried only if no single column is a key. A wide table has over a thousand pairs, but
     two rows that agree on a pair disprove it, so a small probe rules nearly all of them out. The
     probe never accepts a key: every survivor is counted over the whole table.
     """
-    counts = rows.distinct().selectExpr("count(*)", *(f"count({name})" for name in rows.columns))
+    distinct = rows.distinct() if may_repeat else rows
+    counts = distinct.selectExpr("count(*)", *(f"count({name})" for name in rows.columns))
     total, *filled = counts.first()
     complete = [name for name, count in zip(rows.columns, filled) if count == total]
     probe = set(rows.selectExpr(*complete).take(PROBE_ROWS)) if complete else set()

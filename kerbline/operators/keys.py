@@ -48,5 +48,8 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
     ``surplus`` is positive for extra copies on the left and negative for those on the right.
     """
-    signed = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    return signed.groupBy(*left.columns).agg(F.expr("sum(surplus) AS surplus")).where("surplus <> 0")
+    signed = left.withColumn("surplus", F.lit(1)).unionByName(
+        right.withColumn("surplus", F.lit(-1))
+    )
+    balance = signed.groupBy(*left.columns).agg(F.expr("sum(surplus) AS surplus"))
+    return balance.where("surplus <> 0")

@@ -66,7 +66,9 @@ def with_predecessor(
     carried = (
         blocked.groupBy(key, "_block")
         .agg(F.max("_row").alias("_last"))
-        .selectExpr(key, "_block", f"lag(_last) OVER (PARTITION BY {key} ORDER BY _block) AS _carry")
+        .selectExpr(
+            key, "_block", f"lag(_last) OVER (PARTITION BY {key} ORDER BY _block) AS _carry"
+        )
     )
     previous = F.lag("_row").over(Window.partitionBy(key, "_block").orderBy(*order))
     return (

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,13 @@ def summarise(
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    listed = list(frames)
+    if len(listed) < 2:
+        return listed[0]
+    # Spark analyses each union as it is made, so halves are much cheaper than a long chain.
+    middle = len(listed) // 2
+    first, second = union_all(listed[:middle]), union_all(listed[middle:])
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def count_where(rows: DataFrame, conditions: Mapping[str, Column | str]) -> DataFrame:
@@ -54,7 +59,9 @@ def spread_into_rows(
     return frame.select(*keep, F.stack(F.lit(len(rows)), *cells).alias(*columns))
 
 
-def local_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
+) -> DataFrame:
     """A few rows held in Python, as a DataFrame; the columns that a row leaves out are null.
 
     The rows travel as one literal. Unlike ``createDataFrame``, that starts no Python workers and

@@ -68,7 +68,9 @@ def crash_amendment_upsert(
 
 def _snapshot(staged: Staged) -> DataFrame:
     unranked = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _PRECEDENCE.items())
-    return valid_crashes(staged).selectExpr("accident_no", "'snapshot' AS origin", *unranked, *_VALUES)
+    return valid_crashes(staged).selectExpr(
+        "accident_no", "'snapshot' AS origin", *unranked, *_VALUES
+    )
 
 
 def _by_download_time(files: DataFrame, batches: int) -> list[DataFrame]:

@@ -76,9 +76,13 @@ ANALYSES = (
         "In which areas is a crash most likely to be fatal or serious?",
         "Minor crashes may be reported less completely in remote areas.",
     ),
-    Analysis(hotspots.hotspot_locations, "Which single locations have the most crashes?", _ONE_NODE),
     Analysis(
-        hotspots.hotspot_recurrence, "How long do the worst locations go without a crash?", _ONE_NODE
+        hotspots.hotspot_locations, "Which single locations have the most crashes?", _ONE_NODE
+    ),
+    Analysis(
+        hotspots.hotspot_recurrence,
+        "How long do the worst locations go without a crash?",
+        _ONE_NODE,
     ),
     Analysis(
         hotspots.location_concentration,

@@ -1,18 +1,18 @@
 """Jobs that run one part of the quality checks and add the findings to the audit trail.
 
-Each run appends under its own run id; ``RunStore(spark, output_dir).history(table)`` reads them all.
+Each run appends under its own id; ``RunStore(spark, output_dir).history(table)`` reads them all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans.full_load import load_warehouse
 from kerbline.quality import checks, constraints
-from kerbline.quality.report import report_store, write_quality_report
+from kerbline.quality.report import CORE_TABLES, report_store, write_quality_report
 from kerbline.quality.rules import crash_rules, detail_rules
+from kerbline.session import together
 from kerbline.sources.runs import RunStore, publishing
-from kerbline.warehouse.access import Source, Warehouse, open_warehouse, open_with_tables
+from kerbline.warehouse.access import Source, Warehouse, building, open_warehouse, open_with_tables
 from kerbline.warehouse.tables import STAR_TABLES
 
 
@@ -48,7 +48,9 @@ def crash_quality_flags(spark: SparkSession, source: Source) -> DataFrame:
     return open_warehouse(spark, source).table("crash_flag").drop("crash_id")
 
 
-def rejected_records(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def rejected_records(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine every raw row that fails a reject rule, once per rule, with its raw values."""
     rejected = checks.rejected_rows(open_warehouse(spark, source))
     return _appended(rejected, output_dir, checks.QUARANTINE_TABLE)
@@ -64,7 +66,11 @@ def constraint_audit(
     """
     warehouse = open_with_tables(spark, source, *STAR_TABLES, *constraints.PRIMARY_KEYS)
     with publishing(spark, output_dir, "audit") as run:
-        of_source, of_tables = constraints.audit(warehouse, run)
+        of_source, of_tables = together(
+            spark,
+            lambda: constraints.audit_source(warehouse, run),
+            lambda: constraints.audit_tables(warehouse, run),
+        )
     if strict:
         constraints.require_no_violations(of_source, of_tables)
     return of_source
@@ -76,14 +82,17 @@ def quality_report_summary(
     """The headline counts of a load's quality report, which is written first if there is none.
 
     The load is ``run_id`` of the warehouse ``source``, by default its latest successful one; it is
-    an error if there is none. Staged files are loaded first.
+    an error if there is none. Staged files are first loaded as far as the report needs, which is
+    the core tables and the audit trail.
     """
     if run_id is None:
         warehouse = open_warehouse(spark, source)
     else:
         warehouse = Warehouse.of_run(RunStore(spark, source).open(run_id))
     if warehouse.run is None:
-        warehouse = load_warehouse(spark, warehouse.staged)
+        with building(spark, warehouse.staged, None, "quality") as warehouse:
+            warehouse.store("valid_crash", "crash_flag", *CORE_TABLES.values())
+            checks.write_audit_trail(warehouse)
     report = report_store(warehouse.run).latest() or write_quality_report(warehouse)
     return report.read("summary")
 

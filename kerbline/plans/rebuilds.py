@@ -48,7 +48,9 @@ def code_lookups(
     return codes
 
 
-def core_node(spark: SparkSession, source: StagedSource, output_dir: str | None = None) -> DataFrame:
+def core_node(
+    spark: SparkSession, source: StagedSource, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the node table: one record per location, with checked coordinates."""
     return _rebuilt_table(spark, source, output_dir, "node")
 
@@ -273,7 +275,9 @@ def _rebuilt_fact(
     rows = warehouse.table(fact.table)
     for dimension in dimensions:
         if dimension != unresolved:
-            members = warehouse.table(dimension.table).selectExpr(dimension.key, *dimension.attributes)
+            members = warehouse.table(dimension.table).selectExpr(
+                dimension.key, *dimension.attributes
+            )
             rows = rows.drop(*dimension.attributes).join(members, dimension.key)
     return rows
 

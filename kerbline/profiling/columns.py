@@ -102,14 +102,17 @@ def raw_value_frequencies(
 
 def approx_column_cardinality(spark: SparkSession, source: StagedSource) -> DataFrame:
     """Estimate every raw column's distinct values; only one small sketch per column is shuffled."""
-    cells = _cells(open_staged(spark, source), STAGED_COLUMNS).where("value IS NOT NULL")
-    sketch = f"hll_sketch_agg(xxhash64(value), {SKETCH_BITS})"
-    estimates = cells.groupBy("position").agg(
-        F.expr("count(*) AS non_null_rows"),
-        F.expr(f"least(hll_sketch_estimate({sketch}), count(*)) AS approx_distinct"),
-    )
-    named = _named(estimates, "right").fillna(0)
-    return named.select("table_name", "column_name", "non_null_rows", "approx_distinct")
+    staged = open_staged(spark, source)
+
+    def estimates(table: str) -> DataFrame:
+        sketch = f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS})"
+        figures = f"'{{0}}', count({{0}}), least(count({{0}}), hll_sketch_estimate({sketch}))"
+        cells = [figures.format(name) for name in STAGED_COLUMNS[table]]
+        stacked = f"stack({len(cells)}, {', '.join(cells)})"
+        return staged[table].selectExpr(f"'{table}' AS table_name", stacked)
+
+    names = ("table_name", "column_name", "non_null_rows", "approx_distinct")
+    return union_all(map(estimates, STAGED_COLUMNS)).toDF(*names)
 
 
 def _cells(

@@ -86,6 +86,8 @@ def multi_valued_condition_profile(spark: SparkSession, source: StagedSource) ->
 def _per_subject(subjects: Sequence[str], *findings: DataFrame) -> DataFrame:
     """One row for each subject with the columns of all findings; counts default to zero."""
     listed = [{"subject": subject} for subject in subjects]
-    rows = union_all([local_table(findings[0].sparkSession, listed, "struct<subject string>"), *findings])
+    rows = union_all(
+        [local_table(findings[0].sparkSession, listed, "struct<subject string>"), *findings]
+    )
     merged = (F.expr(f"max({name}) AS {name}") for name in rows.columns[1:])
     return rows.groupBy("subject").agg(*merged).fillna(0)

@@ -41,7 +41,7 @@ def child_table_coverage(
             F.expr("max(gap_date) AS last_gap"),
         ],
     )
-    ranked_months = "sort_array(collect_list(struct(-gaps, month)) FILTER (WHERE month IS NOT NULL))"
+    months = "collect_list(struct(-gaps, month)) FILTER (WHERE month IS NOT NULL)"
     return (
         with_literal_rows(monthly, *({"table_name": table} for table in _CHILDREN))
         .coalesce(1)
@@ -53,7 +53,7 @@ def child_table_coverage(
             F.expr("min(first_gap) AS missing_date_min"),
             F.expr("max(last_gap) AS missing_date_max"),
             F.expr("sum(recent) AS missing_recent"),
-            F.expr(f"slice({ranked_months}.month, 1, 3) AS busiest_missing_months"),
+            F.expr(f"slice(sort_array({months}).month, 1, 3) AS busiest_missing_months"),
         )
         .fillna(0)
     )

@@ -60,15 +60,19 @@ def _contradictions(staged: Staged) -> DataFrame:
         {
             **{name: parsing.number(raw).cast("bigint") for name, raw in COUNTS.items()},
             "severity_code": parsing.number("severity"),
-            "has_negative": F.greatest(*(parsing.matches(raw, "-[0-9]+") for raw in COUNTS.values())),
+            "has_negative": F.greatest(
+                *(parsing.matches(raw, "-[0-9]+") for raw in COUNTS.values())
+            ),
         }
     )
     killed_rows = F.count_if(parsing.number("inj_level") == 1).alias("killed_rows")
-    details = (
-        staged["person"].groupBy("accident_no").agg(F.expr("count(*) AS person_rows"), killed_rows),
-        staged["vehicle"].groupBy("accident_no").agg(F.expr("count(*) AS vehicle_rows")),
+    people = staged["person"].groupBy("accident_no")
+    vehicles = staged["vehicle"].groupBy("accident_no")
+    with_people = (
+        people.agg(F.expr("count(*) AS person_rows"), killed_rows)
+        .join(vehicles.agg(F.expr("count(*) AS vehicle_rows")), "accident_no", "left")
+        .fillna(0)
     )
-    with_people = details[0].join(details[1], "accident_no", "left").fillna(0)
     return count_where(
         join_parents(crashes, with_people, ["accident_no"], "left"),
         {

@@ -16,7 +16,7 @@ from kerbline.sources.staged import StagedSource, open_staged
 def raw_file_inventory(
     spark: SparkSession, source: StagedSource, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the files' column profiles, keys, value frequencies and coverage; return an overview."""
+    """Publish column profiles, keys, value frequencies and coverage; return one row per file."""
     staged = open_staged(spark, source)
     with publishing(spark, output_dir, "inventory") as run:
         columns, keys, *_ = together(

@@ -12,12 +12,14 @@ from kerbline.operators.summaries import local_table
 from kerbline.quality.screening import kept_rows, valid_crashes
 from kerbline.session import concurrently
 from kerbline.sources.files import materialise
-from kerbline.sources.schemas import ROW_NUMBER, STAGED_COLUMNS
+from kerbline.sources.schemas import DETAIL_KEYS, ROW_NUMBER, STAGED_COLUMNS
 from kerbline.sources.staged import StagedSource, open_staged
 
 RAW, KEPT = "raw", "kept"
 
-_SCHEMA = "struct<table_name string, scope string, distinct_rows bigint, candidate_keys array<string>>"
+_SCHEMA = (
+    "struct<table_name string, scope string, distinct_rows bigint, candidate_keys array<string>>"
+)
 
 
 def raw_candidate_keys(
@@ -34,11 +36,9 @@ def raw_candidate_keys(
 
     def discover(table_and_scope: tuple[str, str]) -> dict[str, object]:
         table, scope = table_and_scope
-        if scope == KEPT:
-            rows = materialise(kept_rows(staged, table, crashes).drop(ROW_NUMBER), f"kept-{table}")
-        else:
-            rows = staged[table].drop(ROW_NUMBER)
-        distinct_rows, keys = candidate_keys(rows)
+        rows = kept_rows(staged, table, crashes) if scope == KEPT else staged[table]
+        screened = scope == KEPT and table in ("accident", *DETAIL_KEYS)
+        distinct_rows, keys = candidate_keys(rows.drop(ROW_NUMBER), may_repeat=not screened)
         return {
             "table_name": table,
             "scope": scope,
@@ -46,4 +46,6 @@ def raw_candidate_keys(
             "candidate_keys": [",".join(key) for key in keys],
         }
 
-    return local_table(spark, concurrently(spark, discover, product(STAGED_COLUMNS, scopes)), _SCHEMA)
+    return local_table(
+        spark, concurrently(spark, discover, product(STAGED_COLUMNS, scopes)), _SCHEMA
+    )

@@ -122,6 +122,7 @@ def warehouse_invariants(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows of the star and its views that contradict the model; all should be zero."""
     warehouse = open_with_tables(spark, source, *STAR_TABLES)
     table = warehouse.table
+    first, last = COMPLETE_YEARS
 
     def unlisted(column: str, *known: str) -> str:
         return f"{column} IS NULL OR {column} NOT IN {(*known, categories.OTHER)}"
@@ -129,9 +130,7 @@ def warehouse_invariants(spark: SparkSession, source: Source) -> DataFrame:
     offences = {
         "dim_location": {"placeholder_nodes": "node_id <= 0"},
         "vehicle": {"placeholder_years": f"year_manufactured IN {parsing.PLACEHOLDER_YEARS}"},
-        "dim_date": {
-            "analysis_period": "is_analysis_period <> (year BETWEEN {} AND {})".format(*COMPLETE_YEARS)
-        },
+        "dim_date": {"analysis_period": f"is_analysis_period <> (year BETWEEN {first} AND {last})"},
         "dim_severity": {"ksi_flag": f"is_fatal_or_serious <> (({IS_KSI_CRASH}) IS TRUE)"},
         "dim_weather": {
             "weather_categories": unlisted("weather_category", *categories.WEATHER_CATEGORIES)
@@ -174,7 +173,9 @@ def _view_offences(warehouse: Warehouse) -> list[DataFrame]:
         )
     )
     return [
-        count_where(yearly, {"changes_in_incomplete_years": f"NOT is_complete_year AND {compared}"}),
+        count_where(
+            yearly, {"changes_in_incomplete_years": f"NOT is_complete_year AND {compared}"}
+        ),
         count_where(whole_years, {"wrong_rolling_sums": "months = 12 AND rolling <> crashes"}),
     ]
 

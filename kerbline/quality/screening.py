@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import parsing
 from kerbline.functions.categories import names_that_apply
 from kerbline.functions.dates import clock_text
-from kerbline.operators.keys import join_parents, sole_rows
+from kerbline.operators.keys import join_parents, key_counts, sole_rows
 from kerbline.settings import FIRST_DATE
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.sources.staged import Staged
@@ -131,7 +131,7 @@ def _crash_fields() -> Mapping[str, Column]:
 
 
 def _typed(rows: DataFrame, run_date: date, *carried: str) -> DataFrame:
-    """Typed rows. An unsound one stays, to count as a copy of its number, but loses its headline."""
+    """Typed rows. An unsound one loses its headline but stays, as a copy of its number."""
     others = [each for rule_id, each in _requirements(run_date).items() if rule_id != "DQ01"]
     fields = _crash_fields()
     judged = with_crash_id(rows).withColumns({**fields, "is_sound": _satisfies(*others)})
@@ -172,10 +172,16 @@ def unambiguous_details(
 
 
 def kept_rows(staged: Staged, table: str, crashes: DataFrame) -> DataFrame:
-    """The raw rows of ``table`` that enter the warehouse, given the valid ``crashes``."""
-    rows = with_crash_id(staged[table])
-    if table in DETAIL_KEYS:
-        key = DETAIL_KEYS[table]
-        rows = sole_rows(rows.where(f"{key} IS NOT NULL"), ["crash_id", key])
-    kept = join_parents(rows, crashes.selectExpr("crash_id"), ["crash_id"], "left_semi")
+    """The raw rows of ``table`` that enter the warehouse, given the valid ``crashes``.
+
+    The keys to drop are found on narrow columns and written out. As long as they are few, the
+    result is a filtered scan that is cheap to read several times.
+    """
+    keys = ["crash_id", DETAIL_KEYS[table]] if table in DETAIL_KEYS else ["crash_id"]
+    rows = with_crash_id(staged[table]).dropna(subset=keys)
+    valid = crashes.selectExpr("crash_id", "true AS is_valid")
+    unwanted = join_parents(key_counts(rows, keys), valid, ["crash_id"], "left").where(
+        "is_valid IS NULL OR row_count > 1" if table in DETAIL_KEYS else "is_valid IS NULL"
+    )
+    kept = rows.join(materialise(unwanted.select(keys), "unwanted-keys"), keys, "left_anti")
     return kept.selectExpr(*staged[table].columns)

@@ -19,6 +19,7 @@ from kerbline.sources.runs import publishing, read_published
 from kerbline.warehouse.access import Source, open_warehouse
 
 MONTHLY_TABLE = "lga_monthly_report"
+CHOICES_TABLE = "lga_report_choice"
 TOTAL_ROW = 13
 
 _TALLIES = ("crashes", "ksi_crashes", "persons_killed")
@@ -38,7 +39,10 @@ def lga_monthly_report(
     lga_name: str | None = None,
     year: int | None = None,
 ) -> DataFrame:
-    """Publish each report's twelve months and their total, beside the same months a year before."""
+    """Publish each report's twelve months and their total, beside the same months a year before.
+
+    The list of the published areas and years is stored with them.
+    """
     series = monthly_area_series(open_warehouse(spark, source), _TALLIES)
     month, whole_year = ["lga_name", "year", "month_number"], ["lga_name", "year"]
     periods = (
@@ -59,7 +63,10 @@ def lga_monthly_report(
     )
     in_order = report.coalesce(1).orderBy("lga_name", "report_year", "month_number")
     with publishing(spark, output_dir, "lga-report") as run:
-        return run.write("reports", MONTHLY_TABLE, in_order)
+        stored = run.write("reports", MONTHLY_TABLE, in_order)
+        listed = stored.where(f"month_number = {TOTAL_ROW}").select("lga_name", "report_year")
+        run.write("reports", CHOICES_TABLE, listed)
+    return stored
 
 
 def fetch_monthly_report(
@@ -132,7 +139,7 @@ def lga_report_top_locations(
 
 
 def _with_previous_year(periods: DataFrame, *within: str) -> DataFrame:
-    """Add each tally as it stood a year earlier; the series have no gaps, so that is one row back."""
+    """Add each tally of the year before; the series have no gaps, so that is one row back."""
     by_year = Window.partitionBy("lga_name", *within).orderBy("year")
     previous = {f"prev_{name}": F.lag(name).over(by_year) for name in _TALLIES}
     return periods.withColumns(previous).withColumnRenamed("year", "report_year")

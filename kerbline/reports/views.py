@@ -153,7 +153,7 @@ def vehicle_type_year_outcomes(
 ) -> DataFrame:
     """Each vehicle type's yearly involvement beside the harm to the people travelling in it.
 
-    Vehicles and people are tallied apart and then set side by side, so neither multiplies the other.
+    Vehicles and people are tallied apart, so neither multiplies the other.
     """
     warehouse = open_warehouse(spark, source)
     keys = ("year", "vehicle_category", "vehicle_type_code")

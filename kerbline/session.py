@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A size estimated from compressed files can be far too low, so only tiny inputs are broadcast
+    # on an estimate. Larger ones are broadcast once a shuffle has measured them.
+    "spark.sql.autoBroadcastJoinThreshold": "2MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # Split a hot join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles several hundred distinct stages; the default cache holds one hundred.

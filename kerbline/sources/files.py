@@ -101,6 +101,11 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).new_temporary_folder(purpose)
+
+
 def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """Write rows to the shared folder and read them back.
 
@@ -108,6 +113,6 @@ def materialise(rows: DataFrame, purpose: str = "step") -> DataFrame:
     the rows when it chooses how to join them.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).new_temporary_folder(purpose)}/rows"
+    path = f"{temporary_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

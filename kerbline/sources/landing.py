@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.categories import first_match
 from kerbline.operators.ordering import with_predecessor
-from kerbline.sources.schemas import HEADER_SEPARATORS, ROW_NUMBER, STAGED_COLUMNS
+from kerbline.sources.schemas import (
+    CSV_DIALECT,
+    HEADER_SEPARATORS,
+    ROW_NUMBER,
+    STAGED_COLUMNS,
+    text_schema,
+)
 
 LANDING_SCHEMA = (
     "file_id bigint, file_name string, url string, listed_bytes bigint,"
@@ -21,11 +27,13 @@ LANDING_SCHEMA = (
 )
 LandingSource = str | DataFrame
 
-# RFC 4180. All quantifiers are possessive, so matching takes linear time and constant stack.
+# Spark parses one CSV record at a time, so these RFC 4180 patterns find the records in a file.
+# All quantifiers are possessive, which makes matching take linear time and constant stack.
 _QUOTED = '"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED})++'
 _FIELD = rf'(?:(?:{_QUOTED})++|[^",\r\n]*+)'
-_START = r"\A﻿?+"
+_HEADER = rf'\G(?:[^",]++|{_QUOTED})*+,'
+_START = r"\A\x{FEFF}?+"
 
 
 def open_landing(spark: SparkSession, source: LandingSource) -> DataFrame:
@@ -58,15 +66,24 @@ def manifest(files: DataFrame) -> DataFrame:
     lie and never shuffled.
     """
     measured = files.selectExpr(
-        "* EXCEPT (content)", "bigint(octet_length(content)) AS bytes", "sha2(content, 256) AS sha256"
+        "* EXCEPT (content)",
+        "bigint(octet_length(content)) AS bytes",
+        "sha2(content, 256) AS sha256",
     ).distinct()
     hour = F.expr("struct(to_date(downloaded_at), hour(downloaded_at))")
-    chained = with_predecessor(measured, "url", hour, ["downloaded_at", "file_id"], ["bytes", "sha256"])
+    chained = with_predecessor(
+        measured, "url", hour, ["downloaded_at", "file_id"], ["bytes", "sha256"]
+    )
     status = first_match(
-        [("predecessor IS NULL", "new"), ("listed_bytes = predecessor.bytes", "skipped")], "replaced"
+        [
+            ("predecessor IS NULL", "new"),
+            ("listed_bytes = predecessor.bytes", "skipped"),
+        ], "replaced"
     )
     changed = F.expr("sha256 <> predecessor.sha256")
-    return chained.select(*measured.columns, status.alias("status"), changed.alias("content_changed"))
+    return chained.select(
+        *measured.columns, status.alias("status"), changed.alias("content_changed")
+    )
 
 
 def schema_drift_check(spark: SparkSession, source: LandingSource) -> DataFrame:
@@ -109,28 +126,10 @@ def refused_files(records: DataFrame) -> DataFrame:
 
 def staged_records(records: DataFrame, table: str, *carried: str) -> DataFrame:
     """One table's data records in its declared text columns; empty fields become null."""
-    fields = F.when(F.expr("""contains(record, '"')"""), _unquoted_fields("record")).otherwise(
-        F.split("record", ",")
-    )
-    columns = (f"nullif(fields[{i}], '') AS {name}" for i, name in enumerate(STAGED_COLUMNS[table]))
-    # The explode keeps a caller's filters from being pushed down, where each would split again.
-    return (
-        records.where(f"table_name = '{table}' AND {ROW_NUMBER} > 0")
-        .withColumn("fields", F.explode(F.array(fields)))
-        .selectExpr("file_id", ROW_NUMBER, *carried, *columns)
-    )
-
-
-def _unquoted_fields(record: str) -> Column:
-    field_and_comma = F.lit(rf'\G((?:[^",]++|{_QUOTED})*+),')
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), field_and_comma, 1)
-
-    def unquote(field: Column) -> Column:
-        inside = F.substring(field, F.lit(2), F.length(field) - 2)
-        plain = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), plain).otherwise(field)
-
-    return F.transform(fields, unquote)
+    fields = F.from_csv("record", text_schema(table).simpleString(), CSV_DIALECT)
+    own = records.where(f"table_name = '{table}' AND {ROW_NUMBER} > 0")
+    # A generator keeps a caller's filters from being pushed down, where each would parse again.
+    return own.select("file_id", ROW_NUMBER, *carried, F.inline(F.array(fields)))
 
 
 def _with_header_verdict(files: DataFrame) -> DataFrame:
@@ -139,9 +138,8 @@ def _with_header_verdict(files: DataFrame) -> DataFrame:
     def column_name(header: Column) -> Column:
         return F.btrim(F.regexp_replace(F.lower(header), HEADER_SEPARATORS, "_"), F.lit("_"))
 
-    names = F.when(F.col("header") == "", F.array()).otherwise(
-        F.transform(_unquoted_fields("header"), column_name)
-    )
+    headers = F.regexp_extract_all(F.expr("IF(header = '', '', header || ',')"), F.lit(_HEADER), 0)
+    names = F.transform(headers, column_name)
     status = first_match(
         [
             ("declared IS NULL", "unknown_table"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
+from kerbline.sources.csv_files import numbered_records
+from kerbline.sources.schemas import CSV_DIALECT
 
 TITLE_ROWS = 6
 SHEET_YEARS = range(2001, 2026)
@@ -14,12 +16,21 @@ COUNCIL_CODES = (20000, 28999)
 # What the sheet adds to council names, compared with the crash data.
 NAME_DECORATIONS = (" (Sth.)", "Greater ")
 
+SHEET_TABLE = "population_sheet"
+_CELLS = [f"column_{position}" for position in range(1, len(SHEET_YEARS) + 3)]
+_CELL_SCHEMA = ", ".join(f"{name} string" for name in _CELLS)
+
 
 def read_population_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """The sheet cell by cell: ``sheet_row``, then an area code, its name and the years."""
-    cells = (f"column_{position} string" for position in range(1, len(SHEET_YEARS) + 3))
-    schema = ", ".join(["sheet_row bigint", *cells])
-    return spark.read.schema(schema).parquet(f"{folder}/population_sheet.parquet")
+    """The staged sheet cell by cell: ``sheet_row``, then an area code, its name and the years."""
+    reader = spark.read.schema(f"sheet_row bigint, {_CELL_SCHEMA}")
+    return reader.parquet(f"{folder}/{SHEET_TABLE}.parquet")
+
+
+def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same cells from the sheet's CSV export, whose title rows may be short."""
+    cells = spark.read.csv(path, _CELL_SCHEMA, multiLine=True, **CSV_DIALECT)
+    return numbered_records(cells, _CELLS, "sheet_row")
 
 
 def council_populations(sheet: DataFrame) -> DataFrame:

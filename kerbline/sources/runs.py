@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,6 +65,7 @@ class Run:
         self.run_id = record.run_id
         self.details = record.details
         self.folder = f"{root}/runs/{record.run_id:06d}"
+        self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.record.tables
@@ -95,12 +96,18 @@ class Run:
             raise RunNotFoundError(f"run {self.run_id} did not write the table {name!r}")
         return f"{self.folder}/{self.record.tables[name]['path']}"
 
-    def read(self, name: str, along_with: Sequence[Run] = ()) -> DataFrame:
-        """A stored table, optionally together with the same table of other runs."""
-        paths = [run.path(name) for run in (self, *along_with)]
+    def read(self, name: str) -> DataFrame:
+        """A stored table. It never changes, so its files are listed only once."""
+        if name not in self._opened:
+            path = self.path(name)
+            self._opened[name] = self.reader(name).load(path)
+        return self._opened[name]
+
+    def reader(self, name: str) -> DataFrameReader:
+        """A reader with the format and schema that the table was written with."""
         stored = self.record.tables[name]
         reader = self.spark.read.format(stored["format"]).options(**_options(stored["format"]))
-        return reader.schema(StructType.fromJson(stored["schema"])).load(paths)
+        return reader.schema(StructType.fromJson(stored["schema"]))
 
 
 class RunStore:
@@ -159,7 +166,7 @@ class RunStore:
         runs = [run for run in published if name in run]
         if not runs:
             raise RunNotFoundError(f"no successful run in {self.root} wrote the table {name!r}")
-        return runs[-1].read(name, along_with=runs[:-1])
+        return runs[-1].reader(name).load([run.path(name) for run in runs])
 
     def log(self) -> DataFrame:
         """One row per run. A run whose process was killed stays ``running``."""

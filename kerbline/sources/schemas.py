@@ -62,6 +62,9 @@ DETAIL_KEYS = {
     "sub_dca": "sub_dca_code",
 }
 
+# A quote inside a quoted field is doubled, and nothing else escapes. By default Spark gives that
+# role to the backslash and the NUL character.
+CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 HEADER_SEPARATORS = "[^a-z0-9]+"
 
 

@@ -35,7 +35,7 @@ def stream_location_crash_runs(
     """
     store = RunStore(spark, output_folder(spark, output_dir, "crash-runs"))
     table = KeyedTable(store, RUNS_TABLE, "node_id")
-    feed = feeds.read_feed(feeds.large_state_session(spark), source, "accident", files_per_batch)
+    feed = feeds.read_feed(spark, source, "accident", files_per_batch)
     located = sound_crashes(feed, run_date).where("node_id IS NOT NULL")
     new_crashes = feeds.first_sightings(located, ["node_id", "crash_date", "crash_id"])
 
@@ -53,7 +53,9 @@ def _updated_runs(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     spans = (
         arrived.groupBy("node_id", "crash_date")
         .count()
-        .selectExpr("node_id", "crash_date AS first_date", "crash_date AS last_date", "count AS crashes")
+        .selectExpr(
+            "node_id", "crash_date AS first_date", "crash_date AS last_date", "count AS crashes"
+        )
     )
     if stored is not None:
         affected = stored.join(spans, "node_id", "left_semi")

@@ -7,7 +7,8 @@ uses a watermark: crashes are reported months late, and such rows must still cou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,6 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def large_state_session(spark: SparkSession) -> SparkSession:
-    """A sibling of ``spark`` that keeps streaming state in RocksDB, unless ``spark`` says otherwise."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for name, value in {**LARGE_STATE_SETTINGS, **spark.conf.getAll}.items():
-        if inherited.get(name) != value:
-            sibling.conf.set(name, value)
-    return sibling
-
-
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -79,7 +70,9 @@ def into_runs(
         with store.new_run(batch_id=batch_id) as run:
             write(run, batch)
 
-    return start(rows.writeStream.outputMode(mode).foreachBatch(commit), f"{store.root}/checkpoint")
+    writer = rows.writeStream.outputMode(mode).foreachBatch(commit)
+    with _default_settings(rows.sparkSession, LARGE_STATE_SETTINGS):
+        return start(writer, f"{store.root}/checkpoint")
 
 
 def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -95,3 +88,16 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them."""
+    left_open = settings.keys() - spark.conf.getAll.keys()
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

@@ -28,7 +28,7 @@ def stream_node_dedup(
 ) -> DataFrame:
     """Append each distinct node row once, however late its copies come, and return all so far."""
     store = RunStore(spark, output_folder(spark, output_dir, "node-dedup"))
-    feed = feeds.read_feed(feeds.large_state_session(spark), source, "accident_node", files_per_batch)
+    feed = feeds.read_feed(spark, source, "accident_node", files_per_batch)
     new_rows = feeds.first_sightings(feed, STAGED_COLUMNS["accident_node"])
     counted = new_rows.observe("appended", F.expr("count(*) AS row_count"))
     query = feeds.into_runs(

@@ -30,13 +30,12 @@ def stream_crash_person_match(
     """
     store = RunStore(spark, output_folder(spark, output_dir, "person-match"))
     table = KeyedTable(store, STATUS_TABLE, "accident_no")
-    session = feeds.large_state_session(spark)
-    crashes = feeds.read_feed(session, source, "accident", files_per_batch).select(
+    crashes = feeds.read_feed(spark, source, "accident", files_per_batch).select(
         "accident_no",
         F.col(ROW_NUMBER).alias("crash_row"),
         parsing.number("no_persons").alias("declared_persons"),
     )
-    people = feeds.read_feed(session, source, "person", files_per_batch).select("accident_no")
+    people = feeds.read_feed(spark, source, "person", files_per_batch).select("accident_no")
     status = first_match(
         [
             ("crash_rows = 0", "orphan"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.tallies import tally
 from kerbline.quality import screening
 from kerbline.session import concurrently
-from kerbline.sources.files import Folder
+from kerbline.sources.files import Folder, temporary_folder
 from kerbline.sources.population import council_populations, read_population_sheet
 from kerbline.sources.runs import Run, RunStore, publishing
 from kerbline.sources.staged import Staged, StagedSource, open_staged
@@ -177,6 +177,6 @@ def open_with_tables(spark: SparkSession, source: Source, *names: str) -> Wareho
     warehouse = open_warehouse(spark, source)
     if warehouse.run is not None:
         return warehouse
-    with building(spark, warehouse.staged, None, "tables") as stored:
+    with building(spark, warehouse.staged, temporary_folder(spark, "tables"), "tables") as stored:
         stored.store(*names)
     return stored

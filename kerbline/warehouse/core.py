@@ -104,7 +104,9 @@ def person_details(staged: Staged) -> DataFrame:
 
 def in_their_vehicles(people: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Give each person the type of their vehicle; a ``vehicle_id`` that matches none is cleared."""
-    types = vehicles.selectExpr("crash_id", "vehicle_id", "vehicle_type_code", "true AS has_vehicle")
+    types = vehicles.selectExpr(
+        "crash_id", "vehicle_id", "vehicle_type_code", "true AS has_vehicle"
+    )
     on_foot = F.expr(f"has_vehicle IS NULL AND road_user_type_desc = '{PEDESTRIANS}'")
     category = F.when(on_foot, NOT_APPLICABLE).otherwise(vehicle_category("vehicle_type_code"))
     resolved = {

@@ -230,4 +230,5 @@ def _with_keys(
 ) -> DataFrame:
     """Number a code list's members from 1 and append the special members."""
     numbered = members.selectExpr(f"row_number() OVER (ORDER BY {order}) AS {dimension.key}", "*")
-    return with_literal_rows(numbered, {dimension.key: UNKNOWN_KEY, **unknown}, *special).coalesce(1)
+    unknown_member = {dimension.key: UNKNOWN_KEY, **unknown}
+    return with_literal_rows(numbered, unknown_member, *special).coalesce(1)

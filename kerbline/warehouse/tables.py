@@ -34,12 +34,10 @@ class Table:
         return LAYERS[self.step]
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
-        """The rows as they go into files; rebalancing splits large partitions and merges small."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows
+        """The rows in the order in which they go into each file; no shuffle is spent on it."""
+        if not self.sort_by:
+            return rows
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
 
 
 def _lookup(lookup: lookups.Lookup) -> Table:

@@ -134,7 +134,9 @@ def _now_and_then(chance: random.Random, usual: object, odd: tuple) -> object:
 
 def _varied(chance: random.Random, table: str) -> dict[str, str | None]:
     choices = CHOICES[table].items()
-    return {name: _now_and_then(chance, chance.choice(usual), odd) for name, (usual, odd) in choices}
+    return {
+        name: _now_and_then(chance, chance.choice(usual), odd) for name, (usual, odd) in choices
+    }
 
 
 def _counts(chance: random.Random) -> dict[str, str | None]:
@@ -150,7 +152,9 @@ def _counts(chance: random.Random) -> dict[str, str | None]:
 
 def _date(chance: random.Random, last_year: int) -> str | None:
     """No crash falls in 2015 or 2016, so that series have a gap."""
-    year = chance.choice([y for y in range(2012, min(last_year, 2025) + 1) if y not in (2015, 2016)])
+    year = chance.choice(
+        [y for y in range(2012, min(last_year, 2025) + 1) if y not in (2015, 2016)]
+    )
     day = date(year, 1, 1) + timedelta(days=chance.randrange(0, 365, 5))
     edges = tuple(edge for edge in EDGE_DATES if int(edge[:4]) <= last_year)
     return _now_and_then(chance, _now_and_then(chance, day.isoformat(), edges), ODD_DATES)
@@ -176,15 +180,15 @@ def _add_downloads(chance: random.Random, files: RawFiles) -> None:
     header = "ACCIDENT_NO,SUB_DCA_CODE,SUB_DCA_SEQ,SUB_DCA_CODE_DESC"
     contents = [
         "",
-        "﻿",
+        "\ufeff",
         f"\n{header}\n",
         header,
-        f'﻿{header}\r\nT1,"a,b","",\r\nT1,"say ""hi""\r\nagain", 01 ,NA',
+        f'\ufeff{header}\r\nT1,"a,b","",\r\nT1,"say ""hi""\r\nagain", 01 ,NA',
         f'{header}\n,,,\n"""",é\\,#, \nT2,x,y,z\nT2,x,y,z\n',
         f"{header}\nT1,a,b\n",
         f"{header}\nT1,a,b,c,d\n",
         f"{header}\nT1,a,b,c\n\n",
-        '﻿"Accident, No."," Sub-DCA code",sub  dca seq,__SUB_DCA_CODE_DESC\nT3,a,b,c\n',
+        '\ufeff"Accident, No."," Sub-DCA code",sub  dca seq,__SUB_DCA_CODE_DESC\nT3,a,b,c\n',
         "sub_dca_code,accident_no,sub_dca_seq,sub_dca_code_desc\n",
         f"{header},ACCIDENT_NO\n",
         "accident_no,zebra,Apple,,sub_dca_seq\n",
@@ -192,7 +196,9 @@ def _add_downloads(chance: random.Random, files: RawFiles) -> None:
     names = [*["sub_dca.csv"] * len(contents), "sub_dca.CSV", "tows.csv", ".csv", "notes.txt"]
     for name, content in zip(names, [*contents, *[header] * 4]):
         at = datetime(2026, 4, chance.randint(1, 2), chance.randint(0, 1))
-        files.download(name, content, downloaded_at=at, listed_bytes=chance.choice((None, 0, 3, 54)))
+        files.download(
+            name, content, downloaded_at=at, listed_bytes=chance.choice((None, 0, 3, 54))
+        )
     for _ in range(25):
         records = (
             {

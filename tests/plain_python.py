@@ -16,7 +16,7 @@ def delivered_records(folder: str) -> Iterator[tuple[dict, int, list[str | None]
     """The file, record number and fields of each record in the acceptable deliveries."""
     for file in {row["file_id"]: row for row in read_rows(folder, "landing_file")}.values():
         table, _, ending = file["file_name"].rpartition(".")
-        text = io.StringIO(file["content"].removeprefix("﻿"), newline="")
+        text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
         header, *records = list(csv.reader(text)) or [[]]
         expected = ending == "csv" and STAGED_COLUMNS.get(table) == tuple(map(column_name, header))
         if expected and all(len(record) == len(header) for record in records):

@@ -21,7 +21,15 @@ def test_every_job_is_listed_in_the_help():
 
 
 def test_options_are_read_by_the_types_of_the_parameters():
-    arguments = ["warehouse_full_load", "in", "--output-dir", "7", "--run-date", "2025-01-31", "--reset"]
+    arguments = [
+        "warehouse_full_load",
+        "in",
+        "--output-dir",
+        "7",
+        "--run-date",
+        "2025-01-31",
+        "--reset",
+    ]
     options = cli.build_parser().parse_args(arguments)
     assert (options.output_dir, options.run_date, options.reset) == ("7", date(2025, 1, 31), True)
 

@@ -83,7 +83,9 @@ def on_empty_files(request, spark, empty_folder):
 
 @pytest.fixture(scope="module")
 def on_files_ending_early(request, spark, tmp_path_factory):
-    folder = messy_files(seed=3, crashes=300, last_year=2020).write(tmp_path_factory.mktemp("early"))
+    folder = messy_files(seed=3, crashes=300, last_year=2020).write(
+        tmp_path_factory.mktemp("early")
+    )
     yield from checked_side_by_side(spark, selected(request), folder, folder)
 
 

@@ -155,13 +155,21 @@ def test_reconciliation_stores_every_finding_before_it_raises(spark, sample_ware
         warehouse_reconciliation(spark, damaged, str(tmp_path))
 
     def failing(table: str) -> set[str]:
-        return {r.invariant for r in read_published(spark, str(tmp_path), table).collect() if not r.ok}
+        return {
+            r.invariant for r in read_published(spark, str(tmp_path), table).collect() if not r.ok
+        }
 
     assert failing("invariants") == {"placeholder_nodes", "not_applicable_non_pedestrians"}
-    assert failing("reconciled_totals") >= {"fact_person_rows", "vehicle_view_people", "unknown_members"}
+    assert failing("reconciled_totals") >= {
+        "fact_person_rows",
+        "vehicle_view_people",
+        "unknown_members",
+    }
 
 
-def test_all_analyses_are_published_with_their_index(spark, sample_warehouse, sample_folder, tmp_path):
+def test_all_analyses_are_published_with_their_index(
+    spark, sample_warehouse, sample_folder, tmp_path
+):
     index = analysis_batch_publish(spark, sample_warehouse, str(tmp_path)).collect()
     assert [row[:2] for row in index] == [(a.name, i) for i, a in enumerate(ANALYSES, start=1)]
     run = RunStore(spark, str(tmp_path)).open()
@@ -173,17 +181,22 @@ def test_all_analyses_are_published_with_their_index(spark, sample_warehouse, sa
 
 @pytest.mark.parametrize(
     ("lga_name", "condition"),
-    [(None, "state_rank_recent <= 5"), ("KELVARRA", "lga_rank_recent <= 5 AND lga_name = 'KELVARRA'")],
+    [(None, "true"), ("KELVARRA", "lga_name = 'KELVARRA'")],
 )
-def test_top_lists_come_from_the_snapshot(spark, sample_warehouse, sample_folder, lga_name, condition):
+def test_top_lists_come_from_the_snapshot(
+    spark, sample_warehouse, sample_folder, lga_name, condition
+):
     ranking = crosscheck_sql("hotspot_snapshot_refresh")
-    expected = connect(sample_folder).execute(f"FROM ({ranking}) WHERE {condition}").fetchall()
-    assert len(expected) >= 5
+    first = f"FROM ({ranking}) WHERE {condition} ORDER BY state_rank_recent, node_id LIMIT 5"
+    expected = connect(sample_folder).execute(first).fetchall()
+    assert len(expected) == 5
     assert_same_rows(top_hotspots(spark, sample_warehouse, 5, lga_name).collect(), expected)
 
 
 def test_views_and_tables_can_be_queried_by_name(spark, sample_warehouse):
     register_views(spark, sample_warehouse)
-    totals = spark.sql("SELECT sum(crashes), (SELECT count(*) FROM fact_crash) FROM crashes_by_lga_year")
+    totals = spark.sql(
+        "SELECT sum(crashes), (SELECT count(*) FROM fact_crash) FROM crashes_by_lga_year"
+    )
     in_view, in_fact = totals.first()
     assert in_view == in_fact > 0

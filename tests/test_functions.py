@@ -46,7 +46,10 @@ READINGS = [
 ]
 LABELS = [
     (weather, {"Fog + Raining": "Fog", "Dust": "Smoke or dust", "fog": "Other", None: "Not known"}),
-    (categories.vehicle_category, {"13": "Bicycle", "1": "Other", "99": "Unknown", None: "Unknown"}),
+    (
+        categories.vehicle_category,
+        {"13": "Bicycle", "1": "Other", "99": "Unknown", None: "Unknown"},
+    ),
     (categories.age_group_sort, {"70+": 70, "05-12": 5, "Unknown": 998, "1" * 10: 998, None: 999}),
     (categories.sex_desc, {"F": "Female", "f": "Not recorded", None: "Not recorded"}),
     (categories.current_lga, {"DUNMARROW": "TELLA-MIR", "Dunmarrow": "Dunmarrow"}),
@@ -116,7 +119,8 @@ def test_percentages_round_halves_away_from_zero_at_any_size(spark):
 
 
 def test_a_zero_denominator_gives_null(spark):
-    assert tuple(spark.range(1).select(percent("1", "id"), ratio("1", "id")).first()) == (None, None)
+    divided = spark.range(1).select(percent("1", "id"), ratio("1", "id"))
+    assert tuple(divided.first()) == (None, None)
 
 
 def test_a_degree_of_longitude_shrinks_with_latitude(spark):

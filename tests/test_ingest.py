@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import csv
 import hashlib
+import io
 import json
+import random
 from pathlib import Path
 
 import pytest
 
-from kerbline.plans.ingest import csv_staging_load, landing_manifest, stage_csv_snapshot
+from kerbline.plans.ingest import (
+    csv_staging_load,
+    landing_manifest,
+    population_load,
+    stage_csv_snapshot,
+)
 from kerbline.sources.csv_files import read_csv_table
 from kerbline.sources.landing import read_landing_folder
 from kerbline.sources.runs import RunStore, read_published
@@ -29,7 +36,7 @@ def read_as_sub_dca(spark, tmp_path: Path, content: str, **options) -> list:
 
 
 def test_headers_are_named_whatever_their_style():
-    styles = ["ACCIDENT_NO", "﻿Accident No.", " accident--no ", "__Accident (No)"]
+    styles = ["ACCIDENT_NO", "\ufeffAccident No.", " accident--no ", "__Accident (No)"]
     assert set(map(column_name, styles)) == {"accident_no"}
 
 
@@ -43,6 +50,22 @@ def test_deliveries_are_read_as_the_csv_module_reads_them(spark, request, data):
     assert_same_rows(csv_staging_load(spark, folder).collect(), expected)
 
 
+def test_any_field_survives_being_written_as_csv_and_loaded(spark, files, tmp_path):
+    chance, expected = random.Random(11), []
+    pieces = [*'""",,\\# \t\r\na', "\r\n", "\x00", "\x85", "\N{ZERO WIDTH NO-BREAK SPACE}", "😀"]
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        records = [
+            ["".join(chance.choices(pieces, k=chance.randrange(5))) or None for _ in range(4)]
+            for _ in range(3000)
+        ]
+        text = io.StringIO()
+        csv.writer(text, quoting=quoting).writerows([HEADER.split(","), *records])
+        file_id = files.download("sub_dca.csv", text.getvalue())
+        expected += [(file_id, number, fields) for number, fields in enumerate(records, start=1)]
+    loaded = csv_staging_load(spark, files.write(tmp_path))
+    assert_same_rows(loaded.select("file_id", "source_row_number", "fields").collect(), expected)
+
+
 def test_refused_files_are_listed_with_their_reason_and_a_reload_replaces(spark, files, tmp_path):
     reasons = {
         files.download("sub_dca.csv", f"{HEADER}\na,b,c,d\na,b,c\n"): "number of fields",
@@ -58,7 +81,9 @@ def test_refused_files_are_listed_with_their_reason_and_a_reload_replaces(spark,
     source, output = files.write(tmp_path / "in"), str(tmp_path / "out")
     csv_staging_load(spark, source, output)
     csv_staging_load(spark, source, output)
-    refused = dict(read_published(spark, output, "refused_file").select("file_id", "reason").collect())
+    refused = dict(
+        read_published(spark, output, "refused_file").select("file_id", "reason").collect()
+    )
     assert refused.keys() == reasons.keys()
     assert all(reasons[file_id] in reason for file_id, reason in refused.items())
     stored = read_published(spark, output, "sub_dca").collect()
@@ -66,7 +91,7 @@ def test_refused_files_are_listed_with_their_reason_and_a_reload_replaces(spark,
 
 
 def test_the_manifest_of_a_folder_is_json_with_checksums_and_times(spark, tmp_path):
-    content = "﻿café\n".encode()
+    content = "\ufeffcafé\n".encode()
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "person.csv").write_bytes(content)
     landing_manifest(spark, read_landing_folder(spark, str(tmp_path / "in")), str(tmp_path / "out"))
@@ -78,7 +103,7 @@ def test_the_manifest_of_a_folder_is_json_with_checksums_and_times(spark, tmp_pa
 
 
 def test_records_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_path):
-    content = f"﻿{HEADER}\n" + "".join(f'T{n}, 0{n},"","a ""b"""\n' for n in range(1, 3001))
+    content = f"\ufeff{HEADER}\n" + "".join(f'T{n}, 0{n},"","a ""b"""\n' for n in range(1, 3001))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = read_as_sub_dca(spark, tmp_path, content)
     assert_same_rows(rows, [(n, f"T{n}", f" 0{n}", None, 'a "b"') for n in range(1, 3001)])
@@ -115,12 +140,21 @@ def test_a_snapshot_is_staged_whole_or_not_at_all(spark, files, tmp_path):
     numbers = [files.whole_crash(road_name='GATE "B", EAST') for _ in range(2)]
     write_snapshot(files, tmp_path / "csv")
     source, output = str(tmp_path / "csv"), str(tmp_path / "out")
-    counts = stage_csv_snapshot(spark, source, output).collect()
+    sheet = tmp_path / "residents.csv"
+    sheet.write_text("Title\n" + ",,\n" * 4 + "20000,Heading,1\n20001,Greater Kelvarra,10,,12\n")
+    counts = stage_csv_snapshot(spark, source, output, population_csv=str(sheet)).collect()
+    residents = population_load(spark, counts[0].staged_folder)
+    assert_same_rows(
+        residents.select("sheet_row", "year", "lga_name", "population").collect(),
+        [(7, 2001, "KELVARRA", 10), (7, 2003, "KELVARRA", 12)],
+    )
     assert {row.table_name: row.row_count for row in counts} == dict.fromkeys(STAGED_COLUMNS, 2)
     staged = Staged(spark, counts[0].staged_folder)
     staged.check_schemas()
     assert_same_rows(
-        staged["accident_location"].select("source_row_number", "accident_no", "road_name").collect(),
+        staged["accident_location"].select(
+            "source_row_number", "accident_no", "road_name"
+        ).collect(),
         [(1, numbers[0], 'GATE "B", EAST'), (2, numbers[1], 'GATE "B", EAST')],
     )
 

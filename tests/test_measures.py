@@ -18,7 +18,9 @@ from tests.comparison import assert_same_rows, connect, rows_by_definition
 def measured(spark, sample_warehouse):
     def evaluate(measures: str, by: str = "", **filters) -> list:
         chosen = {"is_analysis_period": True, **filters}
-        return ad_hoc_measure_query(spark, sample_warehouse, measures.split(), by.split(), chosen).collect()
+        return ad_hoc_measure_query(
+            spark, sample_warehouse, measures.split(), by.split(), chosen
+        ).collect()
 
     return evaluate
 
@@ -36,7 +38,9 @@ def stated(sample_folder):
 def test_every_declared_attribute_is_a_column_of_its_dimension(spark, sample_warehouse):
     warehouse = open_warehouse(spark, sample_warehouse)
     for dimension in star.DIMENSIONS:
-        assert {dimension.key, *dimension.attributes} <= set(warehouse.table(dimension.table).columns)
+        assert {dimension.key, *dimension.attributes} <= set(
+            warehouse.table(dimension.table).columns
+        )
 
 
 def test_a_vehicle_category_selects_each_crash_once(measured, stated):
@@ -47,7 +51,9 @@ def test_a_vehicle_category_selects_each_crash_once(measured, stated):
     )
     assert_same_rows(
         measured(measures, "vehicle_category"),
-        stated("dashboard_overview_kpis", f"vehicle_category {measures}", "vehicle_category <> 'All'"),
+        stated(
+            "dashboard_overview_kpis", f"vehicle_category {measures}", "vehicle_category <> 'All'"
+        ),
     )
 
 
@@ -75,7 +81,9 @@ def test_rates_use_the_selected_areas_and_the_state_rate_ignores_them(measured,
 
 def test_the_target_path_runs_along_its_own_axis(measured, stated):
     measures = "deaths_actual baseline_deaths target_deaths"
-    assert_same_rows(measured(measures, "target_year"), stated("deaths_target_path", f"year {measures}"))
+    assert_same_rows(
+        measured(measures, "target_year"), stated("deaths_target_path", f"year {measures}")
+    )
 
 
 def test_progress_towards_the_goal_ignores_date_filters(measured, stated):
@@ -104,7 +112,9 @@ def test_filters_on_all_three_facts_combine(measured, sample_folder):
         "speed_limit_kmh": [60, None],
     }
     assert len(expected) > 3
-    assert_same_rows(measured("people_involved people_ksi", "day_type sex_desc", **filters), expected)
+    assert_same_rows(
+        measured("people_involved people_ksi", "day_type sex_desc", **filters), expected
+    )
 
 
 def test_a_personal_attribute_leaves_crash_measures_alone(measured):

@@ -63,13 +63,15 @@ def test_the_risk_model_keeps_up_with_a_plain_regression(spark, sample_folder, t
     people = rows_by_definition(
         sample_folder,
         """
-        SELECT accident_no, person_id, c.year > 2022, is_harmed, road_user_type_desc, age_group, sex,
-            helmet_belt_worn, vehicle_category, speed_band, light_condition, accident_type
+        SELECT accident_no, person_id, c.year > 2022, is_harmed, road_user_type_desc, age_group,
+            sex, helmet_belt_worn, vehicle_category, speed_band, light_condition, accident_type
         FROM involved_person JOIN valid_crash AS c USING (accident_no) WHERE c.year <= 2024""",
     )
     held_out, labels = (np.array([person[i] for person in people]) for i in (2, 3))
     values = {(i, person[i]) for person in people for i in range(4, 12)}
-    design = np.array([[1, *(person[i] == value for i, value in values)] for person in people], float)
+    design = np.array(
+        [[1, *(person[i] == value for i, value in values)] for person in people], float
+    )
     plain = fit_ridge_logistic(design[~held_out], labels[~held_out], np.ones((~held_out).sum()))
     yardstick = area_under_roc(labels[held_out], design[held_out] @ plain)
 

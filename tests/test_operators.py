@@ -80,7 +80,9 @@ def test_predecessors_reach_across_blocks_but_not_across_keys(spark):
 
 
 def test_events_on_one_day_give_gaps_of_zero(spark):
-    days = frame(spark, "k int, d date, n bigint", [(1, day(0), 3), (1, day(10), 1), (2, day(4), 1)])
+    days = frame(
+        spark, "k int, d date, n bigint", [(1, day(0), 3), (1, day(10), 1), (2, day(4), 1)]
+    )
     gaps = gap_frequencies(days, "k", "d", "n").select("k", "gap_days", "gaps")
     assert_same_rows(gaps.collect(), [(1, None, 1), (1, 0, 2), (1, 10, 1), (2, None, 1)])
 

@@ -23,7 +23,9 @@ def groups(labelled: Iterable[tuple[int, int]]) -> set[frozenset[int]]:
     return set(map(frozenset, members.values()))
 
 
-def merged_one_by_one(items: Iterable[int], links: Iterable[tuple[int, int]]) -> set[frozenset[int]]:
+def merged_one_by_one(
+    items: Iterable[int], links: Iterable[tuple[int, int]]
+) -> set[frozenset[int]]:
     group_of = {item: frozenset([item]) for item in items}
     for a, b in links:
         if b not in group_of[a]:
@@ -32,7 +34,9 @@ def merged_one_by_one(items: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return set(group_of.values())
 
 
-def at(line: str, north_m: float, east_m: float, latitude: float = -39.2) -> tuple[str, float, float]:
+def at(
+    line: str, north_m: float, east_m: float, latitude: float = -39.2
+) -> tuple[str, float, float]:
     east = east_m / METRES_PER_DEGREE / math.cos(math.radians(latitude))
     return line, latitude + north_m / METRES_PER_DEGREE, 145 + east
 

@@ -57,7 +57,9 @@ def test_rejections_name_every_failed_rule_and_cascade(spark, files, tmp_path):
 
 def test_the_quarantine_holds_each_raw_row_verbatim(spark, messy_folder):
     rejected = audits.rejected_records(spark, messy_folder).collect()
-    assert_same_rows([row[:4] for row in rejected], rows_by_definition(messy_folder, "FROM rejection"))
+    assert_same_rows(
+        [row[:4] for row in rejected], rows_by_definition(messy_folder, "FROM rejection")
+    )
     raw = {
         (table, row.pop(ROW_NUMBER)): row
         for table in STAGED_COLUMNS

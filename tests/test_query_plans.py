@@ -46,7 +46,9 @@ def test_no_cross_join_and_no_python_worker(spark, sample_warehouse, name):
 
 def test_a_parent_with_a_third_of_all_rows_is_split_between_tasks(spark):
     with spark_settings(spark, AT_SCALE):
-        rows = spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
+        rows = spark.range(0, 300_000, 1, 8).selectExpr(
+            "IF(id % 3 = 0, 0, id) AS k", "hash(id) AS v"
+        )
         parents = key_counts(spark.range(300_000).toDF("k"), ["k"])
         joined = join_parents(rows, parents, ["k"]).selectExpr("sum(v * row_count)")
         assert "skew=true" in executed_plan(joined)

@@ -35,7 +35,9 @@ def deliver_new_rows(folder: Path, name: str, files: RawFiles) -> str:
 
 
 @pytest.mark.parametrize("job", JOB_GROUPS["streaming"])
-def test_a_stream_resumes_without_losing_or_doubling(spark, messy_folder, tmp_path, monkeypatch, job):
+def test_a_stream_resumes_without_losing_or_doubling(
+    spark, messy_folder, tmp_path, monkeypatch, job
+):
     whole = {table: read_rows(messy_folder, table) for table in FEEDS}
     output, append = str(tmp_path / "out"), RunStore._append
 

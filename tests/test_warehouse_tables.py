@@ -70,7 +70,9 @@ def test_several_conditions_never_multiply_a_crash(spark, files, tmp_path):
 def test_people_find_their_special_members(spark, files, tmp_path):
     crash = files.whole_crash()
     walker = {"road_user_type": "1", "road_user_type_desc": "Pedestrians"}
-    files.add("person", crash, person_id="B", vehicle_id=None, age_group="Unknown", sex=None, **walker)
+    files.add(
+        "person", crash, person_id="B", vehicle_id=None, age_group="Unknown", sex=None, **walker
+    )
     files.add("person", crash, person_id="C", vehicle_id="Z", age_group=None, **walker)
     files.add("person", crash, person_id="D", vehicle_id="Z")
     output = str(tmp_path / "out")
