@@ -132,18 +132,20 @@ def cross_fact_risk_measures(spark: SparkSession, source: Source) -> DataFrame:
     People and vehicles are counted per crash before they meet, so neither multiplies the other.
     """
     warehouse = open_warehouse(spark, source)
+    situation = ("weather_desc", "surface_desc", "speed_limit_kmh", "hour")
     of_people = ("people", "people_killed", "people_ksi")
     people = warehouse.person_details().groupBy("crash_id").agg(*tally(*of_people))
     vehicles = warehouse.vehicle_details().groupBy("crash_id").agg(*tally("vehicles_involved"))
     per_crash = (
         warehouse.crashes(WEATHER, SURFACE)
         .where(dates.in_years(COMPLETE_YEARS))
+        .select("crash_id", "severity_code", *situation)
         .join(people, "crash_id", "left")
         .join(vehicles, "crash_id", "left")
     )
     situations = summarise(
         per_crash,
-        ["weather_desc", "surface_desc", "speed_limit_kmh", "hour"],
+        situation,
         [
             *tally("crashes"),
             *add_up(*of_people, "vehicles_involved"),

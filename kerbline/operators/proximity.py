@@ -65,10 +65,10 @@ def _linked_cells(placed: DataFrame, radius_m: float, reach: tuple[int, int]) ->
     pairs = _neighbouring_cells(_boxes(spots), reach)
     links = []
     for level in count(1):
-        judged = materialise(_judged(pairs, radius_m), "box-pairs")
-        settled = judged.where("verdict = 'linked'").select("a", "b")
-        links += [settled, _close_pairs(judged.where("verdict = 'sparse'"), spots, radius_m)]
-        crowded = judged.where("verdict = 'crowded'")
+        classified = materialise(_classified(pairs, radius_m), "box-pairs")
+        settled = classified.where("verdict = 'linked'").select("a", "b")
+        links += [settled, _close_pairs(classified.where("verdict = 'sparse'"), spots, radius_m)]
+        crowded = classified.where("verdict = 'crowded'")
         if crowded.isEmpty():
             return union_all(links).distinct()
         spots = _at_level(materialise(_spots_in(crowded, spots), "crowded-spots"), level)
@@ -118,7 +118,7 @@ def _quarters(pairs: DataFrame, finer_boxes: DataFrame) -> DataFrame:
     return _with_sides(pairs, finer_boxes, "box")
 
 
-def _judged(pairs: DataFrame, radius_m: float) -> DataFrame:
+def _classified(pairs: DataFrame, radius_m: float) -> DataFrame:
     """Drop the pairs of boxes that lie too far apart, and give the others a ``verdict``."""
     least_distance = haversine_m(
         "greatest(0, box_a.south - box_b.north, box_b.south - box_a.north)",

@@ -24,6 +24,7 @@ from kerbline.functions.categories import names_that_apply
 from kerbline.functions.dates import clock_text
 from kerbline.operators.keys import join_parents, key_counts, sole_rows
 from kerbline.settings import FIRST_DATE
+from kerbline.sources.files import materialise
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.sources.staged import Staged
 
@@ -134,10 +135,10 @@ def _typed(rows: DataFrame, run_date: date, *carried: str) -> DataFrame:
     """Typed rows. An unsound one loses its headline but stays, as a copy of its number."""
     others = [each for rule_id, each in _requirements(run_date).items() if rule_id != "DQ01"]
     fields = _crash_fields()
-    judged = with_crash_id(rows).withColumns({**fields, "is_sound": _satisfies(*others)})
+    checked = with_crash_id(rows).withColumns({**fields, "is_sound": _satisfies(*others)})
     headline = (f"IF(is_sound, {value}, NULL) AS {name}" for name, value in _HEADLINE.items())
     rest = (name for name in fields if name not in _HEADLINE)
-    return judged.selectExpr("crash_id", *headline, *rest, *carried)
+    return checked.selectExpr("crash_id", *headline, *rest, *carried)
 
 
 def _without_unsound(typed: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class Staged:
         return self._opened[table]
 
     def as_of(self, run_date: date) -> Staged:
-        """The same tables, judged on another run date."""
+        """The same tables, as seen on another run date."""
         return Staged(self.spark, self.folder, run_date, self._supplied)
 
     def check_schemas(self) -> None:

@@ -29,20 +29,20 @@ def stream_crash_validation(
 ) -> DataFrame:
     """Sort new crash rows into accepted and quarantined, and return the totals per month.
 
-    Each row is judged alone, so repeated crash numbers pass. The rows land in
+    Each row is checked alone, so repeated crash numbers pass. The rows land in
     ``rows/verdict=accepted`` and, with their ``failed_rules``, in ``rows/verdict=quarantined``.
     """
     folder = output_folder(spark, output_dir, "crash-validation")
     feed = feeds.read_feed(spark, source, "accident", files_per_batch)
-    judged = feed.withColumn("is_sound", is_sound(run_date))
-    sorted_rows = judged.withColumns(
+    checked = feed.withColumn("is_sound", is_sound(run_date))
+    sorted_rows = checked.withColumns(
         {
             "failed_rules": F.when(~F.col("is_sound"), failed_rules(run_date)),
             "verdict": F.expr("IF(is_sound, 'accepted', 'quarantined')"),
         }
     ).drop("is_sound")
     to_files = sorted_rows.writeStream.format("parquet").partitionBy("verdict")
-    totals, store = _monthly_totals(judged), RunStore(spark, f"{folder}/totals")
+    totals, store = _monthly_totals(checked), RunStore(spark, f"{folder}/totals")
     feeds.finish(
         feeds.start(to_files.option("path", f"{folder}/rows"), f"{folder}/rows_checkpoint"),
         feeds.into_runs(
@@ -52,8 +52,8 @@ def stream_crash_validation(
     return store.open().read(TOTALS_TABLE) if store.latest() else no_rows_like(totals)
 
 
-def _monthly_totals(judged: DataFrame) -> DataFrame:
-    typed = judged.withColumns(
+def _monthly_totals(checked: DataFrame) -> DataFrame:
+    typed = checked.withColumns(
         {
             "crash_date": parsing.calendar_date("accident_date"),
             "severity_code": parsing.number("severity"),

@@ -105,8 +105,8 @@ def test_the_state_box_includes_its_ends_exactly(spark):
 def test_one_match_over_several_columns_is_not_fooled_by_spaces_or_nulls(spark):
     cases = {("1", "2"): True, ("1 2", None): False, (None, "1 2"): False, ("1", ""): False}
     both = parsing.all_match({"a": parsing.NUMBER, "b": parsing.NUMBER})
-    judged = frame(spark, "a string, b string", cases).select("a", "b", both).collect()
-    assert {(a, b): verdict for a, b, verdict in judged} == cases
+    checked = frame(spark, "a string, b string", cases).select("a", "b", both).collect()
+    assert {(a, b): verdict for a, b, verdict in checked} == cases
 
 
 def test_percentages_round_halves_away_from_zero_at_any_size(spark):

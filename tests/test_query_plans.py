@@ -15,6 +15,7 @@ from tests.settings import spark_settings
 # Plans as on data far too large to broadcast, with a partition of a few kilobytes counting as hot.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
