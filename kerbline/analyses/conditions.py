@@ -23,11 +23,8 @@ _SEVERITIES = ("crashes", "ksi_crashes", "fatal_crashes")
 def weather_severity(spark: SparkSession, source: Source) -> DataFrame:
     """The number and severity of crashes in each weather category."""
     crashes = open_warehouse(spark, source).crashes(WEATHER).where(in_years(COMPLETE_YEARS))
-    category = categories.condition_category("weather_desc", categories.WEATHER_CATEGORIES)
     return (
-        summarise(crashes, ["weather_desc"], tally(*_SEVERITIES))
-        .groupBy(category.alias("weather"))
-        .agg(*add_up(*_SEVERITIES))
+        summarise(crashes, [F.col("weather_category").alias("weather")], tally(*_SEVERITIES))
         .select("weather", "crashes", percent_of_total("crashes").alias("share_pct"), *_shares())
         .orderBy(F.desc("crashes"), "weather")
     )
@@ -38,13 +35,12 @@ def surface_severity_by_speed(
 ) -> DataFrame:
     """Severity by road surface within each speed band, since speed would mask the surface."""
     crashes = open_warehouse(spark, source).crashes(SURFACE).where(in_years(COMPLETE_YEARS))
-    category = categories.condition_category("surface_desc", categories.SURFACE_CATEGORIES)
     return (
-        summarise(crashes, ["speed_limit_kmh", "surface_desc"], tally(*_SEVERITIES))
+        summarise(crashes, ["speed_limit_kmh", "surface_category"], tally(*_SEVERITIES))
         .groupBy(
             categories.speed_band_sort("speed_limit_kmh").alias("speed_band_sort"),
             categories.speed_band("speed_limit_kmh").alias("speed_band"),
-            category.alias("surface"),
+            F.col("surface_category").alias("surface"),
         )
         .agg(*add_up(*_SEVERITIES))
         .where(F.col("crashes") >= min_crashes)

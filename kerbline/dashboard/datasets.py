@@ -132,7 +132,7 @@ def cross_fact_risk_measures(spark: SparkSession, source: Source) -> DataFrame:
     People and vehicles are counted per crash before they meet, so neither multiplies the other.
     """
     warehouse = open_warehouse(spark, source)
-    situation = ("weather_desc", "surface_desc", "speed_limit_kmh", "hour")
+    situation = ("weather_category", "surface_category", "speed_limit_kmh", "hour")
     of_people = ("people", "people_killed", "people_ksi")
     people = warehouse.person_details().groupBy("crash_id").agg(*tally(*of_people))
     vehicles = warehouse.vehicle_details().groupBy("crash_id").agg(*tally("vehicles_involved"))
@@ -153,8 +153,8 @@ def cross_fact_risk_measures(spark: SparkSession, source: Source) -> DataFrame:
         ],
     )
     factors = [
-        ("weather", categories.condition_category("weather_desc", categories.WEATHER_CATEGORIES)),
-        ("surface", categories.condition_category("surface_desc", categories.SURFACE_CATEGORIES)),
+        ("weather", F.col("weather_category")),
+        ("surface", F.col("surface_category")),
         ("speed_band", categories.speed_band("speed_limit_kmh")),
         ("time_band", dates.time_band("hour")),
     ]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,7 +58,10 @@ MISSING_AGE_SORT = 999
 
 def first_match(cases: Iterable[tuple[str, object]], otherwise: object = None) -> Column:
     """The value of the first ``(SQL condition, value)`` pair whose condition holds."""
-    chain = reduce(lambda so_far, case: so_far.when(F.expr(case[0]), case[1]), cases, F)
+    (condition, value), *further = cases
+    chain = F.when(F.expr(condition), value)
+    for condition, value in further:
+        chain = chain.when(F.expr(condition), value)
     return chain.otherwise(otherwise)
 
 
@@ -68,6 +70,11 @@ def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
+def nth_name(position: str, names: Sequence[str]) -> Column:
+    """The name at ``position``, counting from 1."""
+    return F.expr(f"elt({position}, {', '.join(map(repr, names))})")
+
+
 def _relabel(name: str, labels: Mapping[str, str], otherwise: object) -> Column:
     return first_match(((f"{name} = {code!r}", text) for code, text in labels.items()), otherwise)
 
@@ -83,14 +90,22 @@ def speed_band_sort(limit: str) -> Column:
     return first_match(cases, len(SPEED_BANDS) + 1)
 
 
-def condition_category(description: str, categories: Mapping[str, Sequence[str]]) -> Column:
-    """The first category that a combination of descriptions supports; none is "Not known"."""
+def condition_precedence(description: str, categories: Mapping[str, Sequence[str]]) -> Column:
+    """The position, from 1, of the first category that a description supports; null for a null.
+
+    Of several conditions, the one with the lowest position gives the crash its category.
+    """
     cases = [
-        (f"contains({description}, {word!r})", category)
-        for category, words in categories.items()
+        (f"contains({description}, {word!r})", position)
+        for position, words in enumerate(categories.values(), start=1)
         for word in words
     ]
-    return first_match([(f"{description} IS NULL", NOT_KNOWN), *cases], OTHER)
+    return first_match([*cases, (f"{description} IS NOT NULL", len(categories) + 1)])
+
+
+def condition_category(precedence: str, categories: Mapping[str, Sequence[str]]) -> Column:
+    """The category at a position of precedence; a crash without conditions has none known."""
+    return F.coalesce(nth_name(precedence, [*categories, OTHER]), F.lit(NOT_KNOWN))
 
 
 def vehicle_category(type_code: str) -> Column:

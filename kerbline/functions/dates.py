@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.categories import first_match
+from kerbline.functions.categories import first_match, nth_name
 from kerbline.settings import FIRST_DATE, LAST_COMPLETE_YEAR
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -63,7 +63,7 @@ def weekday_number(day: str) -> Column:
 
 
 def day_name(weekday: str) -> Column:
-    return _nth(weekday, DAY_NAMES)
+    return nth_name(weekday, DAY_NAMES)
 
 
 def is_weekend(weekday: str) -> Column:
@@ -75,11 +75,11 @@ def day_type(weekday: str) -> Column:
 
 
 def month_name(month: str) -> Column:
-    return _nth(month, MONTH_NAMES)
+    return nth_name(month, MONTH_NAMES)
 
 
 def season(month: str) -> Column:
-    return _nth(f"int({month} % 12 DIV 3) + 1", SEASONS)
+    return nth_name(f"int({month} % 12 DIV 3) + 1", SEASONS)
 
 
 def clock_text(clock_number: str) -> Column:
@@ -99,7 +99,3 @@ def time_band(hour: str) -> Column:
 def time_band_sort(hour: str) -> Column:
     bands = enumerate(TIME_BANDS.values(), start=1)
     return first_match((f"{hour} <= {last}", position) for position, last in bands)
-
-
-def _nth(position: str, names: tuple[str, ...]) -> Column:
-    return F.expr(f"elt({position}, {', '.join(map(repr, names))})")

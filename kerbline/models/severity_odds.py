@@ -94,8 +94,8 @@ def _factors() -> dict[str, Column]:
     dark = categories.is_dark("light_condition_code")
     return {
         "speed_band": categories.speed_band("speed_limit_kmh"),
-        "weather": categories.condition_category("weather_desc", categories.WEATHER_CATEGORIES),
-        "surface": categories.condition_category("surface_desc", categories.SURFACE_CATEGORIES),
+        "weather": F.col("weather_category"),
+        "surface": F.col("surface_category"),
         "day_type": dates.day_type("weekday(crash_date) + 1"),
         "light": F.when(dark, "Dark").when(~dark, "Not dark").otherwise(UNKNOWN),
     }

@@ -18,6 +18,7 @@ from kerbline.sources.schemas import (
     HEADER_SEPARATORS,
     ROW_NUMBER,
     STAGED_COLUMNS,
+    require_columns,
     text_schema,
 )
 
@@ -86,9 +87,19 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift_check(spark: SparkSession, source: LandingSource) -> DataFrame:
-    """Compare each delivered CSV file's header with the declared columns of its table."""
+def schema_drift_check(
+    spark: SparkSession, source: LandingSource, strict: bool = False
+) -> DataFrame:
+    """Compare each delivered CSV file's header with the declared columns of its table.
+
+    With ``strict``, a drifted file is an error that lists its new, missing or reordered columns.
+    """
     verdicts = _with_header_verdict(open_landing(spark, source))
+    if strict:
+        drifted = verdicts.where("names <> declared").select("file_id", "table_name", "names")
+        if first := drifted.orderBy("file_id").first():
+            file_id, table, names = first
+            require_columns(f"file {file_id}: {table}", names, STAGED_COLUMNS[table])
     columns = ("file_id", "table_name", "status", "new_columns", "missing_columns")
     return verdicts.select(*columns).distinct()
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.session import concurrently
 from kerbline.settings import DEFAULT_RUN_DATE
+from kerbline.sources.files import Folder
+from kerbline.sources.runs import Run, RunStore
 from kerbline.sources.schemas import STAGED_COLUMNS, require_columns, staged_schema
 
 
@@ -32,6 +34,19 @@ class Staged:
         self._supplied = dict(tables or {})
         self._opened = dict(self._supplied)
 
+    @classmethod
+    def of_run(cls, run: Run) -> Staged:
+        """The staged tables that a run wrote or was built from."""
+        if "staged_folder" not in run.details:
+            raise ValueError(f"{run.folder} is neither a staged snapshot nor a warehouse")
+        run_date = date.fromisoformat(run.details["run_date"])
+        return cls(run.spark, run.details["staged_folder"], run_date)
+
+    def origin(self) -> dict[str, str]:
+        """What a run notes in its details so that ``of_run`` finds these tables again."""
+        folder = Folder(self.spark, self.folder).absolute()
+        return {"staged_folder": folder, "run_date": self.run_date.isoformat()}
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             reader = self.spark.read.schema(staged_schema(table))
@@ -62,6 +77,11 @@ StagedSource = str | Staged
 
 
 def open_staged(spark: SparkSession, source: StagedSource, run_date: date | None = None) -> Staged:
-    """Accept a staged folder or tables that are already open, optionally for another run date."""
-    staged = source if isinstance(source, Staged) else Staged(spark, source)
+    """Open a staged folder, or the staged tables behind a published snapshot or warehouse."""
+    if isinstance(source, Staged):
+        staged = source
+    elif (store := RunStore(spark, source)).exists():
+        staged = Staged.of_run(store.open())
+    else:
+        staged = Staged(spark, source)
     return staged if run_date is None else staged.as_of(run_date)

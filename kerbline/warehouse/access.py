@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.tallies import tally
 from kerbline.quality import screening
 from kerbline.session import concurrently
-from kerbline.sources.files import Folder, temporary_folder
+from kerbline.sources.files import temporary_folder
 from kerbline.sources.population import council_populations, read_population_sheet
 from kerbline.sources.runs import Run, RunStore, publishing
 from kerbline.sources.staged import Staged, StagedSource, open_staged
@@ -38,8 +37,7 @@ class Warehouse:
     @classmethod
     def of_run(cls, run: Run) -> Warehouse:
         """The warehouse that a logged run wrote."""
-        run_date = date.fromisoformat(run.details["run_date"])
-        return cls(Staged(run.spark, run.details["staged_folder"], run_date), run)
+        return cls(Staged.of_run(run), run)
 
     def holds(self, name: str) -> bool:
         """Whether the table is stored."""
@@ -147,12 +145,17 @@ Source = str | Staged | Warehouse
 
 
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
-    """Open a published warehouse's latest load, or a folder of staged tables."""
+    """Open a warehouse's latest load, the latest staged snapshot, or a staged folder."""
     if isinstance(source, Warehouse):
         return source
-    if not isinstance(source, Staged) and (store := RunStore(spark, source)).exists():
-        return Warehouse.of_run(store.open())
-    return Warehouse(open_staged(spark, source))
+    if isinstance(source, Staged):
+        return Warehouse(source)
+    store = RunStore(spark, source)
+    if not store.exists():
+        return Warehouse(Staged(spark, source))
+    run = store.open()
+    is_snapshot = "accident" in run
+    return Warehouse(Staged.of_run(run), None if is_snapshot else run)
 
 
 @contextmanager
@@ -161,11 +164,7 @@ def building(
 ) -> Iterator[Warehouse]:
     """A warehouse whose stored tables are published together when the block ends."""
     staged = open_staged(spark, source)
-    origin = {
-        "staged_folder": Folder(spark, staged.folder).absolute(),
-        "run_date": staged.run_date.isoformat(),
-    }
-    with publishing(spark, output_dir, purpose, **origin) as run:
+    with publishing(spark, output_dir, purpose, **staged.origin()) as run:
         yield Warehouse(staged, run)
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
+from kerbline.functions.categories import (
+    SURFACE_CATEGORIES,
+    WEATHER_CATEGORIES,
+    condition_category,
+    condition_precedence,
+)
 from kerbline.operators.combinations import joined_values
 from kerbline.operators.keys import join_parents
 from kerbline.quality.screening import unambiguous_details
@@ -39,6 +45,7 @@ WEATHER = Condition("weather", "atmospheric_cond", "atmosph_cond_seq", "crash_at
 SURFACE = Condition("surface", "road_surface_cond", "surface_cond_seq", "crash_surface_cond")
 MOVEMENT = Condition("movement", "sub_dca", "sub_dca_seq", "crash_sub_dca")
 CONDITIONS = (WEATHER, SURFACE, MOVEMENT)
+CATEGORIES = {WEATHER: WEATHER_CATEGORIES, SURFACE: SURFACE_CATEGORIES}
 
 
 def condition_table(staged: Staged, crashes: DataFrame, condition: Condition) -> DataFrame:
@@ -51,18 +58,29 @@ def condition_table(staged: Staged, crashes: DataFrame, condition: Condition) ->
 
 
 def with_combination(crashes: DataFrame, staged: Staged, condition: Condition) -> DataFrame:
-    """Add ``<name>_desc``, a crash's descriptions sorted and joined, and ``<name>_count``.
+    """Fold each crash's weather or surface rows into one value, so that it is counted only once.
 
-    Folding the conditions into one value is what keeps a crash from being counted once per
-    condition. Both columns are null for a crash without a described condition.
+    Adds ``<name>_desc``, the descriptions sorted and joined, and their ``<name>_count``, both null
+    without any, and ``<name>_category``. A crash has at most one kept row per code. The category
+    does not depend on the text, so queries that need only the category never build it.
     """
-    rows = unambiguous_details(staged, condition.source, {"value": condition.description})
+    name, categories = condition.name, CATEGORIES[condition]
+    columns = {
+        "value": condition.description,
+        "precedence": condition_precedence(condition.description, categories),
+    }
     combinations = (
-        rows.where("value IS NOT NULL")
+        unambiguous_details(staged, condition.source, columns)
+        .where("precedence IS NOT NULL")
         .groupBy("crash_id")
         .agg(
-            joined_values("value", SEPARATOR).alias(f"{condition.name}_desc"),
-            F.expr(f"CAST(count(*) AS INT) AS {condition.name}_count"),
+            joined_values("value", SEPARATOR).alias(f"{name}_desc"),
+            F.expr(f"int(count(*)) AS {name}_count"),
+            F.expr("min(precedence) AS precedence"),
         )
     )
-    return crashes.join(combinations, "crash_id", "left")
+    return (
+        crashes.join(combinations, "crash_id", "left")
+        .withColumn(f"{name}_category", condition_category("precedence", categories))
+        .drop("precedence")
+    )

@@ -6,7 +6,7 @@ with key -1 receives the fact rows that match no other, so that joins never lose
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,7 @@ def time_dimension(spark: SparkSession) -> DataFrame:
 
 
 def location_dimension(locations: DataFrame) -> DataFrame:
+    """The labelled locations, and a member for the crashes that have none."""
     unknown = {
         **dict.fromkeys(("node_type_desc", "lga_name", "current_lga_name", "dtp_region"), UNKNOWN),
         "location_key": UNKNOWN_KEY,
@@ -136,39 +137,32 @@ def speed_zone_dimension(crashes: DataFrame) -> DataFrame:
 
 
 def weather_dimension(crashes: DataFrame) -> DataFrame:
-    return _combination_dimension(
-        crashes, star.WEATHER, "weather", WEATHER_FLAGS, categories.WEATHER_CATEGORIES
-    )
+    """One member per combination of weather conditions that some crash has."""
+    return _combination_dimension(crashes, star.WEATHER, "weather", WEATHER_FLAGS)
 
 
 def surface_dimension(crashes: DataFrame) -> DataFrame:
-    return _combination_dimension(
-        crashes, star.SURFACE, "surface", SURFACE_FLAGS, categories.SURFACE_CATEGORIES
-    )
+    """One member per combination of surface conditions that some crash has."""
+    return _combination_dimension(crashes, star.SURFACE, "surface", SURFACE_FLAGS)
 
 
 def _combination_dimension(
-    crashes: DataFrame,
-    dimension: Dimension,
-    name: str,
-    flags: Mapping[str, str],
-    groups: Mapping[str, Sequence[str]],
+    crashes: DataFrame, dimension: Dimension, name: str, flags: Mapping[str, str]
 ) -> DataFrame:
-    """One member per combination of conditions that some crash has."""
-    text = f"{name}_desc"
+    text, category = f"{name}_desc", f"{name}_category"
     members = (
         crashes.where(f"{text} IS NOT NULL")
-        .groupBy(text)
+        .groupBy(text, category)
         .agg(F.min(f"{name}_count").alias("condition_count"))
     )
-    category = categories.condition_category(text, groups)
-    return _with_keys(members, dimension, text, {"condition_count": 0}).withColumns(
-        {
-            text: F.coalesce(text, F.lit(UNKNOWN)),
-            **{flag: F.expr(f"contains({text}, {word!r}) IS TRUE") for flag, word in flags.items()},
-            "is_not_known": category == categories.NOT_KNOWN,
-            f"{name}_category": category,
-        }
+    unknown = {text: UNKNOWN, category: categories.NOT_KNOWN, "condition_count": 0}
+    return _with_keys(members, dimension, text, unknown).select(
+        dimension.key,
+        text,
+        "condition_count",
+        *(F.col(text).contains(word).alias(flag) for flag, word in flags.items()),
+        (F.col(category) == categories.NOT_KNOWN).alias("is_not_known"),
+        category,
     )
 
 

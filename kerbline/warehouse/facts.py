@@ -20,14 +20,25 @@ from kerbline.warehouse.star import Dimension, Fact
 
 TableReader = Callable[[str], DataFrame]
 
+_CRASH_ATTRIBUTES = (
+    "crash_time",
+    "hour",
+    "speed_limit_kmh",
+    "weather_count",
+    "weather_category",
+    "surface_count",
+    "surface_category",
+)
+
 
 def crash_fact(crashes: DataFrame, table: TableReader) -> DataFrame:
+    """One row per valid crash. Its counts are the crash's own, never recounted from details."""
     timed = crashes.withColumn(star.TIME.key, F.col("hour"))
-    return _keyed(timed, star.CRASH, table, "crash_time", "hour", "speed_limit_kmh", *COUNTS)
+    return _keyed(timed, star.CRASH, table, *_CRASH_ATTRIBUTES, *COUNTS)
 
 
 def vehicle_fact(vehicles: DataFrame, table: TableReader) -> DataFrame:
-    """Next year's models are sold early, so an age below zero is raised to zero."""
+    """One row per kept vehicle. Next year's models are sold early; their age counts as zero."""
     age = "IF(year_manufactured > year, 0, year - year_manufactured) AS vehicle_age_years"
     return _keyed(
         vehicles, star.VEHICLE, table, "vehicle_category", "total_occupants AS occupants", age
@@ -35,6 +46,7 @@ def vehicle_fact(vehicles: DataFrame, table: TableReader) -> DataFrame:
 
 
 def person_fact(people: DataFrame, table: TableReader) -> DataFrame:
+    """One row per kept person; a pedestrian without a vehicle takes "Not applicable"."""
     named = people.withColumnRenamed("sex", "sex_code")
     keyed = _keyed(named, star.PERSON, table, "vehicle_category", "taken_to_hospital")
     key = star.VEHICLE_TYPE.key

@@ -14,7 +14,11 @@ from kerbline.functions.ratios import percent, ratio
 from tests.builders import frame
 
 
-def weather(name: str):
+def weather_precedence(name: str):
+    return categories.condition_precedence(name, categories.WEATHER_CATEGORIES)
+
+
+def weather_category(name: str):
     return categories.condition_category(name, categories.WEATHER_CATEGORIES)
 
 
@@ -45,7 +49,7 @@ READINGS = [
     (parsing.yes_no, {"Y": True, "N": False}, ["y", ""]),
 ]
 LABELS = [
-    (weather, {"Fog + Raining": "Fog", "Dust": "Smoke or dust", "fog": "Other", None: "Not known"}),
+    (weather_precedence, {"Fog + Raining": 3, "Dust": 6, "fog": 8, None: None}),
     (
         categories.vehicle_category,
         {"13": "Bicycle", "1": "Other", "99": "Unknown", None: "Unknown"},
@@ -81,6 +85,7 @@ def test_text_is_labelled(spark, label, expected):
         (dates.hour_label, {8: "08:00-08:59"}),
         (dates.clock_text, {0: "00:00:00", 81509: "08:15:09"}),
         (categories.speed_band_sort, {50: 1, 51: 2, 75: 3, 91: 4, None: 5}),
+        (weather_category, {3: "Fog", 6: "Smoke or dust", 8: "Other", None: "Not known"}),
         (categories.is_dark, {2: False, 3: True, 9: None, None: None}),
     ],
 )

@@ -18,10 +18,11 @@ from kerbline.plans.ingest import (
     stage_csv_snapshot,
 )
 from kerbline.sources.csv_files import read_csv_table
-from kerbline.sources.landing import read_landing_folder
+from kerbline.sources.landing import read_landing_folder, schema_drift_check
 from kerbline.sources.runs import RunStore, read_published
 from kerbline.sources.schemas import STAGED_COLUMNS, SchemaDriftError, column_name
-from kerbline.sources.staged import Staged
+from kerbline.sources.staged import open_staged
+from kerbline.warehouse.access import open_warehouse
 from tests.comparison import assert_same_rows
 from tests.plain_python import delivered_records
 from tests.settings import spark_settings
@@ -90,6 +91,15 @@ def test_refused_files_are_listed_with_their_reason_and_a_reload_replaces(spark,
     assert [row.sub_dca_code_desc for row in stored] == [long_text]
 
 
+def test_a_strict_drift_check_names_the_file_and_its_columns(spark, files, tmp_path):
+    files.download("sub_dca.csv", HEADER)
+    assert schema_drift_check(spark, files.write(tmp_path / "before"), strict=True).count() == 1
+    files.download("sub_dca.csv", HEADER.replace("SUB_DCA_SEQ", "Order"))
+    message = r"file 2: sub_dca has new columns \['order'\] and missing columns \['sub_dca_seq'\]"
+    with pytest.raises(SchemaDriftError, match=message):
+        schema_drift_check(spark, files.write(tmp_path / "after"), strict=True)
+
+
 def test_the_manifest_of_a_folder_is_json_with_checksums_and_times(spark, tmp_path):
     content = "\ufeffcafé\n".encode()
     (tmp_path / "in").mkdir()
@@ -143,13 +153,14 @@ def test_a_snapshot_is_staged_whole_or_not_at_all(spark, files, tmp_path):
     sheet = tmp_path / "residents.csv"
     sheet.write_text("Title\n" + ",,\n" * 4 + "20000,Heading,1\n20001,Greater Kelvarra,10,,12\n")
     counts = stage_csv_snapshot(spark, source, output, population_csv=str(sheet)).collect()
-    residents = population_load(spark, counts[0].staged_folder)
+    residents = population_load(spark, output)
     assert_same_rows(
         residents.select("sheet_row", "year", "lga_name", "population").collect(),
         [(7, 2001, "KELVARRA", 10), (7, 2003, "KELVARRA", 12)],
     )
     assert {row.table_name: row.row_count for row in counts} == dict.fromkeys(STAGED_COLUMNS, 2)
-    staged = Staged(spark, counts[0].staged_folder)
+    assert open_warehouse(spark, output).people().where("year = 2021").count() == 2
+    staged = open_staged(spark, output)
     staged.check_schemas()
     assert_same_rows(
         staged["accident_location"].select(
