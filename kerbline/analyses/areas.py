@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.dates import in_years, last_complete_year
 from kerbline.functions.ratios import percent, percent_of_total
 from kerbline.functions.tallies import add_up
-from kerbline.operators.summaries import summarise
 from kerbline.settings import COMPLETE_YEARS, FIRST_YEAR, RECENT_YEARS
 from kerbline.warehouse.access import Source, Warehouse, open_warehouse
 
@@ -22,9 +21,7 @@ def lga_crash_ranking(
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes", "fatal_crashes")
     located = warehouse.crashes().where(in_years(years)).where("node_id IS NOT NULL")
-    areas = summarise(
-        warehouse.tally_by_place(located, [], tallies), ["lga_name"], add_up(*tallies)
-    )
+    areas = warehouse.tally_by_area(located, ["lga_name"], tallies)
     ranked = areas.select(
         "lga_name",
         F.expr("dense_rank() OVER (ORDER BY crashes DESC) AS rank"),
@@ -47,9 +44,9 @@ def lga_severity_share(
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes")
     crashes = warehouse.crashes().where(in_years(COMPLETE_YEARS))
-    keys = [F.expr("node_id IS NOT NULL AS is_located"), "lga_name", "dtp_region"]
+    marked = crashes.withColumn("is_located", F.expr("node_id IS NOT NULL"))
     areas = (
-        summarise(warehouse.tally_by_place(crashes, [], tallies), keys, add_up(*tallies))
+        warehouse.tally_by_area(marked, ["is_located", "lga_name", "dtp_region"], tallies)
         .groupBy("is_located", "lga_name")
         .agg(*add_up(*tallies), F.expr("min_by(dtp_region, (-crashes, dtp_region)) AS dtp_region"))
         .selectExpr(
@@ -80,14 +77,12 @@ def monthly_area_series(
 
     The series run to the end of ``to_year``, by default the last complete year.
     """
-    month = F.month("crash_date").alias("month_number")
-    places = warehouse.tally_by_place(warehouse.crashes(), ["year", month], tallies)
-    keys = [F.col("current_lga_name").alias("lga_name"), "year", "month_number"]
+    crashes = warehouse.crashes().withColumn("month_number", F.month("crash_date"))
     entry = f"(year * 100 + month_number, struct({', '.join(tallies)}))"
     last_year = "max(last_year) OVER ()" if to_year is None else f"{to_year:d}"
     return (
-        summarise(places, keys, add_up(*tallies))
-        .groupBy("lga_name")
+        warehouse.tally_by_area(crashes, ["current_lga_name", "year", "month_number"], tallies)
+        .groupBy(F.col("current_lga_name").alias("lga_name"))
         .agg(
             F.expr(f"map_from_entries(collect_list({entry})) AS months"),
             last_complete_year().alias("last_year"),

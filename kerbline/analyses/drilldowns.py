@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.dates import hour_label, in_years, year_month
-from kerbline.functions.tallies import IS_FATAL_CRASH, add_up, tally
+from kerbline.functions.tallies import IS_FATAL_CRASH, tally
 from kerbline.operators.ordering import number_rows
-from kerbline.operators.summaries import summarise
 from kerbline.settings import COMPLETE_YEARS, LAST_COMPLETE_YEAR
 from kerbline.warehouse.access import Source, open_warehouse
 
@@ -43,10 +42,13 @@ def lga_month_drilldown(
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes")
     crashes = warehouse.crashes().where(in_years((year, year))).where("node_id IS NOT NULL")
-    month = year_month("crash_date").alias("year_month")
-    places = warehouse.tally_by_place(crashes, [month], tallies)
-    selected = places.where(F.col("lga_name") == lga_name)
-    return summarise(selected, ["year_month"], add_up(*tallies)).orderBy("year_month")
+    dated = crashes.withColumn("year_month", year_month("crash_date"))
+    return (
+        warehouse.tally_by_area(dated, ["lga_name", "year_month"], tallies)
+        .where(F.col("lga_name") == lga_name)
+        .drop("lga_name")
+        .orderBy("year_month")
+    )
 
 
 def recent_fatal_crashes(spark: SparkSession, source: Source, top: int = 50) -> DataFrame:
@@ -54,10 +56,9 @@ def recent_fatal_crashes(spark: SparkSession, source: Source, top: int = 50) ->
     warehouse = open_warehouse(spark, source)
     order = [F.desc("crash_date"), F.desc("crash_time"), "accident_no"]
     latest = warehouse.crashes().where(IS_FATAL_CRASH).orderBy(*order).limit(top)
-    areas = warehouse.areas().join(latest, "node_id", "left_semi")
     columns = ("accident_no", "crash_date", "crash_time", "persons_killed")
     return (
-        latest.join(areas, "node_id", "left")
+        warehouse.with_areas(latest)
         .select(*columns, "lga_name", "speed_limit_kmh")
         .orderBy(*order)
         .limit(top)

@@ -113,10 +113,9 @@ def _by_vehicle_filter(
     bit = categories.first_match((f"vehicle_category = '{name}'", b) for name, b in bits.items())
     involved = warehouse.vehicle_details().groupBy("crash_id").agg(F.bit_or(bit).alias("involved"))
     crashes = warehouse.crashes().join(involved, "crash_id", "left")
-    places = warehouse.tally_by_place(crashes, [*keys, "involved"], tallies)
     choices = [(name, F.expr(f"(involved & {b}) > 0")) for name, b in bits.items()]
     chosen = spread_into_rows(
-        places.groupBy("lga_name", *keys, "involved").agg(*add_up(*tallies)),
+        warehouse.tally_by_area(crashes, ["lga_name", *keys, "involved"], tallies),
         ("vehicle_category", "selects"),
         [*choices, (None, True)],
         keep=["lga_name", *keys, *tallies],
@@ -182,18 +181,14 @@ def lga_ksi_rates(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes")
-    places = warehouse.tally_by_place(warehouse.crashes(), ["year"], tallies)
+    yearly = warehouse.tally_by_area(warehouse.crashes(), ["current_lga_name", "year"], tallies)
     complete = (F.expr(f"sum(IF(year <= {LAST_COMPLETE_YEAR}, {t}, 0)) AS {t}") for t in tallies)
-    counted = summarise(
-        places,
-        [F.expr("current_lga_name AS lga_name")],
-        [*complete, dates.last_complete_year().alias("last_year")],
-    )
     areas = (
-        with_literal_rows(counted, {"lga_name": UNKNOWN})
+        with_literal_rows(yearly, {"current_lga_name": UNKNOWN})
         .coalesce(1)
-        .groupBy("lga_name")
-        .agg(*add_up(*tallies), F.expr("max(max(last_year)) OVER () AS last_year"))
+        .groupBy(F.col("current_lga_name").alias("lga_name"))
+        .agg(*complete, dates.last_complete_year().alias("last_year"))
+        .withColumn("last_year", F.expr("max(last_year) OVER ()"))
     )
     in_period = f"year BETWEEN {FIRST_YEAR} AND last_year"
     populated = summarise(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.dashboard import terms
 from kerbline.dashboard.datasets import PER_RESIDENTS
-from kerbline.dashboard.selection import TARGET_YEAR, Selection, bridged_dimensions
+from kerbline.dashboard.selection import TARGET_YEAR, Selection
 from kerbline.dashboard.terms import Term
 from kerbline.functions import target
 from kerbline.functions.ratios import ratio, relative_change
@@ -159,14 +159,9 @@ def evaluate(warehouse: Warehouse, names: Sequence[str], selection: Selection) -
 
 
 def tables_for(names: Sequence[str], selection: Selection) -> list[str]:
-    """The star tables that an evaluation reads, with those that they are built from."""
-    needed = _terms_for(names, selection)
-    facts = {term.fact for term in needed if term.fact is not None}
-    facts |= {bridge for bridge, via in map(bridged_dimensions, facts) if selection.touched(via)}
-    dimensions = {d for fact in facts for d in fact.dimensions if d.natural_key}
-    dimensions.update(selection.touched(star.DIMENSIONS), *(term.dimensions for term in needed))
-    tables = [part.table for part in (*dimensions, *facts)]
-    return sorted({"valid_crash", "code_description", *(fact.source for fact in facts), *tables})
+    """The tables that an evaluation reads more than once."""
+    always = (dimension for term in _terms_for(names, selection) for dimension in term.dimensions)
+    return ["valid_crash", *(d.table for d in (*selection.touched(star.DIMENSIONS), *always))]
 
 
 def _terms_for(names: Sequence[str], selection: Selection) -> list[Term]:

@@ -86,12 +86,6 @@ def selected_members(warehouse: Warehouse, dimension: Dimension, selection: Sele
     return selection.keep(warehouse.table(dimension.table), dimension.attributes)
 
 
-def bridged_dimensions(fact: Fact) -> tuple[Fact, list[Dimension]]:
-    """The other fact through which further dimensions reach ``fact``, and those dimensions."""
-    bridge = star.VEHICLE if fact == star.CRASH else star.CRASH
-    return bridge, [d for d in bridge.dimensions if d not in fact.dimensions]
-
-
 def fact_totals(
     warehouse: Warehouse, fact: Fact, selection: Selection, tallies: Sequence[str]
 ) -> DataFrame:
@@ -100,10 +94,10 @@ def fact_totals(
     The location dimension is large and its keys are skewed, so it is joined last, to totals.
     """
     own = selection.touched(d for d in fact.dimensions if d != star.LOCATION)
-    rows = _with_members(warehouse, warehouse.table(fact.table), own, selection)
-    bridge, further = bridged_dimensions(fact)
-    if carried := selection.touched(further):
-        related = _with_members(warehouse, warehouse.table(bridge.table), carried, selection)
+    rows = _with_members(warehouse, warehouse.fact(fact, own), own, selection)
+    bridge = star.VEHICLE if fact == star.CRASH else star.CRASH
+    if carried := selection.touched(d for d in bridge.dimensions if d not in fact.dimensions):
+        related = _with_members(warehouse, warehouse.fact(bridge, carried), carried, selection)
         crashes = related.select("crash_id", *selection.grouped_in(*carried))
         rows = join_parents(
             rows, crashes if bridge == star.CRASH else crashes.distinct(), ["crash_id"]

@@ -22,15 +22,14 @@ from kerbline.warehouse.access import Warehouse
 
 @dataclass(frozen=True)
 class Term:
-    """How a term is computed, the fact that it reads, and the dimensions that it always needs."""
+    """How a term is computed, and the dimensions that it needs whatever the selection."""
 
     compute: Callable[[Warehouse, Selection], DataFrame]
-    fact: star.Fact | None = None
     dimensions: tuple[star.Dimension, ...] = ()
 
 
 def _tallies(fact: star.Fact, *tallies: str) -> Term:
-    return Term(lambda warehouse, selection: fact_totals(warehouse, fact, selection, tallies), fact)
+    return Term(lambda warehouse, selection: fact_totals(warehouse, fact, selection, tallies))
 
 
 def _regrouped(finer: DataFrame, selection: Selection, *aggregates: str) -> DataFrame:
@@ -134,14 +133,14 @@ CRASHES = _tallies(
 )
 PEOPLE = _tallies(star.PERSON, "people", "people_killed", "people_ksi")
 VEHICLES = _tallies(star.VEHICLE, "vehicles_involved", "vehicles_in_ksi_crash")
-YEARLY_CRASHES = Term(_crashes_in_any_year, star.CRASH, (star.DATE,))
-YEARLY_DEATHS = Term(_deaths_in_any_year, star.CRASH, (star.DATE,))
-WHOLE_YEAR_DEATHS = Term(_deaths_in_whole_years, star.CRASH, (star.DATE,))
-CALENDAR = Term(_calendar, None, (star.DATE,))
-LAST_YEAR = Term(_last_complete_year, None, (star.DATE,))
+YEARLY_CRASHES = Term(_crashes_in_any_year, (star.DATE,))
+YEARLY_DEATHS = Term(_deaths_in_any_year, (star.DATE,))
+WHOLE_YEAR_DEATHS = Term(_deaths_in_whole_years, (star.DATE,))
+CALENDAR = Term(_calendar, (star.DATE,))
+LAST_YEAR = Term(_last_complete_year, (star.DATE,))
 TARGET_AXIS = Term(_target_axis)
-WORST_AREA = Term(_worst_area, star.CRASH, (star.LOCATION,))
-RESIDENTS = Term(_residents, None, (star.DATE, star.LOCATION))
-RATED_CRASHES = Term(_rated_crashes, star.CRASH, (star.LOCATION,))
-STATE_RESIDENTS = Term(_statewide(_residents, "state_residents"), None, RESIDENTS.dimensions)
-STATE_CRASHES = Term(_statewide(_rated_crashes, "state_ksi"), star.CRASH, (star.LOCATION,))
+WORST_AREA = Term(_worst_area, (star.LOCATION,))
+RESIDENTS = Term(_residents, (star.DATE, star.LOCATION))
+RATED_CRASHES = Term(_rated_crashes, (star.LOCATION,))
+STATE_RESIDENTS = Term(_statewide(_residents, "state_residents"), RESIDENTS.dimensions)
+STATE_CRASHES = Term(_statewide(_rated_crashes, "state_ksi"), (star.LOCATION,))

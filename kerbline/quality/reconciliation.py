@@ -191,9 +191,9 @@ def lga_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     An area that one side lacks has a null count there.
     """
     warehouse = open_warehouse(spark, source)
-    loaded = warehouse.tally_by_place(warehouse.crashes(), [], ["crashes"])
+    loaded = warehouse.tally_by_area(warehouse.crashes(), ["lga_name"], ["crashes"])
     extract = warehouse.staged["crash_lite"].fillna(UNKNOWN, ["lga_name"])
-    sides = [loaded.select("lga_name", "crashes"), extract.selectExpr("lga_name", "1L AS listed")]
+    sides = [loaded, extract.selectExpr("lga_name", "1L AS listed")]
     counts = [F.expr("sum(crashes) AS warehouse_crashes"), F.expr("sum(listed) AS source_crashes")]
     return (
         summarise(union_all(sides), ["lga_name"], counts)

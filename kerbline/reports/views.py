@@ -31,11 +31,10 @@ def yearly_crash_summary(spark: SparkSession, source: Source, expose: bool = Tru
         "persons_killed",
         "persons_seriously_injured",
     )
-    places = warehouse.tally_by_place(warehouse.crashes(), ["year"], tallies)
-    area = F.expr("IF(node_id IS NULL, NULL, lga_name) AS area")
-    worst = "min(struct(-ksi_crashes, area, ksi_crashes)) FILTER (WHERE area IS NOT NULL) AS worst"
+    crashes = warehouse.crashes().withColumn("is_located", F.expr("node_id IS NOT NULL"))
+    worst = "min(struct(-ksi_crashes, lga_name, ksi_crashes)) FILTER (WHERE is_located) AS worst"
     yearly = (
-        summarise(places, ["year", area], add_up(*tallies))
+        warehouse.tally_by_area(crashes, ["year", "is_located", "lga_name"], tallies)
         .groupBy("year")
         .agg(*add_up(*tallies), F.expr(worst))
     )
@@ -51,7 +50,7 @@ def yearly_crash_summary(spark: SparkSession, source: Source, expose: bool = Tru
         percent("ksi_crashes", "crashes").alias("ksi_share_pct"),
         change("crashes").alias("crashes_yoy_pct"),
         change("ksi_crashes").alias("ksi_yoy_pct"),
-        F.expr("worst.area AS top_ksi_lga"),
+        F.expr("worst.lga_name AS top_ksi_lga"),
         F.expr("worst.ksi_crashes AS top_ksi_lga_crashes"),
     )
     return _as_view(summary, "yearly_crash_summary", expose)
@@ -89,20 +88,18 @@ def crashes_by_lga_year(spark: SparkSession, source: Source, expose: bool = True
     """
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes", "fatal_crashes", "persons_killed")
-    # Each location votes once for its region, on the row of its first year.
-    vote = "int(node_id IS NOT NULL AND year = min(year) OVER (PARTITION BY node_id)) AS votes"
-    places = warehouse.tally_by_place(warehouse.crashes(), ["year"], tallies).selectExpr("*", vote)
-    regions = summarise(places, ["year", "lga_name", "dtp_region"], add_up(*tallies, "votes"))
-    unknown_member = {"lga_name": UNKNOWN, "dtp_region": UNKNOWN, "votes": 1}
-    winner = "min_by(dtp_region, (-votes, dtp_region)) OVER (PARTITION BY lga_name)"
+    members = with_literal_rows(warehouse.areas(), {"lga_name": UNKNOWN}).fillna(UNKNOWN)
+    regions = (
+        summarise(members, ["lga_name", "dtp_region"], [F.expr("count(*) AS votes")])
+        .groupBy("lga_name")
+        .agg(F.expr("min_by(dtp_region, (-votes, dtp_region)) AS dtp_region"))
+    )
+    yearly = warehouse.tally_by_area(warehouse.crashes(), ["year", "lga_name"], tallies)
     areas = (
-        with_literal_rows(regions, unknown_member)
+        union_all([yearly, regions])
         .coalesce(1)
-        .withColumn("votes", F.expr("sum(votes) OVER (PARTITION BY lga_name, dtp_region)"))
-        .withColumn("dtp_region", F.expr(winner))
+        .withColumn("dtp_region", F.expr("max(dtp_region) OVER (PARTITION BY lga_name)"))
         .where("year IS NOT NULL")
-        .groupBy("year", "lga_name", "dtp_region")
-        .agg(*add_up(*tallies))
     )
 
     def rank(name: str) -> Column:

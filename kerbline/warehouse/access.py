@@ -6,10 +6,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.tallies import tally
+from kerbline.functions.tallies import add_up, tally
+from kerbline.operators.summaries import summarise
 from kerbline.quality import screening
 from kerbline.session import concurrently
 from kerbline.sources.files import temporary_folder
@@ -18,8 +19,12 @@ from kerbline.sources.runs import Run, RunStore, publishing
 from kerbline.sources.staged import Staged, StagedSource, open_staged
 from kerbline.warehouse import core, locations, lookups
 from kerbline.warehouse.conditions import Condition, with_combination
+from kerbline.warehouse.facts import FACT_BUILDERS
+from kerbline.warehouse.star import Dimension, Fact
 from kerbline.warehouse.tables import STEPS, TABLES
 
+_AREA = ("lga_name", "dtp_region")
+
 
 class Warehouse:
     """The tables of one load: read from storage where its run holds them, else derived.
@@ -56,6 +61,14 @@ class Warehouse:
         table = TABLES[name]
         self.run.write(table.layer, name, table.laid_out(table.derive(self)), table.partition_by)
 
+    def fact(self, fact: Fact, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
+        """A fact table that has at least the keys of ``dimensions``, by default of all its own."""
+        if self.holds(fact.table):
+            return self.table(fact.table)
+        wanted = fact.dimensions if dimensions is None else dimensions
+        members = {d: self.table(d.table) for d in wanted if d.natural_key}
+        return FACT_BUILDERS[fact](self.table(fact.source), members)
+
     @property
     def valid_crashes(self) -> DataFrame:
         """The typed valid crashes, which all other tables are screened against."""
@@ -114,10 +127,20 @@ class Warehouse:
         return locations.labelled_locations(self.table("node"))
 
     def areas(self) -> DataFrame:
-        """Nodes with their area and region as recorded, to left-join when no label is needed."""
+        """One row per location with its area and region as recorded, which may be null."""
+        if self.holds("node"):
+            return self.table("node").selectExpr("node_id", *_AREA)
+        nodes = self.valid_crashes.selectExpr("node_id").dropna().distinct()
+        return self.with_areas(nodes)
+
+    def with_areas(self, rows: DataFrame) -> DataFrame:
+        """Add the recorded area and region, unless the rows have them; for few rows per node."""
+        if _carries_areas(rows):
+            return rows
         if self.holds("node"):
-            return self.table("node").selectExpr("node_id", "lga_name", "dtp_region")
-        return locations.recorded_areas(self.staged, self.valid_crashes)
+            return rows.join(self.areas(), "node_id", "left")
+        recorded = locations.recorded_areas(self.staged, self.valid_crashes)
+        return rows.join(recorded, "node_id", "left")
 
     def populations(self) -> DataFrame:
         """Residents per council and year, from the sheet that lies beside the staged tables."""
@@ -130,15 +153,33 @@ class Warehouse:
         return lookups.code_descriptions(self.staged, names)
 
     def tally_by_place(
-        self, crashes: DataFrame, keys: Sequence[str | Column], tallies: Sequence[str]
+        self, crashes: DataFrame, keys: Sequence[str], tallies: Sequence[str]
     ) -> DataFrame:
-        """Tally crashes per location and ``keys``, then add the location's area and region.
+        """Tally crashes per ``node_id`` and ``keys``, then add the location's area and region.
 
         Counting first means that a busy location enters the join as a few rows, not as all its
         crashes. Crashes without a location have a null ``node_id`` and the area Unknown.
         """
-        counted = crashes.groupBy("node_id", *keys).agg(*tally(*tallies))
-        return locations.with_area_labels(counted.join(self.areas(), "node_id", "left"))
+        carried = _AREA if _carries_areas(crashes) else ()
+        counted = crashes.groupBy("node_id", *carried, *keys).agg(*tally(*tallies))
+        return locations.with_area_labels(self.with_areas(counted))
+
+    def tally_by_area(
+        self, crashes: DataFrame, keys: Sequence[str], tallies: Sequence[str]
+    ) -> DataFrame:
+        """Summarise crashes by ``keys`` that have few values.
+
+        Besides the crashes' own columns, the keys may name ``lga_name``, ``current_lga_name`` and
+        ``dtp_region``. A crash fact that carries its areas is summarised without a join.
+        """
+        if _carries_areas(crashes):
+            return summarise(locations.with_area_labels(crashes), keys, tally(*tallies))
+        own = [name for name in keys if name in crashes.columns]
+        return summarise(self.tally_by_place(crashes, own, tallies), keys, add_up(*tallies))
+
+
+def _carries_areas(rows: DataFrame) -> bool:
+    return set(_AREA) <= set(rows.columns)
 
 
 Source = str | Staged | Warehouse

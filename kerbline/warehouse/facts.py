@@ -1,28 +1,31 @@
 """Builders of the fact tables.
 
-A fact row keeps its members' natural codes beside their keys. Dictionary encoding makes those
-nearly free to store, and they let most analyses filter and group without joining a dimension.
+A fact row keeps its members' natural codes and main categories beside their keys. Dictionary
+encoding makes those nearly free to store, and they let most analyses filter and group without
+joining a dimension. Each builder looks up the keys of the dimensions whose ``members`` it is given.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.dates import date_key
+from kerbline.operators.keys import join_parents
 from kerbline.quality.screening import COUNTS
 from kerbline.settings import NOT_APPLICABLE, NOT_APPLICABLE_KEY, UNKNOWN_KEY
 from kerbline.warehouse import star
 from kerbline.warehouse.core import CRASH_CONTEXT
 from kerbline.warehouse.star import Dimension, Fact
 
-TableReader = Callable[[str], DataFrame]
+Members = Mapping[Dimension, DataFrame]
 
 _CRASH_ATTRIBUTES = (
-    "crash_time",
+    "hour AS hour_key",
     "hour",
+    "crash_time",
     "speed_limit_kmh",
     "weather_count",
     "weather_category",
@@ -31,45 +34,49 @@ _CRASH_ATTRIBUTES = (
 )
 
 
-def crash_fact(crashes: DataFrame, table: TableReader) -> DataFrame:
+def crash_fact(crashes: DataFrame, members: Members) -> DataFrame:
     """One row per valid crash. Its counts are the crash's own, never recounted from details."""
-    timed = crashes.withColumn(star.TIME.key, F.col("hour"))
-    return _keyed(timed, star.CRASH, table, *_CRASH_ATTRIBUTES, *COUNTS)
+    return _keyed(crashes, star.CRASH, members, *_CRASH_ATTRIBUTES, *COUNTS)
 
 
-def vehicle_fact(vehicles: DataFrame, table: TableReader) -> DataFrame:
+def vehicle_fact(vehicles: DataFrame, members: Members) -> DataFrame:
     """One row per kept vehicle. Next year's models are sold early; their age counts as zero."""
     age = "IF(year_manufactured > year, 0, year - year_manufactured) AS vehicle_age_years"
     return _keyed(
-        vehicles, star.VEHICLE, table, "vehicle_category", "total_occupants AS occupants", age
+        vehicles, star.VEHICLE, members, "vehicle_category", "total_occupants AS occupants", age
     )
 
 
-def person_fact(people: DataFrame, table: TableReader) -> DataFrame:
+def person_fact(people: DataFrame, members: Members) -> DataFrame:
     """One row per kept person; a pedestrian without a vehicle takes "Not applicable"."""
     named = people.withColumnRenamed("sex", "sex_code")
-    keyed = _keyed(named, star.PERSON, table, "vehicle_category", "taken_to_hospital")
-    key = star.VEHICLE_TYPE.key
-    on_foot = F.col("vehicle_category") == NOT_APPLICABLE
-    seated = keyed.withColumn(key, F.when(on_foot, NOT_APPLICABLE_KEY).otherwise(F.col(key)))
-    return seated.withColumnRenamed("sex_code", "sex")
+    keyed = _keyed(named, star.PERSON, members, "vehicle_category", "taken_to_hospital")
+    return keyed.withColumnRenamed("sex_code", "sex")
+
+
+FACT_BUILDERS = {star.CRASH: crash_fact, star.VEHICLE: vehicle_fact, star.PERSON: person_fact}
 
 
-def _keyed(rows: DataFrame, fact: Fact, table: TableReader, *measures: str) -> DataFrame:
+def with_areas(crashes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Copy each location's area and region onto its crashes.
+
+    One join at load time spares every later question about areas a shuffle by location.
+    """
+    return join_parents(crashes, areas, ["node_id"], "left")
+
+
+def _keyed(rows: DataFrame, fact: Fact, members: Members, *measures: str) -> DataFrame:
     """The fact's grain, dimension keys, natural codes and measures."""
-    rows = rows.withColumns(
-        {
-            star.DATE.key: date_key("crash_date"),
-            star.LOCATION.key: F.coalesce("node_id", F.lit(UNKNOWN_KEY)),
-        }
-    )
-    looked_up = [dimension for dimension in fact.dimensions if dimension.natural_key]
-    for dimension in looked_up:
-        rows = _look_up_key(rows, dimension, table(dimension.table))
-    keys = [dimension.key for dimension in fact.dimensions]
-    codes = [name for dimension in looked_up for name in dimension.natural_key]
-    columns = dict.fromkeys([*fact.grain, *keys, *CRASH_CONTEXT, *codes, *measures])
-    return rows.selectExpr(*columns).fillna(UNKNOWN_KEY, keys)
+    computed = {
+        star.DATE.key: date_key("crash_date"),
+        star.LOCATION.key: F.coalesce("node_id", F.lit(UNKNOWN_KEY)),
+    }
+    rows = rows.withColumns(computed)
+    for dimension, listed in members.items():
+        rows = _look_up_key(rows, dimension, listed)
+    keys = [*computed, *(dimension.key for dimension in members)]
+    codes = [name for dimension in fact.dimensions for name in dimension.natural_key]
+    return rows.selectExpr(*dict.fromkeys([*fact.grain, *keys, *CRASH_CONTEXT, *codes, *measures]))
 
 
 def _look_up_key(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -77,4 +84,8 @@ def _look_up_key(rows: DataFrame, dimension: Dimension, members: DataFrame) -> D
     renamed = [f"{name} AS _member_{name}" for name in dimension.natural_key]
     real = members.where(f"{dimension.key} > 0").selectExpr(dimension.key, *renamed)
     same = " AND ".join(f"{name} <=> _member_{name}" for name in dimension.natural_key)
-    return rows.join(real, F.expr(same), "left")
+    fallback = str(UNKNOWN_KEY)
+    if dimension == star.VEHICLE_TYPE:
+        fallback = f"IF(vehicle_category = '{NOT_APPLICABLE}', {NOT_APPLICABLE_KEY}, {UNKNOWN_KEY})"
+    matched = rows.join(real, F.expr(same), "left")
+    return matched.withColumn(dimension.key, F.expr(f"coalesce({dimension.key}, {fallback})"))

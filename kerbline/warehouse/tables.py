@@ -53,8 +53,10 @@ def _coded_dimension(dimension: star.Dimension, lookup: str) -> Table:
     return Table(DIMENSIONS, lambda w: dimensions.coded_dimension(w.table(source), dimension))
 
 
-def _fact(fact: star.Fact, build: Callable[..., DataFrame], *sort_by: str) -> Table:
-    return Table(FACTS, lambda w: build(w.table(fact.source), w.table), ("year",), sort_by)
+def _crash_fact(w: Warehouse) -> DataFrame:
+    """The crash fact carries its areas whenever the same run has built the node table."""
+    crashes = w.fact(star.CRASH)
+    return facts.with_areas(crashes, w.areas()) if w.holds("node") else crashes
 
 
 TABLES: dict[str, Table] = {
@@ -89,9 +91,9 @@ TABLES: dict[str, Table] = {
     "dim_vehicle_type": Table(
         DIMENSIONS, lambda w: dimensions.vehicle_type_dimension(w.table("ref_vehicle_type"))
     ),
-    "fact_crash": _fact(star.CRASH, facts.crash_fact, "node_id", "crash_date"),
-    "fact_person": _fact(star.PERSON, facts.person_fact),
-    "fact_vehicle": _fact(star.VEHICLE, facts.vehicle_fact),
+    "fact_crash": Table(FACTS, _crash_fact, ("year",), sort_by=("node_id", "crash_date")),
+    "fact_person": Table(FACTS, lambda w: w.fact(star.PERSON), ("year",)),
+    "fact_vehicle": Table(FACTS, lambda w: w.fact(star.VEHICLE), ("year",)),
 }
 
 # The star, and the tables that more than one of its parts is built from.

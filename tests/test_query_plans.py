@@ -82,6 +82,16 @@ def test_filters_and_limits_act_before_the_shuffle(spark, sample_warehouse, name
     assert re.search(pushed, plan_of(JOBS[name](spark, sample_warehouse)))
 
 
-@pytest.mark.parametrize("name", ["crashes_by_hour", "monthly_seasonality", "road_user_outcomes"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "crashes_by_hour",
+        "monthly_seasonality",
+        "road_user_outcomes",
+        "lga_severity_share",
+        "yearly_crash_summary",
+        "lga_report_year_summary",
+    ],
+)
 def test_a_summary_of_a_stored_fact_takes_one_shuffle(spark, sample_warehouse, name):
     assert plan_of(JOBS[name](spark, sample_warehouse)).count("Exchange") == 1
