@@ -49,7 +49,7 @@ def hotspot_recurrence(
     order = [F.desc("crashes"), "node_id"]
     crashes = located_crashes(warehouse, years)
     worst = crashes.groupBy("node_id").agg(*tally("crashes")).orderBy(*order).limit(top)
-    at_worst = crashes.join(worst, "node_id", "left_semi")
+    at_worst = crashes.join(F.broadcast(worst), "node_id", "left_semi")
     days = summarise(at_worst, ["node_id", "crash_date"], tally("crashes"))
     spacing = (
         gap_frequencies(days, "node_id", "crash_date", "crashes")

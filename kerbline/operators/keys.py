@@ -35,12 +35,15 @@ def join_parents(
 ) -> DataFrame:
     """A many-to-one join that stays balanced when one parent has a large share of the rows.
 
-    Adaptive execution splits a hot partition, or switches to a broadcast of measured size, only
-    if both sides come straight out of a shuffle. Parents that were just aggregated by the same key
-    would skip theirs, so the key is recomputed here, which makes Spark shuffle them again.
+    Adaptive execution splits a hot partition only if both sides come straight out of a shuffle and
+    no later step counts on the join's partitioning. Recomputing the key before and after the join
+    makes Spark forget how the rows are partitioned, which guarantees both. The parents' own shuffle
+    also measures them, so they are broadcast if they turn out small.
     """
-    reshuffled = parents.withColumn(keys[0], F.expr(f"greatest({keys[0]}, {keys[0]})"))
-    return rows.join(reshuffled, list(keys), how)
+    key = keys[0]
+    recomputed = F.expr(f"greatest({key}, {key})")
+    joined = rows.join(parents.withColumn(key, recomputed), list(keys), how)
+    return joined.withColumn(key, recomputed)
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def rank_by_counts(
         return as_good - tied + 1
 
     ranks = [rank_within(scope).alias(name) for name, scope in scopes.items()]
-    return rows.join(key_counts(rows, keys).coalesce(1).select(*keys, *ranks), keys)
+    return rows.join(key_counts(rows, keys).repartition(1).select(*keys, *ranks), keys)
 
 
 def top_with_ties(rows: DataFrame, value: str, count: int) -> DataFrame:

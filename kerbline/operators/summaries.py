@@ -14,10 +14,10 @@ def summarise(
 ) -> DataFrame:
     """Aggregate by keys with few values, such as calendar periods, categories or areas.
 
-    The partial aggregates run in parallel and are merged in one partition, so totals, ranks and
-    sorts over the summary need no further shuffle. Not for keys whose number grows with the data.
+    The aggregation runs in parallel and only its result is gathered into one partition, so totals,
+    ranks and sorts over it need no further shuffle. Not for keys whose number grows with the data.
     """
-    return rows.groupBy(*keys).agg(*aggregates).coalesce(1)
+    return rows.groupBy(*keys).agg(*aggregates).repartition(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

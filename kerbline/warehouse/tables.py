@@ -34,10 +34,16 @@ class Table:
         return LAYERS[self.step]
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
-        """The rows in the order in which they go into each file; no shuffle is spent on it."""
-        if not self.sort_by:
-            return rows
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        """The rows as they go into files.
+
+        Without the rebalance every task would write a sliver into every partition. It gathers each
+        partition's rows, and adaptive execution splits the large ones again.
+        """
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows
 
 
 def _lookup(lookup: lookups.Lookup) -> Table:

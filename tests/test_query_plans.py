@@ -51,8 +51,8 @@ def test_a_parent_with_a_third_of_all_rows_is_split_between_tasks(spark):
             "IF(id % 3 = 0, 0, id) AS k", "hash(id) AS v"
         )
         parents = key_counts(spark.range(300_000).toDF("k"), ["k"])
-        joined = join_parents(rows, parents, ["k"]).selectExpr("sum(v * row_count)")
-        assert "skew=true" in executed_plan(joined)
+        regrouped = join_parents(rows, parents, ["k"]).distinct()
+        assert "skew=true" in executed_plan(regrouped.selectExpr("sum(v * row_count)"))
 
 
 @pytest.mark.parametrize("name", ["yearly_crash_summary", "hotspot_locations", "lga_ksi_rates"])
@@ -93,5 +93,8 @@ def test_filters_and_limits_act_before_the_shuffle(spark, sample_warehouse, name
         "lga_report_year_summary",
     ],
 )
-def test_a_summary_of_a_stored_fact_takes_one_shuffle(spark, sample_warehouse, name):
-    assert plan_of(JOBS[name](spark, sample_warehouse)).count("Exchange") == 1
+def test_a_stored_fact_is_shuffled_once_and_only_its_summary_is_gathered(
+    spark, sample_warehouse, name
+):
+    plan = plan_of(JOBS[name](spark, sample_warehouse))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
