@@ -16,6 +16,9 @@ from kerbline.operators.summaries import summarise
 from kerbline.settings import COMPLETE_YEARS, RECENT_YEAR_COUNT, RECENT_YEARS
 from kerbline.warehouse.access import Source, Warehouse, open_warehouse
 
+# The stored form of ``ranked_locations``.
+HOTSPOT_TABLE = "location_hotspots"
+
 
 def located_crashes(warehouse: Warehouse, years: tuple[int, int]) -> DataFrame:
     """The crashes of ``years`` whose location is known; unknown places are not one hotspot."""

@@ -64,6 +64,7 @@ class Selection:
         return Selection(by, {k: v for k, v in self.filters.items() if k not in attributes})
 
     def also_by(self, attribute: str) -> Selection:
+        """The selection, grouped by one more attribute."""
         return Selection(tuple(dict.fromkeys((*self.by, attribute))), self.filters)
 
     def keep(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -80,11 +80,13 @@ def _relabel(name: str, labels: Mapping[str, str], otherwise: object) -> Column:
 
 
 def speed_band(limit: str) -> Column:
+    """The band of a speed limit; a null limit has a band of its own."""
     cases = ((f"{limit} <= {highest}", band) for band, highest in SPEED_BANDS.items())
     return first_match(cases, NO_SPEED_BAND)
 
 
 def speed_band_sort(limit: str) -> Column:
+    """The display position of a limit's band, from 1."""
     bands = enumerate(SPEED_BANDS.values(), start=1)
     cases = ((f"{limit} <= {highest}", position) for position, highest in bands)
     return first_match(cases, len(SPEED_BANDS) + 1)
@@ -109,6 +111,7 @@ def condition_category(precedence: str, categories: Mapping[str, Sequence[str]])
 
 
 def vehicle_category(type_code: str) -> Column:
+    """The category of a vehicle type code, which is compared as text."""
     cases = [
         (f"{type_code} IN ({', '.join(map(repr, codes))})", category)
         for category, codes in VEHICLE_CATEGORIES.items()
@@ -131,10 +134,12 @@ def is_intersection(geometry_code: str) -> Column:
 
 
 def node_type_desc(node_type: str) -> Column:
+    """The label of a node type code."""
     return _relabel(node_type, NODE_TYPES, UNKNOWN)
 
 
 def sex_desc(sex: str) -> Column:
+    """Tells a sex that is recorded as unknown from one that is not recorded."""
     return _relabel(sex, SEXES, "Not recorded")
 
 

@@ -30,6 +30,7 @@ def in_years(years: tuple[int, int]) -> Column:
 
 
 def is_complete_year(year: str = "year") -> Column:
+    """Whether the year's crashes have all been reported."""
     return F.expr(f"{year} <= {LAST_COMPLETE_YEAR}")
 
 
@@ -54,6 +55,7 @@ def date_key(day: str) -> Column:
 
 
 def year_month(day: str) -> Column:
+    """The month as ``yyyy-MM``."""
     return F.expr(f"left(CAST({day} AS STRING), 7)")
 
 
@@ -89,6 +91,7 @@ def clock_text(clock_number: str) -> Column:
 
 
 def hour_label(hour: str) -> Column:
+    """The hour as a span such as ``08:00-08:59``."""
     return F.expr(f"concat(lpad({hour}, 2, '0'), ':00-', lpad({hour}, 2, '0'), ':59')")
 
 
@@ -97,5 +100,6 @@ def time_band(hour: str) -> Column:
 
 
 def time_band_sort(hour: str) -> Column:
+    """The display position of an hour's band, from 1."""
     bands = enumerate(TIME_BANDS.values(), start=1)
     return first_match((f"{hour} <= {last}", position) for position, last in bands)

@@ -105,6 +105,7 @@ def train(people: DataFrame) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, people: DataFrame) -> DataFrame:
+    """Each person's label beside the probability that the model gives them."""
     probability = vector_to_array(F.col("probability"))[1].alias("ksi_probability")
     scored = model.transform(_with_features(people))
     return scored.select("accident_no", "person_id", "is_ksi", probability)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.analyses.hotspots import HOTSPOT_TABLE, ranked_locations
 from kerbline.functions import categories, parsing
 from kerbline.functions.dates import calendar_days
 from kerbline.functions.tallies import IS_KSI_CRASH, add_up
-from kerbline.operators.keys import join_parents
+from kerbline.operators.keys import differing_rows, join_parents
 from kerbline.operators.summaries import count_where, summarise, union_all
 from kerbline.quality.constraints import require_empty
 from kerbline.quality.screening import with_crash_id
@@ -153,6 +154,9 @@ def warehouse_invariants(spark: SparkSession, source: Source) -> DataFrame:
         },
     }
     counts = [count_where(table(name), conditions) for name, conditions in offences.items()]
+    if warehouse.holds(HOTSPOT_TABLE):
+        stale = differing_rows(table(HOTSPOT_TABLE), ranked_locations(warehouse))
+        counts.append(stale.selectExpr("count(*) AS stale_hotspots"))
     figures = union_all(
         one_row.unpivot([], None, "invariant", "actual")
         for one_row in (*counts, *_view_offences(warehouse))

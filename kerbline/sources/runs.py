@@ -92,6 +92,7 @@ class Run:
         return self.write("audit", name, stamped).drop("run_id")
 
     def path(self, name: str) -> str:
+        """Where a table of this run is stored."""
         if name not in self:
             raise RunNotFoundError(f"run {self.run_id} did not write the table {name!r}")
         return f"{self.folder}/{self.record.tables[name]['path']}"
@@ -119,6 +120,7 @@ class RunStore:
         self.root = self._folder.path
 
     def exists(self) -> bool:
+        """Whether any run has been started here."""
         return self._folder.has("log") and self._folder.has("runs")
 
     @contextmanager
@@ -143,6 +145,7 @@ class RunStore:
             self._folder.write_text(_entry_name(max(logged), _RESET), json.dumps({"at": _now()}))
 
     def published_ids(self) -> list[int]:
+        """The ids of the successful runs, oldest first."""
         return [run_id for run_id, status in self._statuses().items() if status == SUCCEEDED]
 
     def latest(self) -> Run | None:
@@ -152,13 +155,14 @@ class RunStore:
 
     def open(self, run_id: int | None = None) -> Run:
         """The latest successful run, or the run with the given id whatever its status."""
-        statuses = self._statuses()
         if run_id is None:
-            run_id = max((i for i, status in statuses.items() if status == SUCCEEDED), default=None)
-        if run_id not in statuses:
-            wanted = "successful run" if run_id is None else f"run {run_id}"
-            raise RunNotFoundError(f"{self.root} has no {wanted}")
-        return self._open(run_id, statuses[run_id])
+            if (latest := self.latest()) is None:
+                raise RunNotFoundError(f"{self.root} has no successful run")
+            return latest
+        for status in (SUCCEEDED, FAILED, RUNNING):
+            if self._folder.has(_entry_name(run_id, status)):
+                return self._open(run_id, status)
+        raise RunNotFoundError(f"{self.root} has no run {run_id}")
 
     def history(self, name: str) -> DataFrame:
         """An append-only table: the rows that all successful runs wrote under ``name``."""

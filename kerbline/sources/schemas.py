@@ -73,6 +73,7 @@ class SchemaDriftError(ValueError):
 
 
 def declared_columns(table: str) -> tuple[str, ...]:
+    """A published file's columns in order; an unknown table is an error."""
     if table not in STAGED_COLUMNS:
         raise SchemaDriftError(f"{table!r} is none of the staged tables {sorted(STAGED_COLUMNS)}")
     return STAGED_COLUMNS[table]

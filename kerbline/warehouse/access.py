@@ -49,6 +49,7 @@ class Warehouse:
         return self.run is not None and name in self.run
 
     def table(self, name: str) -> DataFrame:
+        """A table by name: as stored if it is, else derived."""
         return self.run.read(name) if self.holds(name) else TABLES[name].derive(self)
 
     def store(self, *names: str) -> None:

@@ -150,6 +150,7 @@ def test_reconciliation_stores_every_finding_before_it_raises(spark, sample_ware
         open_warehouse(spark, sample_warehouse),
         fact_person=with_extra_row(vehicle_type_key=-2, road_user_type_desc="Motorists"),
         dim_location=with_extra_row(node_id=-5),
+        location_hotspots=with_extra_row(),
     )
     with pytest.raises(ConstraintViolationError):
         warehouse_reconciliation(spark, damaged, str(tmp_path))
@@ -159,7 +160,11 @@ def test_reconciliation_stores_every_finding_before_it_raises(spark, sample_ware
             r.invariant for r in read_published(spark, str(tmp_path), table).collect() if not r.ok
         }
 
-    assert failing("invariants") == {"placeholder_nodes", "not_applicable_non_pedestrians"}
+    assert failing("invariants") == {
+        "placeholder_nodes",
+        "not_applicable_non_pedestrians",
+        "stale_hotspots",
+    }
     assert failing("reconciled_totals") >= {
         "fact_person_rows",
         "vehicle_view_people",
