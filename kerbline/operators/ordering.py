@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.keys import key_counts
+from kerbline.sources.files import materialise
 
 
 def rank_by_counts(
@@ -55,20 +56,21 @@ def number_rows(rows: DataFrame, block: Column, order: Sequence[str], name: str)
 
 
 def with_predecessor(
-    rows: DataFrame, key: str, block: Column, order: Sequence[str], values: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Add ``predecessor``: a struct with ``values`` of the key's previous row, null for its first.
 
-    ``block`` must never fall as ``order`` rises. A key's rows are spread over its blocks, and the
-    first row of a block takes the last row of the block before.
+    The rows are cut into ranges of about equal size, so a frequent key spreads over several, and
+    the first row of a range takes the last row of the range before. The ranges are written out,
+    since they come from a sample and must be the same on both sides of the join.
     """
-    blocked = rows.withColumns({"_block": block, "_row": F.struct(*order, *values)})
+    ranged = rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
+    blocked = materialise(ranged, "ranges").withColumn("_row", F.struct(*order, *values))
+    before = F.lag("_last").over(Window.partitionBy(key).orderBy("_block"))
     carried = (
         blocked.groupBy(key, "_block")
         .agg(F.max("_row").alias("_last"))
-        .selectExpr(
-            key, "_block", f"lag(_last) OVER (PARTITION BY {key} ORDER BY _block) AS _carry"
-        )
+        .select(key, "_block", before.alias("_carry"))
     )
     previous = F.lag("_row").over(Window.partitionBy(key, "_block").orderBy(*order))
     return (

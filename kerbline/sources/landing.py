@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.categories import first_match
 from kerbline.operators.ordering import with_predecessor
+from kerbline.sources.files import Folder
 from kerbline.sources.schemas import (
     CSV_DIALECT,
     HEADER_SEPARATORS,
@@ -22,6 +23,7 @@ from kerbline.sources.schemas import (
     text_schema,
 )
 
+LANDING_TABLE = "landing_file.parquet"
 LANDING_SCHEMA = (
     "file_id bigint, file_name string, url string, listed_bytes bigint,"
     " source_last_modified timestamp_ntz, downloaded_at timestamp_ntz, content string"
@@ -38,10 +40,12 @@ _START = r"\A\x{FEFF}?+"
 
 
 def open_landing(spark: SparkSession, source: LandingSource) -> DataFrame:
-    """Accept a folder that holds ``landing_file.parquet``, or the rows themselves."""
+    """Accept landing rows, a folder that holds them as a table, or a folder of downloads."""
     if isinstance(source, DataFrame):
         return source
-    return spark.read.schema(LANDING_SCHEMA).parquet(f"{source}/landing_file.parquet")
+    if Folder(spark, source).has(LANDING_TABLE):
+        return spark.read.schema(LANDING_SCHEMA).parquet(f"{source}/{LANDING_TABLE}")
+    return read_landing_folder(spark, source)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,16 +75,9 @@ def manifest(files: DataFrame) -> DataFrame:
         "bigint(octet_length(content)) AS bytes",
         "sha2(content, 256) AS sha256",
     ).distinct()
-    hour = F.expr("struct(to_date(downloaded_at), hour(downloaded_at))")
-    chained = with_predecessor(
-        measured, "url", hour, ["downloaded_at", "file_id"], ["bytes", "sha256"]
-    )
-    status = first_match(
-        [
-            ("predecessor IS NULL", "new"),
-            ("listed_bytes = predecessor.bytes", "skipped"),
-        ], "replaced"
-    )
+    chained = with_predecessor(measured, "url", ["downloaded_at", "file_id"], ["bytes", "sha256"])
+    cases = [("predecessor IS NULL", "new"), ("listed_bytes = predecessor.bytes", "skipped")]
+    status = first_match(cases, otherwise="replaced")
     changed = F.expr("sha256 <> predecessor.sha256")
     return chained.select(
         *measured.columns, status.alias("status"), changed.alias("content_changed")

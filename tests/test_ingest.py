@@ -18,7 +18,7 @@ from kerbline.plans.ingest import (
     stage_csv_snapshot,
 )
 from kerbline.sources.csv_files import read_csv_table
-from kerbline.sources.landing import read_landing_folder, schema_drift_check
+from kerbline.sources.landing import schema_drift_check
 from kerbline.sources.runs import RunStore, read_published
 from kerbline.sources.schemas import STAGED_COLUMNS, SchemaDriftError, column_name
 from kerbline.sources.staged import open_staged
@@ -104,7 +104,7 @@ def test_the_manifest_of_a_folder_is_json_with_checksums_and_times(spark, tmp_pa
     content = "\ufeffcafé\n".encode()
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "person.csv").write_bytes(content)
-    landing_manifest(spark, read_landing_folder(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    landing_manifest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     stored = Path(RunStore(spark, str(tmp_path / "out")).open().path("manifest"))
     entry = json.loads("".join(part.read_text() for part in stored.glob("part-*")))
     assert (entry["file_name"], entry["bytes"], entry["status"]) == ("person.csv", 9, "new")

@@ -15,6 +15,7 @@ from kerbline.operators.ordering import number_rows, rank_by_counts, top_with_ti
 from kerbline.operators.recurrence import gap_frequencies, merge_runs
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tests.settings import spark_settings
 
 
 def day(offset: int) -> date:
@@ -69,13 +70,18 @@ def test_rows_are_numbered_across_blocks(spark):
     assert_same_rows(numbered.collect(), [(v, i) for i, v in enumerate(sorted(values), start=1)])
 
 
-def test_predecessors_reach_across_blocks_but_not_across_keys(spark):
-    rows = frame(spark, "k string, at int, v int", [("a", 1, 7), ("a", 2, None), ("a", 95, 9)])
-    rows = rows.union(frame(spark, "k string, at int, v int", [("b", 50, 1)]))
-    chained = with_predecessor(rows, "k", F.expr("at DIV 10"), ["at"], ["v"])
+def test_predecessors_reach_across_ranges_but_not_across_keys(spark):
+    keys = "a" + "b" * 150 + "c" * 3
+    rows = [(key, at, at % 3 or None) for at, key in enumerate(keys)]
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chained = with_predecessor(
+            frame(spark, "k string, at int, v int", rows), "k", ["at"], ["v"]
+        )
+    expected = [
+        (at, *rows[at - 1][1:]) if key == keys[at - 1] else (at, None, None) for key, at, _ in rows
+    ]
     assert_same_rows(
-        chained.selectExpr("at", "predecessor.at", "predecessor.v").collect(),
-        [(1, None, None), (2, 1, 7), (95, 2, None), (50, None, None)],
+        chained.selectExpr("at", "predecessor.at", "predecessor.v").collect(), expected
     )
 
 
