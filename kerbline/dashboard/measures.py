@@ -132,7 +132,7 @@ def ad_hoc_measure_query(
     A filter is a value, a list of values or a ``Between``.
     """
     names = list(all_measures() if measures is None else measures)
-    selection = Selection(tuple(by), filters)
+    selection = Selection(tuple(dict.fromkeys(by)), filters)
     warehouse = open_with_tables(spark, source, *tables_for(names, selection))
     return evaluate(warehouse, names, selection)
 

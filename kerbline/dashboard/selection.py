@@ -79,7 +79,8 @@ def _passes(attribute: Column, wanted: object) -> Column:
     if isinstance(wanted, Between):
         return attribute.between(wanted.low, wanted.high)
     values = list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]
-    return attribute.isin(values) | attribute.isNull() if None in values else attribute.isin(values)
+    listed = attribute.isin(values)
+    return (listed | attribute.isNull()) if None in values else listed
 
 
 def selected_members(warehouse: Warehouse, dimension: Dimension, selection: Selection) -> DataFrame:

@@ -117,6 +117,13 @@ def test_filters_on_all_three_facts_combine(measured, sample_folder):
     )
 
 
+@pytest.mark.parametrize("dimension", star.DIMENSIONS, ids=lambda dimension: dimension.table)
+def test_no_grouping_loses_or_doubles_a_person(measured, stated, dimension):
+    groups = measured("people_involved", f"{dimension.attributes[0]} {dimension.attributes[-1]}")
+    ((everyone,),) = stated("age_group_outcomes", "sum(people)")
+    assert sum(row.people_involved for row in groups) == everyone
+
+
 def test_a_personal_attribute_leaves_crash_measures_alone(measured):
     ((total,),) = measured("total_crashes")
     by_sex = measured("total_crashes", "sex_desc")
