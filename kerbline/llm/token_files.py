@@ -121,10 +121,11 @@ def write_token_files(
     run twice can leave a surplus file, which the returned rows never name.
     """
     root = Folder(docs.sparkSession, folder).absolute()
+    system, path = _open_folder(root)
+    system.create_dir(path)
 
     def write(batches: Batches) -> Iterator[Columns]:
         files, base = _open_folder(root)
-        files.create_dir(base)
         encoded = vocabulary.encode(batches, separator)
         for first in encoded:
             name, written = f"{uuid.uuid4().hex}.tokens", 0
