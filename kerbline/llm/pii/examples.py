@@ -34,7 +34,7 @@ _TEMPLATES = (
     ("", _PROSE, "1#:3#:4#|#:##:##|#:#:#|0#:1#:2#:1#"),
     ("card", f"{_PROSE}|{_NUMBERS}|card |visa ", "4##############!|5###.####.####.###!"),
     ("card", f"{_PROSE}|card no. ", "4### #### #### ###!|5###-####-####-###!|37############!"),
-    ("", f"{_PROSE}|{_IMPERSONAL}", "################|19## 19## 20## 20##|####-####-####-####"),
+    ("", f"{_PROSE}|{_IMPERSONAL}", "1###############|19## 19## 20## 20##|####-####-####-####"),
     ("phone", f"{_PROSE}|{_CONTACT}", "(&##) &##-####|&##-&##-####|&##.&##.####|0## #### ####"),
     ("phone", f"{_PROSE}|{_NUMBERS}|{_CONTACT}", "+1 (&##) &##-####|+4# ## #### ####"),
     ("phone", _CONTACT, "&##&######|0#########|&## &## ####|0###/#######"),

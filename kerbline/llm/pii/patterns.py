@@ -81,7 +81,7 @@ FEATURES = {
     "slashes": _count("/"),
     "brackets": _count(r"()\[\]"),
     "has_country_code": "startswith(hit.value, '+')",
-    "has_trunk_zero": r"hit.value RLIKE r'^\(?0'",
+    "first_digit": f"coalesce(try_cast(left({_DIGITS}, 1) AS int), 10)",
     "passes_luhn": _IS_CARD,
     "has_key_prefix": "hit.value RLIKE '^(AKIA|ASIA|AIza|gh[opsu]_|sk[_-]|xox[abp]-)'",
     "has_common_domain": r"hit.value RLIKE r'(?i)\W(com|org|net|edu|gov|io|uk|de|fr|au)$'",
