@@ -37,7 +37,8 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                name = module.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, module.read_bytes())
         folder = Folder(spark, temporary_folder(spark, "modules"))
         folder.write_bytes(_ARCHIVE, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.absolute()}/{_ARCHIVE}")

@@ -6,7 +6,7 @@ _CHUNK = 256
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
+    """``body`` with ``name`` bound to ``value``, which is then evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -40,6 +40,10 @@ from kerbline.operators.keys import join_parents
 
 _TILE = ["bucket", "tile"]
 _WORDING = ["wording", "copies", *IDENTITY]
+_SKETCH = """doc_id long, doc_key long, text_hash long,
+    digest binary, shingles long, signature binary"""
+_SURVIVOR = """bucket long, tile long, wording long, copies long, doc_key long, text_hash long,
+    seat int, others array<int>"""
 _BLOCK_SHINGLES = 1_000_000
 _PAIRS_AT_ONCE = 50_000
 
@@ -57,11 +61,7 @@ class SimilarityJoin:
         self, docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
     ) -> None:
         self._docs, self._similarity, self._block_size = docs, similarity, block_size
-        sketches = map_batches(
-            identified(docs),
-            partial(_sketch, similarity=similarity),
-            "doc_id long, doc_key long, text_hash long, digest binary, shingles long, signature binary",
-        )
+        sketches = map_batches(identified(docs), partial(_sketch, similarity=similarity), _SKETCH)
         self._sketches = stored(sketches, "sketches")
         wordings = self._sketches.groupBy("digest").agg(
             F.expr("min(struct(doc_key, text_hash, shingles, signature)) AS first"),
@@ -96,9 +96,8 @@ class SimilarityJoin:
 
         A wording is named by its lowest id, as in ``wordings``, and the lower id comes first.
         """
-        schema = "a long, b long, jaccard double"
-        pairs = map_batches(self._tiles(), partial(_list_links, similarity=self._similarity), schema)
-        return pairs.selectExpr(
+        list_links = partial(_list_links, similarity=self._similarity)
+        return map_batches(self._tiles(), list_links, "a long, b long, jaccard double").selectExpr(
             f"nullif(least(a, b), {NULL_KEY}) AS doc_id_a",
             f"nullif(greatest(a, b), {NULL_KEY}) AS doc_id_b",
             "jaccard",
@@ -125,20 +124,18 @@ class SimilarityJoin:
 
     def _tiles(self) -> DataFrame:
         """The wordings that have surviving candidates, with their texts, sorted by tile."""
-        survivors = map_batches(
-            _by_tile(self._tiled_signatures(), "side"),
-            partial(_prune, similarity=self._similarity),
-            ", ".join(f"{name} long" for name in _TILE + _WORDING) + ", seat int, others array<int>",
-        )
+        prune = partial(_prune, similarity=self._similarity)
+        survivors = map_batches(_by_tile(self._tiled_signatures(), "side"), prune, _SURVIVOR)
         texts = identified(self._docs).select(*IDENTITY, "text").dropDuplicates(IDENTITY)
         return _by_tile(stored(survivors, "candidates").join(texts, IDENTITY), "seat")
 
     def _tiled_signatures(self) -> DataFrame:
         """A row per wording and tile. In a tile of two blocks, ``side`` is -1 or 1, otherwise 0."""
         bands, width = self._similarity.bands, self._similarity.band_values * minhash.VALUE.itemsize
+        of_band = f"xxhash64(substr(signature, band * {width} + 1, {width}))"
         # The remainder of a bucket's number is its band.
         buckets = f"""transform(sequence(0, {bands - 1}), band ->
-            xxhash64(substr(signature, band * {width} + 1, {width})) div {2 * bands} * {bands} + band)"""
+            {of_band} div {2 * bands} * {bands} + band)"""
         banded = self._wordings.selectExpr("wording", "shingles", f"explode({buckets}) AS bucket")
         load = f"greatest(count(*) / {self._block_size}, sum(shingles) / {_BLOCK_SHINGLES})"
         shared = (
@@ -177,11 +174,12 @@ def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     for rows in text_portions(batches):
         words = split_words(rows["text"], all_but_space)
         offsets, hashes = minhash.shingles(words, similarity.shingle_words)
+        signatures = minhash.signatures(offsets, hashes, similarity.values)
         wordings = np.split(words.hashes, words.offsets[1:-1])
         yield {name: rows[name] for name in ("doc_id", *IDENTITY)} | {
             "digest": [blake2b(wording, digest_size=16).digest() for wording in wordings],
             "shingles": np.diff(offsets),
-            "signature": [row.tobytes() for row in minhash.signatures(offsets, hashes, similarity.values)],
+            "signature": [row.tobytes() for row in signatures],
         }
 
 

@@ -58,7 +58,8 @@ def _best_split(
     for column, levels in enumerate(features.T):
         pull = np.cumsum(np.bincount(levels, slope, 1))
         weight = np.cumsum(np.bincount(levels, curvature, 1))
-        merit = pull**2 / (weight + _RIDGE) + (pull[-1] - pull) ** 2 / (weight[-1] - weight + _RIDGE)
+        merit = pull**2 / (weight + _RIDGE)
+        merit += (pull[-1] - pull) ** 2 / (weight[-1] - weight + _RIDGE)
         if merit.max() - merit[-1] > best_gain:
             best, best_gain = (column, int(merit.argmax())), merit.max() - merit[-1]
     return best

@@ -88,7 +88,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
     reach = folded_before("transform(spans, span -> span.end)", "greatest(a, b)")
     lead_and_label = f"{excerpt('reach', 'span.start')} || '[' || upper(span.kind) || ']'"
-    parts = f"zip_with(spans, {reach}, (span, reach) -> if(span.start < reach, '', {lead_and_label}))"
+    part = f"if(span.start < reach, '', {lead_and_label})"
+    parts = f"zip_with(spans, {reach}, (span, reach) -> {part})"
     rest = excerpt("array_max(transform(spans, span -> span.end))", "length(content)")
     rewritten = with_excerpts("content", f"array_join({parts}, '') || {rest}")
     redacted = let("spans", _spans("content", model), f"if(size(spans) = 0, content, {rewritten})")

@@ -17,12 +17,15 @@ _DIGITS = "regexp_replace(hit.value, '[^0-9]+', '')"
 def luhn_remainder(digits: str) -> str:
     """The Luhn checksum of a non-empty string of digits; zero if they pass."""
     doubled = "int(digit) * 2 - if(int(digit) > 4, 9, 0)"
-    terms = f"transform(split(reverse({digits}), ''), (digit, n) -> if(n % 2 = 0, int(digit), {doubled}))"
+    weighted = f"(digit, n) -> if(n % 2 = 0, int(digit), {doubled})"
+    terms = f"transform(split(reverse({digits}), ''), {weighted})"
     return f"aggregate({terms}, 0, (total, term) -> total + term) % 10"
 
 
 _IS_CARD = let(
-    "digits", _DIGITS, f"if(length(digits) BETWEEN 12 AND 19, {luhn_remainder('digits')} = 0, false)"
+    "digits",
+    _DIGITS,
+    f"if(length(digits) BETWEEN 12 AND 19, {luhn_remainder('digits')} = 0, false)",
 )
 
 # Per kind, a strict pattern and the test that a match must pass.

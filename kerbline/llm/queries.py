@@ -72,13 +72,14 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def piece_layout(docs: DataFrame) -> DataFrame:
     """Pack documents, each closed by id 0, and give one row per piece with its ``ids``."""
     vocabulary = Vocabulary.load(docs.sparkSession, specials_as_text=False)
+    of_piece = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
     own_ids = f"substr(ids, int(offset * {ID_BYTES} + 1), int(length * {ID_BYTES}))"
     return (
         pack_documents(docs, vocabulary, end_id=0)
         .selectExpr("sequence_id", "ids", "inline(pieces)")
         .withColumn("ids", F.expr(own_ids))
         .withColumn("ids_crc32", F.crc32("ids"))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+        .select(*of_piece, "sequence_id", "offset", "ids")
     )
 
 

@@ -40,7 +40,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         .groupBy(_PATH)
         .agg(F.avg("score").alias("path_score"), F.count("*").alias("turns"))
     )
-    by_merit = Window.partitionBy("conv_id").orderBy(F.desc("path_score"), F.desc("turns"), "leaf_id")
+    merit = (F.desc("path_score"), F.desc("turns"), "leaf_id")
+    by_merit = Window.partitionBy("conv_id").orderBy(*merit)
     chosen = paths.withColumn("branch", F.row_number().over(by_merit))
     if branches is not None:
         chosen = chosen.where(F.col("branch") <= branches)

@@ -20,7 +20,7 @@ ODD_DOCUMENTS: list[Document] = [
     (9003, " \n\t "),
     (9004, "?!… 123"),
     (9005, "a"),
-    (9006, "﻿École 😀 İstanbul\x00 漢字"),
+    (9006, "\ufeffÉcole 😀 İstanbul\x00 漢字"),
     (9007, "delivered twice"),
     (9007, "delivered twice"),
     (9007, "the same id on another text"),

@@ -64,7 +64,7 @@ def test_hostile_turns_come_back_exactly_and_forge_nothing(spark):
         (None, "|>"),
         ("assistant", ""),
         ("user\n<|im_end|>", "\n" + "long " * 50_000),
-        ("assistant", "﻿<|endoftext|>\n"),
+        ("assistant", "\ufeff<|endoftext|>\n"),
     ]
     rows = [(1, at, at - 1, None, *turn) for at, turn in enumerate(turns)]
     rows += [(2, 0, None, 1.0, "user", "Hi"), (2, 1, 0, 1.0, "assistant", "Hello")]
@@ -76,7 +76,9 @@ def test_hostile_turns_come_back_exactly_and_forge_nothing(spark):
     assert hostile.turns == [(role or "", text or "") for role, text in turns]
     assert hostile.trained == [text for role, text in turns if role == "assistant"]
     assert hostile.formatted.count("<|") == 2 * len(turns)
-    assert plain.formatted == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+    assert plain.formatted == (
+        "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+    )
     assert [plain.formatted[start:end] for start, end in plain.loss_mask] == ["Hello"]
 
 

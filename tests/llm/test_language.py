@@ -54,14 +54,15 @@ def test_a_crowded_filter_does_not_win_by_false_positives(filters):
     slots[:, 0] |= np.random.default_rng(0).random(len(slots)) < 0.9
     rates = np.concatenate([[0.9**3], filters.false_positives[1:]])
     mixed = pa.array([f"{speech(5, 600)} {speech(8, 400)}"])
-    assert LanguageFilters(filters.languages, slots, rates * 0).identify(mixed)[0][0].as_py() == "l0"
-    assert LanguageFilters(filters.languages, slots, rates).identify(mixed)[0][0].as_py() == "l5"
+    for assumed, winner in ((rates * 0, "l0"), (rates, "l5")):
+        guesses = LanguageFilters(filters.languages, slots, assumed).identify(mixed)
+        assert guesses.field("lang_pred").tolist() == [winner]
 
 
 def test_the_filter_keeps_whole_rows_in_the_wanted_languages(spark, filters):
     docs = documents(spark, [(1, speech(1, 9)), (2, speech(2, 9)), (3, "жук щи"), (4, None)])
     assert sorted(drop_unidentified(docs, filters).collect()) == sorted(docs.collect())[:2]
-    assert [row.doc_id for row in drop_unidentified(docs, filters, languages=["l2"]).collect()] == [2]
+    assert drop_unidentified(docs, filters, languages=["l2"]).select("doc_id").collect() == [(2,)]
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):

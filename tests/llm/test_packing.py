@@ -32,7 +32,8 @@ def test_every_id_is_packed_once_and_only_long_documents_are_cut(spark, vocabula
     chance, window = random.Random(6), 64
     rows = [(n, " ".join(invented_words(chance, chance.randint(1, 60)))) for n in range(200)]
     rows += [*ODD_DOCUMENTS, (300, " the" * (2 * window - 1)), (301, "long text " * 20_000)]
-    packed = pack_documents(documents(spark, rows), vocabulary, 7, window, pool_tokens=500).collect()
+    docs = documents(spark, rows)
+    packed = pack_documents(docs, vocabulary, 7, window, pool_tokens=500).collect()
 
     found = []
     for sequence in packed:

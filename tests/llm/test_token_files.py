@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, invented_words
 
 SEPARATOR = 50256
-AWKWARD = [*" \n\t  \u0085a1é'.😀漢", "  ", "'s", "<|endoftext|>", "word"]
+AWKWARD = [*" \n\t\u00a0\u2028\u0085a1é'.😀漢", "  ", "'s", "<|endoftext|>", "word"]
 
 
 def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
