@@ -27,6 +27,7 @@ PLACEHOLDER_YEARS = ("0", "1900")
 EARLIEST_MANUFACTURE_YEAR = 1901
 
 EXACT_PLACES = 24
+_GROUP_DIGITS = 15
 
 
 def _matches(name: str, pattern: str) -> str:
@@ -110,6 +111,33 @@ def exact_decimal(name: str) -> Column:
     return _read(folded, _matches(name, DECIMAL), f"DECIMAL({EXACT_PLACES + 9}, {EXACT_PLACES})")
 
 
+def differ_by_more(first: str, second: str, tolerance: str) -> Column:
+    """Whether two decimal numerals of any length are further apart than ``tolerance``, exactly.
+
+    The numerals are padded to one layout and subtracted in groups of digits from the left. Three
+    numerals cannot make up a lead of three in the groups that follow, so the lead is held there.
+    """
+    numerals = (first, second, f"'{tolerance}'")
+    wholes = [f"split_part(ltrim('-', {numeral}), '.', 1)" for numeral in numerals]
+    fractions = [f"split_part({numeral}, '.', 2)" for numeral in numerals]
+
+    def width(parts: list[str]) -> str:
+        longest = f"greatest({', '.join(f'length({part})' for part in parts)})"
+        return f"int(ceil({longest} / {_GROUP_DIGITS})) * {_GROUP_DIGITS}"
+
+    def groups(numeral: str, whole: str, fraction: str) -> str:
+        digits = f"lpad({whole}, {width(wholes)}, '0') || rpad({fraction}, {width(fractions)}, '0')"
+        signed = f"part -> IF(startswith({numeral}, '-'), -1, 1) * bigint(part)"
+        return f"transform(regexp_extract_all({digits}, '.{{{_GROUP_DIGITS}}}', 0), {signed})"
+
+    a, b, allowed = map(groups, numerals, wholes, fractions)
+    carry = f"(lead, part) -> greatest(least(lead * {10**_GROUP_DIGITS} + part, 3), -3)"
+    excess = f"zip_with(zip_with({a}, {b}, (x, y) -> way * (x - y)), {allowed}, (d, t) -> d - t)"
+    apart = f"exists(array(1, -1), way -> aggregate({excess}, 0L, {carry}) > 0)"
+    readable = f"{_matches(first, DECIMAL)} AND {_matches(second, DECIMAL)}"
+    return F.expr(f"IF({readable}, {first} <> {second} AND {apart}, NULL)")
+
+
 def _within(name: str, bounds: tuple[float, float]) -> Column:
     """Doubles settle all but the values that round to a bound; only those are read exactly."""
     low, high = bounds

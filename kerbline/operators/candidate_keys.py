@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, islice
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-PROBE_ROWS = 2_000
-CANDIDATES_PER_PASS = 6
+from kerbline.operators.keys import key_counts
 
 Key = tuple[str, ...]
 
@@ -19,37 +18,37 @@ def candidate_keys(
 ) -> tuple[int, list[Key]]:
     """The number of distinct rows, and the first keys among the columns that have no nulls.
 
-    Pairs are tried only if no single column is a key. A wide table has over a thousand pairs, but
-    two rows that agree on a pair disprove it, so a small probe rules nearly all of them out. The
-    probe never accepts a key: every survivor is counted over the whole table.
+    One pass counts every column's values, which settles the single keys. Pairs are tried only if
+    there is none. A column can tell apart the rows of another's commonest value only if it has as
+    many values, which rules out most pairs; a second pass counts all the others together.
     """
     distinct = rows.distinct() if may_repeat else rows
-    counts = distinct.selectExpr("count(*)", *(f"count({name})" for name in rows.columns))
-    total, *filled = counts.first()
-    complete = [name for name, count in zip(rows.columns, filled) if count == total]
-    probe = set(rows.selectExpr(*complete).take(PROBE_ROWS)) if complete else set()
-    for width in (1, 2):
-        plausible = [key for key in combinations(complete, width) if _separates(probe, key)]
-        if keys := list(islice(_proven(rows, plausible, total), wanted)):
-            return total, keys
-    return total, []
-
-
-def _separates(probe: set[Row], key: Key) -> bool:
-    seen = set()
-    for row in probe:
-        values = tuple(row[name] for name in key)
-        if values in seen:
-            return False
-        seen.add(values)
-    return True
-
-
-def _proven(rows: DataFrame, candidates: Sequence[Key], distinct_rows: int) -> Iterator[Key]:
-    """The candidates with as many values as there are distinct rows, counted a few per pass."""
-    for start in range(0, len(candidates), CANDIDATES_PER_PASS):
-        tried = candidates[start : start + CANDIDATES_PER_PASS]
-        cells = ", ".join(f"{position}, {', '.join(key)}" for position, key in enumerate(tried))
-        values = rows.select(F.expr(f"stack({len(tried)}, {cells})")).distinct()
-        found = dict(values.groupBy("col0").count().collect())
-        yield from (key for i, key in enumerate(tried) if found.get(i, 0) == distinct_rows)
+    singles = [(name,) for name in rows.columns]
+    columns = _spread(distinct, singles)
+    if not columns:
+        return 0, singles[:wanted]
+    total = columns[singles[0]].total
+    complete = [key for key in singles if columns[key].filled]
+    if keys := [key for key in complete if columns[key].values == total]:
+        return total, keys[:wanted]
+    plausible = [
+        a + b
+        for a, b in combinations(complete, 2)
+        if columns[a].commonest <= columns[b].values and columns[b].commonest <= columns[a].values
+    ]
+    pairs = _spread(rows, plausible) if plausible else {}
+    return total, [key for key in plausible if pairs[key].values == total][:wanted]
+
+
+def _spread(rows: DataFrame, candidates: Sequence[Key]) -> dict[Key, Row]:
+    """Per candidate: its distinct ``values``, their ``total`` rows and the ``commonest``'s."""
+    cells = ", ".join(f"{position}, {', '.join(key)}" for position, key in enumerate(candidates))
+    stacked = rows.selectExpr(f"stack({len(candidates)}, {cells})")
+    counted = key_counts(stacked, stacked.columns).groupBy("col0")
+    spreads = counted.agg(
+        F.expr("count(*) AS values"),
+        F.expr("max(row_count) AS commonest"),
+        F.expr("sum(row_count) AS total"),
+        F.expr("every(col1 IS NOT NULL) AS filled"),
+    )
+    return {candidates[row.col0]: row for row in spreads.collect()}

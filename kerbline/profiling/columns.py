@@ -16,6 +16,7 @@ from kerbline.functions.categories import first_match
 from kerbline.functions.ratios import percent
 from kerbline.operators.keys import key_counts
 from kerbline.operators.summaries import local_table, union_all
+from kerbline.session import concurrently
 from kerbline.sources.schemas import ROW_NUMBER, STAGED_COLUMNS
 from kerbline.sources.staged import Staged, StagedSource, open_staged
 
@@ -26,7 +27,6 @@ TYPE_SHAPES = {
     "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "time": "[0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
-PROBE_ROWS = 1_000
 # 2 ** 14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
@@ -78,17 +78,17 @@ def raw_value_frequencies(
 ) -> DataFrame:
     """How often each value occurs in the raw columns that have at most ``max_values``.
 
-    A column that already has more in a small probe is ruled out and never read. All others are
-    counted in full, and only then held against the limit.
+    A first pass, which shuffles one number per column and task, hashes every value to one of 64
+    bits. A column that sets too many bits has too many values. Only the others are then counted.
     """
     staged = open_staged(spark, source)
-    probed = _cells(staged, STAGED_COLUMNS, PROBE_ROWS).groupBy("position")
-    varied = probed.agg(F.expr("size(collect_set(value)) AS seen")).where(f"seen > {max_values:d}")
-    ruled_out = {_COLUMNS[row.position] for row in varied.collect()}
-    remaining = {
-        table: [name for name in names if (table, name) not in ruled_out]
-        for table, names in STAGED_COLUMNS.items()
-    }
+
+    def narrow_columns(table: str) -> list[str]:
+        bits = "bit_count(bit_or(nvl2({0}, shiftleft(1L, hash({0}) & 63), 0))) AS {0}"
+        seen = staged[table].selectExpr(*map(bits.format, STAGED_COLUMNS[table])).first()
+        return [name for name in STAGED_COLUMNS[table] if (seen[name] or 0) <= max_values]
+
+    remaining = dict(zip(STAGED_COLUMNS, concurrently(spark, narrow_columns, STAGED_COLUMNS)))
     # A column's first few values, null among them, settle whether it has too many.
     counted = (
         key_counts(_cells(staged, remaining), ["position", "value"])
@@ -115,13 +115,11 @@ def approx_column_cardinality(spark: SparkSession, source: StagedSource) -> Data
     return union_all(map(estimates, STAGED_COLUMNS)).toDF(*names)
 
 
-def _cells(
-    staged: Staged, columns: Mapping[str, Sequence[str]], probe_rows: int | None = None
-) -> DataFrame:
+def _cells(staged: Staged, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per cell: the column's ``position`` among all raw columns, and its ``value``."""
 
     def cells_of(table: str) -> DataFrame:
-        rows = staged[table] if probe_rows is None else staged[table].limit(probe_rows)
+        rows = staged[table]
         pairs = [f"{_COLUMNS.index((table, name))}, {name}" for name in columns[table]]
         if not pairs:
             rows, pairs = rows.limit(0), ["0, ''"]

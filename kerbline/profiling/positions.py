@@ -80,9 +80,4 @@ def location_source_agreement(spark: SparkSession, source: StagedSource) -> Data
 
 
 def _apart(axis: str) -> Column:
-    """Compared in fixed point; doubles stand in only for numerals too large for that."""
-    node, lite = f"node_{axis}", f"lite_{axis}"
-    difference = parsing.exact_decimal(node) - parsing.exact_decimal(lite)
-    exactly = F.abs(difference) > F.expr(f"{TOLERANCE}BD")
-    roughly = F.abs(parsing.decimal(node) - parsing.decimal(lite)) > float(TOLERANCE)
-    return F.expr(f"{node} <> {lite}") & F.coalesce(exactly, roughly)
+    return parsing.differ_by_more(f"node_{axis}", f"lite_{axis}", TOLERANCE)

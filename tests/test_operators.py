@@ -117,8 +117,8 @@ def test_different_values_that_spell_one_text_count_together(spark):
     )
 
 
-def test_a_key_that_only_fails_beyond_the_probe_is_not_accepted(spark):
-    last = 3 * key_search.PROBE_ROWS
+def test_a_key_that_only_fails_in_the_last_row_is_not_accepted(spark):
+    last = 6_000
     rows = spark.range(0, last + 1, 1, 1).selectExpr(
         f"string(id % {last}) AS nearly", "string(id DIV 2) AS half", "string(id % 2) AS side"
     )
@@ -126,3 +126,11 @@ def test_a_key_that_only_fails_beyond_the_probe_is_not_accepted(spark):
         last + 1,
         [("nearly", "half"), ("half", "side")],
     )
+
+
+def test_leading_copies_add_no_pass_to_the_key_search(spark, monkeypatch):
+    passes, spread = [], key_search._spread
+    monkeypatch.setattr(key_search, "_spread", lambda *given: passes.append(1) or spread(*given))
+    cells = (f"string(greatest(id, 0) DIV {n + 1} % 10) AS c{n}" for n in range(12))
+    rows = spark.range(-3_000, 100, 1, 1).selectExpr(*cells)
+    assert key_search.candidate_keys(rows) == (100, [("c0", "c9")]) and len(passes) == 2

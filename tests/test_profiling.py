@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from decimal import Context, Decimal
 from itertools import combinations
 
 import pytest
 
+from kerbline.functions.parsing import differ_by_more
 from kerbline.profiling.columns import approx_column_cardinality, raw_value_frequencies
 from kerbline.profiling.keys import raw_candidate_keys
 from kerbline.sources.schemas import STAGED_COLUMNS
-from tests.builders import read_rows
+from tests.builders import frame, read_rows
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_by_definition
 
 SCOPES = {
@@ -66,3 +69,21 @@ def test_values_that_first_appear_late_in_a_file_count_towards_the_limit(spark,
     listed = {row.column_name for row in frequencies.collect()}
     assert "sub_dca_seq" in listed and "sub_dca_code" not in listed
     assert_matches_sql(frequencies, "raw_value_frequencies", folder)
+
+
+def test_numerals_of_any_length_are_compared_exactly(spark):
+    chance, exact = random.Random(3), Context(prec=200)
+    pairs = [
+        ("1000000000.0001", "1000000000"),
+        ("-37.500100000000000000000000002", "-37.500000000000000000000000001"),
+        ("-0.00005", "000.00005"),
+        ("-0.00005", "0.000051"),
+        ("9" * 45 + ".99995", "1" + "0" * 45),
+    ]
+    for _ in range(300):
+        start = Decimal(f"{chance.randint(-(10**40), 10**40)}e-{chance.randint(0, 45)}")
+        step = exact.add(Decimal("0.0001"), Decimal(f"{chance.randint(-1, 1)}e-50"))
+        pairs.append(chance.sample([f"{start:f}", f"{exact.add(start, step):f}"], 2))
+    rows = frame(spark, "a string, b string", pairs)
+    for a, b, apart in rows.select("*", differ_by_more("a", "b", "0.0001")).collect():
+        assert apart == (exact.abs(exact.subtract(Decimal(a), Decimal(b))) > Decimal("0.0001"))
