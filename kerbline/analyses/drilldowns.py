@@ -1,7 +1,7 @@
 """Narrow look-ups behind a click or a search box.
 
 On a published warehouse their filters reach the Parquet scans: crash facts are partitioned by year
-and sorted by node, and locations are sorted by road name.
+and sorted by area and node, locations are sorted by road name, and fatal crashes are stored apart.
 """
 
 from __future__ import annotations
@@ -10,28 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.dates import hour_label, in_years, year_month
-from kerbline.functions.tallies import IS_FATAL_CRASH, tally
+from kerbline.functions.tallies import tally
+from kerbline.operators.keys import join_parents
 from kerbline.operators.ordering import number_rows
-from kerbline.settings import COMPLETE_YEARS, LAST_COMPLETE_YEAR
+from kerbline.settings import COMPLETE_YEARS, LAST_COMPLETE_YEAR, UNKNOWN
 from kerbline.warehouse.access import Source, open_warehouse
+from kerbline.warehouse.tables import FATAL_CRASH_TABLE
 
 # A day's crashes are numbered in blocks of this many consecutive crash ids.
-_BLOCK_SIZE = 1_000_000
+_BLOCK_SIZE = 100_000
 
 
 def location_crash_history(spark: SparkSession, source: Source, node_id: int = 40002) -> DataFrame:
     """Every crash at one location, with its ``position`` from the newest."""
     crashes = open_warehouse(spark, source).crashes().where(F.col("node_id") == node_id)
     block = F.expr(f"struct(-unix_date(crash_date), crash_id DIV {_BLOCK_SIZE})")
-    return number_rows(crashes, block, ["crash_id"], "position").select(
+    harm = ("severity_code", "persons_killed", "persons_seriously_injured", "vehicles_involved")
+    shown = crashes.select("crash_id", "accident_no", "crash_date", "hour", *harm)
+    return number_rows(shown, block, ["crash_id"], "position").select(
         "accident_no",
         "position",
         F.col("crash_date").alias("full_date"),
         hour_label("hour").alias("hour_label"),
-        "severity_code",
-        "persons_killed",
-        "persons_seriously_injured",
-        "vehicles_involved",
+        *harm,
     )
 
 
@@ -42,6 +43,8 @@ def lga_month_drilldown(
     warehouse = open_warehouse(spark, source)
     tallies = ("crashes", "ksi_crashes")
     crashes = warehouse.crashes().where(in_years((year, year))).where("node_id IS NOT NULL")
+    if "lga_name" in crashes.columns and lga_name != UNKNOWN:
+        crashes = crashes.where(F.col("lga_name") == lga_name)
     dated = crashes.withColumn("year_month", year_month("crash_date"))
     return (
         warehouse.tally_by_area(dated, ["lga_name", "year_month"], tallies)
@@ -53,14 +56,12 @@ def lga_month_drilldown(
 
 def recent_fatal_crashes(spark: SparkSession, source: Source, top: int = 50) -> DataFrame:
     """The latest fatal crashes. The area is null, not Unknown, where none is recorded."""
-    warehouse = open_warehouse(spark, source)
-    order = [F.desc("crash_date"), F.desc("crash_time"), "accident_no"]
-    latest = warehouse.crashes().where(IS_FATAL_CRASH).orderBy(*order).limit(top)
     columns = ("accident_no", "crash_date", "crash_time", "persons_killed")
     return (
-        warehouse.with_areas(latest)
+        open_warehouse(spark, source)
+        .table(FATAL_CRASH_TABLE)
         .select(*columns, "lga_name", "speed_limit_kmh")
-        .orderBy(*order)
+        .orderBy(F.desc("crash_date"), F.desc("crash_time"), "accident_no")
         .limit(top)
     )
 
@@ -71,10 +72,11 @@ def road_name_search(
     """The busiest locations whose road starts with ``text``, in any case."""
     warehouse = open_warehouse(spark, source)
     found = warehouse.locations().where(F.startswith("road_name_lower", F.lower(F.lit(text))))
-    counts = warehouse.crashes().groupBy("node_id").agg(*tally("crashes"))
+    labels = found.select("node_id", "location_label", "lga_name")
     return (
-        found.select("node_id", "location_label", "lga_name")
-        .join(counts, "node_id")
+        join_parents(warehouse.crashes().select("node_id"), labels, ["node_id"])
+        .groupBy(labels.columns)
+        .agg(*tally("crashes"))
         .orderBy(F.desc("crashes"), "node_id")
         .limit(top)
     )

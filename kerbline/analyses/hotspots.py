@@ -130,7 +130,8 @@ def approx_recurrence_quantiles(spark: SparkSession, source: Source) -> DataFram
 def ranked_locations(warehouse: Warehouse) -> DataFrame:
     """Every location's record, ranked statewide and within its area on the recent years."""
     crashes = warehouse.crashes()
-    last_year = crashes.agg(last_complete_year()).scalar()
+    years = warehouse.table("dim_date") if warehouse.holds("dim_date") else crashes
+    last_year = years.agg(last_complete_year()).scalar()
     first_year = last_year - (RECENT_YEAR_COUNT - 1)
     record = (
         crashes.where("node_id IS NOT NULL")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.categories import age_group_sort
 from kerbline.functions.dates import in_years
-from kerbline.functions.ratios import percent, percent_of_total, rank_by, rounded_ratio
-from kerbline.functions.tallies import tally
+from kerbline.functions.ratios import percent, percent_of_total, rank_by, ratio, rounded_ratio
+from kerbline.functions.tallies import add_up, tally
+from kerbline.operators.keys import key_counts
 from kerbline.operators.summaries import summarise
 from kerbline.settings import COMPLETE_YEARS, UNKNOWN
 from kerbline.warehouse.access import Source, open_warehouse
 
+NO_OTHER_VEHICLE = "No other vehicle"
+
 
 def vehicle_involvement(spark: SparkSession, source: Source, min_vehicles: int = 100) -> DataFrame:
     """How often each kind of vehicle is involved, and how severe those crashes are.
@@ -55,6 +58,43 @@ def occupant_injury_by_vehicle(
     )
 
 
+def harm_to_others_matrix(spark: SparkSession, source: Source) -> DataFrame:
+    """How the people in each kind of vehicle fare against each other kind in their crash.
+
+    A person counts once for every category among the crash's vehicles other than their own. Both
+    sides are reduced to categories per crash first, so a pile-up cannot multiply rows.
+    """
+    warehouse = open_warehouse(spark, source)
+    vehicles = warehouse.vehicles().where(in_years(COMPLETE_YEARS))
+    fleets = (
+        key_counts(vehicles, ["crash_id", "vehicle_category"])
+        .groupBy("crash_id")
+        .agg(F.expr("collect_list(struct(vehicle_category AS kind, row_count)) AS fleet"))
+    )
+    parties = (
+        warehouse.table("person")
+        .where(in_years(COMPLETE_YEARS))
+        .withColumnRenamed("vehicle_category", "person_category")
+        .groupBy("crash_id", "person_category", F.expr("vehicle_id IS NOT NULL AS is_aboard"))
+        .agg(*tally("people", "people_killed", "people_ksi"))
+    )
+    others = "filter(fleet, f -> f.row_count > int(is_aboard AND f.kind = person_category)).kind"
+    paired = (
+        parties.join(fleets, "crash_id", "left")
+        .withColumn("counterpart_category", F.explode_outer(F.expr(others)))
+        .fillna(NO_OTHER_VEHICLE, ["counterpart_category"])
+    )
+    keys = ["person_category", "counterpart_category"]
+    crashes = F.expr("count(DISTINCT crash_id) AS crashes")
+    return (
+        summarise(paired, keys, [crashes, *add_up("people", "people_killed", "people_ksi")])
+        .withColumnRenamed("people_killed", "killed")
+        .withColumn("people_ksi_share", ratio("people_ksi", "people"))
+        .withColumn("killed_per_1000", ratio("killed", "people", per=1000))
+        .orderBy(keys)
+    )
+
+
 def age_group_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Each age group's share of the people involved, and how badly they are hurt."""
     return (

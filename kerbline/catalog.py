@@ -6,16 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from kerbline.analyses import corridors, drilldowns, hotspots
+from kerbline.analyses import corridors, drilldowns, hotspots, road_users
 from kerbline.dashboard import datasets, measures, pages
 from kerbline.models import injury_risk, severity_odds, shortfall
 from kerbline.plans import (
     amendments,
     analysis_batch,
     audits,
+    csv_load,
     full_load,
     ingest,
     rebuilds,
+    refresh,
     snapshots,
 )
 from kerbline.profiling import columns, conflicts, coverage, crashes, inventory, keys, positions
@@ -50,6 +52,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "loading": (
         full_load.warehouse_full_load,
+        csv_load.csv_warehouse_load,
+        csv_load.load_provenance,
+        refresh.incremental_star_refresh,
         amendments.crash_amendment_upsert,
         rebuilds.code_lookups,
         rebuilds.core_node,
@@ -87,6 +92,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "analyses": (
         analysis_batch.analysis_batch_publish,
         *(analysis.answer for analysis in analysis_batch.ANALYSES),
+        road_users.harm_to_others_matrix,
         hotspots.approx_recurrence_quantiles,
         corridors.road_corridor_clusters,
         drilldowns.location_crash_history,

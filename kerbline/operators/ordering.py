@@ -44,15 +44,17 @@ def number_rows(rows: DataFrame, block: Column, order: Sequence[str], name: str)
     """Number all rows from 1, by ascending ``block`` and then by ``order`` within a block.
 
     Blocks are numbered in parallel and shifted by the sizes of those before them, so ``block``
-    should split the rows into many parts of bounded size.
+    must split the rows into parts of bounded size. Sizes and rows share one scan and one shuffle.
     """
-    blocked = rows.withColumn("_block", block)
-    before = key_counts(blocked, ["_block"]).selectExpr(
-        "_block", "sum(row_count) OVER (ORDER BY _block) - row_count AS _rows_before"
+    in_order = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("_row"))))
+    blocks = rows.groupBy(block.alias("_block")).agg(in_order.alias("_rows"))
+    before = blocks.selectExpr("_block", "sum(size(_rows)) OVER (ORDER BY _block) AS _rows_so_far")
+    first_number = F.col("_rows_so_far") - F.size("_rows") + 1
+    return (
+        blocks.join(before, "_block")
+        .select(first_number.alias("_first"), F.posexplode("_rows._row").alias("_place", "_row"))
+        .select("_row.*", (F.col("_first") + F.col("_place")).alias(name))
     )
-    within = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    numbered = blocked.join(before, "_block").withColumn(name, F.col("_rows_before") + within)
-    return numbered.drop("_block", "_rows_before")
 
 
 def with_predecessor(

@@ -91,7 +91,7 @@ def _apply(table: KeyedTable, records: DataFrame, staged: Staged) -> None:
     with table.store.new_run() as run:
         together(
             staged.spark,
-            lambda: table.upsert(run, _winners(amendments, table.current())),
+            lambda: table.upsert(run, _winners(amendments, table.matching(amendments))),
             lambda: run.write_audit(APPLIED_TABLE, applied),
             lambda: run.write_audit("refused_file", landing.refused_files(records)),
             lambda: run.write_audit(
@@ -103,9 +103,8 @@ def _apply(table: KeyedTable, records: DataFrame, staged: Staged) -> None:
 def _winners(amendments: DataFrame, stored: DataFrame) -> DataFrame:
     """The new row of each amended crash: the latest among its amendments and its stored row."""
     offered = amendments.selectExpr("accident_no", "'inserted' AS origin", *_PRECEDENCE, *_VALUES)
-    rivals = stored.join(offered.select("accident_no").distinct(), "accident_no", "left_semi")
     return (
-        offered.unionByName(rivals)
+        offered.unionByName(stored)
         .groupBy("accident_no")
         .agg(
             F.expr("IF(bool_and(origin = 'inserted'), 'inserted', 'updated') AS origin"),

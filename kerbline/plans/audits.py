@@ -86,9 +86,9 @@ def quality_report_summary(
     the core tables and the audit trail.
     """
     if run_id is None:
-        warehouse = open_warehouse(spark, source)
+        warehouse = open_warehouse(spark, source).as_loaded()
     else:
-        warehouse = Warehouse.of_run(RunStore(spark, source).open(run_id))
+        warehouse = Warehouse.of_run(RunStore(spark, source).open(run_id)).as_loaded()
     if warehouse.run is None:
         with building(spark, warehouse.staged, None, "quality") as warehouse:
             warehouse.store("valid_crash", "crash_flag", *CORE_TABLES.values())

@@ -8,20 +8,14 @@ from pyspark.sql import functions as F
 from kerbline.analyses.hotspots import HOTSPOT_TABLE, ranked_locations
 from kerbline.functions import categories, parsing
 from kerbline.functions.dates import calendar_days
-from kerbline.functions.tallies import IS_KSI_CRASH, add_up
+from kerbline.functions.tallies import add_up
 from kerbline.operators.keys import differing_rows, join_parents
 from kerbline.operators.summaries import count_where, summarise, union_all
 from kerbline.quality.constraints import require_empty
-from kerbline.quality.screening import with_crash_id
+from kerbline.quality.invariants import star_offences
 from kerbline.reports import views
 from kerbline.session import concurrently
-from kerbline.settings import (
-    COMPLETE_YEARS,
-    NOT_APPLICABLE,
-    NOT_APPLICABLE_KEY,
-    UNKNOWN,
-    UNKNOWN_KEY,
-)
+from kerbline.settings import COMPLETE_YEARS, NOT_APPLICABLE, NOT_APPLICABLE_KEY, UNKNOWN_KEY
 from kerbline.sources.runs import publishing
 from kerbline.warehouse import star
 from kerbline.warehouse.access import Source, Warehouse, open_warehouse, open_with_tables
@@ -82,9 +76,8 @@ def _expected_totals(warehouse: Warehouse) -> list[DataFrame]:
             F.array_size(calendar_days("max(year)")).alias("calendar_days"),
             F.lit(len(star.DIMENSIONS_WITH_UNKNOWN)).alias("unknown_members"),
         ),
-        warehouse.staged["crash_lite"].agg(
-            F.expr("count_if(severity = 'Fatal accident') AS lite_fatal_crashes"),
-            F.sum(parsing.number("fatality")).alias("lite_persons_killed"),
+        warehouse.table("extract_totals").selectExpr(
+            "sum(fatal_crashes) AS lite_fatal_crashes", "sum(persons_killed) AS lite_persons_killed"
         ),
     ]
 
@@ -96,7 +89,6 @@ def _actual_totals(warehouse: Warehouse) -> list[DataFrame]:
         table(d.table).where(f"{d.key} = {UNKNOWN_KEY}").selectExpr(f"'{d.table}' AS dimension")
         for d in star.DIMENSIONS_WITH_UNKNOWN
     )
-    stated_days = with_crash_id(warehouse.staged["accident"]).select("crash_id", "day_week_desc")
     actual_days = crashes.join(calendar, "date_key").select("crash_id", "day_name")
     return [
         *(table(fact.table).selectExpr(f"count(*) AS {fact.table}_rows") for fact in star.FACTS),
@@ -113,7 +105,7 @@ def _actual_totals(warehouse: Warehouse) -> list[DataFrame]:
             "count_if(is_fatal) AS lite_fatal_crashes", "sum(persons_killed) AS lite_persons_killed"
         ),
         count_where(
-            join_parents(stated_days, actual_days, ["crash_id"]),
+            join_parents(table("stated_weekday"), actual_days, ["crash_id"]),
             {"weekday_mismatches": "day_week_desc <> day_name"},
         ),
     ]
@@ -132,7 +124,6 @@ def warehouse_invariants(spark: SparkSession, source: Source) -> DataFrame:
         "dim_location": {"placeholder_nodes": "node_id <= 0"},
         "vehicle": {"placeholder_years": f"year_manufactured IN {parsing.PLACEHOLDER_YEARS}"},
         "dim_date": {"analysis_period": f"is_analysis_period <> (year BETWEEN {first} AND {last})"},
-        "dim_severity": {"ksi_flag": f"is_fatal_or_serious <> (({IS_KSI_CRASH}) IS TRUE)"},
         "dim_weather": {
             "weather_categories": unlisted("weather_category", *categories.WEATHER_CATEGORIES)
         },
@@ -144,23 +135,20 @@ def warehouse_invariants(spark: SparkSession, source: Source) -> DataFrame:
                 "vehicle_category", *categories.VEHICLE_CATEGORIES, NOT_APPLICABLE
             )
         },
-        "fact_crash": {
-            "lost_weather": f"weather_key = {UNKNOWN_KEY} AND weather_desc IS NOT NULL",
-            "lost_surface": f"road_surface_key = {UNKNOWN_KEY} AND surface_desc IS NOT NULL",
-        },
         "fact_person": {
             "not_applicable_non_pedestrians": f"vehicle_type_key = {NOT_APPLICABLE_KEY}"
             f" AND road_user_type_desc IS DISTINCT FROM '{categories.PEDESTRIANS}'"
         },
     }
     counts = [count_where(table(name), conditions) for name, conditions in offences.items()]
+    hotspots = live = ranked_locations(warehouse)
+    stale = live.limit(0)
     if warehouse.holds(HOTSPOT_TABLE):
-        stale = differing_rows(table(HOTSPOT_TABLE), ranked_locations(warehouse))
-        counts.append(stale.selectExpr("count(*) AS stale_hotspots"))
-    figures = union_all(
-        one_row.unpivot([], None, "invariant", "actual")
-        for one_row in (*counts, *_view_offences(warehouse))
-    )
+        hotspots = table(HOTSPOT_TABLE)
+        stale = differing_rows(hotspots, live)
+    counts += [stale.selectExpr("count(*) AS stale_hotspots"), *_view_offences(warehouse)]
+    figures = union_all(one_row.unpivot([], None, "invariant", "actual") for one_row in counts)
+    figures = figures.union(star_offences(warehouse, hotspots))
     return _compared(figures.withColumn("expected", F.lit(0)))
 
 
@@ -196,8 +184,7 @@ def lga_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     loaded = warehouse.tally_by_area(warehouse.crashes(), ["lga_name"], ["crashes"])
-    extract = warehouse.staged["crash_lite"].fillna(UNKNOWN, ["lga_name"])
-    sides = [loaded, extract.selectExpr("lga_name", "1L AS listed")]
+    sides = [loaded, warehouse.table("extract_totals").selectExpr("lga_name", "crashes AS listed")]
     counts = [F.expr("sum(crashes) AS warehouse_crashes"), F.expr("sum(listed) AS source_crashes")]
     return (
         summarise(union_all(sides), ["lga_name"], counts)

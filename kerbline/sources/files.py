@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.operators.summaries import local_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,6 +35,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The path and modification time, in milliseconds, of each visible file without content."""
+        start, listing = len(self.absolute()), self._files.listFiles(self._at(""), True)
+        while listing.hasNext():
+            if (entry := listing.next()).getLen() == 0:
+                path = entry.getPath().toString()
+                if "/_" not in path[start:] and "/." not in path[start:]:
+                    yield path, entry.getModificationTime()
+
     def claim(self, name: str) -> bool:
         """Create a subfolder; of several callers at the same moment, only one is told true.
 
@@ -78,6 +90,14 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder`` from Spark's binary source, plus the empty ones that it skips."""
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = [{"path": path, "at": at} for path, at in Folder(spark, folder).empty_files()]
+    empty = local_table(spark, listed, "struct<path string, at bigint>")
+    return filled.union(empty.selectExpr("path", "timestamp_millis(at)", "0L", "X''"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The working space that every executor can reach.
 

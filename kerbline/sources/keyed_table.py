@@ -2,53 +2,119 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Collection
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.keys import first_rows
-from kerbline.operators.summaries import union_all
 from kerbline.sources.runs import Run, RunStore
 
 
+class _Part(NamedTuple):
+    """The rows that one run wrote into one of its buckets."""
+
+    run_id: int
+    bucket: int
+    rows: float
+
+
 class KeyedTable:
-    """An upsert writes only the changed rows, and readers lay those over the last full copy.
+    """Keys are hashed into buckets, each a full copy under up to ``max_changes`` upserts.
+
+    An upsert writes the changed rows, and a new full copy of only those of their buckets that have
+    had too many changes. The buckets double whenever they average over ``bucket_rows``; both halves
+    of a bucket go on reading its files until they are next copied. So what a look-up or an upsert
+    costs depends on its keys, not on the table's size or age.
 
-    After ``max_changes`` upserts the next one writes a full copy again, which bounds the work of
-    reading. Changes become visible when the run that wrote them succeeds. One writer at a time.
+    Changes become visible when the run that wrote them succeeds. One writer at a time.
     """
 
-    def __init__(self, store: RunStore, name: str, key: str, max_changes: int = 8) -> None:
+    def __init__(
+        self,
+        store: RunStore,
+        name: str,
+        key: str,
+        max_changes: int = 8,
+        bucket_rows: int = 2_000_000,
+    ) -> None:
         self.store = store
         self.name = name
         self.key = key
         self.max_changes = max_changes
+        self.bucket_rows = bucket_rows
 
     def current(self) -> DataFrame | None:
         """The table as readers see it, or None before its first upsert."""
-        parts = self._parts()
-        return self._merged(self._read(parts)) if parts else None
+        buckets = self._buckets()
+        return self._read(buckets, range(len(buckets))) if buckets else None
+
+    def matching(self, keys: DataFrame) -> DataFrame | None:
+        """The current rows whose key is in ``keys``, read from the buckets of those keys alone."""
+        if not (buckets := self._buckets()):
+            return None
+        wanted = keys.select(self.key).distinct()
+        rows = self._read(buckets, self._rows_per_bucket(wanted, len(buckets)))
+        return rows.join(wanted, self.key, "left_semi")
 
     def upsert(self, run: Run, rows: DataFrame) -> None:
         """Within ``run``, insert or replace rows; they must have distinct, non-null keys."""
-        parts = self._parts()
-        if len(parts) > self.max_changes:
-            rows, parts = self._merged([*self._read(parts), run.write("work", "changes", rows)]), []
-        run.write("tables", self.name, rows)
-        run.details[self.name] = [*parts, run.run_id]
-
-    def _parts(self) -> list[int]:
-        """The runs that hold the full copy and the changes since, oldest first."""
+        rows, buckets = run.write("work", "changes", rows), self._buckets() or [[]]
+        touched = self._rows_per_bucket(rows, len(buckets))
+        size = sum(touched.values()) + sum(part.rows for parts in buckets for part in parts)
+        if size > self.bucket_rows * len(buckets):
+            while size > self.bucket_rows * len(buckets):
+                buckets = 2 * [[p._replace(rows=p.rows / 2) for p in parts] for parts in buckets]
+            touched = self._rows_per_bucket(rows, len(buckets))
+
+        due = {bucket for bucket in touched if len(buckets[bucket]) > self.max_changes}
+        if due:
+            rows = rows.unionByName(self._read(buckets, due).join(rows, self.key, "left_anti"))
+        stamps = {"_version": F.lit(run.run_id), "_bucket": self._bucket(len(buckets))}
+        gathered = rows.withColumns(stamps).hint("rebalance", "_bucket")
+        stored = run.write("tables", self.name, gathered, ["_bucket"])
+        written = self._rows_per_bucket(stored, len(buckets)) if due else touched
+        for bucket, count in written.items():
+            earlier = [] if bucket in due else buckets[bucket]
+            buckets[bucket] = [*earlier, _Part(run.run_id, bucket, count)]
+        run.details[self.name] = buckets
+
+    def _buckets(self) -> list[list[_Part]]:
+        """Per bucket, its full copy and then its changes, oldest first."""
         latest = self.store.latest()
-        return latest.details[self.name] if latest else []
+        logged = latest.details[self.name] if latest else []
+        return [[_Part(*part) for part in parts] for parts in logged]
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(count))
+
+    def _rows_per_bucket(self, rows: DataFrame, count: int) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(count)).count().collect())
+
+    def _read(self, buckets: list[list[_Part]], wanted: Collection[int]) -> DataFrame:
+        latest = self.store.open()
+        copied_by = [
+            parts[0].run_id if parts and bucket in wanted else None
+            for bucket, parts in enumerate(buckets)
+        ]
+        # A part from before a doubling also holds rows of other buckets, which may be out of date.
+        copy = F.from_json(F.lit(json.dumps(copied_by)), "array<int>")[self._bucket(len(buckets))]
 
-    def _read(self, parts: list[int]) -> list[DataFrame]:
-        return [self.store.open(run_id).read(self.name) for run_id in parts]
+        def scan(which: slice) -> DataFrame:
+            paths = {
+                f"{self.store.folder_of(part.run_id)}/{latest.relative_path(self.name)}"
+                f"/_bucket={part.bucket}"
+                for bucket in wanted
+                for part in buckets[bucket][which]
+            }
+            return latest.reader(self.name).load(sorted(paths)).drop("_bucket")
 
-    def _merged(self, parts: list[DataFrame]) -> DataFrame:
-        base, *changes = parts
-        if not changes:
+        base = scan(slice(1)).where(F.col("_version") == copy).drop("_version")
+        if all(len(buckets[bucket]) < 2 for bucket in wanted):
             return base
-        versions = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
-        newest = first_rows(versions, self.key, "_age")
-        unchanged = base.join(versions, self.key, "left_anti")
-        return unchanged.unionByName(newest).select(*base.columns)
+        changes = scan(slice(1, None)).where(F.col("_version") > copy)
+        aged = changes.selectExpr("* EXCEPT (_version)", "-_version AS _age")
+        newest = first_rows(aged, self.key, "_age")
+        return base.join(changes, self.key, "left_anti").unionByName(newest).select(base.columns)

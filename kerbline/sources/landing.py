@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.categories import first_match
 from kerbline.operators.ordering import with_predecessor
-from kerbline.sources.files import Folder
+from kerbline.sources.files import Folder, read_whole_files
 from kerbline.sources.schemas import (
     CSV_DIALECT,
+    CSV_FIELD,
     HEADER_SEPARATORS,
     ROW_NUMBER,
     STAGED_COLUMNS,
@@ -34,26 +35,29 @@ LandingSource = str | DataFrame
 # All quantifiers are possessive, which makes matching take linear time and constant stack.
 _QUOTED = '"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED})++'
-_FIELD = rf'(?:(?:{_QUOTED})++|[^",\r\n]*+)'
 _HEADER = rf'\G(?:[^",]++|{_QUOTED})*+,'
 _START = r"\A\x{FEFF}?+"
 
 
 def open_landing(spark: SparkSession, source: LandingSource) -> DataFrame:
     """Accept landing rows, a folder that holds them as a table, or a folder of downloads."""
+    if is_download_folder(spark, source):
+        return read_landing_folder(spark, source)
     if isinstance(source, DataFrame):
         return source
-    if Folder(spark, source).has(LANDING_TABLE):
-        return spark.read.schema(LANDING_SCHEMA).parquet(f"{source}/{LANDING_TABLE}")
-    return read_landing_folder(spark, source)
+    return spark.read.schema(LANDING_SCHEMA).parquet(f"{source}/{LANDING_TABLE}")
+
+
+def is_download_folder(spark: SparkSession, source: LandingSource) -> bool:
+    """Whether ``source`` holds the files themselves, and so only the latest version of each."""
+    return not isinstance(source, DataFrame) and not Folder(spark, source).has(LANDING_TABLE)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files under ``folder`` as landing rows. A changed file gets a new id."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    """The files under ``folder`` as landing rows. A changed file gets a new id."""
     epoch = "TIMESTAMP_NTZ'1970-01-01'"
     modified = f"{epoch} + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
-    return files.selectExpr(
+    return read_whole_files(spark, folder).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "substring_index(path, '/', -1) AS file_name",
         "path AS url",
@@ -64,18 +68,22 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def manifest(files: DataFrame) -> DataFrame:
+def manifest(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each file's size and checksum, and whether comparing sizes would have skipped its download.
 
     ``content_changed`` exposes the edits that the size test misses. Contents are hashed where they
-    lie and never shuffled.
+    lie and never shuffled. An ``earlier`` manifest supplies predecessors that are no longer there.
     """
     measured = files.selectExpr(
         "* EXCEPT (content)",
         "bigint(octet_length(content)) AS bytes",
         "sha2(content, 256) AS sha256",
     ).distinct()
-    chained = with_predecessor(measured, "url", ["downloaded_at", "file_id"], ["bytes", "sha256"])
+    versions = measured.withColumn("is_current", F.lit(True))
+    if earlier is not None:
+        versions = versions.union(earlier.select(*measured.columns, F.lit(False)))
+    order = ["is_current", "downloaded_at", "file_id"]
+    chained = with_predecessor(versions, "url", order, ["bytes", "sha256"]).where("is_current")
     cases = [("predecessor IS NULL", "new"), ("listed_bytes = predecessor.bytes", "skipped")]
     status = first_match(cases, otherwise="replaced")
     changed = F.expr("sha256 <> predecessor.sha256")
@@ -180,7 +188,7 @@ def _refusal() -> Column:
     """Why a file cannot be loaded; null if it can."""
 
     def all_records_have(further_fields: str) -> Column:
-        record = f"{_FIELD}(?:,{_FIELD}){further_fields}+"
+        record = f"{CSV_FIELD}(?:,{CSV_FIELD}){further_fields}+"
         return F.col("content").rlike(rf"{_START}{record}(?:\r?\n{record})*+(?:\r?\n)?\z")
 
     rectangular = _per_table(lambda columns: all_records_have(f"{{{len(columns) - 1}}}"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
-from kerbline.sources.csv_files import numbered_records
-from kerbline.sources.schemas import CSV_DIALECT
+from kerbline.sources.csv_files import read_csv_cells
 
 TITLE_ROWS = 6
 SHEET_YEARS = range(2001, 2026)
@@ -28,9 +27,8 @@ def read_population_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The same cells from the sheet's CSV export, whose title rows may be short."""
-    cells = spark.read.csv(path, _CELL_SCHEMA, multiLine=True, **CSV_DIALECT)
-    return numbered_records(cells, _CELLS, "sheet_row")
+    """The same cells from the sheet's CSV export, whose title rows may be short or blank."""
+    return read_csv_cells(spark, path, _CELL_SCHEMA, "sheet_row")
 
 
 def council_populations(sheet: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -28,6 +29,8 @@ from kerbline.operators.summaries import local_table
 from kerbline.sources.files import Folder, output_folder
 
 RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
+# The purpose of the runs that publish a whole warehouse.
+WAREHOUSE = "warehouse"
 _RESET = "reset"
 _LOG_ENTRY = re.compile(rf"(\d+)\.({RUNNING}|{SUCCEEDED}|{FAILED}|{_RESET})\.json")
 _LOG_SCHEMA = (
@@ -64,7 +67,8 @@ class Run:
         self.record = record
         self.run_id = record.run_id
         self.details = record.details
-        self.folder = f"{root}/runs/{record.run_id:06d}"
+        self.root = root
+        self.folder = f"{root}/{_run_name(record.run_id)}"
         self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
@@ -77,15 +81,33 @@ class Run:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        file_name: str | None = None,
     ) -> DataFrame:
-        """Store a table and return it as stored."""
-        path = f"{layer}/{name}.{file_format}"
+        """Store a table, in a file of its own name unless another is given, and return it."""
+        path = f"{layer}/{file_name or name}.{file_format}"
         writer = rows.write.format(file_format).options(**_options(file_format))
         writer.partitionBy(*partition_by).save(f"{self.folder}/{path}")
         stored = {"path": path, "format": file_format, "schema": rows.schema.jsonValue()}
         self.record.tables[name] = stored
+        self._opened.pop(name, None)
         return self.read(name)
 
+    def inherit(self, earlier: Run, but: Sequence[str] = ()) -> None:
+        """Take over the tables of an earlier run under the same root, without copying them."""
+        for name, stored in earlier.record.tables.items():
+            if name not in but:
+                self.record.tables[name] = {"run_id": earlier.run_id, **stored}
+
+    def patch(self, name: str, rows: DataFrame, keys_table: str) -> DataFrame:
+        """Replace those rows of an inherited table whose key is listed in ``keys_table``.
+
+        Only the new rows are written, and returned; readers lay them over the inherited ones.
+        """
+        stored = self.write("patches", f"{name}_patch", rows)
+        self.record.tables[name]["replaced_keys"] = keys_table
+        self._opened.pop(name, None)
+        return stored
+
     def write_audit(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an audit table under this run's id; returns them without the id."""
         stamped = rows.select(F.lit(self.run_id).alias("run_id"), "*")
@@ -93,15 +115,26 @@ class Run:
 
     def path(self, name: str) -> str:
         """Where a table of this run is stored."""
+        path = self.relative_path(name)
+        written_by = self.record.tables[name].get("run_id", self.run_id)
+        return f"{self.root}/{_run_name(written_by)}/{path}"
+
+    def relative_path(self, name: str) -> str:
+        """Where a table lies within the folder of the run that wrote it."""
         if name not in self:
             raise RunNotFoundError(f"run {self.run_id} did not write the table {name!r}")
-        return f"{self.folder}/{self.record.tables[name]['path']}"
+        return self.record.tables[name]["path"]
 
     def read(self, name: str) -> DataFrame:
         """A stored table. It never changes, so its files are listed only once."""
         if name not in self._opened:
             path = self.path(name)
-            self._opened[name] = self.reader(name).load(path)
+            rows = self.reader(name).load(path)
+            if keys_table := self.record.tables[name].get("replaced_keys"):
+                keys = self.read(keys_table)
+                unchanged = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+                rows = unchanged.union(self.read(f"{name}_patch").select(rows.columns))
+            self._opened[name] = rows
         return self._opened[name]
 
     def reader(self, name: str) -> DataFrameReader:
@@ -123,6 +156,11 @@ class RunStore:
         """Whether any run has been started here."""
         return self._folder.has("log") and self._folder.has("runs")
 
+    def holds_warehouse(self) -> bool:
+        """Whether what readers see here is a whole warehouse."""
+        latest = self.latest()
+        return latest is not None and latest.details.get("purpose") == WAREHOUSE
+
     @contextmanager
     def new_run(self, **details: Any) -> Iterator[Run]:
         """Log a run around a block: published if the block ends, failed if it raises."""
@@ -140,9 +178,19 @@ class RunStore:
 
     def reset(self) -> None:
         """Start afresh: earlier runs are no longer visible. Their files stay where they are."""
-        logged = self._statuses()
-        if logged:
-            self._folder.write_text(_entry_name(max(logged), _RESET), json.dumps({"at": _now()}))
+        if last := next(self.newest_first(), None):
+            self._folder.write_text(_entry_name(last.run_id, _RESET), json.dumps({"at": _now()}))
+
+    def folder_of(self, run_id: int) -> str:
+        return f"{self.root}/{_run_name(run_id)}"
+
+    def newest_first(self) -> Iterator[Run]:
+        """The runs since the latest reset, whatever their status, opened as they are asked for."""
+        for run_id in range(self._highest_id(), 0, -1):
+            if self._folder.has(_entry_name(run_id, _RESET)):
+                return
+            if run := self._find(run_id):
+                yield run
 
     def published_ids(self) -> list[int]:
         """The ids of the successful runs, oldest first."""
@@ -150,8 +198,7 @@ class RunStore:
 
     def latest(self) -> Run | None:
         """The run that readers see, if any has succeeded."""
-        published = self.published_ids()
-        return self._open(published[-1], SUCCEEDED) if published else None
+        return next((run for run in self.newest_first() if run.record.status == SUCCEEDED), None)
 
     def open(self, run_id: int | None = None) -> Run:
         """The latest successful run, or the run with the given id whatever its status."""
@@ -159,18 +206,21 @@ class RunStore:
             if (latest := self.latest()) is None:
                 raise RunNotFoundError(f"{self.root} has no successful run")
             return latest
-        for status in (SUCCEEDED, FAILED, RUNNING):
-            if self._folder.has(_entry_name(run_id, status)):
-                return self._open(run_id, status)
-        raise RunNotFoundError(f"{self.root} has no run {run_id}")
+        if (run := self._find(run_id)) is None:
+            raise RunNotFoundError(f"{self.root} has no run {run_id}")
+        return run
 
     def history(self, name: str) -> DataFrame:
         """An append-only table: the rows that all successful runs wrote under ``name``."""
-        published = (self._open(run_id, SUCCEEDED) for run_id in self.published_ids())
-        runs = [run for run in published if name in run]
-        if not runs:
+        published = self.published_ids()
+        runs = (self._open(run_id, SUCCEEDED) for run_id in reversed(published))
+        if (last := next((run for run in runs if name in run), None)) is None:
             raise RunNotFoundError(f"no successful run in {self.root} wrote the table {name!r}")
-        return runs[-1].reader(name).load([run.path(name) for run in runs])
+        rows = last.reader(name).load(f"{self.root}/runs/*/{last.relative_path(name)}")
+        written_by = F.expr("int(split_part(_metadata.file_path, '/', -4))")
+        unpublished = sorted(set(range(published[0], last.run_id)) - set(published))
+        in_range = written_by.between(published[0], last.run_id)
+        return rows.where(in_range & ~written_by.isin(unpublished))
 
     def log(self) -> DataFrame:
         """One row per run. A run whose process was killed stays ``running``."""
@@ -185,14 +235,31 @@ class RunStore:
         in_order = sorted(entries, key=lambda entry: (entry[0], entry[1] != RUNNING))
         return {run_id: status for run_id, status in in_order if run_id > reset_after}
 
+    def _find(self, run_id: int) -> Run | None:
+        for status in (SUCCEEDED, FAILED, RUNNING):
+            if self._folder.has(_entry_name(run_id, status)):
+                return self._open(run_id, status)
+        return None
+
+    def _highest_id(self) -> int:
+        """Ids have no gaps, so a few probes find the last one without listing a long log."""
+
+        def is_free(run_id: int) -> bool:
+            names = (_entry_name(run_id, RUNNING), _run_name(run_id))
+            return not any(map(self._folder.has, names))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+
     def _open(self, run_id: int, status: str) -> Run:
         logged = json.loads(self._folder.read_text(_entry_name(run_id, status)))
         return Run(self.spark, self.root, RunRecord(**logged))
 
     def _claim_id(self) -> int:
-        taken = [int(name) for name in self._folder.names_in("runs") if name.isdigit()]
-        run_id = max(taken, default=0) + 1
-        while not self._folder.claim(f"runs/{run_id:06d}"):
+        run_id = self._highest_id() + 1
+        while not self._folder.claim(_run_name(run_id)):
             run_id += 1
         return run_id
 
@@ -205,8 +272,14 @@ class RunStore:
 def publishing(
     spark: SparkSession, output_dir: str | None, purpose: str, **details: Any
 ) -> AbstractContextManager[Run]:
-    """A new run in ``output_dir``, or in a fresh part of the shared folder if that is None."""
-    return RunStore(spark, output_folder(spark, output_dir, purpose)).new_run(**details)
+    """A new run in ``output_dir``, or in a fresh part of the shared folder if that is None.
+
+    Readers see only the latest run, so nothing but a warehouse may be published over a warehouse.
+    """
+    store = RunStore(spark, output_folder(spark, output_dir, purpose))
+    if purpose != WAREHOUSE and store.holds_warehouse():
+        raise ValueError(f"publishing {purpose} would hide the warehouse in {store.root}")
+    return store.new_run(purpose=purpose, **details)
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -221,6 +294,10 @@ def describe_runs(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     return local_table(spark, records, _LOG_SCHEMA).selectExpr("*", duration)
 
 
+def _run_name(run_id: int) -> str:
+    return f"runs/{run_id:06d}"
+
+
 def _entry_name(run_id: int, status: str) -> str:
     return f"log/{run_id:06d}.{status}.json"
 

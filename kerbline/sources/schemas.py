@@ -65,6 +65,8 @@ DETAIL_KEYS = {
 # A quote inside a quoted field is doubled, and nothing else escapes. By default Spark gives that
 # role to the backslash and the NUL character.
 CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# An RFC 4180 field. Possessive quantifiers make matching take linear time and constant stack.
+CSV_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 HEADER_SEPARATORS = "[^a-z0-9]+"
 
 

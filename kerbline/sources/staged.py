@@ -53,10 +53,17 @@ class Staged:
             self._opened[table] = reader.parquet(self._path(table))
         return self._opened[table]
 
+    def __contains__(self, table: str) -> bool:
+        return table in self._supplied or Folder(self.spark, self.folder).has(f"{table}.parquet")
+
     def as_of(self, run_date: date) -> Staged:
         """The same tables, as seen on another run date."""
         return Staged(self.spark, self.folder, run_date, self._supplied)
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> Staged:
+        """The same folder, with some tables replaced."""
+        return Staged(self.spark, self.folder, self.run_date, {**self._supplied, **tables})
+
     def check_schemas(self) -> None:
         """Raise if a table has drifted; a missing column would otherwise read as all nulls."""
 

@@ -41,7 +41,7 @@ def stream_location_crash_runs(
 
     def absorb(commit: Run, batch: DataFrame) -> None:
         arrived = commit.write("work", "new_crash", batch)
-        table.upsert(commit, _updated_runs(arrived, table.current()))
+        table.upsert(commit, _updated_runs(arrived, table.matching(arrived)))
 
     feeds.finish(feeds.into_runs(new_crashes, store, "update", absorb))
     stored = table.current() if store.latest() else _updated_runs(no_rows_like(new_crashes), None)
@@ -49,7 +49,7 @@ def stream_location_crash_runs(
 
 
 def _updated_runs(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """All runs of the locations that have a new crash."""
+    """All runs of the locations that have a new crash, given their ``stored`` runs."""
     spans = (
         arrived.groupBy("node_id", "crash_date")
         .count()
@@ -58,8 +58,7 @@ def _updated_runs(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
         )
     )
     if stored is not None:
-        affected = stored.join(spans, "node_id", "left_semi")
-        spans = spans.unionByName(affected.selectExpr("node_id", "inline(runs)"))
+        spans = spans.unionByName(stored.selectExpr("node_id", "inline(runs)"))
     return (
         merge_runs(spans, "node_id", "crashes", MAX_GAP_DAYS)
         .groupBy("node_id")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.sources.runs import Run, RunStore
 from kerbline.sources.schemas import staged_schema
+from kerbline.sources.staged import open_staged
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State that is never evicted has to live on disk, not on the executors' heaps.
@@ -28,14 +29,17 @@ LARGE_STATE_SETTINGS = {
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A staged table as a stream with its declared schema."""
+    """A table of a staged folder, or of the one behind a published root, as a stream."""
+    staged = open_staged(spark, source)
+    if table not in staged:
+        raise FileNotFoundError(f"{staged.folder} has no feed {table}.parquet")
     reader = spark.readStream.schema(staged_schema(table))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{staged.folder}/{{{table}.parquet}}")
 
 
 def first_sightings(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,14 +14,16 @@ from kerbline.operators.summaries import summarise
 from kerbline.quality import screening
 from kerbline.session import concurrently
 from kerbline.sources.files import temporary_folder
-from kerbline.sources.population import council_populations, read_population_sheet
 from kerbline.sources.runs import Run, RunStore, publishing
 from kerbline.sources.staged import Staged, StagedSource, open_staged
 from kerbline.warehouse import core, locations, lookups
 from kerbline.warehouse.conditions import Condition, with_combination
 from kerbline.warehouse.facts import FACT_BUILDERS
 from kerbline.warehouse.star import Dimension, Fact
-from kerbline.warehouse.tables import STEPS, TABLES
+from kerbline.warehouse.tables import POPULATION_TABLE, STEPS, TABLES
+
+# A run that builds on a full load notes that load's id under this name.
+FULL_LOAD = "full_load"
 
 _AREA = ("lga_name", "dtp_region")
 
@@ -44,6 +46,13 @@ class Warehouse:
         """The warehouse that a logged run wrote."""
         return cls(Staged.of_run(run), run)
 
+    def as_loaded(self) -> Warehouse:
+        """The warehouse as its full load left it, which is what its source accounts for."""
+        if self.run is None or FULL_LOAD not in self.run.details:
+            return self
+        store = RunStore(self.spark, self.run.root)
+        return Warehouse.of_run(store.open(self.run.details[FULL_LOAD]))
+
     def holds(self, name: str) -> bool:
         """Whether the table is stored."""
         return self.run is not None and name in self.run
@@ -144,8 +153,8 @@ class Warehouse:
         return rows.join(recorded, "node_id", "left")
 
     def populations(self) -> DataFrame:
-        """Residents per council and year, from the sheet that lies beside the staged tables."""
-        return council_populations(read_population_sheet(self.spark, self.staged.folder))
+        """Residents per council and year."""
+        return self.table(POPULATION_TABLE)
 
     def code_descriptions(self, *names: str) -> DataFrame:
         """The distinct codes and descriptions of the named lookups."""
@@ -196,7 +205,7 @@ def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     if not store.exists():
         return Warehouse(Staged(spark, source))
     run = store.open()
-    is_snapshot = "accident" in run
+    is_snapshot = all(run.relative_path(name).startswith("staging/") for name in run.record.tables)
     return Warehouse(Staged.of_run(run), None if is_snapshot else run)
 
 

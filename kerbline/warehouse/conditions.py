@@ -50,10 +50,13 @@ CATEGORIES = {WEATHER: WEATHER_CATEGORIES, SURFACE: SURFACE_CATEGORIES}
 
 def condition_table(staged: Staged, crashes: DataFrame, condition: Condition) -> DataFrame:
     """The kept rows of one condition, with the code verbatim."""
-    columns = {"sequence_no": parsing.number(condition.sequence)}
+    columns = {
+        "sequence_no": parsing.number(condition.sequence),
+        "is_described": F.col(condition.description).isNotNull(),
+    }
     rows = unambiguous_details(staged, condition.source, columns)
     return join_parents(rows, crashes.select("crash_id", "accident_no"), ["crash_id"]).selectExpr(
-        "crash_id", "accident_no", f"{condition.code} AS code", "sequence_no"
+        "crash_id", "accident_no", f"{condition.code} AS code", "sequence_no", "is_described"
     )
 
 

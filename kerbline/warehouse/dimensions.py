@@ -215,6 +215,22 @@ def vehicle_type_dimension(lookup: DataFrame) -> DataFrame:
     return _with_keys(members, star.VEHICLE_TYPE, "vehicle_type_code", unknown, on_foot)
 
 
+def with_keys_kept(rebuilt: DataFrame, previous: DataFrame, dimension: Dimension) -> DataFrame:
+    """A rebuilt code list under its ``previous`` keys. New members follow; none is removed."""
+    key, others = dimension.key, [name for name in previous.columns if name != dimension.key]
+    versions = previous.withColumn("is_new", F.lit(False)).unionByName(
+        rebuilt.withColumn("is_new", F.lit(True))
+    )
+    members = versions.groupBy(*dimension.natural_key, F.least(key, F.lit(0))).agg(
+        F.expr(f"max({key}) FILTER (WHERE NOT is_new) AS kept_key"),
+        F.expr(f"max({key}) AS place"),
+        F.max_by(F.struct(others), "is_new").alias("member"),
+    )
+    next_key = "greatest(max(kept_key) OVER (), 0) + row_number() OVER (ORDER BY kept_key, place)"
+    keyed = members.repartition(1).selectExpr(f"coalesce(kept_key, {next_key}) {key}", "member.*")
+    return keyed.select(previous.columns)
+
+
 def _with_keys(
     members: DataFrame,
     dimension: Dimension,

@@ -69,6 +69,18 @@ def code_descriptions(staged: Staged, names: Sequence[str]) -> DataFrame:
     return union_all(map(pairs_in, sources)).where("code IS NOT NULL").distinct()
 
 
+def with_new_codes(known: DataFrame, amended: Staged) -> DataFrame:
+    """The ``known`` pairs, and those of ``amended`` rows.
+
+    The flat extract is never amended, so its words must not be held against a corrected code that
+    is already known.
+    """
+    from_extract = [name for name, lookup in LOOKUPS.items() if lookup.source == _EXTRACT]
+    settled = known.where(F.col("lookup").isin(from_extract))
+    found = code_descriptions(amended, list(LOOKUPS)).join(settled, ["lookup", "code"], "left_anti")
+    return known.unionByName(found).distinct()
+
+
 def _beside_extract(staged: Staged, lookups: Sequence[Lookup]) -> DataFrame:
     """Both sides are made distinct first, so a much repeated crash number cannot multiply rows."""
     codes = staged["accident"].selectExpr("accident_no", *(lookup.name for lookup in lookups))

@@ -8,8 +8,19 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
+from kerbline.functions.tallies import IS_FATAL_CRASH
 from kerbline.quality.flags import crash_flags
-from kerbline.warehouse import conditions, core, dimensions, facts, locations, lookups, star
+from kerbline.sources.population import council_populations, read_population_sheet
+from kerbline.warehouse import (
+    conditions,
+    core,
+    dimensions,
+    facts,
+    locations,
+    lookups,
+    source_totals,
+    star,
+)
 from kerbline.warehouse.conditions import SURFACE, WEATHER
 
 if TYPE_CHECKING:
@@ -19,6 +30,9 @@ if TYPE_CHECKING:
 SCREENING, CORE, DIMENSIONS, FACTS = STEPS = ("screening", "core", "dimensions", "facts")
 LAYERS = {SCREENING: "work", CORE: "core", DIMENSIONS: "analytics", FACTS: "analytics"}
 
+POPULATION_TABLE = "lga_population"
+FATAL_CRASH_TABLE = "fatal_crash"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,7 +56,8 @@ class Table:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            order = [name for name in self.sort_by if name in rows.columns]
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
         return rows
 
 
@@ -65,9 +80,23 @@ def _crash_fact(w: Warehouse) -> DataFrame:
     return facts.with_areas(crashes, w.areas()) if w.holds("node") else crashes
 
 
+def _fatal_crashes(w: Warehouse) -> DataFrame:
+    """The few crashes that the register of fatal crashes lists, apart from all the others."""
+    columns = ("accident_no", "crash_date", "crash_time", "persons_killed", "speed_limit_kmh")
+    fatal = w.valid_crashes.where(IS_FATAL_CRASH).select("crash_id", "node_id", *columns)
+    return facts.with_areas(fatal, w.areas())
+
+
+def _populations(w: Warehouse) -> DataFrame:
+    return council_populations(read_population_sheet(w.spark, w.staged.folder))
+
+
 TABLES: dict[str, Table] = {
     "valid_crash": Table(SCREENING, lambda w: w.crashes(WEATHER, SURFACE)),
     "code_description": Table(SCREENING, lambda w: w.code_descriptions(*lookups.LOOKUPS)),
+    "source_rows": Table(SCREENING, lambda w: source_totals.source_rows(w.staged)),
+    "extract_totals": Table(SCREENING, lambda w: source_totals.extract_totals(w.staged)),
+    "stated_weekday": Table(SCREENING, lambda w: source_totals.stated_weekdays(w.staged)),
     "crash": Table(CORE, lambda w: core.crash_table(w.staged, w.valid_crashes)),
     "node": Table(CORE, lambda w: locations.node_table(w.staged, w.valid_crashes)),
     "person": Table(CORE, lambda w: core.in_valid_crashes(w.occupant_details(), w.valid_crashes)),
@@ -97,7 +126,9 @@ TABLES: dict[str, Table] = {
     "dim_vehicle_type": Table(
         DIMENSIONS, lambda w: dimensions.vehicle_type_dimension(w.table("ref_vehicle_type"))
     ),
-    "fact_crash": Table(FACTS, _crash_fact, ("year",), sort_by=("node_id", "crash_date")),
+    POPULATION_TABLE: Table(DIMENSIONS, _populations),
+    "fact_crash": Table(FACTS, _crash_fact, ("year",), ("lga_name", "node_id", "crash_date")),
+    FATAL_CRASH_TABLE: Table(FACTS, _fatal_crashes),
     "fact_person": Table(FACTS, lambda w: w.fact(star.PERSON), ("year",)),
     "fact_vehicle": Table(FACTS, lambda w: w.fact(star.VEHICLE), ("year",)),
 }

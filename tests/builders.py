@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from itertools import count
@@ -171,13 +172,25 @@ def read_rows(folder: str, table: str) -> list[dict]:
 
 
 def crash_csv(*crashes: dict[str, str]) -> str:
-    """An ``accident.csv`` whose records are the clean crash row with the given changes."""
-    columns = STAGED_COLUMNS["accident"]
-    rows = ({**CLEAN_ROWS["accident"], **changes} for changes in crashes)
+    return table_csv("accident", *crashes)
+
+
+def table_csv(table: str, *changed: dict[str, str]) -> str:
+    """A CSV file whose records are the table's clean row with the given changes."""
+    columns = STAGED_COLUMNS[table]
+    rows = ({**CLEAN_ROWS[table], **changes} for changes in changed)
     records = (",".join(row.get(name, "") for name in columns) for row in rows)
     return "\n".join([",".join(columns).upper(), *records]) + "\n"
 
 
+def write_snapshot(files: RawFiles, folder: Path) -> None:
+    folder.mkdir()
+    for table, columns in STAGED_COLUMNS.items():
+        with open(folder / f"{table}.csv", "w", newline="", encoding="utf-8-sig") as file:
+            records = ([row.get(name) for name in columns] for row in files.rows[table])
+            csv.writer(file).writerows([[name.upper() for name in columns], *records])
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of literal rows, spread over a few partitions."""
     names = [field.split()[0] for field in schema.split(",")]

@@ -3,44 +3,24 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
+from kerbline.catalog import JOBS
 from kerbline.crosscheck import crosscheck_sql
 from kerbline.plans.analysis_batch import ANALYSES, analysis_batch_publish
 from kerbline.plans.audits import constraint_audit, quality_report_summary
 from kerbline.plans.full_load import load_warehouse, warehouse_full_load
 from kerbline.plans.snapshots import top_hotspots
 from kerbline.quality.constraints import ConstraintViolationError, table_constraints
-from kerbline.quality.reconciliation import warehouse_reconciliation
+from kerbline.quality.reconciliation import warehouse_invariants, warehouse_reconciliation
 from kerbline.quality.report import report_store
-from kerbline.reports.views import register_views
+from kerbline.reports import views
 from kerbline.sources.runs import RunNotFoundError, RunStore, read_published
 from kerbline.sources.schemas import SchemaDriftError
 from kerbline.sources.staged import Staged
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.tables import CORE
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-
-
-class Damaged(Warehouse):
-    """A stored warehouse, some of whose tables are altered as they are read."""
-
-    def __init__(self, intact: Warehouse, **damage) -> None:
-        super().__init__(intact.staged, intact.run)
-        self.damage = damage
-
-    def table(self, name):
-        rows = super().table(name)
-        return self.damage[name](rows) if name in self.damage else rows
-
-
-def with_extra_row(**changes):
-    def damage(rows):
-        types = dict(rows.dtypes)
-        changed = {name: F.lit(value).cast(types[name]) for name, value in changes.items()}
-        return rows.union(rows.orderBy(rows.columns[0]).limit(1).withColumns(changed))
-
-    return damage
+from tests.damage import Damaged, with_columns, with_extra_row
 
 
 def test_a_load_writes_every_table_and_its_report(spark, sample_warehouse):
@@ -172,6 +152,50 @@ def test_reconciliation_stores_every_finding_before_it_raises(spark, sample_ware
     }
 
 
+def test_every_invariant_can_fail(spark, sample_warehouse, monkeypatch):
+    def damage_view(name: str, damage) -> None:
+        view = getattr(views, name)
+        monkeypatch.setattr(views, name, lambda *given, **named: damage(view(*given, **named)))
+
+    damage_view("yearly_crash_summary", with_columns(crashes_yoy_pct="1.0"))
+    damage_view("monthly_severity_trend", with_columns(crashes_rolling_12m="crashes"))
+    damaged = Damaged(
+        open_warehouse(spark, sample_warehouse),
+        dim_location=with_extra_row(node_id=-5),
+        vehicle=with_columns(year_manufactured="1900"),
+        dim_date=with_columns(is_analysis_period="true"),
+        dim_severity=with_columns(is_fatal_or_serious="is_fatal"),
+        dim_weather=with_columns(weather_category="'Hail'"),
+        dim_road_surface=with_columns(surface_category="string(NULL)"),
+        dim_vehicle_type=with_columns(vehicle_category="'Hovercraft'"),
+        fact_crash=with_columns(weather_key="-1", road_surface_key="-1", weather_desc="NULL"),
+        fact_person=with_columns(vehicle_type_key="-2"),
+        location_hotspots=with_extra_row(node_id=None),
+    )
+    assert [row.ok for row in warehouse_invariants(spark, damaged).collect()] == [False] * 14
+
+
+def test_every_invariant_is_reported_and_holds_on_messy_files(spark, messy_folder):
+    assert [row.ok for row in warehouse_invariants(spark, messy_folder).collect()] == [True] * 14
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "quality_report_reconciliation",
+        "warehouse_reconciliation",
+        "lga_count_reconciliation",
+        "lga_ksi_rates",
+        "detail_rule_results",
+    ],
+)
+def test_a_report_on_a_load_ignores_what_became_of_its_source(
+    spark, sample_warehouse, sample_folder, empty_folder, name
+):
+    emptied = Warehouse(Staged(spark, empty_folder), RunStore(spark, sample_warehouse).open())
+    assert_matches_sql(JOBS[name](spark, emptied), name, sample_folder)
+
+
 def test_all_analyses_are_published_with_their_index(
     spark, sample_warehouse, sample_folder, tmp_path
 ):
@@ -199,7 +223,7 @@ def test_top_lists_come_from_the_snapshot(
 
 
 def test_views_and_tables_can_be_queried_by_name(spark, sample_warehouse):
-    register_views(spark, sample_warehouse)
+    views.register_views(spark, sample_warehouse)
     totals = spark.sql(
         "SELECT sum(crashes), (SELECT count(*) FROM fact_crash) FROM crashes_by_lga_year"
     )

@@ -23,6 +23,7 @@ from kerbline.sources.runs import RunStore, read_published
 from kerbline.sources.schemas import STAGED_COLUMNS, SchemaDriftError, column_name
 from kerbline.sources.staged import open_staged
 from kerbline.warehouse.access import open_warehouse
+from tests.builders import write_snapshot
 from tests.comparison import assert_same_rows
 from tests.plain_python import delivered_records
 from tests.settings import spark_settings
@@ -30,10 +31,10 @@ from tests.settings import spark_settings
 HEADER = "ACCIDENT_NO,SUB_DCA_CODE,SUB_DCA_SEQ,SUB_DCA_CODE_DESC"
 
 
-def read_as_sub_dca(spark, tmp_path: Path, content: str, **options) -> list:
+def read_as_sub_dca(spark, tmp_path: Path, content: str) -> list:
     path = tmp_path / "sub_dca.csv"
     path.write_bytes(content.encode())
-    return read_csv_table(spark, str(path), "sub_dca", **options).collect()
+    return read_csv_table(spark, str(path), "sub_dca").collect()
 
 
 def test_headers_are_named_whatever_their_style():
@@ -112,6 +113,62 @@ def test_the_manifest_of_a_folder_is_json_with_checksums_and_times(spark, tmp_pa
     assert entry["downloaded_at"] and entry["source_last_modified"]
 
 
+def test_a_folder_is_compared_with_its_last_manifest(spark, tmp_path):
+    def statuses(**contents: str) -> dict:
+        for name, content in contents.items():
+            (tmp_path / "in" / name).write_text(content)
+        entries = landing_manifest(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+        return {row.file_name: (row.status, row.content_changed) for row in entries}
+
+    (tmp_path / "in").mkdir()
+    assert set(statuses(same="a", edited="b", grown="c").values()) == {("new", None)}
+    assert statuses(edited="x", grown="cc", added="d") == {
+        "same": ("skipped", False),
+        "edited": ("skipped", True),
+        "grown": ("replaced", True),
+        "added": ("new", None),
+    }
+
+
+def test_an_empty_download_is_listed_checked_and_refused(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "person.csv").touch()
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    (entry,) = landing_manifest(spark, source).collect()
+    assert (entry.bytes, entry.sha256) == (0, hashlib.sha256(b"").hexdigest())
+    assert schema_drift_check(spark, source).first().status == "columns_changed"
+    csv_staging_load(spark, source, output)
+    assert "missing [accident_no" in read_published(spark, output, "refused_file").first().reason
+
+
+def test_any_record_survives_splits_that_change_between_planning_and_reading(spark, tmp_path):
+    chance = random.Random(12)
+    pieces = [*'""",,\\ \r\na', "\r\n", "\n\n", "😀"]
+    records = [
+        ["".join(chance.choices(pieces, k=chance.randrange(5))) or None for _ in range(4)]
+        for _ in range(1000)
+    ]
+    records += [["plain", str(number), None, "x"] for number in range(1000)]
+    records += [["a field of many blocks", "line\n" * 3000, None, "end"], *records[:100]]
+    for name, part in (("1", records[:500]), ("2", []), ("3", records[500:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows([HEADER.split(","), *part])
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        planned = read_csv_table(spark, str(tmp_path), "sub_dca")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        rows = planned.collect()
+    assert_same_rows(rows, [(number, *fields) for number, fields in enumerate(records, start=1)])
+
+
+@pytest.mark.parametrize(
+    ("records", "message"),
+    [("a,b,c,d\n\ne,f,g,h\n", "record 2 of .* 4 fields"), ('a,b,c,"d\ne,f,g,h\n', "never closed")],
+)
+def test_a_blank_line_or_an_open_quote_is_refused(spark, tmp_path, records, message):
+    with pytest.raises(Exception, match=message):
+        read_as_sub_dca(spark, tmp_path, f"{HEADER}\n{records}")
+
+
 def test_records_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tmp_path):
     content = f"\ufeff{HEADER}\n" + "".join(f'T{n}, 0{n},"","a ""b"""\n' for n in range(1, 3001))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
@@ -120,7 +177,7 @@ def test_records_keep_their_numbers_when_a_file_is_split_between_tasks(spark, tm
 
 
 def test_quoted_line_breaks_are_part_of_one_record(spark, tmp_path):
-    rows = read_as_sub_dca(spark, tmp_path, f'{HEADER}\na,b,c,"d\ne"\nf,g,h,NA\n', multi_line=True)
+    rows = read_as_sub_dca(spark, tmp_path, f'{HEADER}\na,b,c,"d\ne"\nf,g,h,NA\n')
     assert_same_rows(rows, [(1, "a", "b", "c", "d\ne"), (2, "f", "g", "h", "NA")])
 
 
@@ -138,14 +195,6 @@ def test_a_drifted_snapshot_file_is_an_error(spark, tmp_path, header, message):
         read_as_sub_dca(spark, tmp_path, header)
 
 
-def write_snapshot(files, folder: Path) -> None:
-    folder.mkdir()
-    for table, columns in STAGED_COLUMNS.items():
-        with open(folder / f"{table}.csv", "w", newline="", encoding="utf-8-sig") as file:
-            records = ([row.get(name) for name in columns] for row in files.rows[table])
-            csv.writer(file).writerows([[name.upper() for name in columns], *records])
-
-
 def test_a_snapshot_is_staged_whole_or_not_at_all(spark, files, tmp_path):
     numbers = [files.whole_crash(road_name='GATE "B", EAST') for _ in range(2)]
     write_snapshot(files, tmp_path / "csv")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
 from kerbline.session import concurrently
-from kerbline.sources.files import materialise, shared_folder
+from kerbline.sources.files import Folder, materialise, shared_folder
 from kerbline.sources.keyed_table import KeyedTable
 from kerbline.sources.runs import RunNotFoundError, RunStore, read_published
 from tests.builders import frame
@@ -85,13 +86,36 @@ def test_upserts_survive_compaction_and_a_failed_run(spark, store):
             table.upsert(run, frame(spark, "k int, v int", changes.items()))
         expected |= changes
         assert_same_rows(table.current().collect(), expected.items())
-    assert len(store.open().details["status"]) <= 3
+    assert all(len(parts) <= 3 for parts in store.open().details["status"])
     with pytest.raises(KeyError), store.new_run() as run:
         table.upsert(run, frame(spark, "k int, v int", [(0, 99)]))
         raise KeyError
     assert_same_rows(table.current().collect(), expected.items())
 
 
+def test_a_small_upsert_costs_no_more_once_the_table_has_grown(spark, store, monkeypatch):
+    monkeypatch.setattr(Folder, "names_in", lambda *_: pytest.fail("the log was listed"))
+    table, expected = KeyedTable(store, "status", "k", max_changes=1, bucket_rows=50), {}
+
+    def upsert(keys, value: int) -> int:
+        with store.new_run() as run:
+            table.upsert(run, frame(spark, "k int, v int", [(key, value) for key in keys]))
+        expected.update(dict.fromkeys(keys, value))
+        return run.read("status").count()
+
+    def rows_scanned_for(key: int) -> int:
+        found = table.matching(frame(spark, "k int", [(key,)]))
+        assert found.collect() == [(key, expected[key])]
+        return spark.read.parquet(*map(unquote, found.inputFiles())).count()
+
+    for size in (90, 1000):
+        upsert(range(size // 2, size), size)
+        upsert(range(0, size, 2), -size)
+        assert max(upsert([7], value) for value in (1, 2)) < 100
+        assert rows_scanned_for(7) < 100
+    assert_same_rows(table.current().collect(), expected.items())
+
+
 def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
     stored = materialise(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

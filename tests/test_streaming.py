@@ -68,6 +68,17 @@ def test_a_stream_has_no_rows_before_its_first_file(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", JOB_GROUPS["streaming"])
+def test_a_missing_feed_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="has no feed"):
+        job(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_published_root_leads_to_its_staged_tables(spark, sample_warehouse, sample_folder):
+    totals = stream_crash_validation(spark, sample_warehouse)
+    assert_matches_sql(totals, "stream_crash_validation", sample_folder)
+
+
 def test_unsound_rows_are_quarantined_with_their_rules(spark, files, tmp_path):
     sound, unsound = files.crash(), files.crash(accident_time="noon", node_id="tbc")
     stream_crash_validation(spark, files.write(tmp_path / "in"), str(tmp_path / "out"))
