@@ -1,6 +1,7 @@
 """The command line: ``python -m kerbline JOB SOURCE [options]``.
 
-A job's options are its function's keyword parameters. Values other than text and dates are JSON.
+A job's options are its function's keyword parameters. Values other than text and dates are JSON,
+in which ``{"from": 2020, "to": 2024}`` is a range.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from kerbline.catalog import JOBS, Job
+from kerbline.dashboard.selection import Between
 from kerbline.session import build_session
 
-_READERS = {"str": str, "LandingSource": str, "date": date.fromisoformat}
+_READERS = {"str": str, "LandingSource": str, "SheetSource": str, "date": date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,7 +57,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if kind == "bool":
             reading = {"action": argparse.BooleanOptionalAction}
         else:
-            reading = {"type": _READERS.get(kind, json.loads)}
+            reading = {"type": _READERS.get(kind, _read_json)}
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,
@@ -63,3 +65,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             help=kind if required else f"{kind}, by default {parameter.default}",
             **reading,
         )
+
+
+def _read_json(text: str) -> object:
+    def range_or_mapping(fields: dict) -> object:
+        return Between(fields["from"], fields["to"]) if fields.keys() == {"from", "to"} else fields
+
+    return json.loads(text, object_hook=range_or_mapping)

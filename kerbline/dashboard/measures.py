@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from types import MappingProxyType
@@ -14,6 +14,7 @@ from kerbline.dashboard import terms
 from kerbline.dashboard.datasets import PER_RESIDENTS
 from kerbline.dashboard.selection import TARGET_YEAR, Selection
 from kerbline.dashboard.terms import Term
+from kerbline.dashboard.totals import FactTotals
 from kerbline.functions import target
 from kerbline.functions.ratios import ratio, relative_change
 from kerbline.operators.summaries import union_all
@@ -134,21 +135,37 @@ def ad_hoc_measure_query(
     names = list(all_measures() if measures is None else measures)
     selection = Selection(tuple(dict.fromkeys(by)), filters)
     warehouse = open_with_tables(spark, source, *tables_for(names, selection))
-    return evaluate(warehouse, names, selection)
+    return evaluate(totals_for(warehouse, [(names, selection)]), names, selection)
+
+
+def totals_for(
+    warehouse: Warehouse, evaluations: Iterable[tuple[Sequence[str], Selection]]
+) -> FactTotals:
+    """Tally the facts once for several evaluations, each some measures under a selection."""
+    requests = (
+        request
+        for names, selection in evaluations
+        for term in _terms_for(names, selection)
+        for request in term.requests(selection)
+    )
+    return FactTotals(warehouse, requests)
 
 
-def evaluate(warehouse: Warehouse, names: Sequence[str], selection: Selection) -> DataFrame:
+def evaluate(totals: FactTotals, names: Sequence[str], selection: Selection) -> DataFrame:
     """One row per group with the named measures; a term that several share is computed once.
 
     The terms that depend on every grouping attribute supply the rows. The others are the same for
     several rows, and are joined to them on the attributes that they do depend on.
     """
     groups = [name for name in selection.by if name != TARGET_YEAR]
-    computed = [term.compute(warehouse, selection) for term in _terms_for(names, selection)]
-    keyed = [(rows, [name for name in selection.by if name in rows.columns]) for rows in computed]
+    computed = {term: term.compute(totals, selection) for term in _terms_for(names, selection)}
+    for term in computed.keys() & terms.IN_ANY_YEAR.values():
+        computed[term] = _a_year_on(computed[term], computed[terms.CALENDAR]).select(groups)
+    keyed = [(rows, [n for n in selection.by if n in rows.columns]) for rows in computed.values()]
     result = _merged([rows for rows, keys in keyed if keys == groups], groups)
     if TARGET_YEAR in selection.by:
-        years = terms.target_years(warehouse, selection).agg(F.collect_list(TARGET_YEAR)).scalar()
+        axis = terms.target_years(totals.warehouse, selection)
+        years = axis.agg(F.collect_list(TARGET_YEAR)).scalar()
         result = result.withColumn("_axis", years).withColumn(TARGET_YEAR, F.explode("_axis"))
     for rows, keys in keyed:
         if keys != groups:
@@ -169,8 +186,19 @@ def _terms_for(names: Sequence[str], selection: Selection) -> list[Term]:
     if unknown := set(names) - set(all_measures()):
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(all_measures())}")
     personal = selection.grouped_in(star.ROAD_USER, star.INJURY, star.DEMOGRAPHIC)
-    wanted = (term for name in names for term in all_measures()[name].terms)
-    return list(dict.fromkeys([terms.PEOPLE if personal else terms.CRASHES, *wanted]))
+    listing = terms.PEOPLE if personal else terms.CRASHES
+    wanted = [listing, *(term for name in names for term in all_measures()[name].terms)]
+    if terms.YEARLY_CRASHES in wanted and selection.grouped_in(*star.DIMENSIONS):
+        wanted.append(terms.IN_ANY_YEAR[listing])
+    return list(dict.fromkeys(wanted))
+
+
+def _a_year_on(groups: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The groups of the year before a compared one, moved to it, so that a fall to zero shows."""
+    following = groups.withColumn("year", F.col("year") + 1)
+    keys = [name for name in calendar.columns if name in groups.columns]
+    compared = f"year = latest_year AND year <= {LAST_COMPLETE_YEAR}"
+    return _attached(following, calendar, keys).where(compared)
 
 
 def _merged(finest: Sequence[DataFrame], groups: Sequence[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.dashboard import datasets
-from kerbline.dashboard.measures import COMPLETE_YEARS_ONLY, evaluate, tables_for
+from kerbline.dashboard.measures import COMPLETE_YEARS_ONLY, evaluate, tables_for, totals_for
 from kerbline.dashboard.selection import Selection
+from kerbline.dashboard.totals import FactTotals
 from kerbline.operators.ordering import top_with_ties
 from kerbline.operators.summaries import local_table, side_by_side, union_all
 from kerbline.session import concurrently
@@ -28,6 +29,16 @@ class Visual:
     top: int | None = None
     filters: Mapping[str, object] = field(default_factory=dict)
 
+    def evaluation(self, filters: Mapping[str, object] | None) -> tuple[list[str], Selection]:
+        """The measures, and the selection: the complete years, narrowed further by ``filters``."""
+        all_filters = {**COMPLETE_YEARS_ONLY, **(filters or {}), **self.filters}
+        return self.measures.split(), Selection(tuple(self.by.split()), all_filters)
+
+    def rows(self, totals: FactTotals, filters: Mapping[str, object] | None) -> DataFrame:
+        measures, selection = self.evaluation(filters)
+        rows = evaluate(totals, measures, selection)
+        return rows if self.top is None else top_with_ties(rows, measures[0], self.top)
+
 
 _PLACE = "node_id location_label lga_name latitude longitude"
 _MAPPABLE = {"has_coordinates": True}
@@ -87,12 +98,9 @@ def dashboard_visual(
     if name not in _PAGE_OF:
         raise ValueError(f"unknown visual {name!r}; choose from {list(_PAGE_OF)}")
     visual = PAGES[_PAGE_OF[name]][name]
-    measures = visual.measures.split()
-    all_filters = {**COMPLETE_YEARS_ONLY, **(filters or {}), **visual.filters}
-    selection = Selection(tuple(visual.by.split()), all_filters)
-    warehouse = open_with_tables(spark, source, *tables_for(measures, selection))
-    rows = evaluate(warehouse, measures, selection)
-    return rows if visual.top is None else top_with_ties(rows, measures[0], visual.top)
+    evaluation = visual.evaluation(filters)
+    warehouse = open_with_tables(spark, source, *tables_for(*evaluation))
+    return visual.rows(totals_for(warehouse, [evaluation]), filters)
 
 
 def dashboard_publish(
@@ -103,11 +111,13 @@ def dashboard_publish(
 ) -> DataFrame:
     """Publish the data of every visual on the five pages at once, and return their index."""
     warehouse = open_with_tables(spark, source, *STAR_TABLES)
+    visuals = {name: PAGES[page][name] for name, page in _PAGE_OF.items()}
+    totals = totals_for(warehouse, (visual.evaluation(filters) for visual in visuals.values()))
     with publishing(spark, output_dir, "dashboard") as run:
 
         def publish(name: str) -> dict[str, object]:
             page = _PAGE_OF[name]
-            stored = run.write(page, name, dashboard_visual(spark, warehouse, name, filters))
+            stored = run.write(page, name, visuals[name].rows(totals, filters))
             return {"page": page, "visual": name, "row_count": stored.count()}
 
         entries = concurrently(spark, publish, _PAGE_OF)
@@ -126,10 +136,13 @@ def dashboard_model_check(spark: SparkSession, source: Source) -> DataFrame:
     progress = ["deaths_vs_target", "required_annual_reduction"]
     overall = Selection(filters=COMPLETE_YEARS_ONLY)
     riding = Selection(filters={**COMPLETE_YEARS_ONLY, "vehicle_category": "Motorcycle"})
-    measured = [
-        evaluate(warehouse, [*headline, "person_years", "ksi_per_100k", *progress], overall),
-        evaluate(warehouse, ["total_crashes"], riding).toDF("motorcycle_crashes"),
+    evaluations = [
+        ([*headline, "person_years", "ksi_per_100k", *progress], overall),
+        (["total_crashes"], riding),
     ]
+    totals = totals_for(warehouse, evaluations)
+    of_all, of_riders = (evaluate(totals, *evaluation) for evaluation in evaluations)
+    measured = [of_all, of_riders.toDF("motorcycle_crashes")]
     choice = "max({}) FILTER (WHERE vehicle_category = '{}') AS {}".format
     expected = [
         datasets.dashboard_overview_kpis(spark, warehouse)

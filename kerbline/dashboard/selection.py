@@ -1,10 +1,4 @@
-"""Filters and groupings on dimension attributes, and how they reach each fact.
-
-The three facts share some dimensions but are not joined to each other. Two bridges carry a
-selection further: a vehicle type selects the crashes that involved such a vehicle, and a crash's
-own dimensions, such as weather, select its people and vehicles. A dimension that reaches a fact
-in neither way leaves that fact's figures as they are.
-"""
+"""Filters and groupings on dimension attributes."""
 
 from __future__ import annotations
 
@@ -14,11 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.tallies import add_up, tally
-from kerbline.operators.keys import join_parents
 from kerbline.warehouse import star
 from kerbline.warehouse.access import Warehouse
-from kerbline.warehouse.star import Dimension, Fact
+from kerbline.warehouse.star import Dimension
 
 # The years of the strategy's path. This axis belongs to no fact and reaches past the data.
 TARGET_YEAR = "target_year"
@@ -63,6 +55,10 @@ class Selection:
         by = tuple(name for name in self.by if name not in attributes)
         return Selection(by, {k: v for k, v in self.filters.items() if k not in attributes})
 
+    def within(self, *dimensions: Dimension) -> Selection:
+        """The selection with only its filters and groupings on ``dimensions``."""
+        return self.without(*ATTRIBUTES.difference(*(d.attributes for d in dimensions)))
+
     def also_by(self, attribute: str) -> Selection:
         """The selection, grouped by one more attribute."""
         return Selection(tuple(dict.fromkeys((*self.by, attribute))), self.filters)
@@ -86,40 +82,3 @@ def _passes(attribute: Column, wanted: object) -> Column:
 def selected_members(warehouse: Warehouse, dimension: Dimension, selection: Selection) -> DataFrame:
     """The rows of a dimension that pass the filters."""
     return selection.keep(warehouse.table(dimension.table), dimension.attributes)
-
-
-def fact_totals(
-    warehouse: Warehouse, fact: Fact, selection: Selection, tallies: Sequence[str]
-) -> DataFrame:
-    """Tally the selected rows of a fact by the grouping attributes that reach it.
-
-    The location dimension is large and its keys are skewed, so it is joined last, to totals.
-    """
-    own = selection.touched(d for d in fact.dimensions if d != star.LOCATION)
-    rows = _with_members(warehouse, warehouse.fact(fact, own), own, selection)
-    bridge = star.VEHICLE if fact == star.CRASH else star.CRASH
-    if carried := selection.touched(d for d in bridge.dimensions if d not in fact.dimensions):
-        related = _with_members(warehouse, warehouse.fact(bridge, carried), carried, selection)
-        crashes = related.select("crash_id", *selection.grouped_in(*carried))
-        rows = join_parents(
-            rows, crashes if bridge == star.CRASH else crashes.distinct(), ["crash_id"]
-        )
-    keys = selection.grouped_in(*own, *carried)
-    if not selection.touched([star.LOCATION]):
-        return rows.groupBy(*keys).agg(*tally(*tallies))
-    places = rows.groupBy(star.LOCATION.key, *keys).agg(*tally(*tallies))
-    located = _with_members(warehouse, places, [star.LOCATION], selection)
-    return located.groupBy(*keys, *selection.grouped_in(star.LOCATION)).agg(*add_up(*tallies))
-
-
-def _with_members(
-    warehouse: Warehouse, rows: DataFrame, dimensions: Sequence[Dimension], selection: Selection
-) -> DataFrame:
-    """Keep the rows whose members pass the filters, and add the members' grouping attributes."""
-    for dimension in dimensions:
-        # Joining the calendar on the year as well lets Spark skip the facts' other partitions.
-        keys = [dimension.key, "year"] if dimension == star.DATE else [dimension.key]
-        added = [name for name in selection.grouped_in(dimension) if name not in keys]
-        members = selected_members(warehouse, dimension, selection).select(*keys, *added)
-        rows = rows.drop(*added).join(members, keys)
-    return rows

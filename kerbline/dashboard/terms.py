@@ -7,12 +7,14 @@ than the selection has, or none. Its other columns have names that no other term
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.dashboard.selection import TARGET_YEAR, Selection, fact_totals, selected_members
+from kerbline.dashboard.selection import TARGET_YEAR, Selection, selected_members
+from kerbline.dashboard.totals import FactTotals, Request
 from kerbline.functions.dates import last_complete_year
 from kerbline.operators.combinations import joined_values
 from kerbline.settings import BASELINE_YEAR, FIRST_YEAR, GOAL_YEAR, UNKNOWN
@@ -20,16 +22,32 @@ from kerbline.warehouse import star
 from kerbline.warehouse.access import Warehouse
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Term:
-    """How a term is computed, and the dimensions that it needs whatever the selection."""
+    """How a term is computed, and the dimensions that it needs whatever the selection.
 
-    compute: Callable[[Warehouse, Selection], DataFrame]
+    The term ignores filters and groupings on the attributes in ``without``. If it has a ``fact``,
+    ``finish`` is also given that fact's totals, grouped further by the attribute ``also_by``.
+    """
+
+    finish: Callable[..., DataFrame]
     dimensions: tuple[star.Dimension, ...] = ()
+    fact: star.Fact | None = None
+    also_by: str | None = None
+    without: tuple[str, ...] = ()
+
+    def requests(self, selection: Selection) -> list[Request]:
+        own = selection.without(*self.without)
+        finer = own.also_by(self.also_by) if self.also_by else own
+        return [(self.fact, finer)] if self.fact else []
 
+    def compute(self, totals: FactTotals, selection: Selection) -> DataFrame:
+        given = (totals.of(*request) for request in self.requests(selection))
+        return self.finish(totals.warehouse, selection.without(*self.without), *given)
 
-def _tallies(fact: star.Fact, *tallies: str) -> Term:
-    return Term(lambda warehouse, selection: fact_totals(warehouse, fact, selection, tallies))
+
+def _as_tallied(_: Warehouse, __: Selection, totals: DataFrame) -> DataFrame:
+    return totals
 
 
 def _regrouped(finer: DataFrame, selection: Selection, *aggregates: str) -> DataFrame:
@@ -38,26 +56,14 @@ def _regrouped(finer: DataFrame, selection: Selection, *aggregates: str) -> Data
     return finer.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
-def _per_year(warehouse: Warehouse, selection: Selection, tally: str, name: str) -> DataFrame:
-    """A crash tally as a map from year to value."""
-    yearly = fact_totals(warehouse, star.CRASH, selection.also_by("year"), [tally])
-    return _regrouped(
-        yearly, selection, f"map_from_entries(collect_list((year, {tally}))) AS {name}"
-    )
-
-
-def _crashes_in_any_year(warehouse: Warehouse, selection: Selection) -> DataFrame:
-    return _per_year(warehouse, selection.without("year"), "crashes", "yearly_crashes")
-
-
-def _deaths_in_any_year(warehouse: Warehouse, selection: Selection) -> DataFrame:
-    return _per_year(warehouse, selection.without("year"), "persons_killed", "yearly_deaths")
+def _per_year(tally: str, name: str, without: tuple[str, ...], *more: str) -> Term:
+    """A crash tally as a map from year to value, and ``more`` aggregates of its yearly values."""
 
+    def finish(_: Warehouse, selection: Selection, yearly: DataFrame) -> DataFrame:
+        by_year = f"map_from_entries(collect_list((year, {tally}))) AS {name}"
+        return _regrouped(yearly, selection, by_year, *more)
 
-def _deaths_in_whole_years(warehouse: Warehouse, selection: Selection) -> DataFrame:
-    undated = selection.without(*star.DATE.attributes)
-    deaths = _per_year(warehouse, undated, "persons_killed", "whole_year_deaths")
-    return deaths.withColumn("baseline", F.expr(f"whole_year_deaths[{BASELINE_YEAR}]"))
+    return Term(finish, (star.DATE,), star.CRASH, "year", without)
 
 
 def _calendar(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -80,8 +86,7 @@ def _target_axis(warehouse: Warehouse, selection: Selection) -> DataFrame:
     return _regrouped(years, selection, f"collect_list({TARGET_YEAR}) AS path_years")
 
 
-def _worst_area(warehouse: Warehouse, selection: Selection) -> DataFrame:
-    areas = fact_totals(warehouse, star.CRASH, selection.also_by("lga_name"), ["ksi_crashes"])
+def _worst_area(_: Warehouse, selection: Selection, areas: DataFrame) -> DataFrame:
     keys = [name for name in selection.by if name in areas.columns]
     worst_first = Window.partitionBy(*keys).orderBy(F.desc("ksi_crashes"))
     return (
@@ -108,39 +113,39 @@ def _residents(warehouse: Warehouse, selection: Selection, name: str = "resident
 
 
 def _rated_crashes(
-    warehouse: Warehouse, selection: Selection, name: str = "rated_ksi"
+    warehouse: Warehouse, selection: Selection, areas: DataFrame, name: str = "rated_ksi"
 ) -> DataFrame:
     """KSI crashes in the areas that have a population, so that both sides of a rate match."""
-    by_area = selection.also_by("current_lga_name")
-    areas = fact_totals(warehouse, star.CRASH, by_area, ["ksi_crashes"])
     populated = warehouse.populations().selectExpr("lga_name AS current_lga_name")
     rated = areas.join(populated, "current_lga_name", "left_semi")
     return _regrouped(rated, selection, f"sum(ksi_crashes) AS {name}")
 
 
-def _statewide(compute: Callable[..., DataFrame], name: str) -> Callable[..., DataFrame]:
-    everywhere = star.LOCATION.attributes
-    return lambda warehouse, selection: compute(warehouse, selection.without(*everywhere), name)
+def _statewide(term: Term, name: str) -> Term:
+    return replace(term, finish=partial(term.finish, name=name), without=star.LOCATION.attributes)
 
 
-CRASHES = _tallies(
-    star.CRASH,
-    "crashes",
-    "fatal_crashes",
-    "serious_injury_crashes",
-    "ksi_crashes",
+CRASHES = Term(_as_tallied, fact=star.CRASH)
+PEOPLE = Term(_as_tallied, fact=star.PERSON)
+VEHICLES = Term(_as_tallied, fact=star.VEHICLE)
+# For the terms that list the groups: those groups in every year, selected or not.
+IN_ANY_YEAR = {
+    term: replace(term, dimensions=(star.DATE,), also_by="year", without=("year",))
+    for term in (CRASHES, PEOPLE)
+}
+YEARLY_CRASHES = _per_year("crashes", "yearly_crashes", ("year",))
+YEARLY_DEATHS = _per_year("persons_killed", "yearly_deaths", ("year",))
+WHOLE_YEAR_DEATHS = _per_year(
     "persons_killed",
+    "whole_year_deaths",
+    star.DATE.attributes,
+    f"max(persons_killed) FILTER (WHERE year = {BASELINE_YEAR}) AS baseline",
 )
-PEOPLE = _tallies(star.PERSON, "people", "people_killed", "people_ksi")
-VEHICLES = _tallies(star.VEHICLE, "vehicles_involved", "vehicles_in_ksi_crash")
-YEARLY_CRASHES = Term(_crashes_in_any_year, (star.DATE,))
-YEARLY_DEATHS = Term(_deaths_in_any_year, (star.DATE,))
-WHOLE_YEAR_DEATHS = Term(_deaths_in_whole_years, (star.DATE,))
 CALENDAR = Term(_calendar, (star.DATE,))
 LAST_YEAR = Term(_last_complete_year, (star.DATE,))
 TARGET_AXIS = Term(_target_axis)
-WORST_AREA = Term(_worst_area, (star.LOCATION,))
+WORST_AREA = Term(_worst_area, (star.LOCATION,), star.CRASH, "lga_name")
 RESIDENTS = Term(_residents, (star.DATE, star.LOCATION))
-RATED_CRASHES = Term(_rated_crashes, (star.LOCATION,))
-STATE_RESIDENTS = Term(_statewide(_residents, "state_residents"), RESIDENTS.dimensions)
-STATE_CRASHES = Term(_statewide(_rated_crashes, "state_ksi"), (star.LOCATION,))
+RATED_CRASHES = Term(_rated_crashes, (star.LOCATION,), star.CRASH, "current_lga_name")
+STATE_RESIDENTS = _statewide(RESIDENTS, "state_residents")
+STATE_CRASHES = _statewide(RATED_CRASHES, "state_ksi")

@@ -8,6 +8,7 @@ import pytest
 
 from kerbline import cli
 from kerbline.catalog import JOBS
+from kerbline.dashboard.selection import Between
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +35,12 @@ def test_options_are_read_by_the_types_of_the_parameters():
     assert (options.output_dir, options.run_date, options.reset) == ("7", date(2025, 1, 31), True)
 
 
+def test_a_filter_can_be_a_range():
+    filters = '{"year": {"from": 2020, "to": 2024}, "hour": [8, 17]}'
+    options = cli.build_parser().parse_args(["ad_hoc_measure_query", "in", "--filters", filters])
+    assert options.filters == {"year": Between(2020, 2024), "hour": [8, 17]}
+
+
 def test_a_result_is_shown_or_saved(spark, files, tmp_path, capsys):
     files.whole_crash(road_name="O'HARA")
     files.whole_crash(node_id="101", severity="1")

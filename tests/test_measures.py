@@ -12,6 +12,7 @@ from kerbline.sources.runs import read_published
 from kerbline.warehouse import star
 from kerbline.warehouse.access import open_warehouse
 from tests.comparison import assert_same_rows, connect, rows_by_definition
+from tests.damage import Damaged, with_columns
 
 
 @pytest.fixture
@@ -139,6 +140,15 @@ def test_change_is_blank_for_the_first_year_and_for_incomplete_years(measured, s
     assert_same_rows(measured("crashes_yoy", "year", is_analysis_period=[True, False]), expected)
 
 
+@pytest.mark.parametrize("by", [["year", "lga_name"], ["lga_name"], ["lga_name", "sex_desc"]])
+def test_a_fall_to_zero_keeps_its_row(spark, files, tmp_path, by):
+    files.whole_crash(accident_date="2023-05-01", node_id="101", lga_name="OSTRAVALE")
+    files.whole_crash(accident_date="2024-05-01")
+    rows = ad_hoc_measure_query(spark, files.write(tmp_path), ["crashes_yoy"], by, {"year": 2024})
+    changes = [(row.lga_name, row.crashes_yoy) for row in rows.collect()]
+    assert sorted(changes) == [("KELVARRA", None), ("OSTRAVALE", -1.0)]
+
+
 def test_unknown_names_are_refused(measured):
     with pytest.raises(ValueError, match="unknown measures"):
         measured("happiness")
@@ -165,6 +175,45 @@ def test_the_model_check_passes_on_a_healthy_load(spark, sample_warehouse):
     assert len(checked) == 12 and all(row.ok and row.actual is not None for row in checked)
 
 
+def test_the_model_check_reports_wrong_keys(spark, sample_warehouse):
+    damaged = Damaged(
+        open_warehouse(spark, sample_warehouse), fact_vehicle=with_columns(vehicle_type_key="-1")
+    )
+    failing = dashboard_model_check(spark, damaged).where("NOT ok").collect()
+    assert [(row.measure, row.actual) for row in failing] == [("motorcycle_crashes", "0")]
+
+
+def test_a_viewers_filters_reach_the_published_visuals(
+    spark, sample_warehouse, sample_folder, tmp_path
+):
+    kind = "Light passenger vehicle"
+    filters = {"year": Between(2018, 2022), "lga_name": "KELVARRA", "vehicle_category": kind}
+    dashboard_publish(spark, sample_warehouse, str(tmp_path), filters)
+    chosen = f"""WITH chosen AS (
+        FROM placed_crash SEMI JOIN (FROM involved_vehicle WHERE vehicle_category = '{kind}')
+        USING (accident_no) WHERE year BETWEEN 2018 AND 2022 AND lga_name = 'KELVARRA')"""
+    of_kind = f"SEMI JOIN chosen USING (accident_no) WHERE vehicle_category = '{kind}' GROUP BY ALL"
+    statements = {
+        "headline": """count(*), count_if(is_fatal), count_if(severity_code = 2),
+            count_if(year = 2022) / count_if(year = 2021) - 1, '2022 vs 2021', 'KELVARRA'
+            FROM chosen""",
+        "yearly_trend": "year, count(*), count_if(is_ksi) FROM chosen GROUP BY ALL",
+        "hours": "hour, count(*), avg(is_ksi::INT) FROM chosen GROUP BY ALL",
+        "busiest_areas": "lga_name, count(*), avg(is_ksi::INT) FROM chosen GROUP BY ALL",
+        "vehicles": f"vehicle_category, avg(is_ksi::INT), count(*) FROM involved_vehicle {of_kind}",
+        "ages": f"""age_sort, age_group, avg(is_harmed::INT), count(*)
+            FROM involved_person {of_kind}""",
+    }
+    for visual, statement in statements.items():
+        expected = rows_by_definition(sample_folder, f"{chosen} SELECT {statement}")
+        assert expected
+        assert_same_rows(read_published(spark, str(tmp_path), visual).collect(), expected)
+    mapped = read_published(spark, str(tmp_path), "detailed_map").select("node_id", "total_crashes")
+    located = "chosen JOIN location USING (node_id) WHERE latitude IS NOT NULL GROUP BY ALL"
+    statement = f"{chosen} SELECT node_id, count(*) FROM {located}"
+    assert_same_rows(mapped.collect(), rows_by_definition(sample_folder, statement))
+
+
 def test_every_visual_is_published(spark, sample_warehouse, stated, tmp_path):
     index = dashboard_publish(spark, sample_warehouse, str(tmp_path)).collect()
     assert len(index) == sum(map(len, PAGES.values())) and all(row.row_count for row in index)

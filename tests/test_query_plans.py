@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from kerbline.catalog import JOBS
+from kerbline.dashboard import totals
 from kerbline.operators.keys import join_parents, key_counts
+from kerbline.warehouse.access import open_warehouse
+from kerbline.warehouse.tables import TABLES
+from tests.damage import Damaged
 from tests.settings import spark_settings
 
 # Plans as on data far too large to broadcast, with a partition of a few kilobytes counting as hot.
@@ -21,6 +25,7 @@ AT_SCALE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
     "spark.sql.shuffle.partitions": "32",
 }
+FULL_PATHS = {"spark.sql.maxMetadataStringLength": "2000"}
 READ_ONLY_JOBS = [
     name
     for name, job in JOBS.items()
@@ -30,13 +35,14 @@ READ_ONLY_JOBS = [
 
 
 def plan_of(rows: DataFrame) -> str:
-    with spark_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with spark_settings(rows.sparkSession, FULL_PATHS):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def executed_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return plan_of(rows).split("== Initial Plan ==")[0]
+    with spark_settings(rows.sparkSession, FULL_PATHS):
+        rows.collect()
+    return plan_of(rows).split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
@@ -73,7 +79,8 @@ def test_an_analysis_of_staged_files_reads_only_what_it_needs(spark, sample_fold
     [
         ("lga_month_drilldown", r"PartitionFilters: \[[^]]*year#\d+ >= 2024"),
         ("location_crash_history", r"PushedFilters: \[[^]]*EqualTo\(node_id,40002\)"),
-        ("recent_fatal_crashes", r"PushedFilters: \[[^]]*EqualTo\(severity_code,1\)"),
+        ("lga_month_drilldown", r"PushedFilters: \[[^]]*EqualTo\(lga_name,KELVARRA\)"),
+        ("road_name_search", r"(?s)partial_count.*Join.*/fact_crash.parquet"),
         ("road_name_search", r"StringStartsWith\(road_name_lower,quill\)"),
         ("lga_report_top_locations", r"WindowGroupLimit .* 5, Partial"),
     ],
@@ -98,3 +105,38 @@ def test_a_stored_fact_is_shuffled_once_and_only_its_summary_is_gathered(
 ):
     plan = plan_of(JOBS[name](spark, sample_warehouse))
     assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+
+
+@pytest.mark.parametrize(
+    ("name", "scanned"),
+    [("recent_fatal_crashes", "fatal_crash"), ("location_crash_history", "fact_crash")],
+)
+def test_a_drill_down_takes_one_scan(spark, sample_warehouse, name, scanned):
+    plan = executed_plan(JOBS[name](spark, sample_warehouse))
+    assert re.findall(r"/(\w+)\.parquet", plan) == [scanned]
+
+
+def test_all_measures_together_scan_no_fact_more_than_twice(spark, sample_warehouse, monkeypatch):
+    plans, materialise = [], totals.materialise
+
+    def recorded(rows: DataFrame, purpose: str) -> DataFrame:
+        plans.append(executed_plan(rows))
+        return materialise(rows, purpose)
+
+    monkeypatch.setattr(totals, "materialise", recorded)
+    plans.append(executed_plan(JOBS["ad_hoc_measure_query"](spark, sample_warehouse)))
+    scanned = sorted(re.findall(r"/fact_(\w+)\.parquet", "".join(plans)))
+    assert scanned == ["crash", "crash", "person", "vehicle"]
+
+
+def test_the_crash_fact_splits_a_node_with_a_third_of_the_crashes(spark, sample_warehouse):
+    def crowded(crashes: DataFrame) -> DataFrame:
+        return crashes.repartition(8).selectExpr("*", "explode(sequence(1, 6)) AS copy").selectExpr(
+            "* EXCEPT (node_id)", "IF(copy <= 2, 40001, node_id) AS node_id"
+        )
+
+    warehouse = Damaged(open_warehouse(spark, sample_warehouse), valid_crash=crowded)
+    del warehouse.run.record.tables["fact_crash"]
+    with spark_settings(spark, AT_SCALE):
+        plan = executed_plan(TABLES["fact_crash"].derive(warehouse).selectExpr("max(hash(*))"))
+    assert re.search(r"Join\(skew=true\) \[node_id", plan)
