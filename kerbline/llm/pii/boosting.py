@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from kerbline.llm.arrays import sigmoid
+
 _TREES = 40
 _DEPTH = 4
 _LEARNING_RATE = 0.4
@@ -15,10 +17,6 @@ _RIDGE = 1.0
 _LEAST_GAIN = 0.1
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 def boost(
     features: np.ndarray, labels: np.ndarray, trains: np.ndarray, array: str
 ) -> tuple[str, np.ndarray]:

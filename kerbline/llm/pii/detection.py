@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.arrays import sigmoid
 from kerbline.llm.documents import TEXT
 from kerbline.llm.expressions import excerpt, folded_before, let, with_excerpts
-from kerbline.llm.pii.boosting import boost, platt_scaling, sigmoid
+from kerbline.llm.pii.boosting import boost, platt_scaling
 from kerbline.llm.pii.patterns import FEATURES, KINDS, candidates, rule_spans
 
 _NEVER = 2.0

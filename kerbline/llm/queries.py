@@ -55,7 +55,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, from a chain that first judges whether it is junk."""
     docs = corpus_table(spark, folder)
     labels = corpus_table(spark, folder, "labels").withColumn("junk", 1 - F.col("quality"))
-    scores = score_toxicity(docs, fit_classifier_chain(docs, labels, ["junk", "toxic"]))
+    chain = fit_classifier_chain(docs, labels, ["junk", "toxic"], by_style=["junk"])
+    scores = score_toxicity(docs, chain)
     return scores.select("doc_id", "toxic", "toxic_score", "junk", "junk_score")
 
 

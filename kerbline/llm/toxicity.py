@@ -1,45 +1,38 @@
 """Toxicity scoring with a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Each category has a logistic regression on the words that a text contains and on the probabilities
-of the categories before it. In training, those probabilities come from models that have not seen
-the row, so that a later model trusts them only as far as they hold on new texts.
+Each category has a logistic regression on the terms that a text contains, which are its words and
+their stems, and on the probabilities of the categories before it. In training, those probabilities
+come from models that have not seen the row, so that a later model trusts them only as far as they
+hold on new texts.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from kerbline.llm.arrays import owners
+from kerbline.llm.arrays import owners, run_hashes
 from kerbline.llm.batches import Batches, Columns, flat, lists, map_batches, text_portions
 from kerbline.llm.documents import stored, texts_of
-from kerbline.llm.words import letters_and_digits, split_words
-from kerbline.session import concurrently
+from kerbline.llm.logistic import LinearModel, fit_logistic
+from kerbline.llm.words import Words, character_hashes, letters_and_digits, split_words
 
-
-@dataclass(frozen=True)
-class Link:
-    """One category's model: a weight for every word, then one for every earlier category."""
-
-    weights: np.ndarray
-    intercept: float
+_STEM_LETTERS = 5
+_NO_FOLD = -1
+_STYLE_MEASURES = 4
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """The categories in order, their models, and the sorted hashes of the words that count."""
+    """The categories in order, their models, and the sorted hashes of the terms that count."""
 
     categories: tuple[str, ...]
-    links: tuple[Link, ...]
+    links: tuple[LinearModel, ...]
     vocabulary: np.ndarray
 
 
@@ -47,31 +40,37 @@ def fit_classifier_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
+    by_style: Collection[str] = (),
     folds: int = 3,
     max_training_rows: int = 40_000,
+    max_training_terms: int = 8_000_000,
     vocabulary_size: int = 1 << 17,
 ) -> ClassifierChain:
     """Learn ``categories``, which are 0/1 columns of ``labels``, in the order given.
 
-    At most ``max_training_rows`` labelled ids are used, chosen by a hash, and of their words the
-    ``vocabulary_size`` that most texts have. A null label leaves the row out for that category,
-    and of an id's repeated labels the highest holds. A category whose examples are all alike, or
-    missing, gets a constant probability.
+    Those named in ``by_style``, such as spam, also see a text's length, variety and share of signs.
+    The others do not, so that no text is flagged as abusive for its shape.
+
+    At most ``max_training_rows`` labelled ids are used, chosen by a hash, and of their terms the
+    ``vocabulary_size`` that most texts have. If those texts hold over ``max_training_terms`` in
+    all, fewer are used, each still whole. A null label leaves the row out for that category, and
+    of an id's repeated labels the highest holds. A category without examples scores 0.5.
     """
-    marks = F.array(*(F.max(labels[name].cast("double")) for name in categories)).alias("labels")
+    marks = F.array(*(F.max(labels[name].cast("boolean")) for name in categories)).alias("labels")
     labelled = labels.groupBy("doc_id").agg(marks)
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     rows = texts_of(docs).join(F.broadcast(stored(sample, "label-sample")), "doc_id")
+    vocabulary = _commonest_terms(rows, vocabulary_size)
+    examples = _examples(rows, vocabulary, max_training_terms)
     # Copies of a text share a fold, or the models of the other folds would have seen it.
-    rows = rows.selectExpr("text", "labels", f"int(pmod(xxhash64(text), {folds})) AS fold")
-    vocabulary = _commonest_words(rows, vocabulary_size)
-    examples = stored(_with_word_numbers(rows, vocabulary), "examples")
+    examples = examples.withColumn("fold", F.pmod("lot", F.lit(folds)))
 
     links, without_fold = [], [[] for _ in range(folds)]
-    for position in range(len(categories)):
-        left_out = range(folds if position + 1 < len(categories) else 0)
-        features = _with_features(examples, position, without_fold, len(vocabulary))
-        whole, *partial = _fit_links(features, len(vocabulary) + position, left_out)
+    for position, category in enumerate(categories):
+        left_out = range(_NO_FOLD, folds if position + 1 < len(categories) else 0)
+        style = "style" if category in by_style else "transform(style, _ -> 0D) AS style"
+        own = examples.selectExpr("terms", style, "fold", f"labels[{position}] AS label")
+        whole, *partial = _fit_links(own, left_out, without_fold, len(vocabulary))
         links.append(whole)
         without_fold = [[*chain, link] for chain, link in zip(without_fold, partial)]
     return ClassifierChain(tuple(categories), tuple(links), vocabulary)
@@ -80,14 +79,14 @@ def fit_classifier_chain(
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """For every row its ``doc_id``, and per category ``<name>_score`` and the flag ``<name>``.
 
-    The flag is set above ``threshold``. A null or empty text is scored as one without known words.
+    The flag is set above ``threshold``. A null or empty text is scored as one without known terms.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def score(batches: Batches) -> Iterator[Columns]:
         model = shared.value
         for rows in text_portions(batches):
-            scores = _probabilities(model.links, *_word_numbers(rows["text"], model.vocabulary))
+            scores = _probabilities(model.links, *_features(rows["text"], model.vocabulary))
             columns = {"doc_id": rows["doc_id"]}
             for name, values in zip(model.categories, scores.T):
                 columns |= {f"{name}_score": values, name: values > threshold}
@@ -97,98 +96,96 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
     return map_batches(texts_of(docs), score, ", ".join(["doc_id long", *fields]))
 
 
-def _probabilities(links: Sequence[Link], offsets: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A row per text and a column per link, each computed from the words and those before it."""
-    text, scores = owners(offsets), np.zeros((len(offsets) - 1, len(links)))
+def _probabilities(
+    links: Sequence[LinearModel], offsets: np.ndarray, terms: np.ndarray, style: np.ndarray
+) -> np.ndarray:
+    """A row per text and a column per link, each of which also sees the columns before it."""
+    scores = np.zeros((len(offsets) - 1, len(links)))
     for position, link in enumerate(links):
-        margin = link.intercept + np.bincount(text, link.weights[words], len(scores))
-        margin += scores[:, :position] @ link.weights[len(link.weights) - position :]
-        scores[:, position] = np.exp(-np.logaddexp(0, -margin))
+        scores[:, position] = link.predict(offsets, terms, np.hstack([style, scores[:, :position]]))
     return scores
 
 
-def _word_numbers(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and the ascending, distinct numbers of each text's known words."""
-    distinct, text, word = _distinct_words(texts)
-    numbers = np.searchsorted(vocabulary, distinct)
-    known = (np.searchsorted(vocabulary, distinct, "right") > numbers)[word]
-    return np.searchsorted(text[known], np.arange(len(texts) + 1)), numbers[word[known]]
+def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The offsets and the distinct numbers of each text's known terms, and a row of its style.
 
-
-def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of all words, and the distinct pairs of a text and one of them."""
+    The style is the text's share of characters outside words, its variety, brevity and length.
+    """
     words = split_words(texts, letters_and_digits)
-    distinct, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
-    pairs = np.sort(owners(words.offsets) << 32 | which)
+    distinct, text, term = _distinct_terms(words)
+    numbers = np.searchsorted(vocabulary, distinct)
+    known = (np.searchsorted(vocabulary, distinct, "right") > numbers)[term]
+    offsets = np.searchsorted(text[known], np.arange(len(texts) + 1))
+
+    in_words = np.bincount(owners(words.offsets), words.ends - words.starts, len(texts))
+    size = np.diff(words.offsets) + 1
+    variety = np.bincount(text, minlength=len(texts)) / size
+    style = [1 - in_words / np.diff(words.text_starts), variety, size**-0.5, np.log(size)]
+    return offsets, numbers[term[known]], np.column_stack(style)
+
+
+def _distinct_terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms, and the distinct pairs of a text and one of them."""
+    characters = character_hashes(letters_and_digits).take(words.codes)
+    stem_ends = np.minimum(words.ends, words.starts + _STEM_LETTERS)
+    stems = run_hashes(characters, words.starts, stem_ends)
+    distinct, which = np.unique(np.append(words.hashes, stems).view(np.int64), return_inverse=True)
+    pairs = np.sort(np.tile(owners(words.offsets), 2) << 32 | which)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return distinct, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _commonest_words(rows: DataFrame, size: int) -> np.ndarray:
+def _commonest_terms(rows: DataFrame, size: int) -> np.ndarray:
     def count_texts(batches: Batches) -> Iterator[Columns]:
         for portion in text_portions(batches):
-            distinct, _, word = _distinct_words(portion["text"])
-            yield {"word": distinct, "texts": np.bincount(word)}
+            distinct, _, term = _distinct_terms(split_words(portion["text"], letters_and_digits))
+            yield {"term": distinct, "texts": np.bincount(term)}
+
+    counted = map_batches(rows.select("text"), count_texts, "term long, texts long")
+    spread = counted.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    return np.sort(spread.orderBy(F.desc("texts"), "term").limit(size).toArrow()["term"].to_numpy())
 
-    counted = map_batches(rows.select("text"), count_texts, "word long, texts long")
-    spread = counted.groupBy("word").agg(F.sum("texts").alias("texts")).where("texts > 1")
-    return np.sort(spread.orderBy(F.desc("texts"), "word").limit(size).toArrow()["word"].to_numpy())
 
+def _examples(rows: DataFrame, vocabulary: np.ndarray, max_terms: int) -> DataFrame:
+    """Texts as ``terms`` and ``style``, with ``labels`` and a ``lot`` that equal texts share."""
 
-def _with_word_numbers(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def number(batches: Batches) -> Iterator[Columns]:
         for portion in text_portions(batches):
-            offsets, words = _word_numbers(portion["text"], vocabulary)
-            numbers = lists(offsets, words.astype(np.int32))
-            yield {"words": numbers, "labels": portion["labels"], "fold": portion["fold"]}
-
-    return map_batches(rows, number, "words array<int>, labels array<double>, fold int")
-
-
-def _with_features(
-    examples: DataFrame, position: int, without_fold: Sequence[Sequence[Link]], words_known: int
-) -> DataFrame:
-    """The examples of one category, as their words and the out-of-fold earlier probabilities."""
-
-    def assemble(batches: Batches) -> Iterator[Columns]:
-        for rows in batches:
-            offsets, words = flat(rows["words"])
-            by_fold = np.stack([_probabilities(links, offsets, words) for links in without_fold])
-            earlier = by_fold[rows["fold"].to_numpy(), np.arange(len(rows))]
-            ends = np.repeat(offsets[1:], position)
-            slots = np.tile(words_known + np.arange(position), len(rows))
-            widened = offsets + position * np.arange(len(offsets))
-            sparse_vectors = {
-                "type": np.zeros(len(rows), np.int8),
-                "size": np.full(len(rows), words_known + position, np.int32),
-                "indices": lists(widened, np.insert(words, ends, slots)),
-                "values": lists(widened, np.insert(np.ones(len(words)), ends, earlier.ravel())),
-            }
-            features = pa.record_batch(sparse_vectors).to_struct_array()
-            yield {"label": rows["label"], "fold": rows["fold"], "features": features}
-
-    labelled = examples.selectExpr("words", "fold", f"labels[{position}] AS label").dropna()
-    schema = StructType.fromDDL("label double, fold int").add("features", VectorUDT())
-    return map_batches(labelled, assemble, schema)
-
-
-def _fit_links(features: DataFrame, width: int, left_out: Sequence[int]) -> list[Link]:
-    """A model of all the examples, then one without each of the folds ``left_out``."""
-    rows = stored(features, "features")
-    subsets = [rows, *(rows.where(F.col("fold") != fold) for fold in left_out)]
-    return concurrently(rows.sparkSession, lambda subset: _fit_link(subset, width), subsets)
-
-
-def _fit_link(rows: DataFrame, width: int) -> Link:
-    count, positive = rows.selectExpr("count(*)", "count_if(label = 1)").first()
-    if width == 0 or positive in (0, count):
-        return Link(np.zeros(width), math.log((positive + 1) / (count - positive + 1)))
-    # A mostly L1 penalty gives harmless words no weight at all, so that length alone flags no text.
-    model = LogisticRegression(
-        family="binomial",
-        regParam=1 / count,
-        elasticNetParam=0.9,
-        standardization=False,
-        maxIter=40,
-    ).fit(rows)
-    return Link(model.coefficients.toArray(), model.intercept)
+            offsets, terms, style = _features(portion["text"], vocabulary)
+            features = {"terms": lists(offsets, terms.astype(np.int32)), "style": style.tolist()}
+            yield {**features, "labels": portion["labels"], "lot": portion["lot"]}
+
+    schema = "terms array<int>, style array<double>, labels array<boolean>, lot long"
+    numbered = map_batches(rows.withColumn("lot", F.xxhash64("text")), number, schema)
+    examples = stored(numbered, "examples")
+    share = max_terms / (examples.selectExpr("sum(size(terms))").first()[0] or 1)
+    return examples.where(F.col("lot") / 2.0**64 + 0.5 <= share)
+
+
+def _fit_links(
+    examples: DataFrame,
+    left_out: Sequence[int],
+    without_fold: Sequence[Sequence[LinearModel]],
+    vocabulary: int,
+) -> list[LinearModel]:
+    """One category's models, each without one fold, fitted side by side."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        offsets, terms = flat(rows["terms"].combine_chunks())
+        style = flat(rows["style"].combine_chunks())[1].reshape(-1, _STYLE_MEASURES)
+        by_fold = np.stack([_probabilities(links, offsets, terms, style) for links in without_fold])
+        inputs = np.hstack([style, by_fold[rows["fold"].to_numpy(), np.arange(len(rows))]])
+        model = fit_logistic(offsets, terms, inputs, rows["label"].to_numpy(), vocabulary)
+        weights = {name: [values] for name, values in vars(model).items()}
+        return pa.table({"left_out": rows["left_out"][:1], **weights})
+
+    fitted = (
+        examples.withColumn("left_out", F.explode(F.lit(list(left_out))))
+        .where("label IS NOT NULL AND fold <> left_out")
+        .groupBy("left_out")
+        .applyInArrow(fit, "left_out int, of_terms array<double>, of_inputs array<double>")
+    )
+    models = {fold: LinearModel(*map(np.array, weights)) for fold, *weights in fitted.collect()}
+    inputs = 1 + _STYLE_MEASURES + len(without_fold[0])
+    untrained = LinearModel(np.zeros(vocabulary), np.zeros(inputs))
+    return [models.get(fold, untrained) for fold in left_out]

@@ -39,7 +39,7 @@ def test_unseen_posts_are_judged_right_in_both_categories(spark, chain):
 
 def test_a_later_model_builds_on_the_earlier_probability(chain):
     first, second = chain.links
-    assert len(second.weights) == len(first.weights) + 1 and second.weights[-1] > 2
+    assert len(second.of_inputs) == len(first.of_inputs) + 1 and second.of_inputs[-1] > 2
 
 
 def test_odd_and_long_texts_are_toxic_only_by_their_words(spark, chain):
@@ -58,7 +58,7 @@ def test_a_memorised_category_is_not_trusted(spark):
     marks = [(number, label, label) for number, (_, label) in rows]
     labels = spark.createDataFrame(marks, "doc_id long, first int, second int")
     chain = fit_classifier_chain(docs, labels, ["first", "second"], folds=2)
-    assert np.abs(chain.links[0].weights).max() > 0.3 and chain.links[1].weights[-1] < 0.5
+    assert np.abs(chain.links[0].of_terms).max() > 0.3 and chain.links[1].of_inputs[-1] < 0.5
 
 
 def test_without_labels_nothing_is_flagged(spark):
