@@ -6,10 +6,10 @@ import csv
 import io
 import re
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime
 
-from kerbline.sources.schemas import STAGED_COLUMNS, column_name
-from tests.builders import read_rows
+from kerbline.sources.schemas import DETAIL_KEYS, ROW_NUMBER, STAGED_COLUMNS, column_name
+from tests.builders import RawFiles, read_rows
 
 
 def delivered_records(folder: str) -> Iterator[tuple[dict, int, list[str | None]]]:
@@ -50,3 +50,27 @@ def sound_crash(row: dict[str, str | None]) -> tuple | None:
     harm = (counts["no_persons_killed"], counts["no_persons_inj_2"])
     clock = f"{row['accident_time']}:00"[:8]
     return day, clock, node if node > 0 else None, whole_number(row["severity"]), *harm
+
+
+def amended_files(folder: str) -> RawFiles:
+    """The staged tables after every usable delivered record has replaced the rows of its key."""
+
+    def precedence(record: tuple) -> tuple:
+        file, number, _ = record
+        return file["source_last_modified"] or datetime.min, file["file_id"], number
+
+    def key_of(table: str, row: dict) -> tuple:
+        return row["accident_no"], row[DETAIL_KEYS.get(table, "accident_no")]
+
+    latest = {table: {} for table in STAGED_COLUMNS}
+    for serial, (file, _, fields) in enumerate(sorted(delivered_records(folder), key=precedence)):
+        table = file["file_name"].removesuffix(".csv")
+        row = {ROW_NUMBER: -serial - 1, **dict(zip(STAGED_COLUMNS[table], fields))}
+        is_keyed = table in DETAIL_KEYS and None not in key_of(table, row)
+        if is_keyed or table == "accident" and sound_crash(row):
+            latest[table][key_of(table, row)] = row
+    files = RawFiles()
+    for table, delivered in latest.items():
+        kept = [row for row in read_rows(folder, table) if key_of(table, row) not in delivered]
+        files.rows[table] = [*kept, *delivered.values()]
+    return files

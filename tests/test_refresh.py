@@ -11,7 +11,16 @@ from kerbline.sources.landing import open_landing
 from kerbline.sources.runs import RunStore
 from kerbline.warehouse.access import open_warehouse
 from tests.builders import RawFiles, crash_csv, crash_number, table_csv
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_by_definition
+from tests.plain_python import amended_files
+
+AREA_YEARS = """
+    SELECT year, lga_name, count(*), count_if(is_ksi), sum(killed), count(DISTINCT node_id),
+        sum(v), sum(p), sum(v * is_ksi::INT), sum(p * is_ksi::INT)
+    FROM placed_crash AS c,
+        (SELECT count(*) AS v FROM kept_vehicle WHERE accident_no = c.accident_no),
+        (SELECT count(*) AS p FROM kept_person WHERE accident_no = c.accident_no)
+    GROUP BY ALL"""
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +76,15 @@ def test_only_patches_are_written_and_files_are_applied_once(spark, refreshed):
     assert [row.file_id for row in store.history("refused_file").collect()] == [3]
     unusable = store.history("unusable_record").select("file_id", "source_row_number")
     assert_same_rows(unusable.collect(), [(2, 2), (4, 3)])
+
+
+def rebuilt_from_scratch(folder: str, scratch) -> list[tuple]:
+    before = {row[:2]: row[2] for row in rows_by_definition(folder, AREA_YEARS)}
+    amended = amended_files(folder).write(scratch)
+    after = {row[:2]: row[2:] for row in rows_by_definition(amended, AREA_YEARS)}
+    return [(*key, before.get(key, 0), *after.get(key, [0] * 8)) for key in before | after]
+
+
+def test_the_refreshed_sample_equals_a_rebuild_from_amended_files(spark, sample_folder, tmp_path):
+    result = incremental_star_refresh(spark, sample_folder).collect()
+    assert_same_rows(result, rebuilt_from_scratch(sample_folder, tmp_path))
