@@ -36,7 +36,7 @@ from kerbline.llm.documents import IDENTITY, NULL_KEY, identified, rows_identifi
 from kerbline.llm.minhash import Similarity
 from kerbline.llm.words import all_but_space, split_words
 from kerbline.operators.components import connected_components
-from kerbline.operators.keys import join_parents
+from kerbline.operators.keys import join_parents, key_counts
 
 _TILE = ["bucket", "tile"]
 _WORDING = ["wording", "copies", *IDENTITY]
@@ -45,11 +45,12 @@ _SKETCH = """doc_id long, doc_key long, text_hash long,
 _SURVIVOR = """bucket long, tile long, wording long, copies long, doc_key long, text_hash long,
     seat int, others array<int>"""
 _BLOCK_SHINGLES = 1_000_000
+_NEARBY_BLOCKS = 3
 _PAIRS_AT_ONCE = 50_000
 
 
 class SimilarityJoin:
-    """The similar documents of a corpus. Creating it reads and sketches every text.
+    """The similar documents of a corpus. Creating it sketches and buckets every text.
 
     Words are separated by white space and compared without case. A text of fewer words than a
     shingle is similar only to the same words; null, empty and blank texts are all alike. A null id
@@ -60,7 +61,7 @@ class SimilarityJoin:
     def __init__(
         self, docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
     ) -> None:
-        self._docs, self._similarity, self._block_size = docs, similarity, block_size
+        self._docs, self._similarity = docs, similarity
         sketches = map_batches(identified(docs), partial(_sketch, similarity=similarity), _SKETCH)
         self._sketches = stored(sketches, "sketches")
         wordings = self._sketches.groupBy("digest").agg(
@@ -69,6 +70,7 @@ class SimilarityJoin:
         )
         numbered = ("monotonically_increasing_id() AS wording", "digest", "copies", "first.*")
         self._wordings = stored(wordings.selectExpr(*numbered), "wordings")
+        self._places = stored(_shared_places(self._wordings, similarity, block_size), "places")
 
     def classes(self) -> DataFrame:
         """For every row its ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
@@ -76,19 +78,33 @@ class SimilarityJoin:
         A class is all that chains of similar texts connect, named after its lowest id. A row's
         links are the other rows that are similar to it, copies and repeats of itself included.
         """
-        members = self._members()
+        found = self._links(_against_all(self._places))
+        counts = found.groupBy("wording").agg(F.sum("links").alias("links"))
+        members = _with_component(self._wordings, found).join(counts, "wording", "left")
         totals = members.groupBy("component").agg(
             F.expr(f"nullif(min(doc_key), {NULL_KEY}) AS class_id"),
             F.expr("sum(copies) AS class_size"),
         )
         classed = join_parents(members, totals, ["component"])
         return join_parents(self._sketches.select("doc_id", "digest"), classed, ["digest"]).select(
-            "doc_id", "class_id", "class_size", F.expr("links + copies - 1 AS n_links")
+            "doc_id", "class_id", "class_size", F.expr("coalesce(links, 0) + copies - 1 AS n_links")
         )
 
     def representatives(self) -> DataFrame:
-        """One row of each class, with all its columns: the one with the lowest id."""
-        firsts = self._members().groupBy("component").agg(F.min(F.struct(IDENTITY)).alias("first"))
+        """One row of each class, with all its columns: the one with the lowest id.
+
+        Classes do not need every link. A block first meets only its neighbours. In a bucket with
+        more blocks than that covers, whatever is then still outside the largest class meets all the
+        rest. So a huge group of near copies costs work in proportion to its size, not its square.
+        """
+        nearby = f"greatest(own - {_NEARBY_BLOCKS}, 0), least(own + {_NEARBY_BLOCKS}, blocks - 1)"
+        found = self._links(self._places.withColumn("meets", F.expr(f"sequence({nearby})")))
+        unfinished = self._places.where(F.col("blocks") > _NEARBY_BLOCKS + 1)
+        if not unfinished.isEmpty():
+            strays = _strays_against_all(stored(_with_component(unfinished, found), "crowds"))
+            found = found.union(self._links(strays))
+        members = _with_component(self._wordings, found)
+        firsts = members.groupBy("component").agg(F.min(F.struct(IDENTITY)).alias("first"))
         return rows_identified_by(self._docs, firsts.select("first.*"))
 
     def pairs(self) -> DataFrame:
@@ -97,7 +113,8 @@ class SimilarityJoin:
         A wording is named by its lowest id, as in ``wordings``, and the lower id comes first.
         """
         list_links = partial(_list_links, similarity=self._similarity)
-        return map_batches(self._tiles(), list_links, "a long, b long, jaccard double").selectExpr(
+        tiles = self._tiles(_against_all(self._places))
+        return map_batches(tiles, list_links, "a long, b long, jaccard double").selectExpr(
             f"nullif(least(a, b), {NULL_KEY}) AS doc_id_a",
             f"nullif(greatest(a, b), {NULL_KEY}) AS doc_id_b",
             "jaccard",
@@ -108,55 +125,34 @@ class SimilarityJoin:
         names = self._wordings.selectExpr("digest", f"nullif(doc_key, {NULL_KEY}) AS wording_id")
         return join_parents(self._sketches, names, ["digest"]).select("doc_id", "wording_id")
 
-    def _members(self) -> DataFrame:
-        """Every wording with its ``component`` and its ``links`` to rows of other wordings."""
+    def _links(self, places: DataFrame) -> DataFrame:
+        """Per tile and linked wording, its ``links`` there and the ``root`` that they lead to."""
         summarise = partial(_summarise_links, similarity=self._similarity)
-        found = map_batches(self._tiles(), summarise, "wording long, root long, links long")
-        found = stored(found, "links")
-        forest = found.where("wording <> root").selectExpr("wording AS a", "root AS b").distinct()
-        components = connected_components(forest).withColumnRenamed("vertex", "wording")
-        counts = found.groupBy("wording").agg(F.sum("links").alias("links"))
-        return (
-            self._wordings.join(counts.join(components, "wording"), "wording", "left")
-            .withColumn("component", F.coalesce("component", "wording"))
-            .fillna({"links": 0})
-        )
+        schema = "wording long, root long, links long"
+        return stored(map_batches(self._tiles(places), summarise, schema), "links")
 
-    def _tiles(self) -> DataFrame:
-        """The wordings that have surviving candidates, with their texts, sorted by tile."""
-        prune = partial(_prune, similarity=self._similarity)
-        survivors = map_batches(_by_tile(self._tiled_signatures(), "side"), prune, _SURVIVOR)
-        texts = identified(self._docs).select(*IDENTITY, "text").dropDuplicates(IDENTITY)
-        return _by_tile(stored(survivors, "candidates").join(texts, IDENTITY), "seat")
-
-    def _tiled_signatures(self) -> DataFrame:
-        """A row per wording and tile. In a tile of two blocks, ``side`` is -1 or 1, otherwise 0."""
-        bands, width = self._similarity.bands, self._similarity.band_values * minhash.VALUE.itemsize
-        of_band = f"xxhash64(substr(signature, band * {width} + 1, {width}))"
-        # The remainder of a bucket's number is its band.
-        buckets = f"""transform(sequence(0, {bands - 1}), band ->
-            {of_band} div {2 * bands} * {bands} + band)"""
-        banded = self._wordings.selectExpr("wording", "shingles", f"explode({buckets}) AS bucket")
-        load = f"greatest(count(*) / {self._block_size}, sum(shingles) / {_BLOCK_SHINGLES})"
-        shared = (
-            banded.groupBy("bucket")
-            .agg(F.expr("count(*) AS size"), F.expr(f"ceil({load}) AS blocks"))
-            .where("size > 1")
-            .drop("size")
-        )
-        return (
-            join_parents(banded.drop("shingles"), shared, ["bucket"])
+    def _tiles(self, places: DataFrame) -> DataFrame:
+        """The wordings that have surviving candidates, with their texts, sorted by tile.
+
+        A place is in one tile per block that it ``meets``. In a tile of two blocks its ``side`` is
+        -1 or 1, otherwise 0.
+        """
+        tiled = (
+            places.select("wording", "bucket", "own", "meets")
             .join(self._wordings, "wording")
-            .withColumn("own", F.expr("pmod(xxhash64(digest), blocks)"))
-            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+            .withColumn("other", F.explode("meets"))
             .selectExpr(
                 "bucket",
-                "least(own, other) * blocks + greatest(own, other) AS tile",
+                "shiftleft(least(own, other), 32) + greatest(own, other) AS tile",
                 "int(signum(own - other)) AS side",
                 "signature",
                 *_WORDING,
             )
         )
+        prune = partial(_prune, similarity=self._similarity)
+        survivors = stored(map_batches(_by_tile(tiled, "side"), prune, _SURVIVOR), "candidates")
+        texts = identified(self._docs).select(*IDENTITY, "text").dropDuplicates(IDENTITY)
+        return _by_tile(survivors.join(texts, IDENTITY), "seat")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -164,6 +160,63 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return SimilarityJoin(docs, similarity).representatives()
 
 
+def _shared_places(wordings: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Each ``wording`` in each ``bucket`` that it shares, with its ``own`` of the ``blocks``."""
+    bands, width = similarity.bands, similarity.band_values * minhash.VALUE.itemsize
+    of_band = f"xxhash64(substr(signature, band * {width} + 1, {width}))"
+    # The remainder of a bucket's number is its band.
+    bucket = f"{of_band} div {2 * bands} * {bands} + band"
+    buckets = f"explode(transform(sequence(0, {bands - 1}), band -> {bucket})) AS bucket"
+    banded = wordings.selectExpr("wording", "shingles", buckets)
+    load = f"greatest(count(*) / {block_size}, sum(shingles) / {_BLOCK_SHINGLES})"
+    shared = (
+        banded.groupBy("bucket")
+        .agg(F.expr("count(*) AS size"), F.expr(f"ceil({load}) AS blocks"))
+        .where("size > 1")
+    )
+    return join_parents(banded, shared, ["bucket"]).selectExpr(
+        "wording", "bucket", "blocks", "pmod(xxhash64(wording, bucket), blocks) AS own"
+    )
+
+
+def _against_all(places: DataFrame) -> DataFrame:
+    return places.withColumn("meets", F.expr("sequence(0, blocks - 1)"))
+
+
+def _strays_against_all(places: DataFrame) -> DataFrame:
+    """Move the wordings outside their bucket's largest component into leading blocks of their own.
+
+    The remaining blocks meet only those, since a link among them would connect nothing new.
+    """
+    crowds = (
+        key_counts(places, ["bucket", "component"])
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(row_count, component)).component AS largest"),
+            F.expr("1 - max(row_count) / sum(row_count) AS stray_share"),
+        )
+        .where("stray_share > 0")
+    )
+    return (
+        join_parents(places, crowds, ["bucket"])
+        .selectExpr("*", "ceil(blocks * stray_share) AS front", "component <> largest AS strays")
+        .selectExpr(
+            "wording",
+            "bucket",
+            "if(strays, pmod(xxhash64(wording), front), front + own) AS own",
+            "sequence(0, front - 1 + if(strays, blocks, 0)) AS meets",
+        )
+    )
+
+
+def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the ``component`` that the links ``found`` put each row's wording in."""
+    forest = found.where("wording <> root").selectExpr("wording AS a", "root AS b").distinct()
+    components = connected_components(forest).withColumnRenamed("vertex", "wording")
+    linked = rows.join(components, "wording", "left")
+    return linked.withColumn("component", F.coalesce("component", "wording"))
+
+
 def _by_tile(rows: DataFrame, order: str) -> DataFrame:
     """A tile's work far outweighs its bytes, so the partitions are not left to be coalesced."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from kerbline.llm import near_duplicates
 from kerbline.llm.minhash import Similarity, fewest_agreements, plausible_pairs, signatures
 from kerbline.llm.near_duplicates import SimilarityJoin
 from tests.comparison import assert_same_rows
@@ -85,6 +86,24 @@ def test_one_whole_row_of_each_class_stays(spark, join, classes):
     assert set(ids) == {class_id for _, class_id, _, _ in classes}
 
 
+def test_a_crowd_of_near_copies_is_resolved_exactly_without_all_its_tiles(
+    spark, classes, monkeypatch
+):
+    words = " ".join(invented_words(random.Random(15), 300))
+    crowd = [(number, f"{words} {number}") for number in range(20_000, 20_300)]
+    tiled, by_tile = [], near_duplicates._by_tile
+
+    def counted(rows, order: str):
+        tiled.append(rows.count())
+        return by_tile(rows, order)
+
+    monkeypatch.setattr(near_duplicates, "_by_tile", counted)
+    kept = SimilarityJoin(documents(spark, [*ROWS, *crowd]), block_size=4).representatives()
+    assert {row.doc_id for row in kept.collect()} == {20_000, *(row[1] for row in classes)}
+    in_all_tiles = len(crowd) * Similarity().bands * len(crowd) / 4
+    assert len(tiled) == 4 and sum(tiled) < in_all_tiles / 5
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert SimilarityJoin(documents(spark, [])).classes().isEmpty()
 
