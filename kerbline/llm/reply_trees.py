@@ -48,7 +48,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     turns = stored(join_parents(steps, chosen, _PATH), "turns")
     contents = known.agg(F.max(F.struct("role", "text")).alias("content"))
-    return join_parents(turns, contents, _MESSAGE).selectExpr(
+    # A message lies on many paths only if all are kept; otherwise its text need not move again.
+    join = join_parents if branches is None else DataFrame.join
+    return join(turns, contents, _MESSAGE).selectExpr(
         "conv_id", "branch", "path_score", "turns - 1 - height AS turn", "message_id", "content.*"
     )
 
