@@ -32,6 +32,13 @@ TALLIES = {
     "vehicles_in_ksi_crash": f"count_if({IS_KSI_CRASH})",
     "vehicles_in_fatal_crash": f"count_if({IS_FATAL_CRASH})",
 }
+BY_SEVERITY = (
+    "crashes",
+    "fatal_crashes",
+    "serious_injury_crashes",
+    "other_injury_crashes",
+    "ksi_crashes",
+)
 
 
 def tally(*names: str) -> list[Column]:

@@ -101,7 +101,10 @@ def train(people: DataFrame) -> LogisticRegressionModel:
     learner = LogisticRegression(
         weightCol="row_count", regParam=1 / total, standardization=False, maxIter=50, tol=1e-4
     )
-    return learner.fit(_with_features(weighted))
+    model = learner.fit(_with_features(weighted))
+    if model.summary.totalIterations >= learner.getMaxIter():
+        logger.warning("the risk model has not converged in %d steps", learner.getMaxIter())
+    return model
 
 
 def score(model: LogisticRegressionModel, people: DataFrame) -> DataFrame:

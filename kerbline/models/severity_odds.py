@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from kerbline.settings import COMPLETE_YEARS, UNKNOWN
 from kerbline.warehouse.access import Source, open_warehouse
 from kerbline.warehouse.conditions import SURFACE, WEATHER
 
+logger = logging.getLogger(__name__)
+
 # Each factor and the member against which its other members are measured.
 BASELINES = {
     "speed_band": "60-70 km/h",
@@ -86,7 +90,8 @@ def fit_ridge_logistic(design: np.ndarray, events: np.ndarray, trials: np.ndarra
         largest_move = np.abs(design @ step).max()
         coefficients -= step / max(1.0, largest_move)
         if largest_move < _CONVERGED:
-            break
+            return coefficients
+    logger.warning("the odds have not converged; the last step moved them by %.2g", largest_move)
     return coefficients
 
 

@@ -33,7 +33,7 @@ from kerbline.sources.staged import Staged, StagedSource, open_staged
 from kerbline.warehouse import dimensions, locations, lookups, star
 from kerbline.warehouse.access import FULL_LOAD, Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
-from kerbline.warehouse.tables import FATAL_CRASH_TABLE, TABLES
+from kerbline.warehouse.tables import FATAL_CRASH_TABLE, RHYTHM_TABLE, TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -177,7 +177,7 @@ def _patch_locations(refreshed: Warehouse, loaded: Warehouse, amended: Warehouse
 
 
 def _update_dimensions(refreshed: Warehouse, previous: Warehouse) -> None:
-    """Rewrite the code lists and the calendar. A member keeps its key, and none is removed."""
+    """Rewrite the small tables. A member keeps its key, and none is removed."""
     keyed = {dimension.table: dimension for dimension in star.DIMENSIONS if dimension.natural_key}
     # The facts are not patched yet, so the builders must see the core tables alone.
     patched = ("valid_crash", "person", "code_description")
@@ -190,7 +190,7 @@ def _update_dimensions(refreshed: Warehouse, previous: Warehouse) -> None:
         refreshed.run.write(TABLES[name].layer, name, rows)
 
     code_lists = (lookup.table for lookup in lookups.LOOKUPS.values())
-    concurrently(refreshed.spark, rewrite, [*code_lists, *keyed, star.DATE.table])
+    concurrently(refreshed.spark, rewrite, [*code_lists, *keyed, star.DATE.table, RHYTHM_TABLE])
 
 
 def _patch_facts(refreshed: Warehouse, loaded: Warehouse) -> None:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import dates
 from kerbline.functions.ratios import percent, percent_change, percent_of_total
-from kerbline.functions.tallies import add_up, tally
+from kerbline.functions.tallies import BY_SEVERITY, add_up, tally
 from kerbline.operators.summaries import summarise, union_all, with_literal_rows
 from kerbline.settings import UNKNOWN
 from kerbline.warehouse.access import Source, open_warehouse
+from kerbline.warehouse.tables import RHYTHM_TABLE
 
 
 def yearly_crash_summary(spark: SparkSession, source: Source, expose: bool = True) -> DataFrame:
@@ -58,22 +59,14 @@ def yearly_crash_summary(spark: SparkSession, source: Source, expose: bool = Tru
 
 def monthly_severity_trend(spark: SparkSession, source: Source, expose: bool = True) -> DataFrame:
     """Each month's crashes by severity, with totals over the last twelve months that had any."""
-    tallies = (
-        "crashes",
-        "fatal_crashes",
-        "serious_injury_crashes",
-        "other_injury_crashes",
-        "ksi_crashes",
-    )
-    month = F.trunc("crash_date", "month").alias("month_start")
     twelve = Window.orderBy("month_start").rowsBetween(-11, Window.currentRow)
-    trend = summarise(open_warehouse(spark, source).crashes(), [month], tally(*tallies)).select(
+    trend = _rhythm_by(spark, source, ["month_start"]).select(
         dates.year_month("month_start").alias("year_month"),
         F.year("month_start").alias("year"),
         F.month("month_start").alias("month_number"),
         "month_start",
         dates.is_complete_year("year(month_start)").alias("is_analysis_period"),
-        *tallies,
+        *BY_SEVERITY,
         F.sum("crashes").over(twelve).alias("crashes_rolling_12m"),
         F.sum("ksi_crashes").over(twelve).alias("ksi_crashes_rolling_12m"),
         (F.count("crashes").over(twelve) == 12).alias("has_full_12m_window"),
@@ -126,10 +119,9 @@ def crashes_by_year_weekday_hour(
     """Crashes per year, weekday and hour, with the number of such weekdays to divide by."""
     tallies = ("crashes", "ksi_crashes", "fatal_crashes")
     weekday = "day_of_week_number"
-    keys = ["year", dates.weekday_number("crash_date").alias(weekday), "hour"]
     # A year has 52 weeks and one or two days more: its first weekday and its last.
     extra_days = "weekday(make_date(year, 1, 1)) + 1, weekday(make_date(year, 12, 31)) + 1"
-    cells = summarise(open_warehouse(spark, source).crashes(), keys, tally(*tallies)).select(
+    cells = _rhythm_by(spark, source, ["year", weekday, "hour"]).select(
         "year",
         weekday,
         "hour",
@@ -183,6 +175,12 @@ def register_views(spark: SparkSession, source: Source) -> None:
         warehouse.run.read(name).createOrReplaceTempView(name)
 
 
+def _rhythm_by(spark: SparkSession, source: Source, keys: list[str]) -> DataFrame:
+    """The summary's size depends on the calendar alone, so it is rolled up without a shuffle."""
+    rhythm = open_warehouse(spark, source).table(RHYTHM_TABLE).coalesce(1)
+    return rhythm.groupBy(keys).agg(*add_up(*BY_SEVERITY))
+
+
 def _as_view(rows: DataFrame, name: str, expose: bool) -> DataFrame:
     if expose:
         rows.createOrReplaceTempView(name)

@@ -12,8 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.dates import date_key
+from kerbline.functions.dates import date_key, weekday_number
+from kerbline.functions.tallies import BY_SEVERITY, tally
 from kerbline.operators.keys import join_parents
+from kerbline.operators.summaries import summarise
 from kerbline.quality.screening import COUNTS
 from kerbline.settings import NOT_APPLICABLE, NOT_APPLICABLE_KEY, UNKNOWN_KEY
 from kerbline.warehouse import star
@@ -65,6 +67,13 @@ def with_areas(crashes: DataFrame, areas: DataFrame) -> DataFrame:
     return join_parents(crashes, areas, ["node_id"], "left")
 
 
+def crash_rhythm(crashes: DataFrame) -> DataFrame:
+    """Crashes by severity per month, weekday and hour: at most 2,016 rows a year."""
+    month = F.trunc("crash_date", "month").alias("month_start")
+    weekday = weekday_number("crash_date").alias("day_of_week_number")
+    return summarise(crashes, ["year", month, weekday, "hour"], tally(*BY_SEVERITY))
+
+
 def _keyed(rows: DataFrame, fact: Fact, members: Members, *measures: str) -> DataFrame:
     """The fact's grain, dimension keys, natural codes and measures."""
     computed = {

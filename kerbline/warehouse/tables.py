@@ -32,6 +32,7 @@ LAYERS = {SCREENING: "work", CORE: "core", DIMENSIONS: "analytics", FACTS: "anal
 
 POPULATION_TABLE = "lga_population"
 FATAL_CRASH_TABLE = "fatal_crash"
+RHYTHM_TABLE = "crash_rhythm"
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,7 @@ TABLES: dict[str, Table] = {
     ),
     POPULATION_TABLE: Table(DIMENSIONS, _populations),
     "fact_crash": Table(FACTS, _crash_fact, ("year",), ("lga_name", "node_id", "crash_date")),
+    RHYTHM_TABLE: Table(FACTS, lambda w: facts.crash_rhythm(w.valid_crashes)),
     FATAL_CRASH_TABLE: Table(FACTS, _fatal_crashes),
     "fact_person": Table(FACTS, lambda w: w.fact(star.PERSON), ("year",)),
     "fact_vehicle": Table(FACTS, lambda w: w.fact(star.VEHICLE), ("year",)),
