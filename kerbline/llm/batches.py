@@ -55,6 +55,7 @@ def map_batches(
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([columns[name] for name in fields.names], schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, declared)
 

@@ -55,6 +55,8 @@ class Vocabulary:
         encoder = _encoder(self.definition.value, self.specials_as_text)
         for rows in text_portions(batches, _PORTION_BYTES):
             offsets, ids = encoder.encode(rows["text"])
+            # Arrow's allocator would keep the outgrown copies of the known words for good.
+            pa.default_memory_pool().release_unused()
             yield rows, offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id)
 
 
