@@ -10,6 +10,7 @@ import pytest
 
 from kerbline.models.injury_risk import person_injury_risk_model, score_with_stored_model
 from kerbline.models.severity_odds import BASELINES, adjusted_severity_odds, fit_ridge_logistic
+from kerbline.models.shortfall import reporting_shortfall_forecast
 from kerbline.sources.runs import read_published
 from tests.builders import RawFiles
 from tests.comparison import assert_same_rows, rows_by_definition
@@ -104,3 +105,26 @@ def test_people_are_scored_even_without_training_data(spark, files, tmp_path):
     files.whole_crash(accident_date="2024-01-01")
     (scored,) = person_injury_risk_model(spark, files.write(tmp_path)).collect()
     assert scored.ksi_probability == pytest.approx(0.5)
+
+
+def test_the_forecast_continues_each_areas_months_and_trend(spark, files, tmp_path):
+    for year in range(2012, 2025):
+        files.whole_crash(accident_date=f"{year}-03-15")
+    for _ in range(3):
+        files.whole_crash(accident_date="2025-04-02")
+    # Thirteen crashes in the first January: its level is 1, and all months fall by 1/28 a year.
+    for _ in range(13):
+        files.whole_crash(accident_date="2012-01-10", node_id="200", lga_name="DUNMARROW")
+
+    rows = reporting_shortfall_forecast(spark, files.write(tmp_path)).collect()
+    assert len(rows) == 2 * 18
+    assert_same_rows(
+        [row for row in rows if any(row[2:])],
+        [
+            ("KELVARRA", "2025-03", 1.0, 0, 1.0),
+            ("KELVARRA", "2025-04", 0.0, 3, -3.0),
+            ("KELVARRA", "2026-03", 1.0, 0, 1.0),
+            ("TELLA-MIR", "2025-01", 0.75, 0, 0.75),
+            ("TELLA-MIR", "2026-01", 0.714286, 0, 0.714286),
+        ],
+    )
