@@ -15,24 +15,27 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.documents import TEXT
 from kerbline.llm.expressions import excerpt, with_excerpts
-from kerbline.llm.reply_trees import best_paths
+from kerbline.llm.reply_trees import BUNDLE, best_paths
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 
 def format_conversations(
-    messages: DataFrame, branches: int | None = 1, trained_roles: Collection[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int | None = 1,
+    trained_roles: Collection[str] = ("assistant",),
+    replies: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per path that ``best_paths`` chooses among ``messages``.
+    """One row per path that ``best_paths`` chooses among ``messages`` and their ``replies``.
 
     Gives ``conv_id``, ``branch``, ``path_score``, the ``formatted`` text, and as ``loss_mask`` the
     ``start`` and ``end``, in code points, of every text of ``trained_roles``. A null role or text
     is empty.
     """
-    path = ["conv_id", "branch", "path_score"]
+    path = [*BUNDLE, "branch", "path_score"]
     role = F.url_encode(F.coalesce("role", F.lit("")))
-    turns = best_paths(messages, branches).select(
+    turns = best_paths(messages, branches, replies).select(
         *path,
         "turn",
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("header"),
@@ -40,14 +43,15 @@ def format_conversations(
         F.col("role").isin(list(trained_roles)).alias("trained"),
     )
     size = F.length("header") + F.length("body") + len(TURN_END)
-    in_order = Window.partitionBy("conv_id", "branch").orderBy("turn")
+    in_order = Window.partitionBy(*BUNDLE, "branch").orderBy("turn")
     placed = turns.withColumn("end", F.sum(size).over(in_order) - len(TURN_END))
     written = F.struct("turn", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return placed.groupBy(path).agg(
+    conversations = placed.groupBy(path).agg(
         F.array_join(F.sort_array(F.collect_list(written))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_mask"),
     )
+    return conversations.drop("bundle")
 
 
 def read_turns(formatted: str = "formatted") -> Column:

@@ -3,6 +3,9 @@
 Self-joins double the reach of the parent links: to the grandparent, the fourth ancestor, the
 eighth. A message drops out once it has no ancestor that far, so the rounds shrink, and a thread of
 any depth takes a logarithmic number of them. Only ids take part; texts join the chosen paths.
+
+An ordinary tree's texts move once, to the partition where its paths are put together. Those of a
+large tree are first matched message by message, and each of its paths goes its own way.
 """
 
 from __future__ import annotations
@@ -11,26 +14,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.documents import stored
-from kerbline.operators.keys import join_parents
+from kerbline.operators.keys import join_parents, key_counts
 
 # The message comes first, as it is the key that ``join_parents`` spreads.
 _MESSAGE = ["message_id", "conv_id"]
 _PATH = ["leaf_id", "conv_id"]
 
+# What the turns of ``best_paths`` are partitioned by. No path is divided between bundles.
+BUNDLE = ["conv_id", "bundle"]
+
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def best_paths(
+    messages: DataFrame,
+    branches: int | None = 1,
+    replies: DataFrame | None = None,
+    large_tree: int = 10_000,
+) -> DataFrame:
     """The turns of each conversation's best ``branches`` root-to-leaf paths, or of all for None.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``.
+    Parents and scores may instead come, with both ids, in a table of their own: ``replies``.
     Paths rank by the mean of their non-null scores, unscored ones last; ties go to the longer path,
     then to the lower leaf id. Gives ``conv_id``, ``branch`` (the rank, from 1), ``path_score``,
-    ``turn`` (from 0), ``message_id``, ``role`` and ``text``.
+    ``turn`` (from 0), ``message_id``, ``role``, ``text`` and ``bundle``.
 
     A message whose parent is null or absent is a root. Rows without both ids, and messages whose
     ancestors form a cycle, lie on no path. A repeated message counts once, with the greatest of
-    its parents, of its scores, and of its pairs of role and text.
+    its parents, of its scores, and of its pairs of role and text. A tree is split between tasks if
+    its messages and chosen turns number over ``large_tree``; the paths do not depend on that.
     """
-    known = messages.dropna(subset=_MESSAGE).groupBy(_MESSAGE)
+    known = (messages if replies is None else replies).dropna(subset=_MESSAGE).groupBy(_MESSAGE)
     links = known.agg(F.max("parent_id").alias("parent_id"), F.max("score").alias("score"))
     links = stored(links, "reply-links")
     steps = stored(_steps_from_leaves(links), "paths")
@@ -46,12 +59,37 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     if branches is not None:
         chosen = chosen.where(F.col("branch") <= branches)
 
-    turns = stored(join_parents(steps, chosen, _PATH), "turns")
-    contents = known.agg(F.max(F.struct("role", "text")).alias("content"))
-    # A message lies on many paths only if all are kept; otherwise its text need not move again.
-    join = join_parents if branches is None else DataFrame.join
-    return join(turns, contents, _MESSAGE).selectExpr(
-        "conv_id", "branch", "path_score", "turns - 1 - height AS turn", "message_id", "content.*"
+    placed = join_parents(steps, chosen, _PATH).selectExpr(
+        "conv_id", "branch", "path_score", "turns - 1 - height AS turn", "message_id"
+    )
+    turns = stored(placed, "turns")
+    sizes = key_counts(links.select("conv_id").union(turns.select("conv_id")), ["conv_id"])
+    large = stored(sizes.where(F.col("row_count") > large_tree), "large-trees")
+    return _with_contents(turns, messages, large)
+
+
+def _with_contents(turns: DataFrame, messages: DataFrame, large: DataFrame) -> DataFrame:
+    """Give the turns their ``role`` and ``text``, and gather them by ``BUNDLE``."""
+    contents = messages.dropna(subset=_MESSAGE).select(
+        *_MESSAGE, F.struct("role", "text").alias("content")
+    )
+    unmatched = (
+        turns.unionByName(contents, allowMissingColumns=True)
+        .join(large, "conv_id", "left_anti")
+        .withColumn("bundle", F.lit(0))
+    )
+    of_large = (
+        contents.join(large, "conv_id", "left_semi")
+        .groupBy(_MESSAGE)
+        .agg(F.max("content").alias("content"))
+    )
+    matched = join_parents(turns, of_large, _MESSAGE).withColumn("bundle", F.col("branch"))
+    return (
+        unmatched.unionByName(matched)
+        .repartition(*BUNDLE)
+        .withColumn("content", F.max("content").over(Window.partitionBy(*BUNDLE, "message_id")))
+        .where("branch IS NOT NULL")
+        .select(*turns.columns, "content.*", "bundle")
     )
 
 

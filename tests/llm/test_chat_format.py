@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from statistics import fmean
 
+import pytest
+
 from kerbline.llm.chat_format import format_conversations, read_trained_texts, read_turns
 from kerbline.llm.reply_trees import best_paths
 from tests.comparison import assert_same_rows
@@ -33,7 +36,8 @@ def brute_force(rows, branches: int) -> list[tuple]:
     return expected
 
 
-def test_the_best_branches_equal_brute_force(spark):
+@pytest.mark.parametrize("large_tree", [12, 10_000])
+def test_the_best_branches_equal_brute_force(spark, large_tree):
     chance = random.Random(8)
     parent_of = {
         **{conv: lambda n: chance.randrange(-1, n) for conv in range(12)},
@@ -45,11 +49,29 @@ def test_the_best_branches_equal_brute_force(spark):
         for conv, parent in parent_of.items()
         for n in range(conv + 1)
     ]
-    found = best_paths(messages(spark, rows + rows[::7]), branches=2)
+    found = best_paths(messages(spark, rows + rows[::7]), branches=2, large_tree=large_tree)
     columns = ("conv_id", "branch", "turn", "message_id", "text")
     assert_same_rows(found.select(*columns).collect(), brute_force(rows, 2))
 
 
+def test_each_path_of_a_large_tree_is_a_bundle_of_its_own(spark):
+    rows = [(1, n, 0 if n else None, 0.0, "user", f"big {n}") for n in range(41)]
+    rows += [(2, n, 0 if n else None, 0.0, "user", f"small {n}") for n in range(3)]
+    found = best_paths(messages(spark, rows), None, large_tree=20)
+    bundles = found.groupBy("conv_id", "bundle").count().collect()
+    assert_same_rows(bundles, [*((1, branch, 2) for branch in range(1, 41)), (2, 0, 4)])
+
+
+def test_the_texts_of_ordinary_trees_are_shuffled_once(spark):
+    rows = messages(spark, [(1, 0, None, 1.0, "user", "Hi"), (1, 1, 0, 1.0, "assistant", "Hello")])
+    replies = rows.drop("role", "text")
+    formatted = format_conversations(rows.drop("parent_id", "score"), replies=replies)
+    read_back = formatted.select(read_turns().alias("turns"), "loss_mask")
+    assert [row.turns for row in read_back.collect()] == [[("user", "Hi"), ("assistant", "Hello")]]
+    plan = read_back._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"]
+
+
 def test_cycles_and_rows_without_ids_lie_on_no_path(spark):
     links = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, None), (1, None, 4), (None, 5, None)]
     found = best_paths(messages(spark, [(*link, 0.0, "user", "hi") for link in links]), None)
