@@ -1,5 +1,8 @@
 """Removing passages that the corpus already has, by hashing sliding spans of sentences.
 
+A copy may begin and end in the middle of a sentence, and then hold too few whole ones. So some
+spans have open ends: windows of words, thinned by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+
 Only hashes are grouped. Texts are shuffled once, to meet the hashes that they must give up.
 """
 
@@ -11,10 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import owners, run_hashes
+from kerbline.llm.arrays import offsets_of, owners, ranges, run_hashes
 from kerbline.llm.batches import Batches, Columns, flat, lists, map_batches, text_portions
 from kerbline.llm.documents import IDENTITY, identified, stored
 from kerbline.llm.words import Words, all_but_space, split_words
@@ -34,21 +38,34 @@ class SpanLength:
 
     They must be ``sentences`` in number and have ``words`` words between them. Fewer sentences
     will do if they have ``words_if_fewer``.
+
+    Wherever its sentences end, every passage of ``passage_words`` holds a span of ``window_words``.
+    Such a span takes a part of a sentence with it only if that part has ``fragment_words``.
     """
 
     sentences: int = 3
     words: int = 20
     words_if_fewer: int = 30
+    passage_words: int = 50
+    window_words: int = 35
+    fragment_words: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 < 2 * self.fragment_words <= self.window_words <= self.passage_words:
+            raise ValueError("a window must hold two fragments and fit into a passage")
 
 
 def remove_repeated_passages(docs: DataFrame, length: SpanLength = SpanLength()) -> DataFrame:
     """Remove every sentence that lies in a long enough run of sentences which occurred before.
 
     Before means in a document with a lower id, or earlier in the same text. Case and the kind of
-    white space are ignored. Gives one row per row: ``doc_id``, the remaining ``text``, its
-    ``sentences`` beforehand, ``removed_sentences``, ``removed_chars``, and the ``removed`` spans of
-    code points. A null text comes back empty. Rows with the same id do not precede one another, and
-    a null id comes last.
+    white space are ignored. A repeat of ``length.passage_words`` goes even from within a sentence,
+    though a few words may stay at either end.
+
+    Gives one row per row: ``doc_id``, the remaining ``text``, its ``sentences`` beforehand, the
+    wholly ``removed_sentences``, ``removed_chars``, and the ``removed`` spans of code points. A
+    null text comes back empty. Rows with the same id do not precede one another, and a null id
+    comes last.
     """
     rows = identified(docs)
     spans = map_batches(
@@ -99,7 +116,7 @@ def _cut(batches: Batches, length: SpanLength) -> Iterator[Columns]:
         goes = spans.covered_by(spans.repeat_within_text() | spans.listed_in(rows["lost"]))
         text, starts, ends = spans.stretches_of(goes)
         offsets = np.searchsorted(text, np.arange(len(rows) + 1))
-        remaining = rows["text"].to_pylist()
+        remaining, whole = rows["text"].to_pylist(), spans.whole_sentences(goes)
         for row in np.unique(text):
             own = slice(offsets[row], offsets[row + 1])
             kept = zip([0, *ends[own]], [*starts[own], None])
@@ -108,36 +125,26 @@ def _cut(batches: Batches, length: SpanLength) -> Iterator[Columns]:
             "doc_id": rows["doc_id"],
             "text": remaining,
             "sentences": np.bincount(spans.text_of_sentence, minlength=len(rows)),
-            "removed_sentences": np.bincount(spans.text_of_sentence[goes], minlength=len(rows)),
+            "removed_sentences": np.bincount(spans.text_of_sentence[whole], minlength=len(rows)),
             "removed_chars": np.bincount(text, ends - starts, len(rows)).astype(np.int64),
             "removed": lists(offsets, pa.StructArray.from_arrays([starts, ends], ["start", "end"])),
         }
 
 
 class _Spans:
-    """In several texts, the shortest long enough run that begins or ends with each sentence.
-
-    These runs cover every longer run completely, so no longer one needs hashing.
-    """
+    """The spans of several texts, as ranges of their words, in the order in which they begin."""
 
     def __init__(self, texts: pa.Array, length: SpanLength) -> None:
         self._words = words = split_words(texts, all_but_space)
         self._bounds = bounds = _sentence_bounds(words)
-        self._text_offsets = np.searchsorted(bounds, words.offsets)
-        self.text_of_sentence = owners(self._text_offsets)
-
-        count, each = len(bounds) - 1, np.arange(len(bounds) - 1)
-        backwards = count - _run_ends(bounds[-1] - bounds[::-1], length)[::-1]
-        firsts = np.concatenate([each, backwards])
-        stops = np.concatenate([_run_ends(bounds, length), each + 1])
-        text = np.tile(self.text_of_sentence, 2)
-        fits = (firsts >= self._text_offsets[text]) & (stops <= self._text_offsets[text + 1])
-        runs = np.unique(firsts[fits] * (count + 1) + stops[fits])
-        self._firsts, self._stops = np.divmod(runs, count + 1)
-
-        sentences = run_hashes(words.hashes, bounds[:-1], bounds[1:])
-        self.hashes = run_hashes(sentences, self._firsts, self._stops)
-        self.text = self.text_of_sentence[self._firsts]
+        self._fragment_words, self._text_of_word = length.fragment_words, owners(words.offsets)
+        self.text_of_sentence = self._text_of_word[bounds[:-1]]
+
+        kinds = (_sentence_runs(words, bounds, length), _windows(words, length))
+        firsts, stops, hashes = map(np.concatenate, zip(*kinds))
+        order = np.argsort(firsts, kind="stable")
+        self._firsts, self._stops, self.hashes = firsts[order], stops[order], hashes[order]
+        self.text = self._text_of_word[self._firsts]
 
     def repeat_within_text(self) -> np.ndarray:
         """Which spans stand earlier in their own text as well."""
@@ -150,15 +157,22 @@ class _Spans:
         return np.isin(_within(self.text, self.hashes), _within(owners(offsets), hashes))
 
     def covered_by(self, chosen: np.ndarray) -> np.ndarray:
-        """Which sentences lie in a chosen span."""
-        opened = np.bincount(self._firsts[chosen], minlength=len(self._bounds))
-        closed = np.bincount(self._stops[chosen], minlength=len(self._bounds))
-        return np.cumsum(opened - closed)[:-1] > 0
+        """Which words lie in a chosen span, with all of their sentence or a fragment of it."""
+        opened = np.bincount(self._firsts[chosen], minlength=self._bounds[-1] + 1)
+        closed = np.bincount(self._stops[chosen], minlength=self._bounds[-1] + 1)
+        covered, sizes = np.cumsum(opened - closed)[:-1] > 0, np.diff(self._bounds)
+        parts = np.diff(np.union1d(self._bounds, np.flatnonzero(np.diff(covered)) + 1))
+        needed = np.minimum(sizes, self._fragment_words)
+        return covered & (np.repeat(parts, parts) >= np.repeat(needed, sizes))
+
+    def whole_sentences(self, chosen: np.ndarray) -> np.ndarray:
+        """Which sentences consist of chosen words alone."""
+        return np.diff(offsets_of(chosen)[self._bounds]) == np.diff(self._bounds)
 
     def stretches_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, start and end of each stretch of chosen sentences, with the space after it."""
-        words, text = self._words, self.text_of_sentence
-        begins = np.append(words.starts[self._bounds[:-1]], len(words.codes))
+        """Text, start and end of each stretch of chosen words, with the space after it."""
+        words, text = self._words, self._text_of_word
+        begins = np.append(words.starts, len(words.codes))
         ends = np.minimum(begins[1:], words.text_starts[text + 1] - 1)[chosen]
         starts, text = begins[:-1][chosen], text[chosen]
         opens, closes = starts != np.roll(ends, 1), ends != np.roll(starts, -1)
@@ -166,6 +180,35 @@ class _Spans:
         return text[opens], starts[opens] - origin, ends[closes] - origin
 
 
+def _sentence_runs(words: Words, bounds: np.ndarray, length: SpanLength) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of the shortest long enough run that begins or ends with each sentence.
+
+    These runs cover every longer run completely, so no longer one needs hashing.
+    """
+    text_offsets = np.searchsorted(bounds, words.offsets)
+    count, each = len(bounds) - 1, np.arange(len(bounds) - 1)
+    backwards = count - _run_ends(bounds[-1] - bounds[::-1], length)[::-1]
+    firsts = np.concatenate([each, backwards])
+    stops = np.concatenate([_run_ends(bounds, length), each + 1])
+    text = np.tile(owners(text_offsets), 2)
+    fits = (firsts >= text_offsets[text]) & (stops <= text_offsets[text + 1])
+    firsts, stops = np.divmod(np.unique(firsts[fits] * (count + 1) + stops[fits]), count + 1)
+    sentences = run_hashes(words.hashes, bounds[:-1], bounds[1:])
+    return bounds[firsts], bounds[stops], run_hashes(sentences, firsts, stops)
+
+
+def _windows(words: Words, length: SpanLength) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of each passage's window with the lowest hash, as in all its copies."""
+    passages = np.maximum(np.diff(words.offsets) - length.passage_words + 1, 0)
+    firsts, size = ranges(words.offsets[:-1], passages), length.window_words
+    each = np.arange(len(words.hashes) - size + 1)
+    hashes = run_hashes(words.hashes, each, each + size)
+    if len(firsts):
+        lowest = sliding_window_view(hashes, length.passage_words - size + 1).argmin(axis=1)
+        firsts = np.flatnonzero(np.bincount(firsts + lowest[firsts]))
+    return firsts, firsts + size, hashes[firsts]
+
+
 def _within(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Hashes that are equal only within one text."""
     return hashes.view(np.int64) + text

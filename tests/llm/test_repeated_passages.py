@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from kerbline.llm.repeated_passages import SpanLength, remove_repeated_passages
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, id_order, invented_words
@@ -62,5 +64,56 @@ def test_a_common_passage_stays_only_in_its_first_document(spark):
     assert rows[7][1][start:end] == f"{passage} "
 
 
+@pytest.mark.parametrize("sentence_words", [27, 1_000])
+def test_a_passage_goes_even_from_the_middle_of_sentences(spark, sentence_words):
+    chance, length, rows, copies = random.Random(4), SpanLength(), [], {}
+    for number, size in enumerate([50] * 60 + [51, 75, 400]):
+        words = enumerate(invented_words(chance, size), 1)
+        passage = " ".join(word + "." * (at % sentence_words == 0) for at, word in words)
+        for doc_id in (number, number + 100):
+            head, tail = (" ".join(invented_words(chance, chance.randrange(30))) for _ in range(2))
+            rows.append((doc_id, f"{head} {passage} {tail}"))
+        copies[number + 100] = passage
+
+    most_left = 2 * (length.passage_words - length.window_words + length.fragment_words - 1)
+    for row in remove_repeated_passages(documents(spark, rows)).collect():
+        text = dict(rows)[row.doc_id]
+        if row.doc_id in copies:
+            ((start, end),), passage = row.removed, copies[row.doc_id]
+            assert row.text == text[:start] + text[end:]
+            assert text[start:end].strip() in passage
+            assert len(passage.split()) - len(text[start:end].split()) <= most_left
+        else:
+            assert row.text == text
+
+
+def test_a_quotation_and_the_shared_opening_of_a_new_sentence_stay(spark):
+    chance = random.Random(5)
+    quotation, rows, expected = " ".join(invented_words(chance, 34)), [], {}
+    for number in range(40):
+        passage = " ".join(sentence(chance, 20) for _ in range(3))
+        for doc_id in (number, number + 100):
+            own = f"And so it was that {doc_id} {quotation} {doc_id} times."
+            rows.append((doc_id, f"{passage} {own}"))
+            expected[doc_id] = own if doc_id > number else f"{passage} {own}"
+    cleaned = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in cleaned} == expected
+
+
+def test_a_short_fragment_stays_although_its_sentence_loses_another_part(spark):
+    chance, rows = random.Random(6), []
+    for number in range(40):
+        first, second = sentence(chance, 60), " ".join(invented_words(chance, 60))
+        rows += [(n, f"{first} And so it was that {n} {second}") for n in (number, number + 100)]
+    for row in remove_repeated_passages(documents(spark, rows)).where("doc_id >= 100").collect():
+        assert row.text.startswith(f"And so it was that {row.doc_id} ")
+        assert (len(row.removed), row.sentences, row.removed_sentences) == (2, 2, 1)
+
+
+def test_a_window_longer_than_a_passage_is_refused():
+    with pytest.raises(ValueError, match="fit into a passage"):
+        SpanLength(passage_words=30)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
