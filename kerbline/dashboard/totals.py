@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.dashboard.selection import Selection, selected_members
@@ -85,7 +85,12 @@ class _Cube:
 
         scan = Selection(tuple(n for n in self._columns if n != star.LOCATION.key), self._shared)
         rows = _with_members(warehouse, scan.keep(rows, sorted(_AREA_ATTRIBUTES)), own, scan)
-        self._rows = self._tallied(_across_bridge(warehouse, fact, rows, scan))
+        tallies, (other, beyond) = tally(*self._tallies), _bridge(fact)
+        if other == star.CRASH and scan.touched(beyond):
+            # However many people or vehicles a crash has, only their totals cross the bridge.
+            near = [name for name in self._columns if name not in scan.grouped_in(*beyond)]
+            rows, tallies = rows.groupBy("crash_id", *near).agg(*tallies), add_up(*self._tallies)
+        self._rows = self._tallied(_across_bridge(warehouse, fact, rows, scan), tallies)
         if len(selections) > 1:
             self._rows = materialise(self._rows.sortWithinPartitions("grain"), "fact-totals")
 
@@ -102,8 +107,7 @@ class _Cube:
         needed = {*selection.by, *(selection.filters.keys() - self._shared.keys())}
         return frozenset(star.LOCATION.key if n in self._joined_late else n for n in needed)
 
-    def _tallied(self, rows: DataFrame) -> DataFrame:
-        tallies = tally(*self._tallies)
+    def _tallied(self, rows: DataFrame, tallies: Sequence[Column]) -> DataFrame:
         if len(self._grains) == 1:
             return rows.groupBy(self._columns).agg(*tallies).withColumn("grain", F.lit(0))
         sets = rows.groupingSets(self._grains, *self._columns)

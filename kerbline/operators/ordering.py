@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.keys import key_counts
+from kerbline.operators.keys import join_parents, key_counts
 from kerbline.sources.files import materialise
 
 
@@ -31,7 +31,7 @@ def rank_by_counts(
         return as_good - tied + 1
 
     ranks = [rank_within(scope).alias(name) for name, scope in scopes.items()]
-    return rows.join(key_counts(rows, keys).repartition(1).select(*keys, *ranks), keys)
+    return join_parents(rows, key_counts(rows, keys).repartition(1).select(*keys, *ranks), keys)
 
 
 def top_with_ties(rows: DataFrame, value: str, count: int) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 
 from kerbline.catalog import JOBS
 from kerbline.dashboard import totals
+from kerbline.dashboard.selection import Selection
 from kerbline.operators.keys import join_parents, key_counts
+from kerbline.operators.ordering import rank_by_counts
+from kerbline.quality.checks import rejected_rows
+from kerbline.warehouse import star
 from kerbline.warehouse.access import open_warehouse
 from kerbline.warehouse.tables import TABLES
-from tests.damage import Damaged
+from tests.damage import Damaged, with_columns
 from tests.settings import spark_settings
 
 # Plans as on data far too large to broadcast, with a partition of a few kilobytes counting as hot.
@@ -140,3 +144,47 @@ def test_the_crash_fact_splits_a_node_with_a_third_of_the_crashes(spark, sample_
     with spark_settings(spark, AT_SCALE):
         plan = executed_plan(TABLES["fact_crash"].derive(warehouse).selectExpr("max(hash(*))"))
     assert re.search(r"Join\(skew=true\) \[node_id", plan)
+
+
+def test_a_crash_with_a_third_of_the_people_crosses_a_bridge_as_totals(
+    spark, sample_warehouse, monkeypatch
+):
+    intact, crossing = open_warehouse(spark, sample_warehouse), []
+    hot = intact.table("fact_crash").first().crash_id
+    crowded = with_columns(crash_id=f"IF(crash_id % 3 = 0, {hot}, crash_id)")
+
+    def recorded(rows: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
+        if keys == ["crash_id"]:
+            crossing.append(rows.where(f"crash_id = {hot}").count())
+        return join_parents(rows, parents, keys)
+
+    monkeypatch.setattr(totals, "join_parents", recorded)
+    request = (star.PERSON, Selection(("weather_category", "year")))
+    people = totals.FactTotals(Damaged(intact, fact_person=crowded), [request]).of(*request)
+    crowd = crowded(intact.table("fact_person")).where(f"crash_id = {hot}")
+    assert crowd.count() > 2_000 and crossing == [crowd.select("year").distinct().count()]
+    assert people.selectExpr("sum(people)").first()[0] == intact.table("fact_person").count()
+
+
+def test_rows_that_tie_in_a_ranking_are_split_between_tasks(spark):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 1, id % 900) AS crashes")
+    with spark_settings(spark, AT_SCALE):
+        ranked = rank_by_counts(rows, ["crashes"], {"place": []}).distinct()
+        assert "skew=true" in executed_plan(ranked.selectExpr("sum(id * place)"))
+
+
+@pytest.mark.parametrize("table", ["accident", "person"])
+def test_the_quarantine_splits_a_flood_of_malformed_crash_numbers(spark, files, tmp_path, table):
+    files.whole_crash()
+    for serial in range(30_000):
+        files.add(table, f"?{serial}")
+    folder = files.write(tmp_path / "small")
+    for name in files.rows:
+        parts = spark.read.parquet(f"{folder}/{name}.parquet").repartition(8)
+        parts.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    with spark_settings(spark, AT_SCALE):
+        rejected = rejected_rows(open_warehouse(spark, str(tmp_path)))
+        own = rejected.where(f"source_table = '{table}'").selectExpr("max(raw_record)")
+        joins = re.findall(r"\w+Join(\(skew=true\))? ", executed_plan(own))
+    assert joins and all(joins)
