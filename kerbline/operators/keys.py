@@ -30,19 +30,33 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS row_count"))
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join as growing with the data, so that neither side is broadcast.
+
+    Spark estimates a side's size from its compressed files, scaled down by the columns left out.
+    For a few key columns that can be a hundredth of what the driver and every task would hold.
+    """
+    return rows.hint("merge")
+
+
 def join_parents(
-    rows: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    bounded: bool = False,
 ) -> DataFrame:
     """A many-to-one join that stays balanced when one parent has a large share of the rows.
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle and
     no later step counts on the join's partitioning. Recomputing the key before and after the join
-    makes Spark forget how the rows are partitioned, which guarantees both. The parents' own shuffle
-    also measures them, so they are broadcast if they turn out small.
+    makes Spark forget how the rows are partitioned, which guarantees both. Only ``bounded``
+    parents, such as a code list or a histogram, may be broadcast instead.
     """
     key = keys[0]
     recomputed = F.expr(f"greatest({key}, {key})")
-    joined = rows.join(parents.withColumn(key, recomputed), list(keys), how)
+    parents = parents.withColumn(key, recomputed)
+    joined = rows.join(parents if bounded else growing(parents), list(keys), how)
     return joined.withColumn(key, recomputed)
 
 

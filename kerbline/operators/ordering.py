@@ -31,7 +31,8 @@ def rank_by_counts(
         return as_good - tied + 1
 
     ranks = [rank_within(scope).alias(name) for name, scope in scopes.items()]
-    return join_parents(rows, key_counts(rows, keys).repartition(1).select(*keys, *ranks), keys)
+    histogram = key_counts(rows, keys).repartition(1).select(*keys, *ranks)
+    return join_parents(rows, histogram, keys, bounded=True)
 
 
 def top_with_ties(rows: DataFrame, value: str, count: int) -> DataFrame:
