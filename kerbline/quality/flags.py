@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.categories import PEDESTRIANS, names_that_apply
+from kerbline.operators.keys import growing
 from kerbline.operators.summaries import union_all
 from kerbline.quality.screening import with_crash_id
 from kerbline.sources.staged import Staged
@@ -86,7 +87,7 @@ def crash_flags(staged: Staged, crashes: DataFrame) -> DataFrame:
         *(F.expr(f"count_if(source = {source}) AS {name}") for name, source in counts.items())
     )
     return (
-        crashes.join(counted, "crash_id", "left")
+        crashes.join(growing(counted), "crash_id", "left")
         .fillna(0, list(counts))
         .withColumn("dq_flags", raised_flags(CRASH_FLAGS))
         .select("crash_id", "accident_no", "person_rows", "vehicle_rows", "dq_flags")

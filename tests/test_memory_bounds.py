@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from kerbline.quality import checks
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
 from tests.settings import spark_settings
@@ -30,3 +31,7 @@ def growing_broadcasts(rows: DataFrame) -> list[str]:
 @pytest.mark.parametrize("table", [condition.table for condition in CONDITIONS])
 def test_conditions_are_matched_without_broadcasting_the_crashes(staged, table):
     assert not growing_broadcasts(staged.table(table))
+
+
+def test_flags_are_counted_without_broadcasting_crashes_or_their_details(staged):
+    assert not growing_broadcasts(checks.flag_results(staged))
