@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from kerbline.catalog import JOBS
 from kerbline.quality import checks
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
@@ -35,3 +36,7 @@ def test_conditions_are_matched_without_broadcasting_the_crashes(staged, table):
 
 def test_flags_are_counted_without_broadcasting_crashes_or_their_details(staged):
     assert not growing_broadcasts(checks.flag_results(staged))
+
+
+def test_vehicle_outcomes_broadcast_neither_crashes_nor_vehicles(spark, staged):
+    assert not growing_broadcasts(JOBS["vehicle_type_year_outcomes"](spark, staged, expose=False))
