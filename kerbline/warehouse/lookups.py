@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
+from kerbline.operators.keys import growing
 from kerbline.operators.summaries import spread_into_rows, union_all
 from kerbline.sources.staged import Staged
 
@@ -87,7 +88,7 @@ def _beside_extract(staged: Staged, lookups: Sequence[Lookup]) -> DataFrame:
     words = staged["crash_lite"].selectExpr(
         "accident_no", *(f"{lookup.name} AS {lookup.description}" for lookup in lookups)
     )
-    return codes.distinct().join(words.distinct(), "accident_no", "left")
+    return codes.distinct().join(growing(words.distinct()), "accident_no", "left")
 
 
 def described_codes(pairs: DataFrame) -> DataFrame:

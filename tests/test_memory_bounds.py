@@ -40,3 +40,7 @@ def test_flags_are_counted_without_broadcasting_crashes_or_their_details(staged)
 
 def test_vehicle_outcomes_broadcast_neither_crashes_nor_vehicles(spark, staged):
     assert not growing_broadcasts(JOBS["vehicle_type_year_outcomes"](spark, staged, expose=False))
+
+
+def test_the_person_fact_and_its_lookups_broadcast_only_code_lists(staged):
+    assert not growing_broadcasts(staged.table("fact_person"))
