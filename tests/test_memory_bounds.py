@@ -44,3 +44,7 @@ def test_vehicle_outcomes_broadcast_neither_crashes_nor_vehicles(spark, staged):
 
 def test_the_person_fact_and_its_lookups_broadcast_only_code_lists(staged):
     assert not growing_broadcasts(staged.table("fact_person"))
+
+
+def test_people_are_matched_without_broadcasting_crashes_or_vehicles(staged):
+    assert not growing_broadcasts(staged.table("person"))
