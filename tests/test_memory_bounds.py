@@ -12,6 +12,7 @@ from kerbline.catalog import JOBS
 from kerbline.quality import checks
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
+from tests.comparison import assert_same_rows
 from tests.settings import spark_settings
 from tests.test_query_plans import plan_of
 
@@ -48,3 +49,14 @@ def test_the_person_fact_and_its_lookups_broadcast_only_code_lists(staged):
 
 def test_people_are_matched_without_broadcasting_crashes_or_vehicles(staged):
     assert not growing_broadcasts(staged.table("person"))
+
+
+@pytest.mark.parametrize("table", ["valid_crash", "crash", "vehicle", "node"])
+def test_core_tables_broadcast_neither_crashes_nor_locations(staged, table):
+    assert not growing_broadcasts(staged.table(table))
+
+
+def test_crashes_screened_once_are_not_read_from_the_crash_file_again(staged):
+    screened = staged.screened_once()
+    assert "/accident.parquet" not in plan_of(screened.table("vehicle"))
+    assert_same_rows(screened.valid_crashes.collect(), staged.valid_crashes.collect())
