@@ -9,7 +9,7 @@ from kerbline.functions.categories import age_group_sort
 from kerbline.functions.dates import in_years
 from kerbline.functions.ratios import percent, percent_of_total, rank_by, ratio, rounded_ratio
 from kerbline.functions.tallies import add_up, tally
-from kerbline.operators.keys import key_counts
+from kerbline.operators.keys import growing, key_counts
 from kerbline.operators.summaries import summarise
 from kerbline.settings import COMPLETE_YEARS, UNKNOWN
 from kerbline.warehouse.access import Source, open_warehouse
@@ -62,12 +62,12 @@ def harm_to_others_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """How the people in each kind of vehicle fare against each other kind in their crash.
 
     A person counts once for every category among the crash's vehicles other than their own. Both
-    sides are reduced to categories per crash first, so a pile-up cannot multiply rows.
+    sides are reduced to categories per crash first, so a pile-up cannot multiply rows. The people
+    settle which crashes count, so the vehicles need not be matched with the crashes as well.
     """
     warehouse = open_warehouse(spark, source)
-    vehicles = warehouse.vehicles().where(in_years(COMPLETE_YEARS))
     fleets = (
-        key_counts(vehicles, ["crash_id", "vehicle_category"])
+        key_counts(warehouse.vehicle_details(), ["crash_id", "vehicle_category"])
         .groupBy("crash_id")
         .agg(F.expr("collect_list(struct(vehicle_category AS kind, row_count)) AS fleet"))
     )
@@ -80,7 +80,7 @@ def harm_to_others_matrix(spark: SparkSession, source: Source) -> DataFrame:
     )
     others = "filter(fleet, f -> f.row_count > int(is_aboard AND f.kind = person_category)).kind"
     paired = (
-        parties.join(fleets, "crash_id", "left")
+        parties.join(growing(fleets), "crash_id", "left")
         .withColumn("counterpart_category", F.explode_outer(F.expr(others)))
         .fillna(NO_OTHER_VEHICLE, ["counterpart_category"])
     )

@@ -60,3 +60,7 @@ def test_crashes_screened_once_are_not_read_from_the_crash_file_again(staged):
     screened = staged.screened_once()
     assert "/accident.parquet" not in plan_of(screened.table("vehicle"))
     assert_same_rows(screened.valid_crashes.collect(), staged.valid_crashes.collect())
+
+
+def test_the_harm_matrix_broadcasts_neither_vehicles_nor_fleets(spark, staged):
+    assert not growing_broadcasts(JOBS["harm_to_others_matrix"](spark, staged))
