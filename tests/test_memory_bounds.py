@@ -8,8 +8,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from kerbline.analyses.hotspots import ranked_locations
 from kerbline.catalog import JOBS
+from kerbline.models.injury_risk import model_inputs
 from kerbline.quality import checks
+from kerbline.quality.constraints import source_constraints
+from kerbline.quality.reconciliation import reconciled_totals
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
 from tests.comparison import assert_same_rows
@@ -64,3 +68,27 @@ def test_crashes_screened_once_are_not_read_from_the_crash_file_again(staged):
 
 def test_the_harm_matrix_broadcasts_neither_vehicles_nor_fleets(spark, staged):
     assert not growing_broadcasts(JOBS["harm_to_others_matrix"](spark, staged))
+
+
+def test_failing_keys_are_broadcast_only_while_they_are_few(staged, monkeypatch):
+    assert growing_broadcasts(checks.rejected_rows(staged))
+    monkeypatch.setattr("kerbline.operators.keys.MAX_BROADCAST_KEYS", 0)
+    assert not growing_broadcasts(checks.rejected_rows(staged))
+
+
+@pytest.fixture
+def rule_jobs(monkeypatch) -> list[str]:
+    """The plans of the jobs that the quality rules run ahead of their result."""
+    plans, materialise = [], checks.materialise
+
+    def recorded(rows: DataFrame, purpose: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialise(rows, purpose)
+
+    monkeypatch.setattr(checks, "materialise", recorded)
+    return plans
+
+
+def test_each_reject_rule_finds_its_keys_in_a_job_of_its_own(staged, rule_jobs):
+    checks.rejected_rows(staged)
+    assert rule_jobs and not re.search("Union|Broadcast", "".join(rule_jobs))
