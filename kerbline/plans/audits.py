@@ -29,7 +29,7 @@ def detail_rule_results(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Count the failures of the eighteen checks on the location and detail files."""
-    warehouse = open_warehouse(spark, source)
+    warehouse = open_warehouse(spark, source).screened_once("crash_id")
     results = checks.rule_results(warehouse, detail_rules(warehouse.staged.run_date))
     return _appended(results, output_dir, checks.RESULTS_TABLE).drop("description")
 

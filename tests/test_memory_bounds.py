@@ -92,3 +92,10 @@ def rule_jobs(monkeypatch) -> list[str]:
 def test_each_reject_rule_finds_its_keys_in_a_job_of_its_own(staged, rule_jobs):
     checks.rejected_rows(staged)
     assert rule_jobs and not re.search("Union|Broadcast", "".join(rule_jobs))
+
+
+def test_each_group_test_is_counted_in_a_job_of_its_own(staged, rule_jobs):
+    rules = checks.staging_rules(staged.staged.run_date)
+    checks.rule_results(staged, rules)
+    assert len(rule_jobs) == sum(rule.tests_groups for rule in rules)
+    assert not re.search("Union|Broadcast", "".join(rule_jobs))
