@@ -99,3 +99,7 @@ def test_each_group_test_is_counted_in_a_job_of_its_own(staged, rule_jobs):
     checks.rule_results(staged, rules)
     assert len(rule_jobs) == sum(rule.tests_groups for rule in rules)
     assert not re.search("Union|Broadcast", "".join(rule_jobs))
+
+
+def test_occupant_injuries_broadcast_neither_crashes_nor_vehicles(spark, staged):
+    assert not growing_broadcasts(JOBS["occupant_injury_by_vehicle"](spark, staged))
