@@ -103,3 +103,7 @@ def test_each_group_test_is_counted_in_a_job_of_its_own(staged, rule_jobs):
 
 def test_occupant_injuries_broadcast_neither_crashes_nor_vehicles(spark, staged):
     assert not growing_broadcasts(JOBS["occupant_injury_by_vehicle"](spark, staged))
+
+
+def test_analyses_of_areas_do_not_broadcast_the_locations(spark, staged):
+    assert not growing_broadcasts(JOBS["lga_crash_ranking"](spark, staged))
