@@ -17,6 +17,7 @@ from kerbline.functions import categories, dates, target
 from kerbline.functions.ratios import rank_by, ratio, relative_change
 from kerbline.functions.tallies import IS_KSI_CRASH, add_up, tally
 from kerbline.operators.combinations import joined_values
+from kerbline.operators.keys import growing
 from kerbline.operators.ordering import top_with_ties
 from kerbline.operators.summaries import spread_into_rows, summarise, with_literal_rows
 from kerbline.settings import (
@@ -112,7 +113,7 @@ def _by_vehicle_filter(
     }
     bit = categories.first_match((f"vehicle_category = '{name}'", b) for name, b in bits.items())
     involved = warehouse.vehicle_details().groupBy("crash_id").agg(F.bit_or(bit).alias("involved"))
-    crashes = warehouse.crashes().join(involved, "crash_id", "left")
+    crashes = warehouse.crashes().join(growing(involved), "crash_id", "left")
     choices = [(name, F.expr(f"(involved & {b}) > 0")) for name, b in bits.items()]
     chosen = spread_into_rows(
         warehouse.tally_by_area(crashes, ["lga_name", *keys, "involved"], tallies),
@@ -139,8 +140,8 @@ def cross_fact_risk_measures(spark: SparkSession, source: Source) -> DataFrame:
         warehouse.crashes(WEATHER, SURFACE)
         .where(dates.in_years(COMPLETE_YEARS))
         .select("crash_id", "severity_code", *situation)
-        .join(people, "crash_id", "left")
-        .join(vehicles, "crash_id", "left")
+        .join(growing(people), "crash_id", "left")
+        .join(growing(vehicles), "crash_id", "left")
     )
     situations = summarise(
         per_crash,
@@ -250,7 +251,8 @@ def crash_map_points(spark: SparkSession, source: Source, top: int = 500) -> Dat
     crashes = located_crashes(warehouse, COMPLETE_YEARS)
     counts = crashes.groupBy("node_id").agg(*tally("crashes", "ksi_crashes"))
     labels = ("node_id", "location_label", "lga_name", "latitude", "longitude")
-    points = warehouse.locations().where("has_coordinates").select(*labels).join(counts, "node_id")
+    mappable = warehouse.locations().where("has_coordinates").select(*labels)
+    points = mappable.join(growing(counts), "node_id")
     busiest = top_with_ties(materialise(points, "map-points"), "crashes", top)
     return busiest.withColumn("ksi_share", ratio("ksi_crashes", "crashes"))
 

@@ -107,3 +107,8 @@ def test_occupant_injuries_broadcast_neither_crashes_nor_vehicles(spark, staged)
 
 def test_analyses_of_areas_do_not_broadcast_the_locations(spark, staged):
     assert not growing_broadcasts(JOBS["lga_crash_ranking"](spark, staged))
+
+
+@pytest.mark.parametrize("name", ["dashboard_overview_kpis", "cross_fact_risk_measures"])
+def test_the_vehicle_filter_does_not_broadcast_a_row_per_crash(spark, staged, name):
+    assert not growing_broadcasts(JOBS[name](spark, staged))
