@@ -112,3 +112,7 @@ def test_analyses_of_areas_do_not_broadcast_the_locations(spark, staged):
 @pytest.mark.parametrize("name", ["dashboard_overview_kpis", "cross_fact_risk_measures"])
 def test_the_vehicle_filter_does_not_broadcast_a_row_per_crash(spark, staged, name):
     assert not growing_broadcasts(JOBS[name](spark, staged))
+
+
+def test_source_constraints_do_not_broadcast_the_crashes(staged):
+    assert not growing_broadcasts(source_constraints(staged))
