@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.dates import in_years, last_complete_year
 from kerbline.functions.ratios import percent, rank_by
 from kerbline.functions.tallies import IS_FATAL_CRASH, IS_KSI_CRASH, add_up, tally
+from kerbline.operators.keys import growing
 from kerbline.operators.ordering import rank_by_counts
 from kerbline.operators.recurrence import gap_frequencies
 from kerbline.operators.summaries import summarise
@@ -146,7 +147,7 @@ def ranked_locations(warehouse: Warehouse) -> DataFrame:
         )
     )
     labels = ("location_label", "lga_name", "dtp_region", "node_type_desc", "latitude", "longitude")
-    described = warehouse.locations().select("node_id", *labels).join(record, "node_id")
+    described = warehouse.locations().select("node_id", *labels).join(growing(record), "node_id")
     scopes = {"state_rank_recent": [], "lga_rank_recent": ["lga_name"]}
     return rank_by_counts(described, ["crashes_recent", "ksi_crashes_recent"], scopes).select(
         *described.columns,

@@ -116,3 +116,7 @@ def test_the_vehicle_filter_does_not_broadcast_a_row_per_crash(spark, staged, na
 
 def test_source_constraints_do_not_broadcast_the_crashes(staged):
     assert not growing_broadcasts(source_constraints(staged))
+
+
+def test_hotspots_are_ranked_without_broadcasting_the_locations(staged):
+    assert not growing_broadcasts(ranked_locations(staged))
