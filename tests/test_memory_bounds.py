@@ -120,3 +120,8 @@ def test_source_constraints_do_not_broadcast_the_crashes(staged):
 
 def test_hotspots_are_ranked_without_broadcasting_the_locations(staged):
     assert not growing_broadcasts(ranked_locations(staged))
+
+
+@pytest.mark.usefixtures("staged")
+def test_stated_weekdays_are_reconciled_without_a_broadcast(spark, sample_warehouse):
+    assert not growing_broadcasts(reconciled_totals(spark, sample_warehouse))
