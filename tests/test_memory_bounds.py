@@ -125,3 +125,7 @@ def test_hotspots_are_ranked_without_broadcasting_the_locations(staged):
 @pytest.mark.usefixtures("staged")
 def test_stated_weekdays_are_reconciled_without_a_broadcast(spark, sample_warehouse):
     assert not growing_broadcasts(reconciled_totals(spark, sample_warehouse))
+
+
+def test_the_risk_model_broadcasts_neither_crashes_nor_vehicles(staged):
+    assert not growing_broadcasts(model_inputs(staged))
