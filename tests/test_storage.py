@@ -126,3 +126,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_published_tables_are_stored_with_the_compact_codec(spark, tmp_path):
+    with RunStore(spark, str(tmp_path)).new_run() as run:
+        stored = run.write("core", "number", spark.range(10))
+    assert stored.count() == 10
+    assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
