@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Row
@@ -12,32 +12,56 @@ from kerbline.operators.keys import key_counts
 
 Key = tuple[str, ...]
 
+# So many rows are searched for counter-examples. The result does not depend on it; only speed does.
+WITNESS_ROWS = 5_000
+
 
 def candidate_keys(
     rows: DataFrame, wanted: int = 3, may_repeat: bool = True
 ) -> tuple[int, list[Key]]:
     """The number of distinct rows, and the first keys among the columns that have no nulls.
 
-    One pass counts every column's values, which settles the single keys. Pairs are tried only if
-    there is none. A column can tell apart the rows of another's commonest value only if it has as
-    many values, which rules out most pairs; a second pass counts all the others together.
+    A null, or two different rows that agree on a candidate, disproves it wherever they are found,
+    and a table's first rows do that for most candidates. The others are counted over all rows: one
+    pass settles the single keys, and pairs are tried only if there is none. A column can tell apart
+    the rows of another's commonest value only if it has as many values, which rules out more pairs;
+    a second pass counts all the remaining ones together.
     """
-    distinct = rows.distinct() if may_repeat else rows
     singles = [(name,) for name in rows.columns]
-    columns = _spread(distinct, singles)
-    if not columns:
+    witnesses = [row.asDict() for row in set(rows.take(WITNESS_ROWS))]
+    if not witnesses:
         return 0, singles[:wanted]
-    total = columns[singles[0]].total
-    complete = [key for key in singles if columns[key].filled]
-    if keys := [key for key in complete if columns[key].values == total]:
+    open_singles = [key for key in singles if _tells_apart(key, witnesses)]
+    open_pairs = [(a, b) for a, b in combinations(singles, 2) if _tells_apart(a + b, witnesses)]
+    # Counts would hardly rule out the partners of a nearly unique column, so they are not taken.
+    paired = (key for pair in open_pairs if set(pair).isdisjoint(open_singles) for key in pair)
+    counted = list(dict.fromkeys([*open_singles, *paired])) or singles[:1]
+    columns = _spread(rows.distinct() if may_repeat else rows, counted)
+    total = columns[counted[0]].total
+
+    def proven(candidates: Sequence[Key], spreads: Mapping[Key, Row]) -> list[Key]:
+        return [key for key in candidates if spreads[key].filled and spreads[key].values == total]
+
+    def may_complete(a: Key, b: Key) -> bool:
+        values = columns[b].values if b in columns else total
+        return a not in columns or columns[a].filled and columns[a].commonest <= values
+
+    if keys := proven(open_singles, columns):
         return total, keys[:wanted]
-    plausible = [
-        a + b
-        for a, b in combinations(complete, 2)
-        if columns[a].commonest <= columns[b].values and columns[b].commonest <= columns[a].values
-    ]
+    plausible = [a + b for a, b in open_pairs if may_complete(a, b) and may_complete(b, a)]
     pairs = _spread(rows, plausible) if plausible else {}
-    return total, [key for key in plausible if pairs[key].values == total][:wanted]
+    return total, proven(plausible, pairs)[:wanted]
+
+
+def _tells_apart(key: Key, witnesses: Sequence[Mapping[str, object]]) -> bool:
+    """Whether the key is complete and different on each of some distinct rows."""
+    seen = set()
+    for row in witnesses:
+        values = tuple(row[name] for name in key)
+        if None in values or values in seen:
+            return False
+        seen.add(values)
+    return True
 
 
 def _spread(rows: DataFrame, candidates: Sequence[Key]) -> dict[Key, Row]:
@@ -45,10 +69,11 @@ def _spread(rows: DataFrame, candidates: Sequence[Key]) -> dict[Key, Row]:
     cells = ", ".join(f"{position}, {', '.join(key)}" for position, key in enumerate(candidates))
     stacked = rows.selectExpr(f"stack({len(candidates)}, {cells})")
     counted = key_counts(stacked, stacked.columns).groupBy("col0")
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in stacked.columns[1:])
     spreads = counted.agg(
         F.expr("count(*) AS values"),
         F.expr("max(row_count) AS commonest"),
         F.expr("sum(row_count) AS total"),
-        F.expr("every(col1 IS NOT NULL) AS filled"),
+        F.expr(f"every({complete}) AS filled"),
     )
     return {candidates[row.col0]: row for row in spreads.collect()}

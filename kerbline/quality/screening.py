@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import parsing
 from kerbline.functions.categories import names_that_apply
 from kerbline.functions.dates import clock_text
-from kerbline.operators.keys import join_parents, key_counts, sole_rows
+from kerbline.operators.keys import counted_for_join, join_parents, key_counts, sole_rows
 from kerbline.settings import FIRST_DATE
 from kerbline.sources.files import materialise
 from kerbline.sources.schemas import DETAIL_KEYS
@@ -184,5 +184,6 @@ def kept_rows(staged: Staged, table: str, crashes: DataFrame) -> DataFrame:
     unwanted = join_parents(key_counts(rows, keys), valid, ["crash_id"], "left").where(
         "is_valid IS NULL OR row_count > 1" if table in DETAIL_KEYS else "is_valid IS NULL"
     )
-    kept = rows.join(materialise(unwanted.select(keys), "unwanted-keys"), keys, "left_anti")
+    stored = counted_for_join(materialise(unwanted.select(keys), "unwanted-keys"))
+    kept = rows.join(stored, keys, "left_anti")
     return kept.selectExpr(*staged[table].columns)

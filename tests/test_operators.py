@@ -134,3 +134,20 @@ def test_leading_copies_add_no_pass_to_the_key_search(spark, monkeypatch):
     cells = (f"string(greatest(id, 0) DIV {n + 1} % 10) AS c{n}" for n in range(12))
     rows = spark.range(-3_000, 100, 1, 1).selectExpr(*cells)
     assert key_search.candidate_keys(rows) == (100, [("c0", "c9")]) and len(passes) == 2
+
+
+def test_columns_with_a_counter_example_are_not_counted(spark, monkeypatch):
+    counted, spread = [], key_search._spread
+    monkeypatch.setattr(
+        key_search, "_spread", lambda rows, keys: counted.extend(keys) or spread(rows, keys)
+    )
+    rows = spark.range(100).selectExpr("id % 7 AS a", "nullif(id, 3) AS b", "id AS c")
+    assert key_search.candidate_keys(rows) == (100, [("c",)]) and counted == [("c",)]
+
+
+def test_a_repeat_or_null_in_the_last_row_still_disproves_a_key(spark):
+    last = 2 * key_search.WITNESS_ROWS + 1
+    rows = spark.range(0, last + 1, 1, 1).selectExpr(
+        f"id % {last} AS a", f"nullif(id, {last}) AS b", "id % 2 AS c", "0L AS d"
+    )
+    assert key_search.candidate_keys(rows) == (last + 1, [("a", "c")])
