@@ -153,5 +153,8 @@ def _with_members(
         keys = [dimension.key, "year"] if dimension == star.DATE else [dimension.key]
         added = [name for name in selection.grouped_in(dimension) if name not in keys]
         members = selected_members(warehouse, dimension, selection).select(*keys, *added)
-        rows = join_parents(rows.drop(*added), members, keys, bounded=dimension != star.LOCATION)
+        if dimension == star.LOCATION:
+            rows = join_parents(rows.drop(*added), members, keys)
+        else:
+            rows = rows.drop(*added).join(members, keys)
     return rows
