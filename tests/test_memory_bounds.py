@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from kerbline.analyses.hotspots import ranked_locations
 from kerbline.catalog import JOBS
 from kerbline.models.injury_risk import model_inputs
+from kerbline.operators.keys import same_values
 from kerbline.quality import checks
 from kerbline.quality.constraints import source_constraints
 from kerbline.quality.reconciliation import reconciled_totals
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
+from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.settings import spark_settings
 from tests.test_query_plans import plan_of
@@ -31,7 +33,7 @@ def staged(spark, sample_folder) -> Iterator[Warehouse]:
 def growing_broadcasts(rows: DataFrame) -> list[str]:
     """The keys of crashes and locations by which the plan joins a broadcast table."""
     key = "crash_id|accident_no|node_id|location_key"
-    return re.findall(rf"BroadcastHashJoin \[(?:coalesce\()?({key})#", plan_of(rows))
+    return re.findall(rf"BroadcastHashJoin \[(?:coalesce\(|xxhash64\()?({key})#", plan_of(rows))
 
 
 @pytest.mark.parametrize("table", [condition.table for condition in CONDITIONS])
@@ -129,3 +131,25 @@ def test_stated_weekdays_are_reconciled_without_a_broadcast(spark, sample_wareho
 
 def test_the_risk_model_broadcasts_neither_crashes_nor_vehicles(staged):
     assert not growing_broadcasts(model_inputs(staged))
+
+
+def broadcast_keys(rows: DataFrame) -> list[str]:
+    """The keys on which the plan builds its broadcast tables."""
+    return re.findall(r"HashedRelationBroadcastMode\(List\((.*)\),false\)", plan_of(rows))
+
+
+def is_one_hash(key: str) -> bool:
+    return re.fullmatch(r"xxhash64\([^()]*\)", key) is not None
+
+
+def test_failing_keys_are_broadcast_on_one_whole_number(staged):
+    keys = broadcast_keys(checks.rejected_rows(staged))
+    assert keys and all(map(is_one_hash, keys))
+
+
+def test_values_with_one_hash_match_only_if_they_are_equal(spark):
+    # A null leaves a hash unchanged, so the first two rows collide.
+    given = [("a", None), (None, "a"), (None, None), ("a", "a")]
+    left, right = (frame(spark, f"{n}1 string, {n}2 string", given) for n in "xy")
+    matched = left.join(right, same_values({"x1": "y1", "x2": "y2"}))
+    assert_same_rows(matched.collect(), [row * 2 for row in given])
