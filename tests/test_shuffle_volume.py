@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from kerbline.operators.comparison import differing_digests
 from kerbline.plans.full_load import load_warehouse
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.warehouse.access import Warehouse, open_warehouse
+from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.test_query_plans import plan_of
+from tests.test_query_plans import executed_plan, plan_of
 
 
 class Interrupted(Exception):
@@ -47,3 +49,18 @@ def test_known_unusable_keys_leave_the_same_rows(spark, messy_folder, monkeypatc
     for details in (Warehouse.person_details, Warehouse.vehicle_details):
         assert ("Broadcast" in plan_of(details(informed))) == are_few
         assert_same_rows(details(informed).collect(), details(plain).collect())
+
+
+def test_equal_tables_are_compared_without_shuffling_their_digests(spark):
+    rows = spark.range(5000).selectExpr("string(id % 4000) AS a", "string(NULL) AS b")
+    found = differing_digests(rows, rows.select("b", "a"))
+    assert "hashpartitioning" not in executed_plan(found)
+    assert found.collect() == []
+
+
+def test_altered_lost_and_doubled_rows_are_found_among_equal_ones(spark):
+    common = spark.range(5000).selectExpr("string(id) AS a", "'x' AS b")
+    left = frame(spark, "a string, b string", [("1", "x"), ("1", "x"), ("lost", "x"), ("e", None)])
+    right = frame(spark, "a string, b string", [("e", "")])
+    found = differing_digests(common.union(left), common.union(right))
+    assert sorted(row.surplus for row in found.collect()) == [-1, 1, 1, 2]
