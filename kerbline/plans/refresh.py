@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import parsing
 from kerbline.functions.tallies import IS_KSI_CRASH, add_up, tally
-from kerbline.operators.keys import join_parents
+from kerbline.operators.keys import counted_for_join, join_parents
 from kerbline.operators.summaries import summarise, union_all
 from kerbline.plans.amendments import APPLIED_TABLE
 from kerbline.plans.full_load import check_star, load_warehouse
@@ -26,7 +26,7 @@ from kerbline.session import concurrently, together
 from kerbline.settings import UNKNOWN
 from kerbline.sources import deliveries as delivered
 from kerbline.sources import landing
-from kerbline.sources.files import materialise, output_folder
+from kerbline.sources.files import COMPACT_PARQUET, materialise, output_folder
 from kerbline.sources.landing import LandingSource, open_landing
 from kerbline.sources.runs import WAREHOUSE, Run, RunStore, publishing
 from kerbline.sources.staged import Staged, StagedSource, open_staged
@@ -86,7 +86,7 @@ def apply_deliveries(stored: Warehouse, files: DataFrame) -> Warehouse:
         with publishing(stored.spark, stored.run.root, WAREHOUSE, **details) as run:
             run.inherit(loaded.run, but=(SOURCE_RESULTS_TABLE,))
             refreshed = Warehouse(_absorb(run, stored, records), run)
-            _patch_core(refreshed, loaded)
+            _patch_core(refreshed, loaded, _amended_slice(run, stored.staged))
             _update_dimensions(refreshed, stored)
             _patch_facts(refreshed, loaded)
             check_star(refreshed)
@@ -134,16 +134,27 @@ def _absorb(run: Run, stored: Warehouse, records: DataFrame) -> Staged:
     return staged.with_tables(dict(zip(delivered.RECORD_KEYS, tables)))
 
 
-def _patch_core(refreshed: Warehouse, loaded: Warehouse) -> None:
-    spark, run, staged = refreshed.spark, refreshed.run, refreshed.staged
+def _amended_slice(run: Run, staged: Staged) -> Staged:
+    """Store which crashes are amended, and give their raw rows with the deliveries laid over them.
+
+    The slice is cut first, so that a whole staged table enters only one join.
+    """
     records = union_all(run.read(f"delivered_{table}") for table in delivered.RECORD_KEYS)
-    numbers = materialise(with_crash_id(records.select("accident_no")).distinct(), "amended")
-    run.write("patches", _AMENDED, numbers.select("crash_id"))
+    ids = with_crash_id(records).select("crash_id").distinct()
+    wanted = counted_for_join(run.write("patches", _AMENDED, ids))
 
     def sliced(table: str) -> DataFrame:
-        return materialise(staged[table].join(numbers, "accident_no", "left_semi"), "slice")
+        rows = with_crash_id(staged[table]).join(wanted, "crash_id", "left_semi").drop("crash_id")
+        if table in delivered.RECORD_KEYS:
+            rows = delivered.amended(rows, table, with_crash_id(run.read(f"delivered_{table}")))
+        return materialise(rows, "slice", **COMPACT_PARQUET)
+
+    slices = concurrently(run.spark, sliced, _SLICED_FILES)
+    return staged.with_tables(dict(zip(_SLICED_FILES, slices)))
+
 
-    raw = staged.with_tables(dict(zip(_SLICED_FILES, concurrently(spark, sliced, _SLICED_FILES))))
+def _patch_core(refreshed: Warehouse, loaded: Warehouse, raw: Staged) -> None:
+    spark, run = refreshed.spark, refreshed.run
     crashes = run.patch("valid_crash", Warehouse(raw).table("valid_crash"), _AMENDED)
     screened = _Slice(raw, valid_crash=crashes)
     codes = lookups.with_new_codes(loaded.table("code_description"), raw)

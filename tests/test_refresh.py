@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 
+from kerbline.plans import refresh
 from kerbline.plans.refresh import apply_deliveries, incremental_star_refresh
+from kerbline.sources.deliveries import RECORD_KEYS
 from kerbline.sources.landing import open_landing
 from kerbline.sources.runs import RunStore
 from kerbline.warehouse.access import open_warehouse
 from tests.builders import RawFiles, crash_csv, crash_number, table_csv
 from tests.comparison import assert_same_rows, rows_by_definition
 from tests.plain_python import amended_files
+from tests.test_query_plans import plan_of
 
 AREA_YEARS = """
     SELECT year, lga_name, count(*), count_if(is_ksi), sum(killed), count(DISTINCT node_id),
@@ -78,6 +82,20 @@ def test_only_patches_are_written_and_files_are_applied_once(spark, refreshed):
     assert_same_rows(unusable.collect(), [(2, 2), (4, 3)])
 
 
+def test_deliveries_are_laid_over_the_slice_and_not_over_whole_tables(
+    spark, refreshed, tmp_path, monkeypatch
+):
+    stored = open_warehouse(spark, refreshed[1])
+    monkeypatch.setattr(refresh, "materialise", lambda rows, purpose, **options: rows)
+    with RunStore(spark, str(tmp_path)).new_run() as run:
+        for name in (f"delivered_{table}" for table in RECORD_KEYS):
+            run.write("deliveries", name, stored.table(name))
+        vehicles = refresh._amended_slice(run, stored.staged)["vehicle"]
+    last_join_first = re.findall(r"Join .*(LeftAnti|LeftSemi)", plan_of(vehicles))
+    assert last_join_first == ["LeftAnti", "LeftSemi"]
+    assert [row.vehicle_type_desc for row in vehicles.collect()] == ["Bus"]
+
+
 def rebuilt_from_scratch(folder: str, scratch) -> list[tuple]:
     before = {row[:2]: row[2] for row in rows_by_definition(folder, AREA_YEARS)}
     amended = amended_files(folder).write(scratch)
