@@ -17,6 +17,7 @@ from kerbline.quality import screening
 from kerbline.session import concurrently
 from kerbline.sources.files import materialise, temporary_folder
 from kerbline.sources.runs import Run, RunStore, publishing
+from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.sources.staged import Staged, StagedSource, open_staged
 from kerbline.warehouse import core, locations, lookups
 from kerbline.warehouse.conditions import Condition, with_combination
@@ -247,5 +248,6 @@ def open_with_tables(spark: SparkSession, source: Source, *names: str) -> Wareho
     if warehouse.run is not None:
         return warehouse
     with building(spark, warehouse.staged, temporary_folder(spark, "tables"), "tables") as stored:
+        stored.find_unusable_keys(*(table for table in DETAIL_KEYS if table in names))
         stored.store(*names)
     return stored

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kerbline.operators.comparison import differing_digests
+from kerbline.plans.analysis_batch import analysis_batch_publish
 from kerbline.plans.full_load import load_warehouse
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.warehouse.access import Warehouse, open_warehouse
@@ -64,3 +65,8 @@ def test_altered_lost_and_doubled_rows_are_found_among_equal_ones(spark):
     right = frame(spark, "a string, b string", [("e", "")])
     found = differing_digests(common.union(left), common.union(right))
     assert sorted(row.surplus for row in found.collect()) == [-1, 1, 1, 2]
+
+
+def test_the_analysis_batch_does_not_sort_whole_splits_of_details(spark, messy_folder, monkeypatch):
+    plans = detail_plans_of(analysis_batch_publish, spark, messy_folder, monkeypatch)
+    assert is_filtered_scan(plans)
