@@ -6,6 +6,7 @@ import pytest
 
 from kerbline.operators.comparison import differing_digests
 from kerbline.plans.analysis_batch import analysis_batch_publish
+from kerbline.plans.audits import quality_report_summary
 from kerbline.plans.full_load import load_warehouse
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.warehouse.access import Warehouse, open_warehouse
@@ -70,3 +71,8 @@ def test_altered_lost_and_doubled_rows_are_found_among_equal_ones(spark):
 def test_the_analysis_batch_does_not_sort_whole_splits_of_details(spark, messy_folder, monkeypatch):
     plans = detail_plans_of(analysis_batch_publish, spark, messy_folder, monkeypatch)
     assert is_filtered_scan(plans)
+
+
+def test_the_quality_report_does_not_sort_whole_splits_of_details(spark, messy_folder, monkeypatch):
+    plans = detail_plans_of(quality_report_summary, spark, messy_folder, monkeypatch)
+    assert is_filtered_scan(plans)
