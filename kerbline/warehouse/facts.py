@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.dates import date_key, weekday_number
 from kerbline.functions.tallies import BY_SEVERITY, tally
-from kerbline.operators.keys import join_parents
+from kerbline.operators.keys import join_parents, same_values
 from kerbline.operators.summaries import summarise
 from kerbline.quality.screening import COUNTS
 from kerbline.settings import NOT_APPLICABLE, NOT_APPLICABLE_KEY, UNKNOWN_KEY
@@ -92,9 +92,9 @@ def _look_up_key(rows: DataFrame, dimension: Dimension, members: DataFrame) -> D
     """A null code can be part of a real member's natural key, so nulls match each other."""
     renamed = [f"{name} AS _member_{name}" for name in dimension.natural_key]
     real = members.where(f"{dimension.key} > 0").selectExpr(dimension.key, *renamed)
-    same = " AND ".join(f"{name} <=> _member_{name}" for name in dimension.natural_key)
+    same = same_values({name: f"_member_{name}" for name in dimension.natural_key})
     fallback = str(UNKNOWN_KEY)
     if dimension == star.VEHICLE_TYPE:
         fallback = f"IF(vehicle_category = '{NOT_APPLICABLE}', {NOT_APPLICABLE_KEY}, {UNKNOWN_KEY})"
-    matched = rows.join(real, F.expr(same), "left")
+    matched = rows.join(real, same, "left")
     return matched.withColumn(dimension.key, F.expr(f"coalesce({dimension.key}, {fallback})"))

@@ -15,6 +15,7 @@ from kerbline.operators.keys import same_values
 from kerbline.quality import checks
 from kerbline.quality.constraints import source_constraints
 from kerbline.quality.reconciliation import reconciled_totals
+from kerbline.warehouse import star
 from kerbline.warehouse.access import Warehouse, open_warehouse
 from kerbline.warehouse.conditions import CONDITIONS
 from tests.builders import frame
@@ -153,3 +154,11 @@ def test_values_with_one_hash_match_only_if_they_are_equal(spark):
     left, right = (frame(spark, f"{n}1 string, {n}2 string", given) for n in "xy")
     matched = left.join(right, same_values({"x1": "y1", "x2": "y2"}))
     assert_same_rows(matched.collect(), [row * 2 for row in given])
+
+
+@pytest.mark.parametrize("table", [fact.table for fact in star.FACTS])
+def test_dimension_members_are_broadcast_on_one_whole_number(spark, sample_warehouse, table):
+    warehouse = open_warehouse(spark, sample_warehouse)
+    del warehouse.run.record.tables[table]
+    keys = broadcast_keys(warehouse.table(table))
+    assert keys and all(map(is_one_hash, keys))
