@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kerbline.operators.comparison import differing_digests
 from kerbline.plans.analysis_batch import analysis_batch_publish
 from kerbline.plans.audits import quality_report_summary
 from kerbline.plans.full_load import load_warehouse
+from kerbline.quality.checks import rejected_rows
+from kerbline.quality.rules import CHILD_TABLES
 from kerbline.sources.schemas import DETAIL_KEYS
 from kerbline.warehouse.access import Warehouse, open_warehouse
+from kerbline.warehouse.conditions import CONDITIONS
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.test_query_plans import executed_plan, plan_of
@@ -76,3 +81,31 @@ def test_the_analysis_batch_does_not_sort_whole_splits_of_details(spark, messy_f
 def test_the_quality_report_does_not_sort_whole_splits_of_details(spark, messy_folder, monkeypatch):
     plans = detail_plans_of(quality_report_summary, spark, messy_folder, monkeypatch)
     assert is_filtered_scan(plans)
+
+
+def test_a_load_drops_orphans_without_moving_the_rows(spark, messy_folder, monkeypatch):
+    plans, store = {}, Warehouse.store
+
+    def interrupt(warehouse: Warehouse, *names: str) -> None:
+        if "node" in names:
+            plans.update({name: plan_of(warehouse.table(name)) for name in names})
+            raise Interrupted
+        store(warehouse, *names)
+
+    monkeypatch.setattr(Warehouse, "store", interrupt)
+    with pytest.raises(Interrupted):
+        load_warehouse(spark, messy_folder)
+    assert all(is_filtered_scan(plans[condition.table]) for condition in CONDITIONS)
+    assert len(re.findall("BroadcastHashJoin .* LeftAnti", plans["node"])) == 2
+
+
+@pytest.mark.parametrize("are_few", [True, False])
+def test_known_orphans_leave_the_same_rows(spark, messy_folder, monkeypatch, are_few):
+    if not are_few:
+        monkeypatch.setattr("kerbline.operators.keys.MAX_BROADCAST_KEYS", 0)
+    plain, informed = (open_warehouse(spark, messy_folder).screened_once() for _ in range(2))
+    informed.find_orphans(*CHILD_TABLES)
+    for name in ("node", *(condition.table for condition in CONDITIONS)):
+        assert ("Broadcast" in plan_of(informed.table(name))) == are_few
+        assert_same_rows(informed.table(name).collect(), plain.table(name).collect())
+    assert_same_rows(rejected_rows(informed).collect(), rejected_rows(plain).collect())
